@@ -50,7 +50,12 @@ _MAX_TERM_BYTES = 32_766
 def insert_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts, waits and outcome of every request of a load into an unreliable target."""
     options = LoadOptions(
-        "ledger", id="id", columns=PURCHASE_COLUMNS, bulk_actions=20, keep_going=True
+        "ledger",
+        id="id",
+        columns=PURCHASE_COLUMNS,
+        bulk_actions=20,
+        bulk_size=None,
+        keep_going=True,
     )
     store = empty_store(spark, endpoint=_endpoint(partial(FailingRequests, _answer_unreliably)))
     report = _load_despite_failures(read_table(spark, data_dir, "purchases"), store, options)
@@ -114,13 +119,15 @@ def replace_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFra
     options = LoadOptions("storefront", "replace", id="id", columns=PURCHASE_COLUMNS)
     purchases = read_table(spark, data_dir, "purchases")
     store = restored_store(spark, data_dir)
-    last_task = str(purchases.agg(F.max("task_id")).first()[0])
+    last_task = purchases.agg(F.max("task_id").cast("string")).first()[0]
 
     def refuse_last_task(task: str, batch_no: int) -> Sequence[int]:
         return (400,) if task == last_task else (200,)
 
-    failing = IndexStore(spark, store.root, _endpoint(partial(FailingRequests, refuse_last_task)))
-    _load_despite_failures(purchases, failing, replace(options, keep_going=True))
+    if last_task is not None:
+        endpoint = _endpoint(partial(FailingRequests, refuse_last_task))
+        failing = IndexStore(spark, store.root, endpoint)
+        _load_despite_failures(purchases, failing, replace(options, keep_going=True))
     after_failure = materialize(_index_states(store, "storefront", run_no=1), "index-states")
     load(purchases, store, options, PURCHASE_ORDER, run_time=RUN_TIME + timedelta(hours=1))
     return after_failure.union(_index_states(store, "storefront", run_no=2))

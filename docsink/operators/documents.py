@@ -12,9 +12,10 @@ from pyspark.sql import types as T
 
 from docsink.errors import LoadRefused
 from docsink.functions.columns import column
+from docsink.functions.floats import to_json
 from docsink.functions.json_text import compact, json_kind
-from docsink.functions.timestamps import DOCUMENT_TIME_FORMAT
-from docsink.sources.conform import conformed
+from docsink.functions.nested import map_leaves
+from docsink.functions.timestamps import DOCUMENT_TIME_FORMAT, to_instant
 
 
 def to_documents(
@@ -78,7 +79,8 @@ def id_text(field: T.StructField, time_zone: str = "UTC") -> Column:
     value = column(field.name)
     if isinstance(field.dataType, T.StringType | T.IntegralType | T.BooleanType):
         return value.cast("string")
-    listed = F.to_json(F.array(conformed(value, field.dataType)), _json_options(time_zone, False))
+    options = _json_options(time_zone, fill_nulls=False)
+    listed = to_json(F.array(_zoned(field)), T.ArrayType(field.dataType), options)
     return F.when(value.isNotNull(), F.regexp_extract(listed, r'(?s)\A\[("?)(.*)\1\]\z', 2))
 
 
@@ -102,8 +104,16 @@ def _json_options(time_zone: str, fill_nulls: bool) -> dict[str, str]:
 
 
 def _json_object(fields: Iterable[T.StructField], options: dict[str, str]) -> Column:
-    values = [conformed(column(field.name), field.dataType).alias(field.name) for field in fields]
-    return F.to_json(F.struct(*values), options)
+    schema = T.StructType(list(fields))
+    values = [_zoned(field).alias(field.name) for field in schema]
+    return to_json(F.struct(*values), schema, options)
+
+
+def _zoned(field: T.StructField) -> Column:
+    """A column with its zone-less times read as UTC, so that they are written with an offset."""
+    return map_leaves(
+        column(field.name), field.dataType, (T.TimestampNTZType,), lambda time, _: to_instant(time)
+    )
 
 
 def _embedded_member(name: str, fill_nulls: bool) -> Column:

@@ -3,52 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docsink.functions.columns import column
+from docsink.functions.nested import map_leaves
 from docsink.functions.timestamps import to_instant
 
-_NARROW_INTEGERS = (T.ByteType, T.ShortType, T.IntegerType)
+_CONVERTED = (T.ByteType, T.ShortType, T.IntegerType, T.TimestampNTZType)
 
 
 def conform(rows: DataFrame, ntz_zone: str = "UTC") -> DataFrame:
     """Widen integers to 64 bits and read zone-less times as clock times in ``ntz_zone``.
 
-    Nested fields are converted too. Every other type passes through; in particular a float is
+    Nested values are converted too. Every other type passes through; in particular a float is
     not widened, which would add digits that it never had.
     """
+
+    def convert(value: Column, data_type: T.DataType) -> Column:
+        is_time = isinstance(data_type, T.TimestampNTZType)
+        return to_instant(value, ntz_zone) if is_time else value.cast("long")
+
     return rows.select(
         *[
-            conformed(column(field.name), field.dataType, ntz_zone).alias(field.name)
+            map_leaves(column(field.name), field.dataType, _CONVERTED, convert).alias(field.name)
             for field in rows.schema
         ]
     )
-
-
-def conformed(value: Column, data_type: T.DataType, ntz_zone: str = "UTC") -> Column:
-    """One value of the given type, converted as :func:`conform` describes."""
-    if not contains_type(data_type, (*_NARROW_INTEGERS, T.TimestampNTZType)):
-        return value
-    if isinstance(data_type, T.TimestampNTZType):
-        return to_instant(value, ntz_zone)
-    if isinstance(data_type, T.StructType):
-        fields = [conformed(value[f.name], f.dataType, ntz_zone).alias(f.name) for f in data_type]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    if isinstance(data_type, T.ArrayType):
-        return F.transform(value, lambda item: conformed(item, data_type.elementType, ntz_zone))
-    if isinstance(data_type, T.MapType):
-        keyed = F.transform_keys(value, lambda key, _: conformed(key, data_type.keyType, ntz_zone))
-        return F.transform_values(keyed, lambda _, v: conformed(v, data_type.valueType, ntz_zone))
-    return value.cast("long")
-
-
-def contains_type(data_type: T.DataType, wanted: tuple[type, ...]) -> bool:
-    """Whether a type is one of ``wanted`` or has one at any depth."""
-    if isinstance(data_type, T.StructType):
-        return any(contains_type(field.dataType, wanted) for field in data_type)
-    if isinstance(data_type, T.ArrayType):
-        return contains_type(data_type.elementType, wanted)
-    if isinstance(data_type, T.MapType):
-        return any(contains_type(part, wanted) for part in (data_type.keyType, data_type.valueType))
-    return isinstance(data_type, wanted)
