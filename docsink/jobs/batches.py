@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsink.jobs.data import PURCHASE_ORDER, purchase_documents, purchase_sizes, read_table
+from docsink.jobs.data import (
+    PURCHASE_ORDER,
+    purchase_documents,
+    purchase_sizes,
+    read_table,
+    spread_table,
+)
 from docsink.operators.batching import (
     assign_batches,
     assign_batches_by_count,
@@ -37,27 +43,27 @@ def count_capped_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_capped_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase's batch and place in it, when batches close at 100 rows or 18000 bytes."""
-    sizes = purchase_sizes(read_table(spark, data_dir, "purchases"))
+    sizes = purchase_sizes(spread_table(spark, data_dir, "purchases"))
     return assign_batches(sizes, Caps(bulk_actions=100, bulk_size=18_000), PURCHASE_ORDER)
 
 
 def bulk_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that load the purchases, keyed by account, into a version 7 server."""
-    documents = purchase_documents(read_table(spark, data_dir, "purchases"), id="account")
+    documents = purchase_documents(spread_table(spark, data_dir, "purchases"), id="account")
     requests = to_requests(documents, "last_purchase", "purchase", 7, order=PURCHASE_ORDER)
     return requests.select("task_id", "batch_no", "url_path", "n_docs", "doc_bytes", "body")
 
 
 def bulk_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the purchases as ready-to-post request files, and return the manifest."""
-    documents = purchase_documents(read_table(spark, data_dir, "purchases"), id="id")
+    documents = purchase_documents(spread_table(spark, data_dir, "purchases"), id="id")
     requests = to_requests(documents, "ledger", order=PURCHASE_ORDER)
     return export_requests(requests, scratch_folder(spark, "export"), "task_id").drop("file")
 
 
 def task_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each task sends under the default caps, beside the total of the whole load."""
-    sizes = purchase_sizes(read_table(spark, data_dir, "purchases"))
+    sizes = purchase_sizes(spread_table(spark, data_dir, "purchases"))
     requests = measure_batches(sizes, order=PURCHASE_ORDER)
     report = materialize(task_report(requests, "task_id"), "task-report")
     return report.withColumn("load_total", load_total(report).scalar())
@@ -72,5 +78,5 @@ def id_sharded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase's sender, such that senders get unbroken stretches of about equal bytes."""
-    sizes = purchase_sizes(read_table(spark, data_dir, "purchases"))
+    sizes = purchase_sizes(spread_table(spark, data_dir, "purchases"))
     return shard_by_bytes(sizes, PURCHASE_ORDER, _SENDERS)

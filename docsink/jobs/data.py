@@ -13,7 +13,7 @@ from docsink.operators.documents import to_documents
 from docsink.operators.ordering import RowOrder
 from docsink.sinks.index_store import IndexEntry, IndexStore
 from docsink.sources.fields import Field
-from docsink.storage import scratch_folder
+from docsink.storage import scratch_folder, size_of
 
 SCHEMAS = {
     "purchases": (
@@ -58,6 +58,9 @@ PURCHASE_ORDER = RowOrder("task_id", "row_no")
 # The night after the tables end; a fixed time keeps the names of generations predictable.
 RUN_TIME = datetime(2024, 12, 1, 2, tzinfo=UTC)
 
+_BYTES_WORTH_A_TASK = 256 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name``, which is a Parquet file or a folder of them."""
@@ -65,6 +68,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name``, for jobs that do much work on every row.
+
+    Spark reads a table of a few megabytes in one task, so such a table is first dealt out to the
+    cores by its leading key columns. One large enough to occupy them all is not shuffled.
+    """
+    rows = read_table(spark, data_dir, name)
+    size = size_of(spark, f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    parts = min(cores, size // _BYTES_WORTH_A_TASK)
+    if parts < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(parts, *rows.columns[:2])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a stream of its files."""
     # A stream takes a single file only if it is named by a pattern, hence the braces.

@@ -22,8 +22,8 @@ from docsink.jobs.data import (
     PURCHASE_ORDER,
     RUN_TIME,
     empty_store,
-    read_table,
     restored_store,
+    spread_table,
     with_row_key,
 )
 from docsink.operators.cleanup import with_index_sizes
@@ -58,7 +58,7 @@ def insert_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
         keep_going=True,
     )
     store = empty_store(spark, endpoint=_endpoint(partial(FailingRequests, _answer_unreliably)))
-    report = _load_despite_failures(read_table(spark, data_dir, "purchases"), store, options)
+    report = _load_despite_failures(spread_table(spark, data_dir, "purchases"), store, options)
     request = ["task_id", "batch_no"]
     delivery = ["attempts", "waited_ms", "outcome"]
     counted = report.receipts.groupBy(*request, *delivery).agg(F.count("*").alias("n_docs"))
@@ -69,7 +69,7 @@ def insert_with_item_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per task, what became of its rows at a target that throttles some and rejects others."""
     options = LoadOptions("ledger", id="row_key", columns=PURCHASE_COLUMNS, unique_ids=True)
     store = empty_store(spark, endpoint=_endpoint(partial(FailingItems, _judge_document)))
-    purchases = with_row_key(read_table(spark, data_dir, "purchases"))
+    purchases = with_row_key(spread_table(spark, data_dir, "purchases"))
     tasks = _load_despite_failures(purchases, store, options).tasks()
     rejected = F.col("inserted") - F.col("accepted")
     replies = tasks.select(
@@ -87,7 +87,7 @@ def insert_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per task, the documents left by an insert that stopped halfway and was then run again."""
     columns = [*PURCHASE_COLUMNS, "task_id"]
     options = LoadOptions("ledger", id="id", columns=columns, bulk_actions=100, bulk_size=None)
-    purchases = read_table(spark, data_dir, "purchases")
+    purchases = spread_table(spark, data_dir, "purchases")
     order = PURCHASE_ORDER.measured(purchases)
     # A task that stops after half its rows has sent its full requests, and loses the open one.
     n_sent = floor_div(F.col("task_rows"), 2 * options.bulk_actions) * options.bulk_actions
@@ -117,7 +117,7 @@ def insert_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """All indices after a replace whose last task fails, and after the run that follows it."""
     options = LoadOptions("storefront", "replace", id="id", columns=PURCHASE_COLUMNS)
-    purchases = read_table(spark, data_dir, "purchases")
+    purchases = spread_table(spark, data_dir, "purchases")
     store = restored_store(spark, data_dir)
     last_task = purchases.agg(F.max("task_id").cast("string")).first()[0]
 
@@ -139,7 +139,7 @@ def replace_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     After an ordinary run come the same run again, one onto the name of a real index, one without
     rows, and one during a snapshot that outlasts the wait.
     """
-    purchases = read_table(spark, data_dir, "purchases")
+    purchases = spread_table(spark, data_dir, "purchases")
     store = restored_store(spark, data_dir, endpoint=_endpoint(AcceptAll))
 
     def attempt(name: str, rows: DataFrame) -> tuple:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docsink.functions import json_text
 from docsink.functions.columns import evaluate_once, utf8_length
-from docsink.jobs.data import PURCHASE_COLUMNS, purchase_documents, read_table
+from docsink.jobs.data import PURCHASE_COLUMNS, purchase_documents, read_table, spread_table
 from docsink.operators.documents import document_text, id_text, to_documents, with_action
 
 _ZONES = ("Asia/Tokyo", "America/New_York", "+05:30")
@@ -18,13 +18,13 @@ _ID_CANDIDATES = ("id", "event_time", "comment_text")
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase as a document under the default options, with its length in bytes."""
-    documents = purchase_documents(read_table(spark, data_dir, "purchases"))
+    documents = purchase_documents(spread_table(spark, data_dir, "purchases"))
     return documents.select("task_id", "row_no", "doc", utf8_length("doc").alias("doc_bytes"))
 
 
 def encode_explicit_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with every key present, and what writing its nulls costs in bytes."""
-    purchases = read_table(spark, data_dir, "purchases")
+    purchases = spread_table(spark, data_dir, "purchases")
     is_null = {name: F.col(name).isNull().cast("int") for name in PURCHASE_COLUMNS}
     n_nulls = sum(is_null.values())
     # Each null adds a member and a comma, but a document of only nulls has one comma fewer.
@@ -39,7 +39,7 @@ def encode_explicit_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_zoned_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase's two timestamps as documents in three time zones would show them."""
-    purchases = read_table(spark, data_dir, "purchases")
+    purchases = spread_table(spark, data_dir, "purchases")
     times = [purchases.schema[name] for name in ("event_time", "purchase")]
     by_zone = {zone: document_text(times, zone) for zone in _ZONES}
     return purchases.select("task_id", "row_no", _one_row_each(by_zone).alias("time_zone", "doc"))
@@ -50,7 +50,7 @@ def embed_json_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row whose text is not valid JSON gets no document.
     """
-    purchases = read_table(spark, data_dir, "purchases")
+    purchases = spread_table(spark, data_dir, "purchases")
     fields = [purchases.schema[name] for name in ("id", "attrs")]
     doc = F.when(F.col("attrs_kind") != "invalid", document_text(fields, json_columns=["attrs"]))
     judged = evaluate_once(purchases, "attrs_kind", json_text.json_kind(F.col("attrs")))
@@ -71,7 +71,7 @@ def encode_rich_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_action_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase's id and action line if keyed by a number, a timestamp or a text."""
-    purchases = read_table(spark, data_dir, "purchases")
+    purchases = spread_table(spark, data_dir, "purchases")
     ids = {name: id_text(purchases.schema[name]) for name in _ID_CANDIDATES}
     keyed = purchases.select("task_id", "row_no", _one_row_each(ids).alias("id_column", "doc_id"))
     return with_action(keyed)

@@ -13,6 +13,7 @@ from docsink.jobs.data import (
     empty_store,
     given_id,
     read_table,
+    spread_table,
 )
 from docsink.jobs.inserts import insert_into_existing
 from docsink.operators.documents import check_id_column
@@ -34,7 +35,7 @@ _FIRST_RUN_FOLDER = "inbox/csv/2024-10-16"
 def csv_insert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger index after the good CSV lines were inserted by id; an id's last line wins."""
     options = LoadOptions("ledger", id="id", columns=PURCHASE_COLUMNS)
-    parsed = parse_csv_lines(read_table(spark, data_dir, "csv_lines"), PURCHASE_FIELDS)
+    parsed = parse_csv_lines(spread_table(spark, data_dir, "csv_lines"), PURCHASE_FIELDS)
     return insert_into_existing(_good_records(parsed, options), data_dir, options, LINE_ORDER)
 
 
@@ -43,14 +44,14 @@ def jsonl_insert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     options = LoadOptions(
         "ledger", id="id", columns=PURCHASE_COLUMNS, fill_null_for_empty_column=True
     )
-    parsed = parse_json_lines(read_table(spark, data_dir, "json_lines"), JSON_PURCHASE_FIELDS)
+    parsed = parse_json_lines(spread_table(spark, data_dir, "json_lines"), JSON_PURCHASE_FIELDS)
     return insert_into_existing(_good_records(parsed, options), data_dir, options, LINE_ORDER)
 
 
 def jsonl_passthrough_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON lines as they are, keyed by their own id, and tell each document's line."""
     options = LoadOptions("feed")
-    parsed = passthrough_documents(read_table(spark, data_dir, "json_lines"))
+    parsed = passthrough_documents(spread_table(spark, data_dir, "json_lines"))
     store = empty_store(spark)
     load_documents(_good_records(parsed, options), store, options, LINE_ORDER)
     line_no = F.col("origin.position").alias("line_no")
@@ -60,7 +61,7 @@ def jsonl_passthrough_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_first_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the multi-line CSV files under a new alias, without ids and in Tokyo time."""
     options = LoadOptions("forms", "replace", columns=PURCHASE_COLUMNS, time_zone="Asia/Tokyo")
-    parsed = parse_csv_files(read_table(spark, data_dir, "csv_files"), PURCHASE_FIELDS)
+    parsed = parse_csv_files(spread_table(spark, data_dir, "csv_files"), PURCHASE_FIELDS)
     store = empty_store(spark)
     order = RowOrder("file_path", "record_no")
     report = load(_good_records(parsed, options), store, options, order, run_time=RUN_TIME)

@@ -14,11 +14,12 @@ from docsink.jobs.data import (
     PURCHASE_ORDER,
     empty_store,
     given_id,
-    purchase_documents,
     read_table,
+    spread_table,
     store_with_index,
 )
 from docsink.operators.compare import changed_documents
+from docsink.operators.documents import check_id_column, document_text, id_text
 from docsink.operators.merge import latest_per_key, upsert
 from docsink.operators.ordering import RowOrder
 from docsink.plans.load import encode, load, load_documents, load_routed
@@ -46,9 +47,9 @@ def insert_into_existing(
 
     ``outcome`` tells whether the load 'kept', had 'overwritten' or 'created' each document.
     """
-    documents = encode(rows, options, order.columns)
+    check_id_column(options.id, rows.columns)
     store = store_with_index(rows.sparkSession, data_dir, options.index)
-    load_documents(documents, store, options, order).save(f"{store.root}/report")
+    load(rows, store, options, order).save(f"{store.root}/report")
     outcome = (
         F.when(F.col("origin.load_no") == 0, "kept")
         .when(F.col("first_load") == 0, "overwritten")
@@ -60,14 +61,14 @@ def insert_into_existing(
 def table_insert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger index after the purchases were inserted by id; an id's last row wins."""
     options = LoadOptions("ledger", id="id", columns=PURCHASE_COLUMNS)
-    purchases = read_table(spark, data_dir, "purchases")
+    purchases = spread_table(spark, data_dir, "purchases")
     return insert_into_existing(purchases, data_dir, options, PURCHASE_ORDER)
 
 
 def unkeyed_insert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copies of each text in the ledger after the purchases were appended twice without ids."""
     options = LoadOptions("ledger", columns=PURCHASE_COLUMNS)
-    purchases = read_table(spark, data_dir, "purchases")
+    purchases = spread_table(spark, data_dir, "purchases")
     store = store_with_index(spark, data_dir, "ledger")
     for run_no in (1, 2):
         load(purchases, store, options, PURCHASE_ORDER).save(f"{store.root}/report-{run_no}")
@@ -82,10 +83,13 @@ def upsert_latest_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index of each account's last purchase, after the newest events were merged into it."""
     store = store_with_index(spark, data_dir, "last_purchase")
     purchases = read_table(spark, data_dir, "purchases")
-    incoming = purchase_documents(purchases, ["event_time"], id="account")
+    incoming = purchases.drop("attrs").withColumn("doc_id", id_text(purchases.schema["account"]))
     existing = store.read("last_purchase").select("doc_id", "doc")
     merged = upsert(existing, incoming, ["event_time", *PURCHASE_ORDER.columns])
-    stored = store.rewrite("last_purchase", merged.select("doc_id", "generated", "doc", "n_writes"))
+    # Typed rows are merged and only the winners encoded, which are few beside the losers.
+    encoded = document_text(purchases.schema[name] for name in PURCHASE_COLUMNS)
+    doc = F.coalesce("doc", encoded).alias("doc")
+    stored = store.rewrite("last_purchase", merged.select("doc_id", "generated", doc, "n_writes"))
     return stored.select(given_id(), "doc", "n_writes")
 
 
@@ -111,7 +115,7 @@ def daily_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.translate(utc_date(F.col("event_time")).cast("string"), "-", ".")
     suffix = F.concat(F.lit("-"), F.coalesce(day, F.lit("undated")))
     store = empty_store(spark)
-    purchases = read_table(spark, data_dir, "purchases")
+    purchases = spread_table(spark, data_dir, "purchases")
     report = load_routed(purchases, store, options, suffix, PURCHASE_ORDER)
 
     # An id is stored at most once per index, so its window is no longer than the list of days.
@@ -134,15 +138,15 @@ def multi_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load six warehouse tables side by side, each into an index of its name, and count them."""
     planned = []
     for name, id_column in _WAREHOUSE_IDS.items():
-        rows = read_table(spark, data_dir, name)
-        options = LoadOptions(name, id=id_column)
-        n_keys = sum(F.col(column).isNotNull().cast("int") for column in rows.columns)
-        planned.append((options, encode(rows.withColumn("n_keys", n_keys), options, ["n_keys"])))
+        rows = spread_table(spark, data_dir, name)
+        check_id_column(id_column, rows.columns)
+        planned.append((rows, LoadOptions(name, id=id_column)))
     store = empty_store(spark)
 
-    def load_table(plan: tuple[LoadOptions, DataFrame]) -> tuple:
-        options, documents = plan
-        report = load_documents(documents, store, options)
+    def load_table(plan: tuple[DataFrame, LoadOptions]) -> tuple:
+        rows, options = plan
+        keys = sum(F.col(column).isNotNull().cast("int") for column in rows.columns)
+        report = load(rows.withColumn("n_keys", keys), store, options, keep=["n_keys"])
         n_keys = report.receipts.agg(total("n_keys")).first()[0]
         return options.index, report.inserted, n_keys, store.read(options.index).count()
 

@@ -11,6 +11,7 @@ from docsink.jobs.data import (
     RUN_TIME,
     read_table,
     restored_store,
+    spread_table,
     stored_documents,
 )
 from docsink.operators.cleanup import (
@@ -28,7 +29,7 @@ from docsink.storage import materialize
 
 def index_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored document as a typed purchase, if it is readable as one."""
-    return from_documents(read_table(spark, data_dir, "index_docs"), PURCHASE_FIELDS).drop("doc")
+    return from_documents(spread_table(spark, data_dir, "index_docs"), PURCHASE_FIELDS).drop("doc")
 
 
 def source_index_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

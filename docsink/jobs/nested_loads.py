@@ -12,6 +12,7 @@ from docsink.jobs.data import (
     RUN_TIME,
     empty_store,
     read_table,
+    spread_table,
     with_row_key,
 )
 from docsink.operators.nesting import nest_children, nest_latest, nest_parent
@@ -43,7 +44,7 @@ def nested_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_purchase_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every purchase with the name, tier and city of its account's holder, where known."""
-    purchases = read_table(spark, data_dir, "purchases")
+    purchases = spread_table(spark, data_dir, "purchases")
     holders = read_table(spark, data_dir, "accounts").select(
         "account", "display_name", "tier", "address.city"
     )
@@ -101,7 +102,7 @@ def long_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load float vectors, and read them back from their documents to show that nothing is lost."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    vectors = spread_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
     store = empty_store(spark)
     load(vectors, store, LoadOptions("vectors", id="vec_id", unique_ids=True))
     parsed = F.from_json("doc", "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT")

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docsink.jobs.data import PURCHASE_ORDER, purchase_documents, purchase_sizes, read_table
+from docsink.jobs.data import (
+    PURCHASE_ORDER,
+    purchase_documents,
+    purchase_sizes,
+    read_table,
+    spread_table,
+)
 from docsink.operators import profiling
 from docsink.operators.census import field_types
 from docsink.operators.cutting import Caps
@@ -18,19 +24,19 @@ _CANDIDATE_CAPS = [
 
 def bulk_cap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that the purchases would make under six pairs of caps."""
-    sizes = purchase_sizes(read_table(spark, data_dir, "purchases"))
+    sizes = purchase_sizes(spread_table(spark, data_dir, "purchases"))
     return profiling.compare_caps(sizes, PURCHASE_ORDER, _CANDIDATE_CAPS)
 
 
 def largest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred purchases whose documents would overshoot a byte cap the most."""
-    sizes = purchase_sizes(read_table(spark, data_dir, "purchases"), keep=["id"])
+    sizes = purchase_sizes(spread_table(spark, data_dir, "purchases"), keep=["id"])
     return profiling.largest(sizes, PURCHASE_ORDER, 100)
 
 
 def id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase ids that occur more than once, and whether tasks would race for them."""
-    documents = purchase_documents(read_table(spark, data_dir, "purchases"), keep=["id"])
+    documents = purchase_documents(spread_table(spark, data_dir, "purchases"), keep=["id"])
     return profiling.repeated_ids(documents, "id", PURCHASE_ORDER)
 
 

@@ -18,6 +18,7 @@ from docsink.jobs.data import (
     given_id,
     read_table,
     restored_store,
+    spread_table,
 )
 from docsink.plans.load import load
 from docsink.plans.options import LoadOptions
@@ -35,7 +36,7 @@ def replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     options = LoadOptions("storefront", "replace", id="id", columns=PURCHASE_COLUMNS)
     store = restored_store(spark, data_dir)
-    purchases = read_table(spark, data_dir, "purchases")
+    purchases = spread_table(spark, data_dir, "purchases")
     try:
         report = load(purchases, store, options, PURCHASE_ORDER, run_time=RUN_TIME)
     except LoadRefused as refusal:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsink.jobs.data import JSON_PURCHASE_FIELDS, PURCHASE_FIELDS, read_table
+from docsink.jobs.data import JSON_PURCHASE_FIELDS, PURCHASE_FIELDS, read_table, spread_table
 from docsink.sources.conform import conform
 from docsink.sources.csv import parse_csv_files, parse_csv_lines
 from docsink.sources.intake import file_report
@@ -25,26 +25,26 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV data line as a typed purchase, or with the reason why it is rejected."""
-    lines = read_table(spark, data_dir, "csv_lines")
+    lines = spread_table(spark, data_dir, "csv_lines")
     return parse_csv_lines(lines, PURCHASE_FIELDS).drop("raw_line")
 
 
 def csv_multiline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for whole CSV files whose quoted comments span lines."""
-    files = read_table(spark, data_dir, "csv_files")
+    files = spread_table(spark, data_dir, "csv_files")
     return parse_csv_files(files, PURCHASE_FIELDS).drop("raw_line")
 
 
 def jsonl_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON line as a typed purchase, or with the reason why it is rejected."""
-    lines = read_table(spark, data_dir, "json_lines")
+    lines = spread_table(spark, data_dir, "json_lines")
     return parse_json_lines(lines, JSON_PURCHASE_FIELDS).drop("raw_line")
 
 
 def file_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good and rejected lines per CSV and JSON Lines file, and which files came twice."""
-    csv = read_table(spark, data_dir, "csv_lines").withColumn("file_format", F.lit("csv"))
-    jsonl = read_table(spark, data_dir, "json_lines").withColumn("file_format", F.lit("jsonl"))
+    csv = spread_table(spark, data_dir, "csv_lines").withColumn("file_format", F.lit("csv"))
+    jsonl = spread_table(spark, data_dir, "json_lines").withColumn("file_format", F.lit("jsonl"))
     verdict = ["file_format", "file_path", "line_no", "reject_reason"]
     parsed_csv = parse_csv_lines(csv, PURCHASE_FIELDS).select(*verdict)
     parsed_jsonl = parse_json_lines(jsonl, JSON_PURCHASE_FIELDS).select(*verdict)

@@ -86,8 +86,14 @@ def id_text(field: T.StructField, time_zone: str = "UTC") -> Column:
 
 def action_line(doc_id: Column) -> Column:
     """The line that precedes a document in a bulk request: an ``index`` action with its id."""
-    keyed = F.to_json(F.struct(F.struct(doc_id.alias("_id")).alias("index")))
-    return F.when(doc_id.isNull(), '{"index":{}}').otherwise(keyed)
+    encoded = F.to_json(F.struct(F.struct(doc_id.alias("_id")).alias("index")))
+    # Hardly any id needs escaping, and joining texts is several times faster than encoding.
+    joined = F.concat(F.lit('{"index":{"_id":"'), doc_id, F.lit('"}}'))
+    return (
+        F.when(doc_id.isNull(), '{"index":{}}')
+        .when(doc_id.rlike(r'["\\\x00-\x1f]'), encoded)
+        .otherwise(joined)
+    )
 
 
 def with_action(documents: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsink.errors import LoadFailed, LoadRefused
@@ -21,8 +21,8 @@ from docsink.operators.merge import last_writes
 from docsink.operators.ordering import RowOrder
 from docsink.plans.names import bulk_path, check_index_name, check_index_type
 from docsink.plans.options import LoadOptions
-from docsink.plans.replace import Replacement
-from docsink.plans.report import LoadReport, receipt_counts
+from docsink.plans.replace import new_generation
+from docsink.plans.report import LoadReport
 from docsink.session import control_rows
 from docsink.sinks.delivery import deliver
 from docsink.sinks.target import Target, Writes
@@ -37,15 +37,18 @@ def load(
     options: LoadOptions,
     order: RowOrder | None = None,
     *,
+    keep: Sequence[str] = (),
     per_task: bool = False,
     run_time: datetime | None = None,
 ) -> LoadReport:
     """Load a table of any schema into ``target``.
 
-    With an ``order``, the last row of a repeated id wins, and the report counts by its tasks.
-    Each Spark partition sends the rows that it holds, without a shuffle; set ``per_task`` to have
-    each task of the order send its own rows in position order, which makes the requests
-    repeatable. ``run_time`` stamps the generation of a replace, and is by default the present.
+    Args:
+        order: Makes the last row of a repeated id win, and the report count by its tasks.
+        keep: Further columns to pass on to the receipts.
+        per_task: Have each task of the order send its own rows in position order, which makes the
+            requests repeatable. Otherwise each Spark partition sends what it holds, unshuffled.
+        run_time: The stamp of a replace's generation; by default the present.
 
     Raises:
         LoadRefused: A check failed, and nothing was written.
@@ -53,13 +56,13 @@ def load(
             its alias where it was.
         SnapshotTimeout: A replace has published its generation but not dropped the old ones.
     """
-    documents = encode(rows, options, order.columns if order else ())
+    documents = encode(rows, options, [*(order.columns if order else ()), *keep])
     return load_documents(documents, target, options, order, per_task=per_task, run_time=run_time)
 
 
 def encode(rows: DataFrame, options: LoadOptions, keep: Sequence[str] = ()) -> DataFrame:
-    """The documents that a load with these options sends, beside the ``keep`` columns."""
-    return to_documents(
+    """The ``keep`` columns, ``doc`` and, if the options name an id column, ``doc_id``."""
+    documents = to_documents(
         rows,
         columns=options.columns,
         keep=keep,
@@ -68,6 +71,7 @@ def encode(rows: DataFrame, options: LoadOptions, keep: Sequence[str] = ()) -> D
         fill_null_for_empty_column=options.fill_null_for_empty_column,
         json_columns=options.json_columns,
     )
+    return documents.drop("doc_id") if options.id is None else documents
 
 
 def load_documents(
@@ -79,32 +83,16 @@ def load_documents(
     per_task: bool = False,
     run_time: datetime | None = None,
 ) -> LoadReport:
-    """As :func:`load`, for rows that already have ``doc_id`` and a one-line ``doc``.
+    """As :func:`load`, for rows that already have a one-line ``doc`` and perhaps a ``doc_id``.
 
     Other columns are passed on to the receipts. An index store also keeps a map column ``labels``
     with each document, and lets a number column ``version`` decide between writes of one id.
     """
-    if per_task and order is None:
-        raise LoadRefused("order", "sending per task needs a row order")
-    server_major = target.major_version()
-    check_index_type(options.index_type, server_major)
-
-    def send_to(index: str) -> LoadReport:
-        paths = {index: bulk_path(index, options.index_type, server_major)}
-        routed = documents.withColumn("index_name", F.lit(index))
-        winners = _winners(routed, target, options, order)
-        return _send(winners, target, options, paths, order, per_task)
-
+    run = _Run(target, options, order, per_task)
     if options.mode == "insert":
-        return send_to(_insert_index(target, options.index))
-    replacement = Replacement.begin(target, options.index, run_time)
-    try:
-        report = send_to(replacement.generation)
-        replacement.publish(options.max_snapshot_waiting_secs)
-    except BaseException:
-        replacement.abandon()
-        raise
-    return report
+        return run.send_to(documents, _insert_index(target, options.index))
+    with new_generation(target, options.index, run_time, options.max_snapshot_waiting_secs) as name:
+        return run.send_to(documents, name)
 
 
 def load_routed(
@@ -116,22 +104,17 @@ def load_routed(
 ) -> LoadReport:
     """Insert each row into the index named ``options.index`` plus its own ``suffix``.
 
-    No request mixes indices, and an id is unique only within its index. Rows are brought together
-    by index so that requests fill up; Spark spreads a large index over several senders.
+    No request mixes indices, and an id is unique only within its index.
     """
     if options.mode != "insert":
         raise LoadRefused("mode", "a load into several indices can only insert")
-    server_major = target.major_version()
-    check_index_type(options.index_type, server_major)
+    run = _Run(target, options, order)
     routed = rows.withColumn("_index", F.concat(F.lit(options.index), suffix))
-    paths = {}
-    for (index,) in control_rows(routed.select("_index").distinct(), "indices"):
+    indices = [index for (index,) in control_rows(routed.select("_index").distinct(), "indices")]
+    for index in indices:
         check_index_name(index)
-        paths[index] = bulk_path(index, options.index_type, server_major)
-    keep = [*(order.columns if order else ()), "_index"]
-    documents = encode(routed, options, keep).withColumnRenamed("_index", "index_name")
-    by_index = _winners(documents, target, options, order).hint("rebalance", "index_name")
-    return _send(by_index.sortWithinPartitions("index_name"), target, options, paths, order)
+    documents = encode(routed, options, [*(order.columns if order else ()), "_index"])
+    return run.send(documents.withColumnRenamed("_index", "index_name"), indices)
 
 
 def _insert_index(target: Target, name: str) -> str:
@@ -142,40 +125,52 @@ def _insert_index(target: Target, name: str) -> str:
     return indices[0]
 
 
-def _winners(
-    documents: DataFrame, target: Target, options: LoadOptions, order: RowOrder | None
-) -> DataFrame:
-    """Senders race each other to a cluster, so only the last write of each id may go there."""
-    if order is None or options.unique_ids or target.keeps_receipts:
+class _Run:
+    """One load, once its options have been checked against the target's version."""
+
+    def __init__(
+        self, target: Target, options: LoadOptions, order: RowOrder | None, per_task: bool = False
+    ):
+        if per_task and order is None:
+            raise LoadRefused("order", "sending per task needs a row order")
+        self.target, self.options, self.order, self.per_task = target, options, order, per_task
+        self.server_major = target.major_version()
+        check_index_type(options.index_type, self.server_major)
+
+    def send_to(self, documents: DataFrame, index: str) -> LoadReport:
+        """Send all documents to one index."""
+        return self.send(documents.withColumn("index_name", F.lit(index)), [index])
+
+    def send(self, documents: DataFrame, indices: Sequence[str]) -> LoadReport:
+        """Send each document to its ``index_name``, and fail unless all are accepted."""
+        target, options = self.target, self.options
+        writes = Writes(indices, self.order, "doc_id" in documents.columns, options.unique_ids)
+        paths = {name: bulk_path(name, options.index_type, self.server_major) for name in indices}
+        receipts = deliver(
+            self._arranged(documents, writes),
+            target.endpoint,
+            paths,
+            options.caps,
+            self.order if self.per_task else None,
+            keep_going=options.keep_going,
+            keep_text=target.keeps_receipts,
+        )
+        task = self.order.task if self.order else "sender"
+        report = LoadReport.of(target.record(receipts, writes), paths, task)
+        log.info("loaded %s: %s", options.index, report.totals)
+        if report.accepted < report.inserted:
+            folder = scratch_folder(documents.sparkSession, "dead-letters")
+            report.receipts.where(~F.col("accepted")).write.parquet(folder)
+            raise LoadFailed(replace(report, dead_letter_folder=folder))
+        return report
+
+    def _arranged(self, documents: DataFrame, writes: Writes) -> DataFrame:
+        if not writes.has_ids:
+            documents = documents.withColumn("doc_id", F.lit(None).cast("string"))
+        elif self.order and not writes.unique_ids and not self.target.keeps_receipts:
+            # Senders race each other to a cluster, so only the last write of an id may go there.
+            documents = last_writes(documents, self.order.columns, ["index_name"]).drop("n_writes")
+        if len(writes.indices) > 1:
+            # Requests only fill up if an index's rows are together; Spark splits a large index.
+            documents = documents.hint("rebalance", "index_name").sortWithinPartitions("index_name")
         return documents
-    return last_writes(documents, order.columns, within=["index_name"]).drop("n_writes")
-
-
-def _send(
-    documents: DataFrame,
-    target: Target,
-    options: LoadOptions,
-    paths: dict[str, str],
-    order: RowOrder | None,
-    per_task: bool = False,
-) -> LoadReport:
-    receipts = deliver(
-        documents,
-        target.endpoint,
-        paths,
-        options.caps,
-        order if per_task else None,
-        keep_going=options.keep_going,
-        keep_text=target.keeps_receipts,
-    )
-    totals = Observation()
-    writes = Writes(list(paths), order, options.unique_ids)
-    stored = target.record(receipts.observe(totals, *receipt_counts()), writes)
-    task = order.task if order else "sender"
-    report = LoadReport(paths, **totals.get, task=task, receipts=stored)
-    log.info("loaded %s: %s", options.index, report.totals)
-    if report.accepted < report.inserted:
-        folder = scratch_folder(documents.sparkSession, "dead-letters")
-        stored.where(~F.col("accepted")).write.parquet(folder)
-        raise LoadFailed(replace(report, dead_letter_folder=folder))
-    return report

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from docsink.errors import LoadRefused, SnapshotTimeout
+from docsink.errors import DocsinkError, LoadRefused, SnapshotTimeout
 from docsink.plans.names import generation_name
 from docsink.sinks.target import Target
 
@@ -15,41 +16,34 @@ log = logging.getLogger(__name__)
 _FIRST_SNAPSHOT_WAIT_SECS = 2
 
 
-@dataclass(frozen=True)
-class Replacement:
-    """One replace run. Until :meth:`publish`, readers of the alias see only the old data.
+@contextmanager
+def new_generation(
+    target: Target, alias: str, run_time: datetime | None, max_snapshot_waiting_secs: int
+) -> Iterator[str]:
+    """Create an index for the block to fill, and publish it under ``alias`` if the block succeeds.
 
-    Two runs must not replace the same alias at the same time.
+    Until then readers of the alias see only the old data, and if the block fails, the new index
+    is dropped. It is created up front, so that an empty input publishes an empty generation. Two
+    runs must not replace the same alias at the same time.
     """
+    run_time = run_time or datetime.now(UTC)
+    generation = generation_name(alias, run_time)
+    if alias in target.resolve(alias):
+        raise LoadRefused("alias_clash", f"{alias!r} is an index and cannot become an alias")
+    if target.resolve(generation):
+        raise LoadRefused("generation_exists", f"an earlier run has written {generation!r}")
 
-    target: Target
-    alias: str
-    generation: str
-
-    @classmethod
-    def begin(cls, target: Target, alias: str, run_time: datetime | None = None) -> Replacement:
-        """Create the run's generation, so that even an empty input has one to publish."""
-        run_time = run_time or datetime.now(UTC)
-        generation = generation_name(alias, run_time)
-        if alias in target.resolve(alias):
-            raise LoadRefused("alias_clash", f"{alias!r} is an index and cannot become an alias")
-        if target.resolve(generation):
-            raise LoadRefused("generation_exists", f"an earlier run has written {generation!r}")
-        target.create_index(generation, run_time)
-        return cls(target, alias, generation)
-
-    def publish(self, max_snapshot_waiting_secs: int) -> None:
-        """Point the alias at the generation alone, then drop the indices that it named before."""
-        old = [index for index in self.target.resolve(self.alias) if index != self.generation]
-        self.target.move_alias(self.alias, old, self.generation)
-        log.info("alias %s now names %s", self.alias, self.generation)
-        for index in old:
-            drop_after_snapshots(self.target, index, max_snapshot_waiting_secs)
-
-    def abandon(self) -> None:
-        """Drop the generation of a run that failed, unless the alias already names it."""
-        if self.generation not in self.target.resolve(self.alias):
-            self.target.drop_index(self.generation)
+    target.create_index(generation, run_time)
+    try:
+        yield generation
+        old = [index for index in target.resolve(alias) if index != generation]
+        target.move_alias(alias, old, generation)
+    except BaseException:
+        _abandon(target, alias, generation)
+        raise
+    log.info("alias %s now names %s", alias, generation)
+    for index in old:
+        drop_after_snapshots(target, index, max_snapshot_waiting_secs)
 
 
 def drop_after_snapshots(target: Target, index: str, max_waiting_secs: int) -> None:
@@ -63,3 +57,12 @@ def drop_after_snapshots(target: Target, index: str, max_waiting_secs: int) -> N
         waited += wait
     target.drop_index(index)
     log.info("dropped index %s", index)
+
+
+def _abandon(target: Target, alias: str, generation: str) -> None:
+    """Drop a failed run's generation, unless a move that seemed to fail has published it."""
+    try:
+        if generation not in target.resolve(alias):
+            target.drop_index(generation)
+    except DocsinkError as error:
+        log.warning("%s is left behind without an alias: %s", generation, error)

@@ -11,7 +11,7 @@ from docsink.functions.columns import total
 from docsink.storage import Record, write_table
 
 
-def receipt_counts() -> list[Column]:
+def _counts() -> list[Column]:
     """The aggregates over receipts that a report gives for each task and for the whole load."""
     return [
         F.count("*").alias("inserted"),
@@ -40,6 +40,11 @@ class LoadReport:
     receipts: DataFrame = field(repr=False)
     dead_letter_folder: str | None = None
 
+    @classmethod
+    def of(cls, receipts: DataFrame, paths: dict[str, str], task: str) -> LoadReport:
+        """Count stored receipts; only their few narrow columns are read."""
+        return cls(paths, **receipts.agg(*_counts()).first().asDict(), task=task, receipts=receipts)
+
     @property
     def totals(self) -> dict[str, int]:
         """The counts of the whole load."""
@@ -48,7 +53,7 @@ class LoadReport:
 
     def tasks(self) -> DataFrame:
         """The same counts for each task. A request counts for the task of its first document."""
-        return self.receipts.groupBy(self.task).agg(*receipt_counts())
+        return self.receipts.groupBy(self.task).agg(*_counts())
 
     def save(self, folder: str) -> None:
         """Keep the counts per task as the table ``folder/tasks``, and the totals beside it."""

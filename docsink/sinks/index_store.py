@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -208,15 +208,13 @@ class IndexStore:
         with self._changing() as catalog:
             catalog.n_loads += 1
         origin = _origin(receipts, writes.order, catalog.n_loads)
-        seen = Observation()
-        observed = receipts.observe(seen, F.count("doc_id").alias("n_keyed"))
-        stamped = with_generated_ids(observed).withColumn("origin", origin)
+        stamped = with_generated_ids(receipts).withColumn("origin", origin)
         written, folders = self._write(stamped, writes.indices)
-        is_keyed = seen.get["n_keyed"] > 0
         with self._changing() as catalog:
             for name, folder in folders.items():
                 entry = catalog.indices.setdefault(name, IndexEntry())
-                entry.overlapping |= is_keyed and (bool(entry.folders) or not writes.unique_ids)
+                if writes.has_ids and (entry.folders or not writes.unique_ids):
+                    entry.overlapping = True
                 entry.folders.append(folder)
         return written
 

@@ -18,8 +18,9 @@ class Writes:
     """What a target may know about the documents of one load before it stores them."""
 
     indices: Sequence[str]
-    order: RowOrder | None = None
-    unique_ids: bool = False
+    order: RowOrder | None
+    has_ids: bool
+    unique_ids: bool
 
 
 class Target(Protocol):

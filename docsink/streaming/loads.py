@@ -137,7 +137,8 @@ def _check_inserts(options: LoadOptions) -> None:
 
 def _with_row_ids(documents: DataFrame, order: RowOrder) -> DataFrame:
     row_id = F.concat_ws("-", F.lit("row"), *order.columns)
-    return documents.withColumn("doc_id", F.coalesce("doc_id", row_id))
+    has_ids = "doc_id" in documents.columns
+    return documents.withColumn("doc_id", F.coalesce("doc_id", row_id) if has_ids else row_id)
 
 
 def _insert(documents: DataFrame, target: Target, options: LoadOptions, order: RowOrder) -> None:
