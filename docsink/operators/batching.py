@@ -7,13 +7,14 @@ Spark partition batches the rows that it holds, and is named by the column ``sen
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsink.functions.columns import floor_div, utf8_length
+from docsink.operators.arrow import Chunks, map_chunks
 from docsink.operators.cutting import Caps, cut_batches, join_entries
 from docsink.operators.documents import with_action
 from docsink.operators.ordering import RowOrder, with_rank
@@ -30,12 +31,12 @@ def assign_batches(
     """
     lined_up, task = line_up(documents, caps, order)
 
-    def number(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(chunks: Chunks) -> Chunks:
         for batches in cut_batches(chunks, [task], caps):
             yield batches.numbered_rows().drop_columns("first_batch")
 
     passed_on = lined_up.drop("first_batch").schema.toDDL()
-    return lined_up.mapInArrow(number, f"{passed_on}, batch_no BIGINT, pos INT")
+    return map_chunks(lined_up, number, f"{passed_on}, batch_no BIGINT, pos INT")
 
 
 def assign_batches_by_count(rows: DataFrame, bulk_actions: int, order: RowOrder) -> DataFrame:
@@ -109,7 +110,7 @@ def _per_batch(lined_up: DataFrame, task: str, caps: Caps, with_body: bool) -> D
         needed += ["members"]
         schema += f", members ARRAY<{lined_up.schema['members'].dataType.simpleString()}>"
 
-    def assemble(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def assemble(chunks: Chunks) -> Chunks:
         for batches in cut_batches(chunks, [task], caps):
             columns = {
                 task: batches.first_rows([task])[task],
@@ -124,4 +125,4 @@ def _per_batch(lined_up: DataFrame, task: str, caps: Caps, with_body: bool) -> D
                 columns["members"] = pa.ListArray.from_arrays(bounds, batches.rows["members"])
             yield pa.record_batch(columns)
 
-    return lined_up.select(*needed).mapInArrow(assemble, schema)
+    return map_chunks(lined_up.select(*needed), assemble, schema)

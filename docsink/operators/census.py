@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docsink.operators.arrow import Chunks, map_chunks
+
 _KINDS = {dict: "object", str: "string", bool: "boolean", int: "integer", float: "fraction"}
 
 
@@ -19,15 +20,15 @@ def field_types(lines: DataFrame, text: str) -> DataFrame:
     Paths are dotted, to any depth; an array's elements count as values of its own path. Spark has
     no function that walks JSON of unknown shape, so each task tallies its own lines in Python.
     """
-    tallies = lines.select(text).mapInArrow(_tally, "field_path STRING, json_kind STRING, n BIGINT")
     return (
-        tallies.groupBy("field_path", "json_kind")
+        map_chunks(lines.select(text), _tally, "field_path STRING, json_kind STRING, n BIGINT")
+        .groupBy("field_path", "json_kind")
         .agg(F.sum("n").alias("n_lines"))
         .withColumn("in_conflict", F.count("*").over(Window.partitionBy("field_path")) > 1)
     )
 
 
-def _tally(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(chunks: Chunks) -> Chunks:
     # Only a number's kind matters, so integers of any length are read as 0.
     decoder = json.JSONDecoder(parse_int=lambda _: 0, parse_constant=_refuse)
     for chunk in chunks:

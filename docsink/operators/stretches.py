@@ -15,7 +15,6 @@ Stretches are independent of each other, and give exactly the batches of a seque
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docsink.operators.arrow import Chunks, map_chunks
 from docsink.operators.cutting import Caps, batch_ends, running_bytes
 from docsink.operators.ordering import RowOrder
 from docsink.storage import materialize
@@ -137,7 +137,7 @@ class TaskProgress:
 def _borders(summaries: DataFrame, task: str, caps: Caps) -> DataFrame:
     keys = [task, "_block"]
 
-    def link(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(chunks: Chunks) -> Chunks:
         current_task, progress = None, TaskProgress()
         for chunk in chunks:
             borders = []
@@ -153,4 +153,4 @@ def _borders(summaries: DataFrame, task: str, caps: Caps) -> DataFrame:
 
     numbers = ", ".join(f"{name} BIGINT" for name in _BORDER)
     schema = f"{summaries.select(*keys).schema.toDDL()}, {numbers}"
-    return summaries.repartition(task).sortWithinPartitions(*keys).mapInArrow(link, schema)
+    return map_chunks(summaries.repartition(task).sortWithinPartitions(*keys), link, schema)

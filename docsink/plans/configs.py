@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docsink.errors import LoadRefused
+from docsink.operators.arrow import Chunks, map_chunks
 from docsink.operators.documents import check_id_column
 from docsink.plans.names import check_index_name, check_index_type, major_version
 from docsink.plans.options import LoadOptions, check_mode, check_time_zone
@@ -39,12 +40,12 @@ def with_first_fault(configs: DataFrame, catalog: DataFrame, columns: Collection
     target with the indices of ``catalog``.
     """
 
-    def check(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def check(chunks: Chunks) -> Chunks:
         for chunk in chunks:
             faults = [_first_fault(_given(config), columns) for config in chunk.to_pylist()]
             yield chunk.append_column("error", pa.array(faults, pa.string()))
 
-    checked = configs.mapInArrow(check, f"{configs.schema.toDDL()}, error STRING")
+    checked = map_chunks(configs, check, f"{configs.schema.toDDL()}, error STRING")
     indices = catalog.select("index_name", F.lit(True).alias("_is_index"))
     clash = F.when((F.col("load_mode") == "replace") & F.col("_is_index"), "alias_clash")
     return checked.join(indices, "index_name", "left").select(

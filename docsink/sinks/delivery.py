@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from docsink.errors import DeliveryError
+from docsink.operators.arrow import Chunks, map_chunks
 from docsink.operators.batching import line_up
 from docsink.operators.cutting import Batches, Caps, cut_batches, join_entries
 from docsink.operators.documents import with_action
@@ -43,7 +44,7 @@ def deliver(
     """
     lined_up, task = line_up(documents, caps, order)
 
-    def send_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send_all(chunks: Chunks) -> Chunks:
         with Client(endpoint) as client:
             sender = BulkSender(client, paths, task, keep_going)
             for batches in cut_batches(chunks, [task, "index_name"], caps):
@@ -51,7 +52,7 @@ def deliver(
                 yield receipts if keep_text else _without_accepted_text(receipts)
 
     passed_on = lined_up.drop("first_batch").schema.toNullable().toDDL()
-    return with_action(lined_up).mapInArrow(send_all, f"{passed_on}, {_RECEIPT}")
+    return map_chunks(with_action(lined_up), send_all, f"{passed_on}, {_RECEIPT}")
 
 
 class _Items:

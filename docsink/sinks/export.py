@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docsink import storage
 from docsink.errors import LoadRefused
+from docsink.operators.arrow import Chunks, map_chunks
 
 
 def export_requests(requests: DataFrame, folder: str, task: str) -> DataFrame:
@@ -31,7 +31,7 @@ def export_requests(requests: DataFrame, folder: str, task: str) -> DataFrame:
     drafts = storage.new_folder(folder, "_drafts")
     described = [task, "batch_no", "n_docs"]
 
-    def write_files(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_files(chunks: Chunks) -> Chunks:
         files = _ExportFolder(folder, drafts.rpartition("/")[2])
         for chunk in chunks:
             names = [
@@ -50,9 +50,8 @@ def export_requests(requests: DataFrame, folder: str, task: str) -> DataFrame:
             )
 
     schema = requests.select(*described).schema.toDDL()
-    written = requests.select(*described, "body").mapInArrow(
-        write_files, f"{schema}, file STRING, file_bytes BIGINT, sha256 STRING"
-    )
+    schema += ", file STRING, file_bytes BIGINT, sha256 STRING"
+    written = map_chunks(requests.select(*described, "body"), write_files, schema)
     try:
         manifest = storage.write_once(written, manifest_path)
     finally:
