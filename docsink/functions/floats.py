@@ -41,11 +41,9 @@ def _is_extreme(number: Column, data_type: T.DataType) -> Column:
 
 
 def _wrap(number: Column, data_type: T.DataType) -> Column:
-    *shorter, spelling = (
-        F.format_string(f"%.{digits - 1}e", number) for digits in _DIGITS[data_type.typeName()]
-    )
-    for candidate in reversed(shorter):
-        spelling = F.when(candidate.cast(data_type) == number, candidate).otherwise(spelling)
+    *shorter, longest = (F.lit(f"%.{digits - 1}e") for digits in _DIGITS[data_type.typeName()])
+    exact = [F.when(F.printf(form, number).cast(data_type) == number, form) for form in shorter]
+    spelling = F.printf(F.coalesce(*exact, longest), number)
     trimmed = F.regexp_replace(spelling, r"(\.\d+?)0*e\+?(-?)0*", "$1E$2")
     text = F.when(_is_extreme(number, data_type), trimmed).otherwise(number.cast("string"))
     return F.when(number.isNotNull(), F.struct(text.alias(_WRAPPER_KEY)))

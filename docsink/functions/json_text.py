@@ -40,25 +40,32 @@ def object_of(members: Iterable[str] | Mapping[str, str]) -> str:
 
 def with_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
     """Add the members of ``text`` as column ``name``; null unless it is exactly one object."""
-    parsed = F.col(name)
-    alone = _is_pair(parsed) & F.get(parsed["pair"], 1)["marker"]
-    rows = evaluate_once(rows, name, _parse_before(text, '{"marker":true}', object_type))
-    return rows.withColumn(name, F.when(alone, F.get(parsed["pair"], 0)))
+    # An unclosed string swallows the added line break, which no JSON string may hold.
+    tagged = F.regexp_replace(F.concat(text, F.lit("\n")), _TOKEN, '"$2:$1"')
+    wrapped = _between('{"pair":[', tagged, ',{"marker":true}]}')
+    parsed = F.from_json(wrapped, f"pair ARRAY<{object_type}>, corrupt STRING", _STRICT)
+    pair, corrupt = F.col(name)["pair"], F.col(name)["corrupt"]
+    is_alone = corrupt.isNull() & (F.array_size(pair) == 2) & F.get(pair, 1)["marker"]
+    return evaluate_once(rows, name, parsed).withColumn(name, F.when(is_alone, F.get(pair, 0)))
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one standard JSON value; false for null."""
-    parsed = _parse_before(text, '"marker"', "STRING")
-    return F.coalesce(_is_pair(parsed) & (F.get(parsed["pair"], 1) == "marker"), F.lit(False))
+    in_object, in_array = (
+        F.from_json(enclosed, "marker BOOLEAN, corrupt STRING", _STRICT)["corrupt"].isNull()
+        for enclosed in _enclosures(text)
+    )
+    return text.isNotNull() & in_object & in_array
 
 
 def json_kind(text: Column) -> Column:
     """The kind of value in ``text``: 'absent' for null, 'invalid' if broken or a key repeats."""
-    kinds = F.create_map(*[F.lit(part) for entry in _KINDS.items() for part in entry])
+    in_object, in_array = (F.try_parse_json(enclosed) for enclosed in _enclosures(text))
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
     first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
     return (
         F.when(text.isNull(), "absent")
-        .when(F.try_parse_json(text).isNull() | ~is_json(text), "invalid")
+        .when(in_object.isNull() | in_array.isNull(), "invalid")
         .otherwise(F.coalesce(F.try_element_at(kinds, first), F.lit("number")))
     )
 
@@ -114,12 +121,10 @@ def as_boolean(value: Column) -> Column:
     return F.when(value.isin("true", "false"), value == "true")
 
 
-def _parse_before(text: Column, marker: str, value_type: str) -> Column:
-    # An unclosed string swallows the added line break, which no JSON string may hold.
-    tagged = F.regexp_replace(F.concat(text, F.lit("\n")), _TOKEN, '"$2:$1"')
-    wrapped = F.concat(F.lit('{"pair":['), tagged, F.lit(f",{marker}]}}"))
-    return F.from_json(wrapped, f"pair ARRAY<{value_type}>, corrupt STRING", _STRICT)
+def _enclosures(text: Column) -> tuple[Column, Column]:
+    """``text`` inside an object and inside an array; nothing after a value is valid in both."""
+    return _between('{"value":', text, "}"), _between('{"value":[', text, "]}")
 
 
-def _is_pair(parsed: Column) -> Column:
-    return parsed["corrupt"].isNull() & (F.array_size(parsed["pair"]) == 2)
+def _between(before: str, text: Column, after: str) -> Column:
+    return F.concat(F.lit(before), text, F.lit(after))

@@ -3,3 +3,26 @@
 Each job takes a session and the folder that holds the Parquet tables, and returns a DataFrame.
 Whatever a job stores goes into a fresh folder below ``spark.checkpoint.dir``.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every public function of this package that takes just ``spark`` and ``data_dir``, by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -55,11 +55,10 @@ def embed_json_column(spark: SparkSession, data_dir: str) -> DataFrame:
     doc = F.when(F.col("attrs_kind") != "invalid", document_text(fields, json_columns=["attrs"]))
     judged = evaluate_once(purchases, "attrs_kind", json_text.json_kind(F.col("attrs")))
     with_attrs = F.when(F.col("attrs_kind") == "object", F.col("doc"))
-    shape = json_text.object_of({"attrs": json_text.object_of(["channel"])})
-    parsed = json_text.with_object(judged.withColumn("doc", doc), "parsed", with_attrs, shape)
-    channel = json_text.member(json_text.member(F.col("parsed"), "attrs"), "channel")
-    return parsed.select(
-        "task_id", "row_no", "attrs_kind", json_text.as_string(channel).alias("channel"), "doc"
+    found = F.try_variant_get(F.try_parse_json(with_attrs), "$.attrs.channel", "variant")
+    channel = F.when(F.schema_of_variant("found") == "STRING", F.col("found").cast("string"))
+    return evaluate_once(judged.withColumn("doc", doc), "found", found).select(
+        "task_id", "row_no", "attrs_kind", channel.alias("channel"), "doc"
     )
 
 

@@ -26,7 +26,7 @@ _TEXTS_PER_SHARD = 500
 
 def nested_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one document per order, with its customer and all its lines, and read them back."""
-    orders = read_table(spark, data_dir, "orders")
+    orders = spread_table(spark, data_dir, "orders")
     customers = read_table(spark, data_dir, "customer").select(
         F.col("c_custkey").alias("o_custkey"), "c_name", "c_mktsegment"
     )
@@ -38,7 +38,7 @@ def nested_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["o_orderkey", "o_orderdate", "o_totalprice", "customer", "lines"]
     store = empty_store(spark)
     load(nested, store, LoadOptions("orders", id="o_orderkey", columns=columns, unique_ids=True))
-    n_lines = F.json_array_length(F.get_json_object("doc", "$.lines"))
+    n_lines = F.size(F.from_json("doc", "lines ARRAY<STRUCT<l_linenumber: INT>>")["lines"])
     return store.read("orders").select("doc_id", n_lines.alias("n_lines"), "doc")
 
 

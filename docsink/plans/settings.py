@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import fields
+from dataclasses import MISSING, fields
 from datetime import datetime
 from typing import Any
 
@@ -21,8 +21,6 @@ from docsink.sinks.cluster import Connection, SearchCluster
 # Accepted so that existing settings files keep working; they change nothing.
 IGNORED_SETTINGS = ("alias", "cluster_name", "concurrent_requests")
 
-SETTING_GROUPS = (LoadOptions, Connection, RetryPolicy)
-
 
 def write_index(
     rows: DataFrame,
@@ -42,20 +40,27 @@ def write_index(
     ``rows`` bound the pressure on the cluster. See :func:`~docsink.plans.load.load` for the rest.
     """
     given = {"nodes": nodes, "index": index, "mode": mode, **settings}
-    cluster, options = bind_settings(given, open_session)
+    cluster, options = bind_cluster(given, open_session)
     return load(rows, cluster, options, order, run_time=run_time)
 
 
-def bind_settings(
+def bind_cluster(
     settings: Mapping[str, Any], open_session: Callable[[], requests.Session] = requests.Session
 ) -> tuple[SearchCluster, LoadOptions]:
-    """Check flat settings and sort them into a target and load options, without any I/O."""
-    names = [[field.name for field in fields(group)] for group in SETTING_GROUPS]
-    if unknown := sorted(set(settings).difference(IGNORED_SETTINGS, *names)):
-        raise LoadRefused("settings", f"unknown settings {unknown}")
-    given = {"index": None, "nodes": None, **settings}
-    options, connection, retry = (
-        group(**{name: given[name] for name in own if name in given})
-        for group, own in zip(SETTING_GROUPS, names)
-    )
+    """Check flat settings and sort them into a cluster and load options, without any I/O."""
+    options, connection, retry = bind(settings, LoadOptions, Connection, RetryPolicy)
     return SearchCluster(connection, retry, open_session), options
+
+
+def bind(settings: Mapping[str, Any], *groups: type) -> list[Any]:
+    """One instance of each dataclass in ``groups``, made from the settings that are its fields."""
+    known = {field.name: field for group in groups for field in fields(group)}
+    if unknown := sorted(set(settings).difference(known, IGNORED_SETTINGS)):
+        raise LoadRefused("settings", f"unknown settings {unknown}")
+    required = {name for name, field in known.items() if field.default is MISSING}
+    if missing := sorted(required.difference(settings)):
+        raise LoadRefused("settings", f"missing settings {missing}")
+    return [
+        group(**{f.name: settings[f.name] for f in fields(group) if f.name in settings})
+        for group in groups
+    ]

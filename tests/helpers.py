@@ -31,5 +31,5 @@ def _comparable(value):
     if isinstance(value, float):
         return f"float {value!r}"
     if isinstance(value, datetime):
-        return value.astimezone(UTC).isoformat()
+        return (value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)).isoformat()
     return value
