@@ -41,9 +41,17 @@ def _is_extreme(number: Column, data_type: T.DataType) -> Column:
 
 
 def _wrap(number: Column, data_type: T.DataType) -> Column:
-    *shorter, longest = (F.lit(f"%.{digits - 1}e") for digits in _DIGITS[data_type.typeName()])
-    exact = [F.when(F.printf(form, number).cast(data_type) == number, form) for form in shorter]
-    spelling = F.printf(F.coalesce(*exact, longest), number)
-    trimmed = F.regexp_replace(spelling, r"(\.\d+?)0*e\+?(-?)0*", "$1E$2")
-    text = F.when(_is_extreme(number, data_type), trimmed).otherwise(number.cast("string"))
+    repaired = F.concat(F.when(number < 0, "-").otherwise(""), _shortest(F.abs(number), data_type))
+    text = F.when(_is_extreme(number, data_type), repaired).otherwise(number.cast("string"))
     return F.when(number.isNotNull(), F.struct(text.alias(_WRAPPER_KEY)))
+
+
+def _shortest(size: Column, data_type: T.DataType) -> Column:
+    """The first of a few ever longer spellings that reads back as the positive number ``size``."""
+    decimals = [digits - 1 for digits in _DIGITS[data_type.typeName()]]
+    *nearest, longest = (F.format_string(f"%.{places}e", size) for places in decimals)
+    # A power of two has more room above than below, so the next spelling up may fit it as well.
+    mantissa = F.substring_index(longest, "e", 1).try_cast("decimal(17,16)")
+    above = F.concat_ws("e", F.ceil(mantissa, decimals[-2]), F.substring_index(longest, "e", -1))
+    exact = [F.when(text.try_cast(data_type) == size, text) for text in (*nearest, above)]
+    return F.regexp_replace(F.coalesce(*exact, longest), r"(\.\d+?)0*e\+?(-?)0*", "$1E$2")

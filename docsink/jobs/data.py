@@ -113,7 +113,7 @@ def given_id() -> Column:
 
 def stored_documents(spark: SparkSession, data_dir: str, index: str) -> DataFrame:
     """``doc_id`` and ``doc`` of one existing index."""
-    documents = read_table(spark, data_dir, "index_docs")
+    documents = spread_table(spark, data_dir, "index_docs")
     return documents.where(F.col("index_name") == index).select("doc_id", "doc")
 
 

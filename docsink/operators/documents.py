@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterable, Sequence
+from functools import lru_cache
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,10 @@ from docsink.functions.json_text import compact, json_kind
 from docsink.functions.nested import map_leaves
 from docsink.functions.timestamps import DOCUMENT_TIME_FORMAT, to_instant
 
+# What a JSON object holds between its braces, and a one-element array without brackets or quotes.
+_MEMBERS = r"(?s)\A\{(.+)\}\z"
+_ELEMENT = r'(?s)\A\[("?)(.*)\1\]\z'
+
 
 def to_documents(
     rows: DataFrame,
@@ -61,16 +66,15 @@ def document_text(
     json_columns: Collection[str] = (),
 ) -> Column:
     """The JSON object of the given columns. The text in ``json_columns`` must be valid."""
-    options = _json_options(time_zone, fill_nulls)
     if not json_columns:
-        return _json_object(fields, options)
+        return _json_object(tuple(fields), time_zone, fill_nulls)
     members = []
     for embedded, run in groupby(fields, lambda field: field.name in json_columns):
         if embedded:
             members += [_embedded_member(field.name, fill_nulls) for field in run]
         else:
-            inner = F.regexp_extract(_json_object(run, options), r"(?s)\A\{(.*)\}\z", 1)
-            members.append(F.nullif(inner, F.lit("")))
+            encoded = _json_object(tuple(run), time_zone, fill_nulls)
+            members.append(F.get(F.regexp_extract_all(encoded, F.lit(_MEMBERS), 1), 0))
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
@@ -81,7 +85,7 @@ def id_text(field: T.StructField, time_zone: str = "UTC") -> Column:
         return value.cast("string")
     options = _json_options(time_zone, fill_nulls=False)
     listed = to_json(F.array(_zoned(field)), T.ArrayType(field.dataType), options)
-    return F.when(value.isNotNull(), F.regexp_extract(listed, r'(?s)\A\[("?)(.*)\1\]\z', 2))
+    return F.when(value.isNotNull(), F.regexp_extract(listed, _ELEMENT, 2))
 
 
 def action_line(doc_id: Column) -> Column:
@@ -109,10 +113,11 @@ def _json_options(time_zone: str, fill_nulls: bool) -> dict[str, str]:
     }
 
 
-def _json_object(fields: Iterable[T.StructField], options: dict[str, str]) -> Column:
-    schema = T.StructType(list(fields))
-    values = [_zoned(field).alias(field.name) for field in schema]
-    return to_json(F.struct(*values), schema, options)
+# Building this expression takes hundreds of calls to the JVM, and a stream needs it per increment.
+@lru_cache(maxsize=64)
+def _json_object(fields: tuple[T.StructField, ...], time_zone: str, fill_nulls: bool) -> Column:
+    values = F.struct(*[_zoned(field).alias(field.name) for field in fields])
+    return to_json(values, T.StructType(list(fields)), _json_options(time_zone, fill_nulls))
 
 
 def _zoned(field: T.StructField) -> Column:

@@ -24,7 +24,7 @@ from docsink.plans.options import LoadOptions
 from docsink.plans.replace import new_generation
 from docsink.plans.report import LoadReport
 from docsink.session import control_rows
-from docsink.sinks.delivery import deliver
+from docsink.sinks.delivery import deliver, delivery_errors
 from docsink.sinks.target import Target, Writes
 from docsink.storage import scratch_folder
 
@@ -155,8 +155,9 @@ class _Run:
             keep_going=options.keep_going,
             keep_text=target.keeps_receipts,
         )
-        task = self.order.task if self.order else "sender"
-        report = LoadReport.of(target.record(receipts, writes), paths, task)
+        with delivery_errors():
+            stored = target.record(receipts, writes)
+        report = LoadReport.of(stored, paths, self.order.task if self.order else "sender")
         log.info("loaded %s: %s", options.index, report.totals)
         if report.accepted < report.inserted:
             folder = scratch_folder(documents.sparkSession, "dead-letters")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from docsink.errors import DeliveryError
@@ -55,6 +59,17 @@ def deliver(
     return map_chunks(with_action(lined_up), send_all, f"{passed_on}, {_RECEIPT}")
 
 
+@contextmanager
+def delivery_errors() -> Iterator[None]:
+    """Raise a task's :class:`DeliveryError` as such, rather than as Spark's report of it."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as failure:
+        if found := re.search(rf"{DeliveryError.__name__}: (.*)", str(failure)):
+            raise DeliveryError(found.group(1)) from failure
+        raise
+
+
 class _Items:
     """The documents of some batches, with what the target has said about each so far."""
 

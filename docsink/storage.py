@@ -45,7 +45,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def discard(spark: SparkSession, path: str) -> bool:
     """Delete ``path`` if this process made it or its parent, and tell whether that was so."""
-    is_own = path in _own_folders or path.rpartition("/")[0] in _own_folders
+    parent, _, name = path.rpartition("/")
+    is_own = path in _own_folders or (parent in _own_folders and name != "..")
     if is_own:
         file_system, location = _locate(spark, path)
         file_system.delete(location, True)
