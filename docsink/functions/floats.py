@@ -1,12 +1,15 @@
 """JSON in which every float has the fewest digits that identify it, on any Java version.
 
 Before version 19, Java prints some very large and very small floats with too many digits, such
-as 1.9999999999999998E23 for 2.0E23. Documents are compared byte for byte, so their text must not
-depend on the JVM that wrote them. Only the rare rows with such a magnitude pay for the repair.
+as 1.9999999999999998E23 for 2.0E23. The rare rows with such a magnitude are encoded with each
+float wrapped in a marker object, and the markers are then replaced by shorter spellings.
 """
 
 from __future__ import annotations
 
+import math
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,42 +19,70 @@ from docsink.functions.nested import any_leaf, contains_type, map_leaves
 _FLOATS = (T.FloatType, T.DoubleType)
 # Between these magnitudes, all Java versions print the same.
 _SAFE_FROM = 1e-7
-_SAFE_BELOW = {"float": 2.0**24, "double": 2.0**53}
+_SAFE_UP_TO = {"float": 2.0**24, "double": 2.0**53}
 # The significant digits that a value may need, once trailing zeros are dropped.
 _DIGITS = {"float": (6, 7, 8, 9), "double": (15, 16, 17)}
 
-# A number's text passes through ``to_json`` in an object with this key, and is then unwrapped.
-_WRAPPER_KEY = "docsink:number"
-_WRAPPED = rf'\{{"{_WRAPPER_KEY}":(?:"(-?\d[^"]*)"|("[^"]*"))\}}'
-
 
 def to_json(value: Column, data_type: T.DataType, options: dict[str, str]) -> Column:
     """As Spark's ``to_json``, with the shortest spelling of every float."""
     plain = F.to_json(value, options)
     if not contains_type(data_type, _FLOATS):
         return plain
-    wrapped = F.to_json(map_leaves(value, data_type, _FLOATS, _wrap), options)
-    repaired = F.regexp_replace(wrapped, _WRAPPED, "$1$2")
-    return F.when(any_leaf(value, data_type, _FLOATS, _is_extreme), repaired).otherwise(plain)
+    text = F.to_json(map_leaves(value, data_type, _FLOATS, _wrap), options)
+    if only := _only_float(data_type):
+        marked = _marker_pattern(only.dataType) + r"[^}]*\}"
+        text = F.regexp_replace(text, marked, _shortest(value[only.name], only.dataType))
+    else:
+        for float_type in _FLOATS:
+            if contains_type(data_type, (float_type,)):
+                text = _unwrap_all(text, float_type())
+    return F.when(any_leaf(value, data_type, _FLOATS, _is_extreme), text).otherwise(plain)
+
+
+def _only_float(data_type: T.DataType) -> T.StructField | None:
+    """A struct's one float field. Its repair needs no lambda, so it stays in whole-stage code."""
+    fields = data_type if isinstance(data_type, T.StructType) else ()
+    found = [field for field in fields if contains_type(field.dataType, _FLOATS)]
+    return found[0] if len(found) == 1 and isinstance(found[0].dataType, _FLOATS) else None
 
 
 def _is_extreme(number: Column, data_type: T.DataType) -> Column:
     size = F.abs(number)
-    return (size >= _SAFE_BELOW[data_type.typeName()]) | ((size < _SAFE_FROM) & (size > 0))
+    is_huge = size.between(_SAFE_UP_TO[data_type.typeName()], sys.float_info.max)
+    return is_huge | size.between(math.ulp(0), _SAFE_FROM)
 
 
 def _wrap(number: Column, data_type: T.DataType) -> Column:
-    repaired = F.concat(F.when(number < 0, "-").otherwise(""), _shortest(F.abs(number), data_type))
-    text = F.when(_is_extreme(number, data_type), repaired).otherwise(number.cast("string"))
-    return F.when(number.isNotNull(), F.struct(text.alias(_WRAPPER_KEY)))
-
-
-def _shortest(size: Column, data_type: T.DataType) -> Column:
-    """The first of a few ever longer spellings that reads back as the positive number ``size``."""
-    decimals = [digits - 1 for digits in _DIGITS[data_type.typeName()]]
-    *nearest, longest = (F.format_string(f"%.{places}e", size) for places in decimals)
-    # A power of two has more room above than below, so the next spelling up may fit it as well.
-    mantissa = F.substring_index(longest, "e", 1).try_cast("decimal(17,16)")
-    above = F.concat_ws("e", F.ceil(mantissa, decimals[-2]), F.substring_index(longest, "e", -1))
-    exact = [F.when(text.try_cast(data_type) == size, text) for text in (*nearest, above)]
-    return F.regexp_replace(F.coalesce(*exact, longest), r"(\.\d+?)0*e\+?(-?)0*", "$1E$2")
+    return F.when(number.isNotNull(), F.struct(number.alias(f"docsink:{data_type.typeName()}")))
+
+
+def _marker_pattern(data_type: T.DataType) -> str:
+    return rf'\{{"docsink:{data_type.typeName()}":'
+
+
+def _unwrap_all(text: Column, data_type: T.DataType) -> Column:
+    """Replace all markers of a type. One expression serves any number, so wide tables compile."""
+
+    def respell(piece: Column, place: Column) -> Column:
+        given = F.substring_index(piece, "}", 1)
+        number = given.try_cast(data_type)
+        spelt = F.when(_is_extreme(number, data_type), _shortest(number, data_type))
+        rest = F.substr(piece, F.length(given) + 2)
+        return F.when(place == 0, piece).otherwise(F.concat(spelt.otherwise(given), rest))
+
+    return F.array_join(F.transform(F.split(text, _marker_pattern(data_type)), respell), "")
+
+
+def _shortest(number: Column, data_type: T.DataType) -> Column:
+    """The first of a few ever longer spellings that reads back as ``number``."""
+    *fewer, most = _DIGITS[data_type.typeName()]
+    nearest = F.format_string(" ".join(f"%1$.{digits - 1}e" for digits in fewer), number)
+    longest = F.format_string(f"%.{most - 1}e", number)
+    # At a power of two, or about halfway between two spellings, only the farther one may fit.
+    towards_zero = F.regexp_replace(longest, r"\de", "e")
+    mantissa = F.regexp_replace(longest, r"\de.*", "9").cast("decimal(17,16)")
+    away = F.concat_ws("e", F.round(mantissa, most - 2), F.substring_index(longest, "e", -1))
+    spellings = F.split(F.concat_ws(" ", nearest, towards_zero, away, longest), " ")
+    place = F.array_position(spellings.cast(T.ArrayType(data_type)), number).cast("int")
+    return F.regexp_replace(F.element_at(spellings, place), r"(\.\d+?)0*e\+?(-?)0*", "$1E$2")

@@ -96,14 +96,16 @@ def test_ids_are_spelt_as_in_the_document(spark):
 
 
 @pytest.mark.parametrize(("dtype", "reach"), [(np.float64, 300), (np.float32, 33)])
-def test_floats_have_the_fewest_digits_that_read_back(spark, dtype, reach):
+@pytest.mark.parametrize("shape", ["x", "array(x)"])
+def test_floats_have_the_fewest_digits_that_read_back(spark, dtype, reach, shape):
     chance = random.Random(1)
     numbers = [2.0**power for power in range(-110, 110)]
-    numbers += [float(f"{chance.randint(1, 999)}e{chance.randint(-reach, reach)}") for _ in range(9999)]
+    numbers += [f"{chance.randint(1, 999)}e{chance.randint(-reach, reach)}" for _ in range(9999)]
     numbers += [chance.uniform(-1, 1) * 10 ** chance.randint(-12, 26) for _ in range(9999)]
-    rows = spark.createDataFrame(pa.table({"x": np.array(numbers, dtype)}))
-    for number, _, doc in rows_of(to_documents(rows, columns=["x"], keep=["x"])):
-        text = doc.removeprefix('{"x":').removesuffix("}")
+    numbers += [np.finfo(dtype).max, np.finfo(dtype).min, np.finfo(dtype).tiny, -(2.0**-97)]
+    rows = spark.createDataFrame(pa.table({"x": np.array(list(map(float, numbers)), dtype)}))
+    for number, _, doc in rows_of(to_documents(rows.selectExpr("x", f"{shape} AS y"), keep=["x"])):
+        text = doc.removeprefix('{"y":').strip("[]}")
         assert dtype(text) == dtype(number)
         assert len(text) == len(number_text(dtype(number))), text
 
@@ -113,6 +115,12 @@ def test_floats_are_shortened_at_any_depth(spark):
     assert to_documents(rows).first().doc == '{"m":{"k":[{"x":2.0E23,"y":0.5},null]}}'
 
 
+def test_a_table_of_many_floats_compiles(spark, settings):
+    settings("spark.sql.codegen.fallback", "false")
+    wide = spark.range(1).selectExpr(*[f"id + 2e23 AS c{number}" for number in range(60)])
+    assert to_documents(wide).first().doc.count(":2.0E23") == 60
+
+
 def test_reading_back_returns_the_row(spark):
     types = ("long", "long", "timestamp", "timestamp", "boolean", "double", "string", "json")
     rows = spark.createDataFrame([(*PURCHASE, '{"a":[1]}'), (None,) * 8], f"{TIMED}, more STRING")
