@@ -11,6 +11,7 @@ from docsink.audit.captures import entries, final_replies, is_rejected, reply_it
 from docsink.functions.columns import is_success, total
 from docsink.functions.json_text import is_json
 from docsink.operators.merge import latest_per_key
+from docsink.operators.skew import look_up
 from docsink.sinks.client import THROTTLED, RetryPolicy
 
 
@@ -39,10 +40,10 @@ def judge_requests(
     )
     doubled = retry.initial_retry_interval_millis * F.pow(2, F.greatest(attempt_no, F.lit(1)) - 1)
     wait_ms = F.least(doubled, F.lit(retry.maximum_retry_interval_millis)).cast("long")
+    policies = runs.select("run_id", "id_column", "maximum_retries")
     return (
-        requests.select("request_id", "run_id")
+        look_up(requests.select("request_id", "run_id"), policies, "run_id", ["request_id"])
         .join(last, "request_id", "left")
-        .join(runs.select("run_id", "id_column", "maximum_retries"), "run_id", "left")
         .withColumn("outcome", outcome)
         .select(
             "request_id",

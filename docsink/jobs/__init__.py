@@ -18,7 +18,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of this package that takes just ``spark`` and ``data_dir``, by name."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    modules = [import_module(f"{__name__}.{info.name}") for info in pkgutil.iter_modules(__path__)]
     return {
         name: function
         for module in modules

@@ -59,7 +59,8 @@ PURCHASE_ORDER = RowOrder("task_id", "row_no")
 RUN_TIME = datetime(2024, 12, 1, 2, tzinfo=UTC)
 
 _BYTES_WORTH_A_TASK = 256 * 1024
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
+_INCREMENT_BYTES_PER_CORE = 256 * 1024**2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,26 +70,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name``, for jobs that do much work on every row.
+    """The table ``name`` on all cores, for jobs that do much work on every row."""
+    return _spread(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
 
-    Spark reads a table of a few megabytes in one task, so such a table is first dealt out to the
-    cores by its leading key columns. One large enough to occupy them all is not shuffled.
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The table ``name`` as a stream of its files, in increments that grow with the cluster."""
+    increment_bytes = spark.sparkContext.defaultParallelism * _INCREMENT_BYTES_PER_CORE
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", increment_bytes)
+    # A stream takes a single file only if it is named by a pattern, hence the braces.
+    rows = reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return _spread(rows, f"{data_dir}/{name}.parquet") if spread else rows
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal a table of a few megabytes, which Spark reads in one task, out by its leading columns.
+
+    A table that is large enough to occupy every core is not shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    size = size_of(spark, f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
+    size = size_of(rows.sparkSession, path)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     parts = min(cores, size // _BYTES_WORTH_A_TASK)
     if parts < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
     return rows.repartition(parts, *rows.columns[:2])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` as a stream of its files."""
-    # A stream takes a single file only if it is named by a pattern, hence the braces.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
-
-
 def purchase_documents(purchases: DataFrame, keep: Sequence[str] = (), **options) -> DataFrame:
     """The document of each purchase, beside its task, its row number and the ``keep`` columns."""
     keep = [*PURCHASE_ORDER.columns, *keep]

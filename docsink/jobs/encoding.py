@@ -71,7 +71,7 @@ def encode_rich_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_action_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase's id and action line if keyed by a number, a timestamp or a text."""
     purchases = spread_table(spark, data_dir, "purchases")
-    ids = {name: id_text(purchases.schema[name]) for name in _ID_CANDIDATES}
+    ids = {name: id_text(purchases, name) for name in _ID_CANDIDATES}
     keyed = purchases.select("task_id", "row_no", _one_row_each(ids).alias("id_column", "doc_id"))
     return with_action(keyed)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from docsink.operators.merge import latest_per_key, upsert
 from docsink.operators.ordering import RowOrder
 from docsink.plans.load import encode, load, load_documents, load_routed
 from docsink.plans.options import LoadOptions
-from docsink.session import run_concurrently, summary_table
+from docsink.session import run_concurrently
 from docsink.storage import Record
 
 log = logging.getLogger(__name__)
@@ -83,7 +84,7 @@ def upsert_latest_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index of each account's last purchase, after the newest events were merged into it."""
     store = store_with_index(spark, data_dir, "last_purchase")
     purchases = read_table(spark, data_dir, "purchases")
-    incoming = purchases.drop("attrs").withColumn("doc_id", id_text(purchases.schema["account"]))
+    incoming = purchases.drop("attrs").withColumn("doc_id", id_text(purchases, "account"))
     existing = store.read("last_purchase").select("doc_id", "doc")
     merged = upsert(existing, incoming, ["event_time", *PURCHASE_ORDER.columns])
     # Typed rows are merged and only the winners encoded, which are few beside the losers.
@@ -143,15 +144,15 @@ def multi_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
         planned.append((rows, LoadOptions(name, id=id_column)))
     store = empty_store(spark)
 
-    def load_table(plan: tuple[DataFrame, LoadOptions]) -> tuple:
+    def load_table(plan: tuple[DataFrame, LoadOptions]) -> DataFrame:
         rows, options = plan
         keys = sum(F.col(column).isNotNull().cast("int") for column in rows.columns)
         report = load(rows.withColumn("n_keys", keys), store, options, keep=["n_keys"])
-        n_keys = report.receipts.agg(total("n_keys")).first()[0]
-        return options.index, report.inserted, n_keys, store.read(options.index).count()
+        sent = report.receipts.agg(
+            F.lit(options.index).alias("index_name"),
+            F.count("*").alias("inserted"),
+            total("n_keys").alias("n_keys"),
+        )
+        return sent.withColumn("stored_docs", store.read(options.index).agg(F.count("*")).scalar())
 
-    return summary_table(
-        spark,
-        run_concurrently(spark, load_table, planned),
-        "index_name STRING, inserted BIGINT, n_keys BIGINT, stored_docs BIGINT",
-    )
+    return reduce(DataFrame.union, run_concurrently(spark, load_table, planned))

@@ -22,6 +22,8 @@ from docsink.operators.cleanup import (
 )
 from docsink.operators.compare import diff_generations, reconcile
 from docsink.operators.merge import latest_per_key
+from docsink.plans.options import DEFAULT_SNAPSHOT_WAIT_SECS
+from docsink.plans.replace import drop_after_snapshots
 from docsink.session import control_rows
 from docsink.sources.stored import from_documents
 from docsink.storage import materialize
@@ -48,7 +50,7 @@ def generation_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_document_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the indices with each text only once, and list the copies that were removed."""
-    documents = read_table(spark, data_dir, "index_docs")
+    documents = spread_table(spark, data_dir, "index_docs")
     cleaned = materialize(distinct_documents(documents), "cleaned-indices")
     return removed_copies(documents, cleaned)
 
@@ -58,5 +60,5 @@ def orphan_generation_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     store = restored_store(spark, data_dir)
     judged = generation_status(store.catalog_table(), RUN_TIME)
     for orphan in control_rows(judged.where(F.col("status") == "dropped"), "generations"):
-        store.drop_index(orphan.index_name)
+        drop_after_snapshots(store, orphan.index_name, DEFAULT_SNAPSHOT_WAIT_SECS)
     return with_index_sizes(judged, read_table(spark, data_dir, "index_docs"))

@@ -18,5 +18,9 @@ WITH filled AS (
     FROM (${purchase_documents})
 )
 SELECT
-    task_id, row_no, doc, CAST(n_nulls AS INTEGER) AS n_nulls, strlen(doc) - doc_bytes AS extra_bytes
+    task_id,
+    row_no,
+    doc,
+    CAST(n_nulls AS INTEGER) AS n_nulls,
+    strlen(doc) - doc_bytes AS extra_bytes
 FROM filled

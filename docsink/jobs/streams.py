@@ -28,7 +28,7 @@ def stream_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index of the purchases in which each id shows its newest event, however late it came."""
     store = empty_store(spark)
     stream_into_index(
-        stream_table(spark, data_dir, "purchases"),
+        stream_table(spark, data_dir, "purchases", spread=True),
         store,
         LoadOptions("ledger", id="id", columns=PURCHASE_COLUMNS),
         PURCHASE_ORDER,
@@ -44,7 +44,7 @@ def stream_jsonl_append(spark: SparkSession, data_dir: str) -> DataFrame:
     store = empty_store(spark)
     quarantine = line_quarantine(spark, f"{store.root}/quarantine")
     stream_json_lines(
-        stream_table(spark, data_dir, "json_lines"),
+        stream_table(spark, data_dir, "json_lines", spread=True),
         JSON_PURCHASE_FIELDS,
         store,
         LoadOptions("feed", fill_null_for_empty_column=True),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docsink.functions.columns import column, digest
 from docsink.functions.timestamps import cut_to_millis
+from docsink.operators.skew import broadcast_if_small
 from docsink.plans.names import GENERATION_PATTERN
 from docsink.sources.fields import Field
 from docsink.sources.stored import from_documents
@@ -84,7 +85,7 @@ def diff_generations(catalog: DataFrame, documents: DataFrame) -> DataFrame:
     differences = (
         documents.where(F.col("index_name").rlike(GENERATION_PATTERN))
         .select(F.col("index_name").alias("side"), "doc_id", digest("doc").alias("digest"))
-        .join(sides, "side")
+        .join(broadcast_if_small(sides), "side")
         .groupBy("new_index", "doc_id")
         .agg(
             F.max(F.when(~is_new, F.col("digest"))).alias("old"),

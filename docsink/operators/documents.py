@@ -43,13 +43,12 @@ def to_documents(
     """
     if columns is None:
         columns = [name for name in rows.columns if name not in keep]
-    check_id_column(id, rows.columns)
     if missing := sorted({*columns, *json_columns} - set(rows.columns)):
         raise LoadRefused("columns", f"the input has no column {missing}")
     checked = rows.withColumns({name: _checked_json(name) for name in json_columns})
     fields = [rows.schema[name] for name in columns]
     doc = document_text(fields, time_zone, fill_null_for_empty_column, json_columns)
-    doc_id = F.lit(None).cast("string") if id is None else id_text(rows.schema[id], time_zone)
+    doc_id = F.lit(None).cast("string") if id is None else id_text(rows, id, time_zone)
     return checked.select(*map(column, keep), doc_id.alias("doc_id"), doc.alias("doc"))
 
 
@@ -78,9 +77,10 @@ def document_text(
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
-def id_text(field: T.StructField, time_zone: str = "UTC") -> Column:
+def id_text(rows: DataFrame, id_column: str, time_zone: str = "UTC") -> Column:
     """A column's value as a document id: what the document shows for it, without quotes."""
-    value = column(field.name)
+    check_id_column(id_column, rows.columns)
+    field, value = rows.schema[id_column], column(id_column)
     if isinstance(field.dataType, T.StringType | T.IntegralType | T.BooleanType):
         return value.cast("string")
     options = _json_options(time_zone, fill_nulls=False)

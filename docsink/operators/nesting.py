@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docsink.operators.skew import frequent_values, hot_keys, salted_join
+from docsink.operators.skew import look_up
 
 
 def nest_parent(
@@ -15,12 +15,10 @@ def nest_parent(
 ) -> DataFrame:
     """Add the other columns of each row's parent as the struct ``name``; null if it has none.
 
-    A scan of ``key`` alone first finds the parents with very many rows, which are then spread
-    over several tasks by their ``row_id`` columns.
+    The rows of a parent that has very many are spread over tasks by their ``row_id`` columns.
     """
-    hot = hot_keys(frequent_values(rows, [key]), "value", "est_rows")
     nested = parents.select(key, _others(parents, key).alias(name))
-    return salted_join(rows, nested, key, hot, row_id, how="left").select(*rows.columns, name)
+    return look_up(rows, nested, key, row_id).select(*rows.columns, name)
 
 
 def nest_children(rows: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:

@@ -14,6 +14,8 @@ ROWS_PER_SALT = 100_000
 # Beyond this many, no key can hold more than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
+# Narrow rows up to this number take a few megabytes on each executor.
+MAX_BROADCAST_ROWS = 100_000
 
 _TRACKED_VALUES = 10_000
 _SKETCH_GROUPS = 256
@@ -50,6 +52,17 @@ def hot_keys(
     }
 
 
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """Broadcast a join's narrow side if a count shows it to be small; else leave it to Spark."""
+    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
+    """A left :func:`salted_join` whose hot keys are found by a scan of the key column alone."""
+    hot = hot_keys(frequent_values(rows, [key]), "value", "est_rows")
+    return salted_join(rows, lookup, key, hot, row_id, how="left")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from docsink.operators.arrow import Chunks, map_chunks
 from docsink.operators.cutting import Caps, batch_ends, running_bytes
 from docsink.operators.ordering import RowOrder
+from docsink.operators.skew import broadcast_if_small
 from docsink.storage import materialize
 
 # Per entry point: the position of the last row before it, the bytes before it, the batches that
@@ -51,7 +52,8 @@ def with_first_batch(sized: DataFrame, order: RowOrder, caps: Caps) -> DataFrame
     block_rows = max(order.block_rows, math.isqrt(longest * min(caps.max_docs, longest)) // 8)
     blocked = sized.withColumn("_block", replace(order, block_rows=block_rows).block())
     sizes = blocked.select(order.task, "_block", order.position, "doc_bytes")
-    summaries = _summaries(sizes.join(long_tasks, order.task, "left_semi"), order, caps)
+    of_long_tasks = sizes.join(broadcast_if_small(long_tasks), order.task, "left_semi")
+    summaries = _summaries(of_long_tasks, order, caps)
     borders = materialize(_borders(summaries, order.task, caps), "stretch-borders")
 
     is_carried = F.col(order.position) <= F.col("last_carried")

@@ -24,12 +24,14 @@ from docsink.plans.options import LoadOptions
 from docsink.plans.replace import new_generation
 from docsink.plans.report import LoadReport
 from docsink.session import control_rows
-from docsink.sinks.delivery import deliver, delivery_errors
+from docsink.sinks.delivery import RECEIPT_COLUMNS, deliver, delivery_errors
 from docsink.sinks.target import Target, Writes
 from docsink.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
+_ADDED_COLUMNS = {*RECEIPT_COLUMNS, "index_name", "sender", "generated", "origin"}
+
 
 def load(
     rows: DataFrame,
@@ -88,6 +90,8 @@ def load_documents(
     Other columns are passed on to the receipts. An index store also keeps a map column ``labels``
     with each document, and lets a number column ``version`` decide between writes of one id.
     """
+    if hidden := sorted(_ADDED_COLUMNS.intersection(documents.columns)):
+        raise LoadRefused("columns", f"receipts have columns {hidden} of their own; rename these")
     run = _Run(target, options, order, per_task)
     if options.mode == "insert":
         return run.send_to(documents, _insert_index(target, options.index))

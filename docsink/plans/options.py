@@ -12,10 +12,12 @@ from docsink.operators.cutting import DEFAULT_BULK_ACTIONS, DEFAULT_BULK_SIZE, C
 from docsink.plans.names import check_index_name
 
 MODES = ("insert", "replace")
+DEFAULT_SNAPSHOT_WAIT_SECS = 1800
 
 _OFFSET = re.compile(r"[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)")
 # Files that some systems keep among their time zones, but that name no zone.
 _NOT_ZONES = {"Factory", "localtime", "posixrules"}
+_zones: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class LoadOptions:
     fill_null_for_empty_column: bool = False
     bulk_actions: int = DEFAULT_BULK_ACTIONS
     bulk_size: int | None = DEFAULT_BULK_SIZE
-    max_snapshot_waiting_secs: int = 1800
+    max_snapshot_waiting_secs: int = DEFAULT_SNAPSHOT_WAIT_SECS
     unique_ids: bool = False
     keep_going: bool = False
 
@@ -77,9 +79,6 @@ def check_time_zone(zone: str) -> None:
         raise LoadRefused("time_zone", f"{zone!r} is neither an IANA zone nor an offset")
 
 
-_zones: set[str] = set()
-
-
 def _iana_zones() -> set[str]:
     if not _zones:
         _zones.update(zoneinfo.available_timezones() - _NOT_ZONES)

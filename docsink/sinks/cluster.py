@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import json
 import time
 from collections.abc import Callable, Mapping, Sequence
@@ -49,13 +48,6 @@ class Connection:
         scheme = "https" if self.use_ssl else "http"
         return [f"{scheme}://{n['host']}:{n.get('port') or DEFAULT_PORT}" for n in self.nodes]
 
-    @property
-    def authorization(self) -> str | None:
-        """The value of the Authorization header, if one is sent."""
-        if self.auth_method != "basic":
-            return None
-        return "Basic " + base64.b64encode(f"{self.user}:{self.password}".encode()).decode()
-
 
 def check_nodes(nodes: Sequence[Any] | None) -> None:
     """Refuse a connection without nodes."""
@@ -81,8 +73,8 @@ class HttpTransport:
         )
         self._session = open_session()
         self._session.headers["Accept"] = "application/json"
-        if connection.authorization:
-            self._session.headers["Authorization"] = connection.authorization
+        if connection.auth_method == "basic":
+            self._session.auth = (connection.user.encode(), connection.password.encode())
 
     def send(self, node: str, request: Request) -> Response:
         is_bulk = request.path.endswith("/_bulk")

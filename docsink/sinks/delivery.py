@@ -21,10 +21,17 @@ from docsink.operators.documents import with_action
 from docsink.operators.ordering import RowOrder
 from docsink.sinks.client import THROTTLED, Client, Delivery, Endpoint, Request
 
-_RECEIPT = (
-    "batch_no BIGINT, pos INT, outcome STRING, attempts INT, waited_ms BIGINT, "
-    "sends INT, item_status INT, error_type STRING, accepted BOOLEAN"
-)
+RECEIPT_COLUMNS = {
+    "batch_no": "BIGINT",
+    "pos": "INT",
+    "outcome": "STRING",
+    "attempts": "INT",
+    "waited_ms": "BIGINT",
+    "sends": "INT",
+    "item_status": "INT",
+    "error_type": "STRING",
+    "accepted": "BOOLEAN",
+}
 
 
 def deliver(
@@ -56,7 +63,8 @@ def deliver(
                 yield receipts if keep_text else _without_accepted_text(receipts)
 
     passed_on = lined_up.drop("first_batch").schema.toNullable().toDDL()
-    return map_chunks(with_action(lined_up), send_all, f"{passed_on}, {_RECEIPT}")
+    receipt = ", ".join(f"{name} {sql_type}" for name, sql_type in RECEIPT_COLUMNS.items())
+    return map_chunks(with_action(lined_up), send_all, f"{passed_on}, {receipt}")
 
 
 @contextmanager

@@ -169,7 +169,7 @@ class IndexStore:
 
     @contextmanager
     def snapshot(self) -> Iterator[Catalog]:
-        """Keep replace loads from dropping indices while the listed folders are being copied."""
+        """Keep the listed folders in place while they are copied; a replace waits meanwhile."""
         with self._changing() as catalog:
             catalog.n_snapshots += 1
         try:
@@ -263,8 +263,9 @@ class IndexStore:
         )
 
     def _discard(self, folders: Sequence[str]) -> None:
+        is_being_copied = self.snapshot_running()
         for folder in folders:
-            if not storage.discard(self.spark, f"{self.root}/{folder}"):
+            if is_being_copied or not storage.discard(self.spark, f"{self.root}/{folder}"):
                 log.info("%s/%s is no longer part of any index", self.root, folder)
 
 

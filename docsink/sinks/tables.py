@@ -60,7 +60,7 @@ def replace_table(
 
 
 def table_generations(spark: SparkSession, name: str) -> dict[str, str]:
-    """The tables that :func:`replace_table` made for ``name`` and that still exist, with folders."""
+    """The folder of each existing table that :func:`replace_table` made for ``name``."""
     database = name.rpartition(".")[0] or spark.catalog.currentDatabase()
     generations = {}
     for row in spark.sql(f"SHOW TABLES IN {database} LIKE '{_unqualified(name)}_*'").collect():

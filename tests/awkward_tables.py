@@ -1,4 +1,4 @@
-"""Tables of awkward rows. All of it is made up for the tests, and broken on purpose where broken."""
+"""Tables of awkward rows. All of it is made up for the tests, the broken text included."""
 
 import json
 import random
@@ -37,7 +37,8 @@ TEXTS = [
 ]
 JSON_VALUES = [
     *(None, None, "", " ", "null", "true", " 1.50 ", "-0", "1e400", "9" * 50, '"text"', "[]", "{}"),
-    *('{"channel":"web"}', '{ "channel" :\n"a \\"b\\" \\u00e9" }', '{"channel":7}', '{"Channel":"x"}'),
+    *('{"channel":"web"}', '{ "channel" :\n"a \\"b\\" \\u00e9" }'),
+    *('{"channel":7}', '{"Channel":"x"}'),
     *('{"channel":null,"a":[null,{"b":null}]}', '[{"channel":"web"}]', '{"channel":{"x":"y"}}'),
     *('{"a":1,"a":2}', '[{"b":{"a":1,"\\u0061":2}}]', '{"a":1} x', '{"a":1}{"b":2}', "1,2", "1 2"),
     *("{'a':1}", '{"a":NaN}', "NaN", '{"a":01}', '{"a":1,}', '"open', '{"a":"tab\there"}', "tru"),
@@ -68,14 +69,15 @@ JSON_LINES = [
     '{"id": 1, "account": 7, "event_time": "2024-09-03 07:05:09", "purchase": 20240903}',
     '{"comment_text": "\\u00e9\\ud83d\\ude00\\n\\/", "score": 7.80, "flg": true, "id": 1}\r',
     *('{"id":2,"id":3}', '{"id":"x","id":4}', '{"id":4,"id":null}', '{"ID":5,"\\u0069d":6}'),
-    *('{"id":"7"}', '{"id":""}', '{"id":7.0}', '{"id":7e0}', '{"id":-0}', '{"id":true}', '{"id":[7]}'),
+    *('{"id":"7"}', '{"id":""}', '{"id":7.0}', '{"id":7e0}', '{"id":-0}'),
+    *('{"id":true}', '{"id":[7]}', '{"purchase":false}', '{"a":[1,]}'),
     *(f'{{"id":{2**63 - 1}}}', f'{{"id":{2**63}}}', f'{{"purchase":{"9" * 60}}}'),
     *('{"id":{"a":1,"a":2}}', '{"flg":"true"}', '{"flg":1}', '{"score":"1.5"}', '{"score":"NaN"}'),
-    *('{"score":3}', '{"score":-2.5E-4}', '{"score":NaN}', '{"purchase":1.5}', '{"purchase":false}'),
+    *('{"score":3}', '{"score":-2.5E-4}', '{"score":NaN}', '{"purchase":1.5}'),
     *('{"comment_text":""}', '{"comment_text":"7:"}', '{"comment_text":":"}', '{"event_time":-0}'),
     *('{"id":8} x', '{"id":8}{"id":9}', '{"id":8},"a":2', '{"id":8}],"a":[{}', '{"id":8},{"id":9}'),
     *('{"id":8},{"marker":true}]}', '{"id":8,}', "{'id':8}", "{id:8}", "{8:9}", '{"id":08}'),
-    *('{"id":8', '{"id":8,"comment_text":"cut', '{"a":"\\q"}', '{"a":"\t"}', '{"a":1.}', '{"a":[1,]}'),
+    *('{"id":8', '{"id":8,"comment_text":"cut', '{"a":"\\q"}', '{"a":"\t"}', '{"a":1.}'),
     '{"id":9,"attrs":{"a.b":1,"a":{"b":"x","c":[[1.5,null],[],{"d":{}}]},"":true,"id":"inner"}}',
     '{"attrs":{"a":1,"a":"last"},"marker":true,"corrupt":"no","pair":[1,2]}',
     json.dumps({"id": 10, "comment_text": 'a"\\' * 20_000}),
@@ -143,7 +145,8 @@ def _purchases(chance):
 
 
 def _accounts(chance):
-    addresses = [None, {}, {"city": "Tōkyō", "postcode": 7}, *({"moved_at": t} for t in WALL_CLOCKS)]
+    addresses = [None, {}, {"city": "Tōkyō", "postcode": 7}]
+    addresses += [{"moved_at": moment} for moment in WALL_CLOCKS]
     choices = {
         "display_name": TEXTS,
         "tier": [None, -1, 3],
@@ -239,7 +242,8 @@ def _configs():
         {"id_column": "score", "bulk_actions": 0},
         {"id_column": "event_time", "time_zone": "-03:30", "fill_null": True, "bulk_size": 900},
         {"id_column": "comment_text", "index_name": "storefront", "index_type": "Ignored"},
-        {"id_column": "flg", "index_name": "unlisted", "server_version": "07.", "index_type": "_doc"},
+        {"id_column": "flg", "index_name": "unlisted"},
+        {"server_version": "07.", "index_type": "_doc"},
         {"load_mode": "replace", "index_name": "é" * 119 + "k"},
         {"load_mode": "replace", "index_name": "finance", "server_version": "10.0"},
         {"load_mode": "replace", "index_name": "é" * 120},
@@ -267,6 +271,7 @@ def _logs(chance):
     ]
     odd_replies = [None, "", "<html>", "null", "[]", "{}", '{"items":{}}', '{"items":[]} x']
     delays = [timedelta(seconds=s) for s in (-1e-6, 0, 30, 59.5, 60, 60.000001, 3_600, 400_000)]
+    nodes = [None, "unknown", "A", "a"]
     requests, attempts = [], []
 
     def add_request(request_id, resend_of, replies):
@@ -283,7 +288,7 @@ def _logs(chance):
         for attempt_no, (status, reply) in zip(numbers, replies):
             attempt = {"request_id": request_id, "attempt_no": attempt_no, "reply": reply}
             attempt.update(http_status=status, sent_at=created_at + chance.choice(delays))
-            attempt.update(_draw(chance, node_address=[None, "unknown", "A", "a"], elapsed_ms=[None, 5]))
+            attempt.update(_draw(chance, node_address=nodes, elapsed_ms=[None, 5]))
             attempts.extend([attempt] * chance.choice([1, 1, 2]))
 
     def any_reply():
@@ -340,7 +345,7 @@ def _warehouse(chance):
         "part": [{"p_partkey": 1}],
         "orders": [{"o_orderkey": key, **_draw(chance, **order)} for key in range(20)],
         "lineitem": lines + lines[:5],
-        "events": [{"event_id": key % 3, "ts": WALL_CLOCKS[key % 2], "props": "{"} for key in range(7)],
+        "events": [{"event_id": n % 3, "ts": WALL_CLOCKS[n % 2], "props": "{"} for n in range(7)],
         "documents": [{"doc_id": key, "text": next(texts)} for key in [*doc_ids, *range(20)]],
         "labels": [{"doc_id": 499, "quality": 1}, {"doc_id": 77, "quality": 0, "toxic": 1}],
         "embeddings": [

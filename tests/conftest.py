@@ -15,14 +15,14 @@ cloudpickle.register_pickle_by_value(tests)
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with an odd offset and daylight saving, on which nothing may depend."""
+    """A session that retries a failed task, and has an odd time zone that must not matter."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

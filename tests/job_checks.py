@@ -44,7 +44,8 @@ def _embed_json_column(rows, t):
 
 
 def _id_sharded_batches(rows, t):
-    assert_same_rows([row[:3] for row in rows], [values(r, "task_id", "row_no", "id") for r in t.rows])
+    expected = [values(row, "task_id", "row_no", "id") for row in t.rows]
+    assert_same_rows([row[:3] for row in rows], expected)
     sent, shard_of_unit = Counter(), {}
     for task, row_no, row_id, shard, batch_no, pos in sorted(rows):
         unit = (task, row_no) if row_id is None else row_id
@@ -66,22 +67,27 @@ def _balanced_shards(rows, t):
 def _approx_index_size(rows, t):
     assert sorted(row[0] for row in rows) == ["account", "event_time", "id"]
     for name, n_rows, n_without_id, est_ids, est_docs in rows:
-        ids = [formats.id_text(row[name]) for row in t.rows]
+        ids = [formats.id_text(row[name]) for row in t.purchases]
         n_ids = len(set(ids) - {None})
-        assert (n_rows, n_without_id, est_docs) == (len(ids), ids.count(None), est_ids + n_without_id)
+        assert (n_rows, n_without_id) == (len(ids), ids.count(None))
+        assert est_docs == est_ids + n_without_id
         assert abs(est_ids - n_ids) <= max(2, 0.05 * n_ids)
 
 
 def _approx_hot_ids(rows, t):
     writes = Counter(
-        (name, str(row[name])) for row in t.rows for name in ("id", "account") if row[name] is not None
+        (name, str(row[name]))
+        for row in t.purchases
+        for name in ("id", "account")
+        if row[name] is not None
     )
+    n_rows = len(t.purchases)
     estimates = {(name, doc_id): estimate for name, doc_id, estimate in rows}
     assert len(estimates) == len(rows)
-    assert {key for key, count in writes.items() if count > 0.002 * len(t.rows)} <= estimates.keys()
+    assert {key for key, count in writes.items() if count > 0.002 * n_rows} <= estimates.keys()
     for key, estimate in estimates.items():
-        assert writes[key] >= 0.001 * len(t.rows)
-        assert abs(estimate - writes[key]) <= 0.0005 * len(t.rows)
+        assert writes[key] >= 0.001 * n_rows
+        assert abs(estimate - writes[key]) <= 0.0005 * n_rows
 
 
 def _approx_document_sizes(rows, t):
@@ -101,7 +107,8 @@ def _held_out(t, is_used):
     distinct = {values(row, "request_id", "attempt_no"): row for row in t.bulk_attempts}
     used = [row for row in distinct.values() if row["request_id"] in known and is_used(row)]
     november = datetime(2024, 11, 1, tzinfo=UTC)
-    return [r for r in used if r["sent_at"] < november], [r for r in used if r["sent_at"] >= november]
+    earlier = [row for row in used if row["sent_at"] < november]
+    return earlier, [row for row in used if row["sent_at"] >= november]
 
 
 def _request_latency_model(rows, t):

@@ -246,7 +246,7 @@ def configured_loads(t):
             continue
         target, path, writes = _configured(config, t)
         sizes = {id(row): size(doc) for row, (_, doc) in zip(t.rows, writes)}
-        caps = {key: config[key] for key in ("bulk_actions", "bulk_size") if config[key] is not None}
+        caps = {c: config[c] for c in ("bulk_actions", "bulk_size") if config[c] is not None}
         n_requests = len(t.batches(**caps, size_of=lambda row: sizes[id(row)]))
         stored = len(_inserted(t.index(target), writes))
         yield config["config_id"], None, path, len(writes), sum(sizes.values()), n_requests, stored

@@ -121,7 +121,8 @@ def sent_versus_accepted(t):
 def timeout_duplicate_risk(t):
     attempts = _attempts(t)
     for request in t.bulk_requests:
-        timeouts = sum(tried["http_status"] is None for tried in attempts[request["request_id"]][:-1])
+        retried = attempts[request["request_id"]][:-1]
+        timeouts = sum(attempt["http_status"] is None for attempt in retried)
         unkeyed = sum(doc_id is None for _, _, doc_id, _ in _documents(request))
         if timeouts and unkeyed:
             yield request["request_id"], request["run_id"], timeouts, unkeyed, timeouts * unkeyed

@@ -79,7 +79,8 @@ def test_stretches_give_the_batches_of_a_sequential_pass(sizes, caps, block_rows
     for start in range(0, len(sizes), block_rows):
         block = np.array(sizes[start : start + block_rows])
         positions = start + np.arange(len(block))
-        last_carried, carried_to, own = progress.cross(summarize_block(positions, block, caps), caps)
+        summary = summarize_block(positions, block, caps)
+        last_carried, carried_to, own = progress.cross(summary, caps)
         n_carried = 0 if last_carried is None else last_carried - start + 1
         first_batches += [carried_to] * n_carried + [own] * (len(block) - n_carried)
     assert cut_in_chunks([0] * len(sizes), sizes, caps, 7, first_batches) == places(sizes, caps)
@@ -113,7 +114,8 @@ def test_long_tasks_are_batched_exactly(uneven, settings, caps):
 
 
 def test_no_stretch_is_much_longer_than_a_block(uneven):
-    stretched = with_first_batch(uneven[1], RowOrder("task", "place", block_rows=100), Caps(17, 600))
+    order = RowOrder("task", "place", block_rows=100)
+    stretched = with_first_batch(uneven[1], order, Caps(17, 600))
     longest = stretched.groupBy("task", "first_batch").count().agg(F.max("count")).first()[0]
     assert longest < 100 + 17
 
@@ -122,7 +124,9 @@ def test_count_caps_span_blocks_without_python(uneven):
     tasks, sized = uneven
     batched = assign_batches_by_count(sized, 70, RowOrder("task", "place", block_rows=100))
     expected = [
-        (task, *row, *divmod(rank, 70)) for task, own in tasks.items() for rank, row in enumerate(own)
+        (task, *row, *divmod(rank, 70))
+        for task, own in tasks.items()
+        for rank, row in enumerate(own)
     ]
     assert "Arrow" not in plan_of(batched)
     assert_same_rows(rows_of(batched), expected)

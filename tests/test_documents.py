@@ -85,8 +85,8 @@ def test_unknown_columns_are_refused(spark, options):
 
 def test_ids_are_spelt_as_in_the_document(spark):
     rows = spark.sql(
-        "SELECT 2e23 AS d, double('NaN') AS n, true AS b, DATE '2024-01-02' AS day, X'FF' AS bytes, "
-        "1.50 AS money, TIMESTAMP_NTZ '2024-01-02 03:04:05.6789' AS t"
+        "SELECT 2e23 AS d, double('NaN') AS n, true AS b, DATE '2024-01-02' AS day, "
+        "X'FF' AS bytes, 1.50 AS money, TIMESTAMP_NTZ '2024-01-02 03:04:05.6789' AS t"
     )
     ids = [to_documents(rows, id=name, time_zone="+01:00").first().doc_id for name in rows.columns]
     assert ids == [

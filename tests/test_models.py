@@ -34,6 +34,6 @@ def test_later_outcomes_and_partitioning_do_not_matter(captures, predict, outcom
     assert_same_rows(rows_of(after.select("request_id", prediction)), rows_of(before))
 
 
-@pytest.mark.parametrize(("predict", "fallback"), [(predict_latency, 1.0), (predict_throttling, 0.5)])
+@pytest.mark.parametrize(("predict", "fallback"), [(predict_latency, 1), (predict_throttling, 0.5)])
 def test_without_training_rows_the_prediction_is_neutral(captures, predict, fallback):
     assert {row[-1] for row in rows_of(predict(*captures, LONG_AGO))} == {fallback}

@@ -1,11 +1,13 @@
 """Index stores, stable table names, request files and incremental loads."""
 
-import hashlib
+import os
 from datetime import UTC, datetime, timedelta
+from hashlib import sha256
 from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from docsink import (
 )
 from docsink.plans.incremental import load_new_files
 from docsink.sinks.client import Endpoint
-from docsink.sinks.stand_ins import FailingItems
+from docsink.sinks.stand_ins import AcceptAll, FailingItems
 from docsink.sinks.tables import published_generation, table_generations
 from docsink.sources.csv import parse_csv_lines
 from tests.helpers import plan_of, rows_of
@@ -49,8 +51,8 @@ def documents(store, name):
 
 def failing(rows, column):
     """The same rows, except that computing them fails."""
-    error = F.raise_error("made to fail")
-    return rows.withColumn(column, F.when(F.col(column).isNotNull(), error).otherwise(F.col(column)))
+    value, error = F.col(column), F.raise_error("made to fail")
+    return rows.withColumn(column, F.when(value.isNotNull(), error).otherwise(value))
 
 
 def test_a_later_load_overwrites_and_compaction_keeps_the_result(spark, store, tmp_path):
@@ -67,6 +69,35 @@ def test_a_later_load_overwrites_and_compaction_keeps_the_result(spark, store, t
     assert len(list(tmp_path.glob("documents-*"))) == 1
 
 
+class LostOnce(AcceptAll):
+    """Dies in the middle of a task's first attempt, as if its executor were lost."""
+
+    def send(self, node, request):
+        if request.label.endswith("/3") and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return super().send(node, request)
+
+
+def test_a_task_that_runs_again_stores_no_document_twice(spark, tmp_path, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    store = IndexStore(spark, str(tmp_path), Endpoint(LostOnce))
+    report = load(spark.range(0, 200, 1, 2), store, LoadOptions("shop", bulk_actions=10))
+    assert report.inserted == store.read("shop").count() == 200
+
+
+def test_a_snapshot_keeps_its_files_through_a_compaction(spark, store):
+    load(spark.range(2), store, LoadOptions("shop", id="id"))
+    with store.snapshot() as catalog:
+        store.compact("shop")
+        (folder,) = catalog.indices["shop"].folders
+        assert spark.read.parquet(f"{store.root}/{folder}").count() == 2
+
+
+def test_a_column_that_receipts_would_hide_is_refused(spark, store):
+    with pytest.raises(LoadRefused, match="outcome"):
+        load(spark.range(1).selectExpr("id AS outcome"), store, LoadOptions("a"), keep=["outcome"])
+
+
 def test_a_failed_rewrite_leaves_the_index_readable(spark, store):
     load(spark.range(1), store, LoadOptions("shop", id="id"))
     with pytest.raises(Exception, match="made to fail"):
@@ -172,9 +203,9 @@ class TestRequestFiles:
     @staticmethod
     def contents(folder):
         files = (file for file in (folder / "requests").rglob("*") if file.is_file())
-        return {str(f.relative_to(folder)): hashlib.sha256(f.read_bytes()).hexdigest() for f in files}
+        return {str(f.relative_to(folder)): sha256(f.read_bytes()).hexdigest() for f in files}
 
-    def test_a_rerun_after_a_stop_leaves_exactly_the_listed_files(self, requests, tmp_path, settings):
+    def test_a_rerun_after_a_stop_leaves_only_listed_files(self, requests, tmp_path, settings):
         settings("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
         # A request without a body stops the export after the files before it were written.
         stopping = requests.withColumn("body", F.when(F.col("batch_no") < 2, F.col("body")))

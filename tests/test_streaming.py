@@ -53,11 +53,8 @@ def feed(spark, awkward_dir, tmp_path, settings):
 def test_late_rows_never_overwrite_newer_ones(spark, feed, tables, tmp_path, monkeypatch):
     monkeypatch.setattr(loads, "COMPACT_AT_FOLDERS", 3)
     store, checkpoint = IndexStore(spark, str(tmp_path)), str(tmp_path / "checkpoint")
-    version = F.unix_micros("event_time")
-    feed(
-        ["purchases"],
-        lambda rows: loads.stream_into_index(rows, store, BY_ID, PURCHASE_ORDER, checkpoint, version),
-    )
+    arguments = (store, BY_ID, PURCHASE_ORDER, checkpoint, F.unix_micros("event_time"))
+    feed(["purchases"], lambda rows: loads.stream_into_index(rows, *arguments))
     stored = store.read("ledger").select("doc_id", "origin.task_id", "origin.position", "doc")
     check_job("stream_keyed_load", rows_of(stored), tables)
     catalog = store.catalog()
@@ -115,7 +112,7 @@ def test_each_row_is_in_exactly_one_request(spark, feed, tables, tmp_path, awkwa
         ),
     ],
 )
-def test_monitors_agree_with_the_tables_at_rest(feed, tables, tmp_path, job, names, monitor, finish):
+def test_monitors_agree_with_tables_at_rest(feed, tables, tmp_path, job, names, monitor, finish):
     started = []
 
     def start(*streams):
