@@ -1,6 +1,8 @@
 """What captured bulk requests and their replies say about earlier loads.
 
-``requests`` frames have ``request_id``, ``run_id``, ``resend_of``, ``url_path`` and ``body``.
+``requests`` frames have ``request_id``, ``run_id``, ``resend_of``, ``created_at``, ``url_path``
+and ``body``.
+
 ``attempts`` frames have ``request_id``, ``attempt_no``, ``sent_at``, ``node_address``,
 ``elapsed_ms``, ``http_status`` (null after a timeout) and ``reply``; a row may occur twice.
 """

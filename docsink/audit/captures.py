@@ -58,11 +58,12 @@ def answered_documents(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     Whole requests are joined with whole replies, so single documents are never shuffled.
     """
     pairs = F.arrays_zip(entries().alias("entry"), F.col("items").alias("item"))
+    request = ["request_id", "index_name", "created_at", "sent_at"]
     paired = (
         _with_index_name(requests)
         .join(final_replies(attempts), "request_id")
-        .select("request_id", "index_name", "sent_at", F.posexplode(pairs).alias("pos", "pair"))
-        .select("request_id", "index_name", "sent_at", "pos", "pair.*")
+        .select(*request, F.posexplode(pairs).alias("pos", "pair"))
+        .select(*request, "pos", "pair.*")
         .where(F.col("entry").isNotNull() & F.col("item").isNotNull())
     )
     return _with_lines(_with_item_fields(paired))

@@ -1,13 +1,15 @@
-"""Getting documents back from captures: the rejected ones, or whole indices."""
+"""Getting documents back from captures: the rejected ones, the unsent ones, or whole indices."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsink.audit.captures import answered_documents, is_rejected, with_action_id
+from docsink.audit.captures import answered_documents, is_rejected, split_requests, with_action_id
+from docsink.audit.outcomes import judge_requests
 from docsink.functions.columns import is_success
-from docsink.operators.merge import latest_per_key
+from docsink.operators.merge import last_writes, latest_per_key
+from docsink.storage import materialize
 
 
 def rejected_documents(requests: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -18,6 +20,31 @@ def rejected_documents(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def outstanding_documents(requests: DataFrame, attempts: DataFrame, runs: DataFrame) -> DataFrame:
+    """What a restart has to send: the documents of requests that are unsent or due for a retry.
+
+    Sending them as they were would undo newer writes. So only the last outstanding write of an id
+    is kept, and only if the target has not accepted that id from a request created later.
+    """
+    write_order, key = ["created_at", "request_id", "pos"], ["index_name", "doc_id"]
+    judged = judge_requests(requests, attempts, runs)
+    due = judged.where(F.col("outcome").isin("unsent", "pending"))
+    documents = split_requests(requests.join(due, "request_id", "left_semi"))
+    addressed = documents.where(F.col("index_name").isNotNull()).select(*key, *write_order, "doc")
+    outstanding = materialize(last_writes(addressed, write_order, ["index_name"]), "outstanding")
+    accepted = (
+        answered_documents(requests, attempts)
+        .where(is_success("item_status"))
+        .groupBy("index_name", F.col("item_id").alias("doc_id"))
+        .agg(F.max(F.struct(*write_order)).alias("accepted"))
+    )
+    has_id = F.col("doc_id").isNotNull()
+    is_newer = F.col("accepted").isNull() | (F.struct(*write_order) > F.col("accepted"))
+    current = outstanding.where(has_id).join(accepted, key, "left").where(is_newer)
+    columns = ["request_id", "pos", *key, "doc"]
+    return current.select(*columns).union(outstanding.where(~has_id).select(*columns))
+
+
 def replay(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     """What the accepted documents leave in empty indices, with ``n_writes`` for each id.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docsink.audit.captures import split_requests
 from docsink.audit.models import predict_latency, predict_throttling
 from docsink.audit.outcomes import duplicate_risks, judge_requests, reconcile_runs
-from docsink.audit.recovery import rejected_documents, replay
+from docsink.audit.recovery import outstanding_documents, rejected_documents, replay
 from docsink.audit.resends import follow_resends
 from docsink.jobs.data import read_table
 from docsink.operators.totals import totals_per_run
@@ -36,6 +36,12 @@ def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_requests(*_captures(spark, data_dir), read_table(spark, data_dir, "load_runs"))
 
 
+def restart_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that a restart still has to send, without those that newer writes replaced."""
+    runs = read_table(spark, data_dir, "load_runs")
+    return outstanding_documents(*_captures(spark, data_dir), runs)
+
+
 def dead_letter_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of the documents that were rejected inside successful requests."""
     return materialize(rejected_documents(*_captures(spark, data_dir)), "dead-letters")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from docsink.operators.cutting import Caps, cut_batches, join_entries
 from docsink.operators.documents import with_action
 from docsink.operators.ordering import RowOrder, with_rank
 from docsink.operators.stretches import with_first_batch
-from docsink.plans.names import TYPELESS_SINCE, bulk_path
+from docsink.plans.names import TYPELESS_SINCE, bulk_path, check_index_name, check_index_type
 
 
 def assign_batches(
@@ -57,7 +56,14 @@ def measure_batches(
 ) -> DataFrame:
     """One row per batch: its task, ``batch_no``, ``n_docs`` and ``doc_bytes``."""
     sizes = _sized(documents).select(*(order.columns if order else []), "doc_bytes")
-    return _per_batch(*line_up(sizes, caps, order), caps, with_body=False)
+    lined_up, task = line_up(sizes, caps, order)
+
+    def measure(chunks: Chunks) -> Chunks:
+        for batches in cut_batches(chunks, [task], caps):
+            yield batches.measures(task)
+
+    needed = lined_up.select(task, "first_batch", "doc_bytes")
+    return map_chunks(needed, measure, _measures_schema(lined_up, task))
 
 
 def to_requests(
@@ -74,11 +80,24 @@ def to_requests(
     The body has, for each document in order, its action line, LF, the document and LF. Columns
     named in ``members`` are listed, document by document, in an array column ``members``.
     """
+    check_index_name(index)
+    check_index_type(index_type, server_major)
     lined_up, task = line_up(documents, caps, order)
-    lined_up = with_action(lined_up)
+    needed = [task, "first_batch", "doc_bytes", "action_line", "doc"]
+    schema = f"{_measures_schema(lined_up, task)}, body STRING"
     if members:
-        lined_up = lined_up.withColumn("members", F.struct(*members))
-    requests = _per_batch(lined_up, task, caps, with_body=True)
+        needed.append(F.struct(*members).alias("member"))
+        schema += f", members ARRAY<{lined_up.select(*members).schema.simpleString()}>"
+
+    def assemble(chunks: Chunks) -> Chunks:
+        for batches in cut_batches(chunks, [task], caps):
+            bodies = join_entries(batches.entries(), batches.bounds)
+            requests = batches.measures(task).append_column("body", bodies)
+            if members:
+                requests = requests.append_column("members", batches.listed("member"))
+            yield requests
+
+    requests = map_chunks(with_action(lined_up).select(*needed), assemble, schema)
     return requests.withColumn("url_path", F.lit(bulk_path(index, index_type, server_major)))
 
 
@@ -99,30 +118,6 @@ def _sized(documents: DataFrame) -> DataFrame:
     return documents.withColumn("doc_bytes", utf8_length("doc"))
 
 
-def _per_batch(lined_up: DataFrame, task: str, caps: Caps, with_body: bool) -> DataFrame:
-    needed = [task, "first_batch", "doc_bytes"]
-    schema = lined_up.select(task).schema.toDDL()
-    schema += ", batch_no BIGINT, n_docs BIGINT, doc_bytes BIGINT"
-    if with_body:
-        needed += ["action_line", "doc"]
-        schema += ", body STRING"
-    if with_members := "members" in lined_up.columns:
-        needed += ["members"]
-        schema += f", members ARRAY<{lined_up.schema['members'].dataType.simpleString()}>"
-
-    def assemble(chunks: Chunks) -> Chunks:
-        for batches in cut_batches(chunks, [task], caps):
-            columns = {
-                task: batches.first_rows([task])[task],
-                "batch_no": batches.numbers,
-                "n_docs": batches.n_docs,
-                "doc_bytes": batches.doc_bytes,
-            }
-            if with_body:
-                columns["body"] = join_entries(batches.entries(), batches.bounds)
-            if with_members:
-                bounds = pa.array(batches.bounds, pa.int32())
-                columns["members"] = pa.ListArray.from_arrays(bounds, batches.rows["members"])
-            yield pa.record_batch(columns)
-
-    return map_chunks(lined_up.select(*needed), assemble, schema)
+def _measures_schema(lined_up: DataFrame, task: str) -> str:
+    task_column = lined_up.select(task).schema.toDDL()
+    return f"{task_column}, batch_no BIGINT, n_docs BIGINT, doc_bytes BIGINT"

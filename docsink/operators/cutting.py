@@ -54,15 +54,20 @@ class Batches:
         """The number of rows in each batch."""
         return np.diff(self.bounds)
 
-    @property
-    def doc_bytes(self) -> np.ndarray:
-        """The document bytes in each batch."""
-        return np.add.reduceat(self.rows["doc_bytes"].to_numpy(), self.bounds[:-1])
-
     def first_rows(self, columns: Sequence[str]) -> pa.RecordBatch:
         """The given columns of each batch's first row."""
         return self.rows.select(columns).take(self.bounds[:-1])
 
+    def measures(self, task: str) -> pa.RecordBatch:
+        """One row per batch: its ``task`` column, ``batch_no``, ``n_docs`` and ``doc_bytes``."""
+        doc_bytes = np.add.reduceat(self.rows["doc_bytes"].to_numpy(), self.bounds[:-1])
+        columns = [self.first_rows([task])[task], self.numbers, self.n_docs, doc_bytes]
+        return pa.record_batch(columns, names=[task, "batch_no", "n_docs", "doc_bytes"])
+
+    def listed(self, column: str) -> pa.Array:
+        """For each batch, the list of its rows' values in a column."""
+        return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.rows[column])
+
     def numbered_rows(self) -> pa.RecordBatch:
         """The rows with their ``batch_no`` and their ``pos`` in that batch."""
         positions = np.arange(self.rows.num_rows) - np.repeat(self.bounds[:-1], self.n_docs)

@@ -102,7 +102,14 @@ def action_line(doc_id: Column) -> Column:
 
 def with_action(documents: DataFrame) -> DataFrame:
     """Add ``action_line`` for each document's ``doc_id``."""
-    return documents.withColumn("action_line", action_line(F.col("doc_id")))
+    return with_id_column(documents).withColumn("action_line", action_line(F.col("doc_id")))
+
+
+def with_id_column(documents: DataFrame) -> DataFrame:
+    """The documents with a ``doc_id`` column, which is all null if they had none."""
+    if "doc_id" in documents.columns:
+        return documents
+    return documents.withColumn("doc_id", F.lit(None).cast("string"))
 
 
 def _json_options(time_zone: str, fill_nulls: bool) -> dict[str, str]:

@@ -170,9 +170,8 @@ class _Run:
         return report
 
     def _arranged(self, documents: DataFrame, writes: Writes) -> DataFrame:
-        if not writes.has_ids:
-            documents = documents.withColumn("doc_id", F.lit(None).cast("string"))
-        elif self.order and not writes.unique_ids and not self.target.keeps_receipts:
+        may_repeat_ids = writes.has_ids and not writes.unique_ids
+        if may_repeat_ids and self.order and not self.target.keeps_receipts:
             # Senders race each other to a cluster, so only the last write of an id may go there.
             documents = last_writes(documents, self.order.columns, ["index_name"]).drop("n_writes")
         if len(writes.indices) > 1:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -19,6 +21,8 @@ Result = TypeVar("Result")
 
 MAX_CONTROL_ROWS = 100_000
 
+_settings_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,6 +40,25 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use these values for the settings that the session has not chosen."""
+    with _settings_lock:
+        unchosen = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unchosen:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unchosen:
+                spark.conf.unset(key)
+
+
 def control_rows(rows: DataFrame, what: str, limit: int = MAX_CONTROL_ROWS) -> list[Row]:
     """Fetch rows that steer a job, such as index names, and fail if there are too many."""
     fetched = rows.limit(limit + 1).collect()

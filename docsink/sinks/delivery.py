@@ -17,7 +17,7 @@ from docsink.errors import DeliveryError
 from docsink.operators.arrow import Chunks, map_chunks
 from docsink.operators.batching import line_up
 from docsink.operators.cutting import Batches, Caps, cut_batches, join_entries
-from docsink.operators.documents import with_action
+from docsink.operators.documents import with_action, with_id_column
 from docsink.operators.ordering import RowOrder
 from docsink.sinks.client import THROTTLED, Client, Delivery, Endpoint, Request
 
@@ -48,12 +48,12 @@ def deliver(
     The receipt has the request's ``batch_no``, ``outcome``, ``attempts`` and ``waited_ms``, and
     the document's own ``pos``, ``sends``, ``item_status``, ``error_type`` and ``accepted``.
     Throttled documents are sent again; rejected ones are not. A request that fails stops the job
-    unless ``keep_going`` is set. Without ``keep_text``, accepted documents come back without it.
+    unless ``keep_going`` is set. Without ``keep_text``, accepted rows lose their id and text.
 
     Every evaluation of the result sends the documents, so write it once and read that. A task
     holds one Arrow batch and has one request in flight. Without an ``order`` nothing is shuffled.
     """
-    lined_up, task = line_up(documents, caps, order)
+    lined_up, task = line_up(with_id_column(documents), caps, order)
 
     def send_all(chunks: Chunks) -> Chunks:
         with Client(endpoint) as client:
@@ -191,5 +191,8 @@ class BulkSender:
 
 def _without_accepted_text(receipts: pa.RecordBatch) -> pa.RecordBatch:
     accepted = receipts["accepted"].to_numpy(zero_copy_only=False)
-    kept = receipts["doc"].take(pa.array(np.arange(len(accepted)), mask=accepted))
-    return receipts.set_column(receipts.schema.get_field_index("doc"), "doc", kept)
+    others = pa.array(np.arange(len(accepted)), mask=accepted)
+    for name in ("doc_id", "doc"):
+        place = receipts.schema.get_field_index(name)
+        receipts = receipts.set_column(place, name, receipts[name].take(others))
+    return receipts

@@ -163,9 +163,11 @@ class IndexStore:
         self._discard(superseded)
         return written
 
-    def compact(self, name: str) -> None:
-        """Rewrite an index as one folder without the writes that were overwritten."""
-        self.rewrite(name, self.read(name))
+    def compact(self, name: str, min_folders: int = 1) -> None:
+        """Rewrite each index behind ``name`` that has ``min_folders`` without overwritten rows."""
+        for index, entry in _behind(self.catalog(), name).items():
+            if len(entry.folders) >= min_folders:
+                self.rewrite(index, self.read(index))
 
     @contextmanager
     def snapshot(self) -> Iterator[Catalog]:

@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from docsink.errors import DocsinkError
+from docsink.session import is_local
 
 _own_folders: set[str] = set()
 
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise DocsinkError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="docsink-"))
     return context.getCheckpointDir()
@@ -91,13 +92,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, label))
 
 
-def write_once(rows: DataFrame, path: str) -> DataFrame:
+def write_once(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Make a Parquet table appear at ``path`` whole or not at all; one that is there stays."""
     spark = rows.sparkSession
     if not exists(spark, path):
         staging = new_folder(path.rpartition("/")[0], "_staging")
         try:
-            rows.write.parquet(staging)
+            rows.write.options(**options).parquet(staging)
             _rename(spark, staging, path)
         finally:
             discard(spark, staging)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docsink import storage
 from docsink.operators.merge import latest_per_key
-from docsink.session import summary_table
+from docsink.session import default_settings, is_local, summary_table
 
 Trigger = Mapping[str, Any]
 
@@ -45,9 +45,9 @@ class IncrementTable:
     folder: str
     schema: str
 
-    def write(self, rows: DataFrame, increment_no: int) -> None:
-        """Add an increment's rows, all at once."""
-        storage.write_once(rows, self._partition(increment_no))
+    def write(self, rows: DataFrame, increment_no: int, **options: str) -> None:
+        """Add an increment's rows, all at once; ``options`` are those of the Parquet writer."""
+        storage.write_once(rows, self._partition(increment_no), **options)
 
     def has(self, increment_no: int) -> bool:
         """Whether an increment is already stored."""
@@ -80,17 +80,15 @@ class StoredAggregate:
 
     def start(self, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Start updating, from where the last query on this folder stopped."""
-        settings = self._aggregate.sparkSession.conf
-        is_chosen = settings.get(_STATE_STORE, None) is not None
-        if not is_chosen:
-            settings.set(_STATE_STORE, _ROCKSDB)
-        try:
+        spark = self._aggregate.sparkSession
+        defaults = {_STATE_STORE: _ROCKSDB}
+        if is_local(spark):
+            # Each partition opens a state store, and Spark does not merge small ones in streams.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, defaults):
             return for_each_increment(
                 self._aggregate, self._store, self._checkpoint, trigger, "update"
             )
-        finally:
-            if not is_chosen:
-                settings.unset(_STATE_STORE)
 
     def read(self) -> DataFrame:
         """The current row of every group."""

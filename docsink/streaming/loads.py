@@ -11,9 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docsink.errors import LoadRefused
 from docsink.operators.batching import to_requests
+from docsink.operators.documents import with_id_column
 from docsink.operators.ordering import RowOrder
 from docsink.plans.load import encode, load_documents
+from docsink.plans.names import TYPELESS_SINCE
 from docsink.plans.options import LoadOptions
+from docsink.session import summary_table
 from docsink.sinks.index_store import IndexStore
 from docsink.sinks.target import Target
 from docsink.sources.fields import Field
@@ -24,6 +27,9 @@ from docsink.streaming.increments import AVAILABLE_NOW, IncrementTable, Trigger,
 # An index in a store is compacted when a stream has added this many folders to it.
 COMPACT_AT_FOLDERS = 64
 
+# Parquet normally buffers a hundred rows before it looks at their size; requests take megabytes.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "10"}
+
 
 def stream_into_index(
     rows: DataFrame,
@@ -96,15 +102,20 @@ class RequestOutbox:
     each of its rows, so that any row can be traced to its request.
     """
 
-    def __init__(self, rows: DataFrame, options: LoadOptions, order: RowOrder, folder: str):
+    def __init__(
+        self,
+        rows: DataFrame,
+        options: LoadOptions,
+        order: RowOrder,
+        folder: str,
+        server_major: int = TYPELESS_SINCE,
+    ):
         _check_inserts(options)
         self._rows, self._options, self._order = rows, options, order
+        self._server_major = server_major
         self._checkpoint = f"{folder}/checkpoint"
-        task, position = (rows.schema[name].simpleString() for name in order.columns)
-        schema = (
-            f"{task.replace(':', ' ')}, batch_no BIGINT, n_docs BIGINT, doc_bytes BIGINT, "
-            f"body STRING, members ARRAY<STRUCT<{position}, doc_bytes: BIGINT>>, url_path STRING"
-        )
+        no_rows = summary_table(rows.sparkSession, [], rows.schema.toDDL())
+        schema = self._to_requests(no_rows, replace(order, longest=0)).schema.toDDL()
         self.requests = IncrementTable(rows.sparkSession, f"{folder}/requests", schema)
 
     def start(self, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -121,13 +132,19 @@ class RequestOutbox:
         )
 
     def _pack(self, increment: DataFrame, increment_no: int) -> None:
-        options, order = self._options, self._order
-        documents = encode(increment, options, order.columns)
-        members = [order.position, "doc_bytes"]
-        packed = to_requests(
-            documents, options.index, caps=options.caps, order=order, members=members
+        self.requests.write(self._to_requests(increment, self._order), increment_no, **_LARGE_ROWS)
+
+    def _to_requests(self, rows: DataFrame, order: RowOrder) -> DataFrame:
+        options = self._options
+        return to_requests(
+            encode(rows, options, order.columns),
+            options.index,
+            options.index_type,
+            self._server_major,
+            options.caps,
+            order,
+            members=[order.position, "doc_bytes"],
         )
-        self.requests.write(packed, increment_no)
 
 
 def _check_inserts(options: LoadOptions) -> None:
@@ -137,12 +154,10 @@ def _check_inserts(options: LoadOptions) -> None:
 
 def _with_row_ids(documents: DataFrame, order: RowOrder) -> DataFrame:
     row_id = F.concat_ws("-", F.lit("row"), *order.columns)
-    has_ids = "doc_id" in documents.columns
-    return documents.withColumn("doc_id", F.coalesce("doc_id", row_id) if has_ids else row_id)
+    return with_id_column(documents).withColumn("doc_id", F.coalesce("doc_id", row_id))
 
 
 def _insert(documents: DataFrame, target: Target, options: LoadOptions, order: RowOrder) -> None:
     (index,) = load_documents(documents, target, options, order).paths
     if isinstance(target, IndexStore):
-        if len(target.catalog().indices[index].folders) >= COMPACT_AT_FOLDERS:
-            target.compact(index)
+        target.compact(index, min_folders=COMPACT_AT_FOLDERS)

@@ -84,6 +84,21 @@ def delivery_outcomes(t):
         yield request["request_id"], len(own), outcome, wait
 
 
+def restart_documents(t):
+    due = {row[0] for row in delivery_outcomes(t) if row[2] in ("unsent", "pending")}
+    attempts, outstanding = _attempts(t), {}
+    for request in sorted(t.bulk_requests, key=itemgetter("created_at", "request_id")):
+        request_id, documents = request["request_id"], _documents(request)
+        for (_, index, _, _), item in zip(documents, _items(attempts[request_id])):
+            if _is_success(_status(item)):
+                outstanding.pop((index, as_string(dig(item, "index", "_id"))), None)
+        for pos, index, doc_id, doc in documents:
+            if request_id in due and index is not None:
+                key = (request_id, pos) if doc_id is None else (index, doc_id)
+                outstanding[key] = request_id, pos, index, doc_id, doc
+    return outstanding.values()
+
+
 def dead_letter_documents(t):
     attempts = _attempts(t)
     for request in t.bulk_requests:
