@@ -38,7 +38,6 @@ _WRITE = (
     "origin STRUCT<version: BIGINT, file_path: STRING, task_id: BIGINT, position: BIGINT, "
     "load_no: BIGINT>, labels MAP<STRING, STRING>"
 )
-_CONTENT = ("doc", "doc_bytes", "labels")
 _CATALOG = "index_name STRING, aliases ARRAY<STRING>, created_at TIMESTAMP"
 
 
@@ -106,26 +105,17 @@ class IndexStore:
     def read(self, name: str | None = None) -> DataFrame:
         """The documents of an index, of the indices behind an alias, or of the whole store.
 
-        Besides ``index_name``, ``doc_id`` and ``doc``, a row tells whether its id was
-        ``generated``, the ``origin`` and ``labels`` of its last write, and ``first_load``, the
+        Besides ``index_name``, ``doc_id``, ``doc`` and ``doc_bytes``, a row tells whether its id
+        was ``generated``, the ``origin`` and ``labels`` of its last write, and ``first_load``, the
         load that first wrote its id. Restored documents count as load 0.
         """
-        entries = list(_behind(self.catalog(), name).values())
-        plain = self._writes([f for e in entries if not e.overlapping for f in e.folders])
+        entries = _behind(self.catalog(), name).values()
+        plain = [folder for e in entries if not e.overlapping for folder in e.folders]
         overlapping = [folder for e in entries if e.overlapping for folder in e.folders]
         if not overlapping:
-            return plain
-        last = (
-            self._writes(overlapping)
-            .groupBy("index_name", "doc_id")
-            .agg(
-                *[F.max_by(name, "origin").alias(name) for name in _CONTENT],
-                F.max("origin").alias("origin"),
-                F.bool_and("generated").alias("generated"),
-                F.min("first_load").alias("first_load"),
-            )
-        )
-        return plain.unionByName(last)
+            return self._writes(plain)
+        settled = _last_writes(self._writes(overlapping))
+        return settled.unionByName(self._writes(plain)) if plain else settled
 
     def restore(self, catalog: DataFrame, documents: DataFrame) -> None:
         """Add the indices of a :meth:`catalog_table`, each with its rows of ``documents``."""
@@ -246,6 +236,7 @@ class IndexStore:
         return self.spark.read.schema(keyed.schema).parquet(path).drop("index"), folders
 
     def _writes(self, folders: Sequence[str]) -> DataFrame:
+        """The accepted rows in some folders. Restored rows lack all but id, index and text."""
         paths = [f"{self.root}/{folder}" for folder in folders]
         rows = (
             self.spark.read.schema(_WRITE).parquet(*paths)
@@ -258,9 +249,9 @@ class IndexStore:
             "doc_id",
             "doc",
             utf8_length("doc").alias("doc_bytes"),
+            "labels",
             F.coalesce("generated", F.lit(False)).alias("generated"),
             F.coalesce("origin", restored).alias("origin"),
-            "labels",
             F.coalesce("origin.load_no", F.lit(0)).alias("first_load"),
         )
 
@@ -281,6 +272,16 @@ def _behind(catalog: Catalog, name: str | None) -> dict[str, IndexEntry]:
     }
 
 
+def _last_writes(writes: DataFrame) -> DataFrame:
+    """One row per id. Each column has an aggregate of its own, so unused ones are not read."""
+    return writes.groupBy("index_name", "doc_id").agg(
+        *[F.max_by(name, "origin").alias(name) for name in ("doc", "doc_bytes", "labels")],
+        F.bool_and("generated").alias("generated"),
+        F.max("origin").alias("origin"),
+        F.min("first_load").alias("first_load"),
+    )
+
+
 def _origin(receipts: DataFrame, order: RowOrder | None, load_no: int) -> Column:
     """A write's rank: its own ``version`` or else its load's number, then its row's place."""
     version = F.col("version") if "version" in receipts.columns else F.lit(load_no)

@@ -20,7 +20,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny plans, which the optimizing compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -13,6 +13,8 @@ import numpy as np
 FIELDS = ("id", "account", "event_time", "purchase", "flg", "score", "comment_text")
 NON_FINITE = ("NaN", "Infinity", "-Infinity")
 BROKEN = object()
+ENCODER = json.JSONEncoder(ensure_ascii=False)
+ESCAPE = re.compile(r"\\(?:u(....)|.)")
 
 
 class Literal(str):
@@ -44,7 +46,7 @@ def number_text(number):
 def encode(value, zone="UTC", fill=False):
     if isinstance(value, dict):
         members = [
-            f"{encode(key)}:{encode(member, zone, fill)}"
+            f'"{key}":{encode(member, zone, fill)}'
             for key, member in value.items()
             if fill or member is not None
         ]
@@ -61,8 +63,7 @@ def encode(value, zone="UTC", fill=False):
         value = value.isoformat()
     elif isinstance(value, bytes):
         value = base64.b64encode(value).decode()
-    text = json.dumps(value, ensure_ascii=False)
-    return re.sub(r"\\(?:u(....)|.)", lambda m: f"\\u{m[1].upper()}" if m[1] else m[0], text)
+    return ESCAPE.sub(lambda m: f"\\u{m[1].upper()}" if m[1] else m[0], ENCODER.encode(value))
 
 
 def pick(row, names):
