@@ -25,7 +25,6 @@ _CELLS_PER_LOG_UNIT = 32
 _NODES_WITH_COEFFICIENT = 256
 _DAILY_HARMONICS = (1, 2, 3)
 _RIDGE = 1e-4
-_COEFFICIENT_DIGITS = 8
 _LONGEST_LOG_MS = math.log(2**31)
 
 
@@ -39,7 +38,7 @@ def predict_latency(requests: DataFrame, attempts: DataFrame, since: datetime) -
     timed = timed.select("request_id", "attempt_no", "elapsed_ms", "node_address", "sent_at")
     training, later = _split(timed, requests, since)
     size = F.col("log_bytes")
-    log_ms = _fit(training, F.log("elapsed_ms"), "gaussian", [], [size * size])
+    log_ms = _fit(training, F.log("elapsed_ms"), "gaussian", [size * size])
     bounded = F.lit(0.0) if log_ms is None else _clamp(log_ms, 0.0, _LONGEST_LOG_MS)
     return later.select(
         "request_id", "attempt_no", "elapsed_ms", F.exp(bounded).alias("predicted_ms")
@@ -62,7 +61,7 @@ def predict_throttling(requests: DataFrame, attempts: DataFrame, since: datetime
     training, later = _split(first, requests, since)
     angle = F.col("hour") * (2 * math.pi / 24)
     waves = [wave(angle * harmonic) for harmonic in _DAILY_HARMONICS for wave in (F.sin, F.cos)]
-    log_odds = _fit(training, F.col("throttled").cast("int"), "binomial", ["hour"], waves)
+    log_odds = _fit(training, F.col("throttled").cast("int"), "binomial", waves)
     risk = F.lit(0.5) if log_odds is None else 1 / (1 + F.exp(-log_odds))
     return later.select("request_id", "throttled", risk.alias("risk"))
 
@@ -83,41 +82,29 @@ def _split(
     return examples.where(is_earlier), examples.where(~is_earlier)
 
 
-def _fit(
-    training: DataFrame, label: Column, family: str, keys: Sequence[str], terms: Sequence[Column]
-) -> Column | None:
-    """The linear predictor over size, lines, node and ``terms``; None if nothing can be learnt.
-
-    ``keys`` are the further columns that ``terms`` use.
-    """
-    cells = training.groupBy("log_bytes", "log_lines", "node_address", *keys).agg(
+def _fit(training: DataFrame, label: Column, family: str, terms: Sequence[Column]) -> Column | None:
+    """The linear predictor over size, lines, node and ``terms``; None if nothing can be learnt."""
+    by_load = training.groupBy("node_address").count().orderBy(F.desc("count"), "node_address")
+    busiest = [node for node, _ in by_load.take(_NODES_WITH_COEFFICIENT)]
+    nodes = F.array(*[F.col("node_address").eqNullSafe(node).cast("double") for node in busiest])
+    features = F.concat(F.array("log_bytes", "log_lines", *terms), nodes)
+    cells = training.groupBy(features.alias("features")).agg(
         F.count("*").alias("weight"), F.sum(label.cast("decimal(18,9)")).alias("label_sum")
     )
-    cells = materialize(cells, "cells")
+    # In a fixed order the cells give the very same fit every time.
+    cells = materialize(cells.repartition(1).sortWithinPartitions("features"), "cells").coalesce(1)
     weight, label_sum = cells.agg(F.sum("weight"), F.sum("label_sum")).first()
     if not weight or (family == "binomial" and label_sum in (0, weight)):
         return None
-    busiest = (
-        cells.groupBy("node_address")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "node_address")
-        .take(_NODES_WITH_COEFFICIENT)
-    )
-    nodes = [F.col("node_address").eqNullSafe(node).cast("double") for node, _ in busiest]
-    features = [F.col("log_bytes"), F.col("log_lines"), *terms, *nodes]
     model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE).fit(
         cells.select(
-            array_to_vector(F.array(*features)).alias("features"),
+            array_to_vector("features").alias("features"),
             (F.col("label_sum").cast("double") / F.col("weight")).alias("label"),
             "weight",
         )
     )
-    # The last bits of a fit vary with the order in which tasks finish, so they are dropped.
-    intercept, *slopes = (
-        round(float(value), _COEFFICIENT_DIGITS) for value in (model.intercept, *model.coefficients)
-    )
-    products = F.array(*[feature * slope for feature, slope in zip(features, slopes)])
-    return F.aggregate(products, F.lit(intercept), lambda so_far, product: so_far + product)
+    products = F.zip_with(features, F.lit(model.coefficients.tolist()), lambda x, slope: x * slope)
+    return F.aggregate(products, F.lit(model.intercept), lambda so_far, product: so_far + product)
 
 
 def _log_cell(count: Column) -> Column:

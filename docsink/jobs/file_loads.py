@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,24 +75,22 @@ def incremental_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three runs over a growing inbox, each of which loads only the files that are new to it."""
     options = LoadOptions("inbox", columns=PURCHASE_COLUMNS)
     lines = read_table(spark, data_dir, "csv_lines")
-    inboxes = [lines.where(F.col("file_path") < _FIRST_RUN_FOLDER), lines, lines]
+    early_lines = lines.where(F.col("file_path") < _FIRST_RUN_FOLDER)
     store, state = empty_store(spark), scratch_folder(spark, "incremental")
-    runs = []
-    for run_no, inbox in enumerate(inboxes, start=1):
-        run = load_new_files(inbox, _parse_purchase_csv, store, options, state)
-        runs.append((run_no, *run, store.read("inbox").count()))
+    parse = partial(parse_csv_lines, fields=PURCHASE_FIELDS)
+
+    def run(run_no: int, inbox: DataFrame) -> tuple:
+        loaded = load_new_files(spark, lambda _: inbox, parse, store, options, state)
+        return run_no, *loaded, store.read("inbox").count()
+
     return summary_table(
         spark,
-        runs,
+        [run(1, early_lines), run(2, lines), run(3, lines)],
         "run_no INT, n_files BIGINT, inserted BIGINT, rejected BIGINT, last_path STRING, "
         "stored_docs BIGINT",
     )
 
 
-def _parse_purchase_csv(lines: DataFrame) -> DataFrame:
-    return parse_csv_lines(lines, PURCHASE_FIELDS)
-
-
 def _good_records(parsed: DataFrame, options: LoadOptions) -> DataFrame:
     """Check the id column before anything is written, then quarantine the rejected records."""
     check_id_column(options.id, parsed.columns)

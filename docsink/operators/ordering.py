@@ -95,7 +95,15 @@ def preceding(weight: Column, window: WindowSpec) -> Column:
 def with_rank(
     rows: DataFrame, name: str, order: RowOrder, total_name: str | None = None
 ) -> DataFrame:
-    """Add column ``name``: a row's number within its task, from 0 and without gaps."""
+    """Add column ``name``: a row's number within its task, from 0 and without gaps.
+
+    ``total_name`` also adds the task's number of rows. Where every task fits one block, a plain
+    window does this in a single shuffle.
+    """
+    if order.measured(rows).longest <= order.block_rows:
+        task = Window.partitionBy(order.task)
+        ranked = rows.withColumn(name, preceding(F.lit(1), task.orderBy(order.position)))
+        return ranked.withColumn(total_name, F.count("*").over(task)) if total_name else ranked
     blocked = rows.withColumn("_block", order.block())
     ranked = with_offset(
         blocked, name, F.lit(1), [order.task], ["_block"], order.position, total_name

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsink.errors import LoadRefused
@@ -27,21 +27,25 @@ class IncrementalRun(NamedTuple):
 
 
 def load_new_files(
-    lines: DataFrame,
+    spark: SparkSession,
+    lines_after: Callable[[str | None], DataFrame],
     parse: Callable[[DataFrame], DataFrame],
     target: Target,
     options: LoadOptions,
     state_folder: str,
 ) -> IncrementalRun:
-    """Insert the files among ``lines`` whose path sorts after the last one loaded.
+    """Insert the files whose path sorts after the last one loaded.
 
-    That path is kept in ``state_folder``, beside each run's quarantine. It is saved only after the
-    load has succeeded, so a run that fails is repeated in full, and no file is ever skipped.
+    ``lines_after`` gets that path, or None at first, and may use it to leave older files unread,
+    as ``partial(read_lines, spark, folder)`` does. The path is kept in ``state_folder``, beside
+    each run's quarantine. It is saved only after the load has succeeded, so a run that fails is
+    repeated in full, and no file is ever skipped.
     """
     if options.mode != "insert":
         raise LoadRefused("mode", "a replace would drop the files of earlier runs")
-    bookmark = Record(lines.sparkSession, f"{state_folder}/last-path")
+    bookmark = Record(spark, f"{state_folder}/last-path")
     last_path = bookmark.read()
+    lines = lines_after(last_path)
     new_lines = lines if last_path is None else lines.where(F.col("file_path") > last_path)
     n_files, newest = new_lines.agg(F.count_distinct("file_path"), F.max("file_path")).first()
     if n_files == 0:

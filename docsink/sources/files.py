@@ -10,12 +10,16 @@ from docsink.operators.ordering import RowOrder, with_offset
 LINE_ORDER = RowOrder("file_path", "line_no")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, after: str | None = None) -> DataFrame:
     """``file_path``, ``line_no`` from 1 and ``raw_line`` without its LF, for all files below.
 
-    A large file is read and numbered in splits, so it never passes through one task.
+    A large file is read and numbered in splits, so it never passes through one task. With
+    ``after``, only the files whose path sorts after it are opened.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    if after is not None:
+        text = text.where(F.col("_metadata.file_path") > after)
+    lines = text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docsink import RowOrder, append, upsert
 from docsink.operators.nesting import nest_latest
+from docsink.operators.ordering import with_rank
 from docsink.operators.sharding import shard_by_bytes, shard_by_id
 from docsink.operators.skew import frequent_values, hot_keys, salted_join
 from tests.helpers import assert_same_rows, plan_of, rows_of
@@ -71,6 +72,12 @@ def test_latest_children_are_cut_before_the_shuffle(spark, skewed):
     assert sorted(rows_of(nested.select("key", "latest.id"))) == [(0, [89_997, 89_994]), (2, [])]
 
 
+@pytest.mark.parametrize("block_rows", [4_000, 100_000])
+def test_ranks_and_totals_are_the_same_with_and_without_blocks(skewed, block_rows):
+    ranked = with_rank(skewed, "rank", RowOrder("task", "id", block_rows=block_rows), "n_rows")
+    assert ranked.where("rank = id % 50000 AND n_rows = 50000 - task * 10000").count() == 90_000
+
+
 def test_a_hot_id_is_sent_in_order_by_one_shard(skewed):
     sharded = shard_by_id(skewed, "key", RowOrder("task", "id", block_rows=4_000), 8, 100)
     (hot_shard,) = rows_of(sharded.where("key = 0").select("shard").distinct())

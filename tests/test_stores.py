@@ -2,6 +2,7 @@
 
 import os
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from hashlib import sha256
 from types import SimpleNamespace
 from uuid import uuid4
@@ -33,6 +34,7 @@ from docsink.sinks.client import Endpoint
 from docsink.sinks.stand_ins import AcceptAll, FailingItems
 from docsink.sinks.tables import published_generation, table_generations
 from docsink.sources.csv import parse_csv_lines
+from docsink.sources.files import read_lines
 from tests.helpers import plan_of, rows_of
 
 RUN_TIME = datetime(2024, 12, 1, 2, tzinfo=UTC)
@@ -147,19 +149,23 @@ def test_a_cluster_session_must_name_a_shared_folder():
 
 
 def test_a_failed_incremental_run_does_not_move_the_bookmark(spark, store, tmp_path):
-    lines = [(path, line_no, "1") for path in ("a", "b") for line_no in (1, 2)]
-    inbox = spark.createDataFrame(lines, "file_path STRING, line_no BIGINT, raw_line STRING")
-
-    def run(lines, target):
-        def parse(new_lines):
-            return parse_csv_lines(new_lines, [Field("n", "long")])
-
-        return load_new_files(lines, parse, target, LoadOptions("inbox"), str(tmp_path / "state"))
-
-    assert run(inbox.where("file_path = 'a'"), store) == (1, 1, 0, "a")
+    inbox, state = tmp_path / "inbox", str(tmp_path / "state")
+    inbox.mkdir()
+    lines_after = partial(read_lines, spark, str(inbox))
+    parse = partial(parse_csv_lines, fields=[Field("n", "long")])
+
+    def run(target):
+        loaded = load_new_files(spark, lines_after, parse, target, LoadOptions("inbox"), state)
+        return loaded._replace(last_path=loaded.last_path.rpartition("/")[2])
+
+    (inbox / "a").write_text("n\n1\n")
+    assert run(store) == (1, 1, 0, "a")
+    (inbox / "b").write_text("n\n1\n")
+    # Made up to be unreadable: a run that opened a file before the bookmark would fail on it.
+    (inbox / "0.gz").write_text("not compressed")
     with pytest.raises(LoadFailed):
-        run(inbox, IndexStore(spark, store.root, REJECT_ALL))
-    assert run(inbox, store) == (1, 1, 0, "b")
+        run(IndexStore(spark, store.root, REJECT_ALL))
+    assert run(store) == (1, 1, 0, "b")
     assert store.read("inbox").count() == 2
 
 
