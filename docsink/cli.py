@@ -4,34 +4,14 @@ from __future__ import annotations
 
 import argparse
 import json
-import os
 import sys
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 from pathlib import Path
-from typing import Any
-
-import requests
-from pyspark.sql import DataFrame, SparkSession
 
 from docsink.errors import DocsinkError
 from docsink.jobs import all_jobs
-from docsink.operators.documents import check_id_column
-from docsink.operators.ordering import RowOrder
-from docsink.plans.load import load
-from docsink.plans.options import LoadOptions
-from docsink.plans.settings import bind, bind_cluster
+from docsink.plans.files import load_files
 from docsink.session import build_session
-from docsink.sinks.index_store import IndexStore
-from docsink.sinks.stand_ins import dry_run_session
-from docsink.sinks.target import Target
-from docsink.sources.csv import read_csv
-from docsink.sources.fields import Field
-from docsink.sources.intake import quarantine_rejects
-from docsink.sources.jsonl import read_jsonl
-from docsink.storage import scratch_folder
-
-_TEXT_READERS = {"csv": read_csv, "jsonl": read_jsonl}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -45,49 +25,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def load_from_settings(
-    spark: SparkSession, settings: Mapping[str, Any], dry_run: bool = False
-) -> dict[str, Any]:
-    """Load the input that ``settings['in']`` describes as ``settings['out']`` says; see README."""
-    target, options = _target(spark, dict(settings["out"]), dry_run)
-    source = dict(settings["in"])
-    file_format, path = source.pop("format"), source.pop("path")
-    if file_format not in _TEXT_READERS:
-        order = RowOrder(*source.pop("order")) if "order" in source else None
-        return load(spark.read.load(path, file_format, **source), target, options, order).totals
-
-    fields = [Field(**field) for field in source.pop("fields")]
-    parsed = _TEXT_READERS[file_format](spark, path, fields, **source)
-    return _load_records(parsed, fields, target, options)
-
-
-def _load_records(
-    parsed: DataFrame, fields: Sequence[Field], target: Target, options: LoadOptions
-) -> dict[str, Any]:
-    names = [field.name for field in fields]
-    check_id_column(options.id, names)
-    embedded = [field.name for field in fields if field.type == "json"]
-    options = replace(options, columns=options.columns or names, json_columns=embedded)
-    folder = scratch_folder(parsed.sparkSession, "intake")
-    intake = quarantine_rejects(parsed, folder)
-    order = RowOrder("file_path", "record_no" if "record_no" in parsed.columns else "line_no")
-    totals = load(intake.good, target, options, order).totals
-    return {**totals, "rejected_records": intake.n_rejected, "intake_folder": folder}
-
-
-def _target(spark: SparkSession, out: dict[str, Any], dry_run: bool) -> tuple[Target, LoadOptions]:
-    if "store" in out:
-        root = out.pop("store")
-        (options,) = bind(out, LoadOptions)
-        return IndexStore(spark, scratch_folder(spark, "dry-run") if dry_run else root), options
-    if "password_env" in out:
-        out["password"] = os.environ.get(out.pop("password_env"))
-    return bind_cluster(out, dry_run_session if dry_run else requests.Session)
-
-
 def _load(chosen: argparse.Namespace) -> None:
     settings = json.loads(chosen.settings.read_text(encoding="utf-8"))
-    print(json.dumps(load_from_settings(build_session(), settings, chosen.dry_run)))
+    print(json.dumps(load_files(build_session(), settings, chosen.dry_run)))
 
 
 def _run(chosen: argparse.Namespace) -> None:

@@ -19,12 +19,11 @@ from docsink.jobs.data import (
 )
 from docsink.jobs.inserts import insert_into_existing
 from docsink.operators.documents import check_id_column
-from docsink.operators.ordering import RowOrder
 from docsink.plans.incremental import load_new_files
 from docsink.plans.load import load, load_documents
 from docsink.plans.options import LoadOptions
 from docsink.session import summary_table
-from docsink.sources.csv import parse_csv_files, parse_csv_lines
+from docsink.sources.csv import RECORD_ORDER, parse_csv_files, parse_csv_lines
 from docsink.sources.files import LINE_ORDER
 from docsink.sources.intake import quarantine_rejects
 from docsink.sources.jsonl import parse_json_lines, passthrough_documents
@@ -65,8 +64,7 @@ def csv_first_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     options = LoadOptions("forms", "replace", columns=PURCHASE_COLUMNS, time_zone="Asia/Tokyo")
     parsed = parse_csv_files(spread_table(spark, data_dir, "csv_files"), PURCHASE_FIELDS)
     store = empty_store(spark)
-    order = RowOrder("file_path", "record_no")
-    report = load(_good_records(parsed, options), store, options, order, run_time=RUN_TIME)
+    report = load(_good_records(parsed, options), store, options, RECORD_ORDER, run_time=RUN_TIME)
     report.save(f"{store.root}/report")
     return store.read("forms").select("index_name", "doc")
 

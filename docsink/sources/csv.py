@@ -16,9 +16,12 @@ from docsink.errors import LoadRefused
 from docsink.functions.columns import evaluate_once
 from docsink.functions.json_text import json_kind
 from docsink.functions.timestamps import parse_time
+from docsink.operators.ordering import RowOrder
 from docsink.sources.fields import Field, type_or_reject
 from docsink.sources.files import read_files, read_lines
 
+RECORD_ORDER = RowOrder("file_path", "record_no")
+
 _INTEGER = r"\A-?\d++\z"
 _DECIMAL = r"\A-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 

@@ -49,6 +49,21 @@ def test_a_dry_run_needs_no_cluster(spark, command, tmp_path, sample_dir, monkey
     assert (status, json.loads(output.out)["accepted"]) == (0, n_accounts)
 
 
+@pytest.mark.parametrize(
+    ("source", "message"),
+    [
+        ({"format": "csv"}, "missing settings ['fields', 'path']"),
+        ({"format": "orc", "path": "in", "delimiter": ";"}, "unknown settings ['delimiter']"),
+        ({"format": "jsonl", "path": "in", "fields": [{"name": "a"}]}, "missing settings ['type']"),
+    ],
+)
+def test_faulty_settings_are_explained(command, tmp_path, source, message):
+    out = {"store": str(tmp_path / "store"), "index": "shop"}
+    status, output = command("load", settings_file(tmp_path, source, out))
+    assert status == 1 and message in output.err
+    assert not (tmp_path / "store").exists()
+
+
 def test_jobs_are_listed_and_run(spark, command, tmp_path, sample_dir):
     assert "\nrun_totals: Each run's" in command("jobs")[1].out
     assert command("run", "run_totals", sample_dir, "--output", tmp_path / "out")[0] == 0
