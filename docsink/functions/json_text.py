@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from docsink.functions.columns import evaluate_once, quoted
 
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING_CONTENT = r'[^"\\]*(?:\\.[^"\\]*)*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # A number before a colon stays as it is, since quoting would make it a valid key.
 _TOKEN = rf'(?s)"({_STRING_CONTENT})"?|({_NUMBER})(?![ \t\r\n]*+:)'

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
 import requests
@@ -76,11 +76,10 @@ def _load_text(
 ) -> dict[str, Any]:
     fields = [bind(declared, Field)[0] for declared in text.fields]
     check_id_column(options.id, [field.name for field in fields])
-    embedded = {*options.json_columns, *(field.name for field in fields if field.type == "json")}
     parsed, order = _parse(spark, text, dialect, fields)
     folder = scratch_folder(spark, "intake")
     intake = quarantine_rejects(parsed, folder)
-    report = load(intake.good, target, replace(options, json_columns=sorted(embedded)), order)
+    report = load(intake.good, target, options.for_fields(fields), order)
     return {**report.totals, "rejected_records": intake.n_rejected, "intake_folder": folder}
 
 

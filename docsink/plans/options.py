@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 import zoneinfo
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from docsink.errors import LoadRefused
 from docsink.operators.cutting import DEFAULT_BULK_ACTIONS, DEFAULT_BULK_SIZE, Caps
 from docsink.plans.names import check_index_name
+from docsink.sources.fields import Field
 
 MODES = ("insert", "replace")
 DEFAULT_SNAPSHOT_WAIT_SECS = 1800
@@ -66,6 +67,12 @@ class LoadOptions:
         """When a request closes."""
         return Caps(self.bulk_actions, self.bulk_size)
 
+    def for_fields(self, fields: Sequence[Field]) -> LoadOptions:
+        """These options for a text source: documents hold its fields, the json ones embedded."""
+        embedded = {*self.json_columns, *(field.name for field in fields if field.type == "json")}
+        columns = self.columns or [field.name for field in fields]
+        return replace(self, columns=columns, json_columns=sorted(embedded))
+
 
 def check_mode(mode: str) -> None:
     """Refuse an unknown load mode; case matters."""

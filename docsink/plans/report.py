@@ -27,7 +27,8 @@ class LoadReport:
     """The totals of one load, and its stored receipts with a row for every document.
 
     ``inserted`` counts the documents sent, and ``accepted`` those that the target confirmed.
-    ``paths`` has the request path of each index that was written.
+    ``paths`` has the request path of each index that was written. In an index store the receipts
+    are part of the index, so save what you need of them before it is compacted or dropped.
     """
 
     paths: dict[str, str]

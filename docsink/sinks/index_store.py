@@ -34,9 +34,9 @@ log = logging.getLogger(__name__)
 
 # Of two writes of one id, the one with the greater origin wins.
 _WRITE = (
-    "index_name STRING, doc_id STRING, doc STRING, generated BOOLEAN, accepted BOOLEAN, "
-    "origin STRUCT<version: BIGINT, file_path: STRING, task_id: BIGINT, position: BIGINT, "
-    "load_no: BIGINT>, labels MAP<STRING, STRING>"
+    "index_name STRING, doc_id STRING, doc STRING, doc_bytes BIGINT, labels MAP<STRING, STRING>, "
+    "generated BOOLEAN, accepted BOOLEAN, first_load BIGINT, origin STRUCT<"
+    "version: BIGINT, file_path: STRING, task_id: BIGINT, position: BIGINT, load_no: BIGINT>"
 )
 _CATALOG = "index_name STRING, aliases ARRAY<STRING>, created_at TIMESTAMP"
 
@@ -107,7 +107,8 @@ class IndexStore:
 
         Besides ``index_name``, ``doc_id``, ``doc`` and ``doc_bytes``, a row tells whether its id
         was ``generated``, the ``origin`` and ``labels`` of its last write, and ``first_load``, the
-        load that first wrote its id. Restored documents count as load 0.
+        load that first wrote its id. Restored documents count as load 0. A name that nothing
+        has been written to has no documents.
         """
         entries = _behind(self.catalog(), name).values()
         plain = [folder for e in entries if not e.overlapping for folder in e.folders]
@@ -219,6 +220,7 @@ class IndexStore:
 
     def _write(self, rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
         """Write a folder per index. Returns the rows as stored, and the folders below the root."""
+        rows = rows.withColumn("doc_bytes", utf8_length("doc"))
         path = storage.new_folder(self.root, "documents")
         segment = path.removeprefix(f"{self.root}/")
         try:
@@ -236,7 +238,7 @@ class IndexStore:
         return self.spark.read.schema(keyed.schema).parquet(path).drop("index"), folders
 
     def _writes(self, folders: Sequence[str]) -> DataFrame:
-        """The accepted rows in some folders. Restored rows lack all but id, index and text."""
+        """The accepted rows in some folders. Restored rows have no receipt and no origin."""
         paths = [f"{self.root}/{folder}" for folder in folders]
         rows = (
             self.spark.read.schema(_WRITE).parquet(*paths)
@@ -248,11 +250,11 @@ class IndexStore:
             "index_name",
             "doc_id",
             "doc",
-            utf8_length("doc").alias("doc_bytes"),
+            "doc_bytes",
             "labels",
             F.coalesce("generated", F.lit(False)).alias("generated"),
             F.coalesce("origin", restored).alias("origin"),
-            F.coalesce("origin.load_no", F.lit(0)).alias("first_load"),
+            F.coalesce("first_load", "origin.load_no", F.lit(0)).alias("first_load"),
         )
 
     def _discard(self, folders: Sequence[str]) -> None:

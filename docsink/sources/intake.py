@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from docsink.functions.columns import digest
 from docsink.operators.skew import hot_keys, salted_join
 from docsink.storage import materialize
 
@@ -47,13 +48,13 @@ def file_report(lines: DataFrame, parsed: DataFrame, group: Sequence[str] = ())
     """One row per file: its lines, good and rejected records, and the file that it repeats.
 
     ``copy_of`` is the smallest path with the same lines among the files that agree in ``group``,
-    or null if that is the file itself. Files are compared by a sum of their lines' SHA-256
-    values, which Spark adds up in parts, so no file is ever gathered in one place.
+    or null if that is the file itself. Files are compared by 256 bits that combine the SHA-256
+    of every numbered line. Spark combines them in parts, so no file is gathered in one place.
     """
     file = [*group, "file_path"]
-    line_hash = F.sha2(F.concat_ws(":", "line_no", "raw_line"), 256)
-    words = [F.conv(F.substring("line_hash", start, 16), 16, 10) for start in (1, 17, 33, 49)]
-    sums = [F.sum(word.cast("decimal(28,0)")) for word in words]
+    line_hash = digest(F.concat_ws(":", "line_no", "raw_line"))
+    words = [F.xxhash64(F.substring("line_hash", start, 8)) for start in (1, 9, 17, 25)]
+    fingerprint = F.array(*map(F.bit_xor, words)).alias("fingerprint")
     rejected = F.col("reject_reason").isNotNull()
     facts = lines.select(*file, line_hash.alias("line_hash")).unionByName(
         parsed.select(*file, "line_no", rejected.alias("rejected")), allowMissingColumns=True
@@ -63,7 +64,7 @@ def file_report(lines: DataFrame, parsed: DataFrame, group: Sequence[str] = ())
         F.count_if(~F.col("rejected")).alias("n_good"),
         F.count_if("rejected").alias("n_rejected"),
         F.min(F.when(F.col("rejected"), F.col("line_no"))).alias("first_rejected"),
-        F.to_json(F.struct(*group, F.array(*sums).alias("sums"))).alias("content"),
+        F.to_json(F.struct(*group, fingerprint)).alias("content"),
     )
     files = materialize(files, "files")
     originals = (

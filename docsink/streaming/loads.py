@@ -44,7 +44,8 @@ def stream_into_index(
 
     A later increment overwrites an earlier one. With a ``version``, such as an event time as a
     number, the greatest version of an id wins instead, however late it comes; nulls are lowest,
-    and ties go to the later row. Only an index store can compare versions.
+    and ties go to the later row. Only an index store can compare versions, and all loads into
+    an index must then give one.
     """
     _check_inserts(options)
     keep = order.columns
@@ -72,8 +73,7 @@ def stream_json_lines(
 ) -> StreamingQuery:
     """Insert the good lines of a stream of JSON Lines, and add the others to ``quarantine``."""
     _check_inserts(options)
-    columns = options.columns or [field.name for field in fields]
-    options = replace(options, columns=columns, unique_ids=options.id is None)
+    options = replace(options.for_fields(fields), unique_ids=options.id is None)
     is_good = F.col("reject_reason").isNull()
 
     def handle(increment: DataFrame, increment_no: int) -> None:

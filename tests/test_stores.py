@@ -67,6 +67,7 @@ def test_a_later_load_overwrites_and_compaction_keeps_the_result(spark, store, t
 
     store.compact("shop")
     assert documents(store, "shop") == expected
+    assert sorted(rows_of(store.read("shop").select("first_load"))) == [(1,), (1,), (2,)]
     assert "Exchange" not in plan_of(store.read("shop"))
     assert len(list(tmp_path.glob("documents-*"))) == 1
 
