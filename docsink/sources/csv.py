@@ -22,6 +22,7 @@ from docsink.sources.files import read_files, read_lines
 
 RECORD_ORDER = RowOrder("file_path", "record_no")
 
+_LARGE_FILE_BYTES = 1024**2
 _INTEGER = r"\A-?\d++\z"
 _DECIMAL = r"\A-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 
@@ -71,20 +72,27 @@ def parse_csv_files(
     """Split each ``file_text`` into records and type them as :func:`parse_csv_lines` does.
 
     A record ends at a line break outside of quotes. ``record_no`` counts a file's data records
-    from 1, and ``raw_line`` is the record's text.
+    from 1, and ``raw_line`` is the record's text. Typing is most of the work, so the records of a
+    large file are shared out among tasks for it; those of small files are not shuffled.
     """
+    is_large = F.octet_length("file_text") > _LARGE_FILE_BYTES
+    shared_out = _split_records(files.where(is_large), dialect).repartition(*RECORD_ORDER.columns)
+    records = _split_records(files.where(~is_large), dialect).union(shared_out)
+    return _parse_records(records, fields, dialect)
+
+
+def _split_records(files: DataFrame, dialect: Dialect) -> DataFrame:
     quote = _literal(dialect.quote)
     record = rf"\G((?:[^{quote}\n]++|{quote}[^{quote}]*+{quote}?)*+)(?:\n|\z)"
     data_records = F.filter(
         F.regexp_extract_all("file_text", F.lit(record), 1),
         lambda text, number: (number >= dialect.header_lines) & ~_is_empty(text),
     )
-    records = (
+    return (
         files.select("*", F.posexplode(data_records).alias("record_no", "raw_line"))
         .withColumn("record_no", F.col("record_no").cast("long") + 1)
         .drop("file_text")
     )
-    return _parse_records(records, fields, dialect)
 
 
 def _parse_records(records: DataFrame, fields: Sequence[Field], dialect: Dialect) -> DataFrame:

@@ -4,6 +4,7 @@ import gzip
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from docsink import Field, LoadRefused, quarantine_rejects, read_csv, read_jsonl
 from docsink.sources.files import read_lines
@@ -40,6 +41,15 @@ def test_csv_is_typed_and_a_decimal_comma_rejected(spark, file_with, line_end, m
     ]
 
 
+def test_a_large_multiline_file_is_typed_by_several_tasks(spark, file_with, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    text = "id,note\n" + "".join(f'{number},"two\nlines"\n' for number in range(1, 80_001))
+    fields = [Field("id", "long"), Field("note", "string")]
+    parsed = read_csv(spark, file_with(text), fields, multiline=True).where("id = record_no")
+    per_task = [n_rows for _, n_rows in rows_of(parsed.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 80_000 and max(per_task) < 20_000
+
+
 def test_a_narrow_projection_rejects_the_same_lines(spark, file_with):
     parsed = read_csv(spark, file_with("\n".join([*CSV, "3,,,,many"])), FIELDS)
     assert rows_of(parsed.select("id").where("id IS NOT NULL")) == [(1,)]
