@@ -15,13 +15,14 @@ Stretches are independent of each other, and give exactly the batches of a seque
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docsink.functions.columns import floor_div
 from docsink.operators.arrow import Chunks, map_chunks
 from docsink.operators.cutting import Caps, batch_ends, running_bytes
 from docsink.operators.ordering import RowOrder
@@ -33,6 +34,9 @@ from docsink.storage import materialize
 _BY_ENTRY = ("last_position", "bytes_before", "n_closed", "open_docs", "open_bytes")
 _BORDER = ("last_carried", "carried_to", "own_first_batch")
 
+_WIDEN_FROM_ROOM = 4
+_WIDEST_BLOCK = 2**62
+
 
 def with_first_batch(sized: DataFrame, order: RowOrder, caps: Caps) -> DataFrame:
     """Add ``first_batch``, which together with the task names a row's stretch.
@@ -50,19 +54,36 @@ def with_first_batch(sized: DataFrame, order: RowOrder, caps: Caps) -> DataFrame
 
     # Larger blocks mean fewer summaries; the square root keeps steps 1 and 2 in balance.
     block_rows = max(order.block_rows, math.isqrt(longest * min(caps.max_docs, longest)) // 8)
-    blocked = sized.withColumn("_block", replace(order, block_rows=block_rows).block())
-    sizes = blocked.select(order.task, "_block", order.position, "doc_bytes")
-    of_long_tasks = sizes.join(broadcast_if_small(long_tasks), order.task, "left_semi")
-    summaries = _summaries(of_long_tasks, order, caps)
+    sizes = sized.select(*order.columns, "doc_bytes")
+    sizes = sizes.join(broadcast_if_small(long_tasks), order.task, "left_semi")
+    block = floor_div(F.col(order.position), _block_width(sizes, order, block_rows))
+    summaries = _summaries(sizes.withColumn("_block", block), order, caps)
     borders = materialize(_borders(summaries, order.task, caps), "stretch-borders")
 
     is_carried = F.col(order.position) <= F.col("last_carried")
     first_batch = F.when(is_carried, F.col("carried_to")).otherwise(F.col("own_first_batch"))
-    return blocked.join(borders, [order.task, "_block"], "left").select(
-        *sized.columns, F.coalesce(first_batch, F.lit(0)).alias("first_batch")
+    return (
+        sized.withColumn("_block", block)
+        .join(borders, [order.task, "_block"], "left")
+        .select(*sized.columns, F.coalesce(first_batch, F.lit(0)).alias("first_batch"))
     )
 
 
+def _block_width(rows: DataFrame, order: RowOrder, block_rows: int) -> int:
+    """How many positions a block spans: more than ``block_rows`` where gaps would leave it empty.
+
+    Merging as many blocks as the fullest one leaves room for cannot overfill any of them.
+    """
+    width = block_rows
+    while width < _WIDEST_BLOCK:
+        counts = rows.groupBy(order.task, floor_div(F.col(order.position), width)).count()
+        room = block_rows // counts.agg(F.max("count")).first()[0]
+        if room < _WIDEN_FROM_ROOM:
+            break
+        width = min(width * room, _WIDEST_BLOCK)
+    return width
+
+
 def _summaries(sizes: DataFrame, order: RowOrder, caps: Caps) -> DataFrame:
     keys = [order.task, "_block"]
 

@@ -120,6 +120,14 @@ def test_no_stretch_is_much_longer_than_a_block(uneven):
     assert longest < 100 + 17
 
 
+def test_far_apart_positions_still_fill_their_blocks(spark):
+    sparse = spark.range(3_000).selectExpr("0 AS task", "xxhash64(id) AS place", "9L AS doc_bytes")
+    order, caps = RowOrder("task", "place", block_rows=200), Caps(2, 600)
+    assert 15 <= with_first_batch(sparse, order, caps).select("first_batch").distinct().count() < 99
+    batched = sorted(rows_of(assign_batches(sparse, caps, order)))
+    assert [row[3:] for row in batched] == places([9] * 3_000, caps)
+
+
 def test_count_caps_span_blocks_without_python(uneven):
     tasks, sized = uneven
     batched = assign_batches_by_count(sized, 70, RowOrder("task", "place", block_rows=100))
