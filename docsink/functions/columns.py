@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a loop."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def utf8_length(text: Column | str) -> Column:
     """The number of bytes that ``text`` takes in a request."""
     return F.octet_length(text).cast("long")

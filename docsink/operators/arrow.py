@@ -10,13 +10,16 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 Chunks = Iterator[pa.RecordBatch]
 
 _STALL_SECS = 0.5
 
 
-def map_chunks(rows: DataFrame, transform: Callable[[Chunks], Chunks], schema: str) -> DataFrame:
+def map_chunks(
+    rows: DataFrame, transform: Callable[[Chunks], Chunks], schema: StructType | str
+) -> DataFrame:
     """As ``mapInArrow``, but safe for functions that return about as much as they take in."""
     return rows.mapInArrow(partial(without_stalls, transform), schema)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docsink.functions.columns import floor_div
+from docsink.storage import materialize
 
 # A task of at most this many rows is handled in one piece; a longer one is split into blocks.
 BLOCK_ROWS = 32_768
@@ -50,18 +51,18 @@ def with_offset(
     name: str,
     weight: Column,
     group: Sequence[str],
-    blocks: Sequence[str],
-    position: str,
+    block: str,
+    order: Sequence[str],
     total_name: str | None = None,
 ) -> DataFrame:
     """Add column ``name``: the total ``weight`` of the earlier rows in the same ``group``.
 
-    Rows are ordered by ``blocks``, then ``position``; none of these columns may be null. Each
+    Rows are ordered by ``block``, then ``order``; neither group nor block may be null. Each
     block is summed on its own, and only the block totals are added up along the group, so the
     largest piece of work is one block. ``total_name`` also adds the weight of the whole group.
     """
-    keys = [*group, *blocks]
-    along_group = Window.partitionBy(*group).orderBy(*blocks)
+    keys = [*group, block]
+    along_group = Window.partitionBy(*group).orderBy(block)
     starts = (
         rows.groupBy(*keys)
         .agg(F.sum(weight).alias("_weight"))
@@ -69,21 +70,26 @@ def with_offset(
     )
     if total_name:
         starts = starts.withColumn(total_name, F.sum("_weight").over(Window.partitionBy(*group)))
-    return continue_from(rows, starts.drop("_weight"), name, weight, keys, position)
+    offset = F.col("_start") + preceding(weight, Window.partitionBy(*keys).orderBy(*order))
+    return rows.join(starts.drop("_weight"), keys).withColumn(name, offset).drop("_start")
 
 
-def continue_from(
+def with_running_total(
     rows: DataFrame,
-    starts: DataFrame,
     name: str,
     weight: Column,
-    keys: Sequence[str],
-    position: str,
+    group: Sequence[str],
+    order: Sequence[str],
+    total_name: str | None = None,
 ) -> DataFrame:
-    """Add column ``name``: a block's ``_start`` plus the weight of its rows before this one."""
-    along_block = Window.partitionBy(*keys).orderBy(position)
-    offset = F.col("_start") + preceding(weight, along_block)
-    return rows.join(starts, list(keys)).withColumn(name, offset).drop("_start")
+    """As :func:`with_offset`, for any ``order`` however its values are spaced.
+
+    The blocks are Spark's own range partitions, which hold about equally many rows each. They
+    rest on a sample, so they are stored to be the same in every later step.
+    """
+    ranges = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges, "ranges")
+    return with_offset(ranges, name, weight, group, "_range", order, total_name).drop("_range")
 
 
 def preceding(weight: Column, window: WindowSpec) -> Column:
@@ -104,8 +110,4 @@ def with_rank(
         task = Window.partitionBy(order.task)
         ranked = rows.withColumn(name, preceding(F.lit(1), task.orderBy(order.position)))
         return ranked.withColumn(total_name, F.count("*").over(task)) if total_name else ranked
-    blocked = rows.withColumn("_block", order.block())
-    ranked = with_offset(
-        blocked, name, F.lit(1), [order.task], ["_block"], order.position, total_name
-    )
-    return ranked.drop("_block")
+    return with_running_total(rows, name, F.lit(1), [order.task], [order.position], total_name)

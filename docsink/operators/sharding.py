@@ -5,12 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsink.functions.columns import floor_div
 from docsink.operators.batching import batches_from_rank
-from docsink.operators.ordering import RowOrder, continue_from, with_offset
-from docsink.storage import materialize
-
-_TASKS_PER_RANGE = 1_024
+from docsink.operators.ordering import RowOrder, with_running_total
 
 
 def shard_by_id(
@@ -23,30 +19,17 @@ def shard_by_id(
     """
     row_id = F.col(id_column)
     scatter = F.when(row_id.isNull(), F.xxhash64(*order.columns)).otherwise(F.xxhash64(row_id))
-    sharded = rows.withColumns(
-        {"shard": F.pmod(scatter, F.lit(n_shards)).cast("int"), "_block": order.block()}
-    )
-    blocks = [order.task, "_block"]
-    ranked = with_offset(sharded, "_rank", F.lit(1), ["shard"], blocks, order.position)
-    return batches_from_rank(ranked.drop("_block"), "_rank", bulk_actions)
+    sharded = rows.withColumn("shard", F.pmod(scatter, F.lit(n_shards)).cast("int"))
+    ranked = with_running_total(sharded, "_rank", F.lit(1), ["shard"], order.columns)
+    return batches_from_rank(ranked, "_rank", bulk_actions)
 
 
 def shard_by_bytes(sizes: DataFrame, order: RowOrder, n_shards: int) -> DataFrame:
     """Add ``shard`` so that each is one unbroken stretch of the input with about equal bytes.
 
-    Tasks must be numbers, and rows need ``doc_bytes``. A row goes to the shard that its first
-    byte falls into, so no shard exceeds an equal share by more than one document. Bytes are added
-    up in three steps: along a block, along a range of tasks, and along the ranges.
+    Rows need ``doc_bytes``. A row goes to the shard that its first byte falls into, so no shard
+    exceeds an equal share by more than one document.
     """
-    weight = F.col("doc_bytes")
-    block = [order.task, "_block"]
-    blocked = materialize(sizes, "sizes").withColumn("_block", order.block())
-    totals = blocked.groupBy(*block).agg(F.sum(weight).alias("_bytes"))
-    totals = totals.withColumns(
-        {"_range": floor_div(F.col(order.task), _TASKS_PER_RANGE), "_place": F.struct(*block)}
-    )
-    starts = with_offset(totals, "_offset", F.col("_bytes"), [], ["_range"], "_place", "_total")
-    starts = starts.select(*block, F.col("_offset").alias("_start"), "_total")
-    placed = continue_from(blocked, starts, "_offset", weight, block, order.position)
+    placed = with_running_total(sizes, "_offset", F.col("doc_bytes"), [], order.columns, "_total")
     shard = F.call_function("div", F.col("_offset") * n_shards, F.col("_total"))
     return placed.select(*sizes.columns, shard.cast("int").alias("shard"))

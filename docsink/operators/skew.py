@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 100_000
-# Beyond this many, no key can hold more than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-MAX_SALTS = 4_096
+MAX_SALTS = 65_536
 # Narrow rows up to this number take a few megabytes on each executor.
 MAX_BROADCAST_ROWS = 100_000
 
@@ -43,13 +39,15 @@ def frequent_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def hot_keys(
     counts: DataFrame, key: str, n_rows: str, rows_per_salt: int = ROWS_PER_SALT
-) -> dict[Any, int]:
-    """For the most frequent keys in a table of row counts, how many ways to split each."""
-    hot = counts.where(F.col(n_rows) > rows_per_salt).orderBy(F.desc(n_rows)).limit(MAX_HOT_KEYS)
-    return {
-        value: min(math.ceil(count / rows_per_salt), MAX_SALTS)
-        for value, count in hot.select(key, n_rows).collect()
-    }
+) -> DataFrame:
+    """The most frequent keys in a table of row counts, with ``_salts``: the ways to split each.
+
+    The list is short enough to broadcast. A key that does not fit on it has at most a hundred
+    thousandth of all rows.
+    """
+    hot = counts.where(F.col(n_rows) > rows_per_salt).orderBy(F.desc(n_rows), key)
+    salts = F.least(F.ceil(F.col(n_rows) / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
+    return hot.limit(MAX_BROADCAST_ROWS).select(key, salts.alias("_salts"))
 
 
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
@@ -58,29 +56,27 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
-    """A left :func:`salted_join` whose hot keys are found by a scan of the key column alone."""
-    hot = hot_keys(frequent_values(rows, [key]), "value", "est_rows")
-    return salted_join(rows, lookup, key, hot, row_id, how="left")
+    """A left :func:`salted_join` whose hot keys are found by counting the key column alone."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    return salted_join(rows, lookup, key, hot_keys(counts, key, "_rows"), row_id, how="left")
 
 
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
-    hot: Mapping[Any, int],
+    hot: DataFrame,
     row_id: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join on ``key`` that splits the rows of each ``hot`` key.
+    """An inner or left join on ``key`` that splits the rows of each of the :func:`hot_keys`.
 
     Those rows get a salt from their ``row_id`` columns, and the key's lookup rows are repeated
     for every salt. Rows with a null key match nothing and are scattered as well.
     """
-    salts = F.lit(1)
-    if hot:
-        by_key = F.create_map(*[F.lit(part) for entry in hot.items() for part in entry])
-        salts = F.when(F.col(key).isin(*hot), F.element_at(by_key, F.col(key))).otherwise(1)
+    salts = F.coalesce("_salts", F.lit(1))
     row_salts = F.when(F.col(key).isNull(), MAX_SALTS).otherwise(salts)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), row_salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    salted, repeated = (side.join(F.broadcast(hot), key, "left") for side in (rows, lookup))
+    salted = salted.withColumn("_salt", F.pmod(F.hash(*row_id), row_salts))
+    repeated = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt", "_salts")

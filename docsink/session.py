@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +23,7 @@ Result = TypeVar("Result")
 MAX_CONTROL_ROWS = 100_000
 
 _settings_lock = threading.Lock()
+_borrowed: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(
@@ -47,16 +49,26 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, use these values for the settings that the session has not chosen."""
+    """Within the block, use these values for the settings that the session has not chosen.
+
+    Blocks may overlap in several threads; a setting is unset again when the last of them ends.
+    """
     with _settings_lock:
-        unchosen = [key for key in defaults if spark.conf.get(key, None) is None]
+        unchosen = [
+            key for key in defaults if _borrowed[spark, key] or spark.conf.get(key, None) is None
+        ]
         for key in unchosen:
             spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
+            _borrowed[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
             for key in unchosen:
-                spark.conf.unset(key)
+                _borrowed[spark, key] -= 1
+                if not _borrowed[spark, key]:
+                    del _borrowed[spark, key]
+                    spark.conf.unset(key)
 
 
 def control_rows(rows: DataFrame, what: str, limit: int = MAX_CONTROL_ROWS) -> list[Row]:

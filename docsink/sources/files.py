@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str, after: str | None = None) -> Data
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("raw_line"),
     )
-    numbered = with_offset(lines, "before", F.lit(1), ["file_path"], ["split_start"], "read_order")
+    numbered = with_offset(lines, "before", F.lit(1), ["file_path"], "split_start", ["read_order"])
     return numbered.select("file_path", (F.col("before") + 1).alias("line_no"), "raw_line")
 
 

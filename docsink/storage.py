@@ -15,10 +15,22 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from docsink.errors import DocsinkError
-from docsink.session import is_local
+from docsink.session import default_settings, is_local
 
 _own_folders: set[str] = set()
 
+_INTERMEDIATE_SETTINGS = {
+    # Once an intermediate table is written, nothing reads the shuffle files behind it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+# Small row groups bound what a reader holds at once, however long the rows are.
+_INTERMEDIATE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": str(16 * 1024**2),
+    "parquet.page.size.row.check.min": "2",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -81,15 +93,49 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return the rows read from it."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Cut lineage with a table in the shared folder, which also tells Spark the true size."""
-    return write_table(rows, scratch_folder(rows.sparkSession, label))
+    """Cut lineage with a table in the shared folder, which also tells Spark the true size.
+
+    The table is removed when the application ends.
+    """
+    return Scratch(rows.sparkSession).table(rows, label)
+
+
+class Scratch:
+    """Intermediate tables in the shared folder that are removed at the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.drop(*self._paths)
+
+    def table(self, rows: DataFrame, label: str) -> DataFrame:
+        """Write ``rows`` and return the rows read back."""
+        path = scratch_folder(self._spark, label)
+        file_system, location = _locate(self._spark, path)
+        try:
+            with default_settings(rows.sparkSession, _INTERMEDIATE_SETTINGS):
+                stored = write_table(rows, path, **_INTERMEDIATE_OPTIONS)
+        finally:
+            file_system.deleteOnExit(location)
+        self._paths[stored] = path
+        return stored
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`table` returned before the block ends."""
+        for table in tables:
+            discard(self._spark, self._paths.pop(table))
 
 
 def write_once(rows: DataFrame, path: str, **options: str) -> DataFrame:

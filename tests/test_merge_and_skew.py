@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docsink import RowOrder, append, upsert
 from docsink.operators.nesting import nest_latest
-from docsink.operators.ordering import with_rank
+from docsink.operators.ordering import with_offset, with_rank
 from docsink.operators.sharding import shard_by_bytes, shard_by_id
 from docsink.operators.skew import frequent_values, hot_keys, salted_join
 from tests.helpers import assert_same_rows, plan_of, rows_of
@@ -51,7 +51,13 @@ def test_append_gives_every_row_its_own_id(existing, incoming):
 
 
 def test_the_hot_key_is_found_among_many_cold_ones(skewed):
-    assert hot_keys(frequent_values(skewed, ["key"]), "value", "est_rows", 1_100) == {0: 28}
+    hot = hot_keys(frequent_values(skewed, ["key"]), "value", "est_rows", 1_100)
+    assert rows_of(hot) == [(0, 28)]
+
+
+def test_thousands_of_hot_keys_are_all_split(spark):
+    counts = spark.range(5_000).selectExpr("id AS key", "250000 AS n_rows")
+    assert hot_keys(counts, "key", "n_rows").where("_salts = 3").count() == 5_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -59,7 +65,8 @@ def test_a_salted_join_is_exact_and_even(spark, skewed, settings, how):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.enabled", "false")
     lookup = spark.range(0, 90_000, 2).selectExpr("id AS key", "-id AS found")
-    joined = salted_join(skewed, lookup, "key", {0: 64}, ["id"], how)
+    hot = hot_keys(skewed.groupBy("key").count(), "key", "count", rows_per_salt=470)
+    joined = salted_join(skewed, lookup, "key", hot, ["id"], how)
     assert_same_rows(rows_of(joined), rows_of(skewed.join(lookup, "key", how)))
     per_task = [n_rows for _, n_rows in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert max(per_task) < sum(per_task) / 4
@@ -78,6 +85,21 @@ def test_ranks_and_totals_are_the_same_with_and_without_blocks(skewed, block_row
     assert ranked.where("rank = id % 50000 AND n_rows = 50000 - task * 10000").count() == 90_000
 
 
+def test_a_task_with_wide_gaps_is_ranked_in_even_blocks(skewed, settings, monkeypatch):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    block_sizes = []
+
+    def measuring(rows, name, weight, group, block, *rest):
+        block_sizes.extend(n_rows for *_, n_rows in rows_of(rows.groupBy(*group, block).count()))
+        return with_offset(rows, name, weight, group, block, *rest)
+
+    monkeypatch.setattr("docsink.operators.ordering.with_offset", measuring)
+    sparse = skewed.selectExpr("0 AS task", "id", "id * id * 100000 AS position")
+    ranked = with_rank(sparse, "rank", RowOrder("task", "position"))
+    assert ranked.where("rank = id").count() == 90_000
+    assert len(block_sizes) == 8 and max(block_sizes) < 18_000
+
+
 def test_a_hot_id_is_sent_in_order_by_one_shard(skewed):
     sharded = shard_by_id(skewed, "key", RowOrder("task", "id", block_rows=4_000), 8, 100)
     (hot_shard,) = rows_of(sharded.where("key = 0").select("shard").distinct())
