@@ -166,8 +166,9 @@ def _pack_ids(slots: pa.Table) -> Chunks:
 
 def _reassemble(block: pa.Table) -> Chunks:
     """Put the ids of a block's slots at the positions of its texts."""
-    n_ids, ids = (unpack(block[name].drop_null()[0]) for name in ("n_ids", "ids"))
-    slot_ids = as_lists(ids, np.append(0, n_ids.cumsum()))
+    slot_ids = pa.array([], pa.list_(pa.int32()))
+    for n_ids, ids in zip(block["n_ids"].drop_null(), block["ids"].drop_null()):
+        slot_ids = as_lists(unpack(ids), np.append(0, unpack(n_ids).cumsum()))
     for lengths, slots, kept in zip(block["lengths"], block["slots"], block["kept"]):
         if slots.is_valid:
             by_position = slot_ids.take(unpack(slots))

@@ -51,12 +51,12 @@ def _local_roots(edges: DataFrame, edges_per_piece: int) -> DataFrame:
     return map_chunks(by_node, contract, "node BIGINT, root BIGINT")
 
 
-def _contract_pieces(edges_per_piece: int, chunks: Chunks) -> Chunks:
+def _contract_pieces(size: int, chunks: Chunks) -> Chunks:
     held, n_held = [], 0
-    for chunk in chunks:
-        held.append(chunk)
-        n_held += chunk.num_rows
-        if n_held >= edges_per_piece:
+    for part in (chunk[at : at + size] for chunk in chunks for at in range(0, len(chunk), size)):
+        held.append(part)
+        n_held += part.num_rows
+        if n_held >= size:
             yield _contract(pa.Table.from_batches(held))
             held, n_held = [], 0
     if n_held:

@@ -25,7 +25,7 @@ _PROBES = 12
 class Fingerprinter:
     """Fingerprints of ``bins`` values of ``bits`` bits each, over lower-cased word shingles.
 
-    The defaults take 128 bytes and estimate a similarity with a standard error of at most 0.034.
+    The defaults take 128 bytes and estimate a similarity with a standard error of about 0.03.
     """
 
     bins: int = 256

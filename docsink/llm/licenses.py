@@ -139,8 +139,8 @@ def _candidates(docs: DataFrame, templates: DataFrame, scan: LicenseScan) -> Dat
     index = _bands(templates, scan, stride=1).select(
         "band_key", "template", F.col("start").alias("offset"), F.size("words").alias("length")
     )
-    # Words that were added or left out shift a match by up to a fifth of its length.
-    slack = F.floor(F.col("length") / 5).cast("int")
+    # Similar windows need not start together, and edits shift a match by up to a fifth of it.
+    slack = _WINDOW // 2 + F.floor(F.col("length") / 5).cast("int")
     first = F.greatest(F.col("start") - F.col("offset") - slack, F.lit(0))
     near = F.array_join(F.slice("words", first + 1, F.col("length") + 2 * slack), " ")
     return (

@@ -40,11 +40,16 @@ _ALWAYS_ENDS = "\n\r。！？"
 # A feature is a candidate if its documents are toxic more often than chance explains.
 _MIN_TOXIC_DOCS = 2
 _MIN_LOG_LIKELIHOOD_RATIO = 3.5
-_STEPS = 400
-_STEP_SIZE = 0.25
-_L1_PENALTY = 0.1
-_START_BIAS = -7.0
-_MIN_BIAS = -16.0
+_STEPS = 250
+_STEP_SIZE = 0.3
+# A candidate is clear if chance would produce none like it among all features, else doubtful.
+_CLEAR_PENALTY = 0.03
+_DOUBTFUL_PENALTY = 0.5
+# The evidence at which a sentence is as likely toxic as not.
+_EVEN_ODDS = 8.0
+_HIDDEN_SHARE = 0.7
+# About the chance of a toxic label that no sentence explains.
+_LEAK = 0.01
 
 _SENTENCE = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "score": pa.float64(), "text": pa.string()}
@@ -118,13 +123,20 @@ def _find(features: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return which[is_known], places[is_known]
 
 
+def _hazard(evidence: np.ndarray) -> np.ndarray:
+    """Minus the log of a sentence's chance of being clean, which the noisy-or adds up.
+
+    It is exactly 0 without evidence, so that length alone never makes a text toxic.
+    """
+    return np.logaddexp(0, evidence - _EVEN_ODDS) - np.logaddexp(0, -_EVEN_ODDS)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds: ``bias`` plus the ``weights`` of its hashed, sorted ``features``."""
+    """The evidence against a sentence is the sum of the ``weights`` of its hashed ``features``."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
 
     def predict(self, texts: Sequence[str]) -> pa.Array:
         """The fields that :func:`with_toxicity` adds, for a few texts."""
@@ -132,8 +144,7 @@ class ToxicityModel:
         text_no = sentences.text_no
         which, places = _find(sentences.features, self.features)
         evidence = np.bincount(sentences.sentence_no[which], self.weights[places], len(text_no))
-        # Minus the log of the chance of being clean, which the noisy-or adds up.
-        hazards = np.logaddexp(0, self.bias + evidence)
+        hazards = _hazard(evidence)
         chances = -np.expm1(-hazards)
         scores = np.abs(np.expm1(-np.bincount(text_no, hazards, len(texts))))
 
@@ -141,7 +152,7 @@ class ToxicityModel:
         np.maximum.at(worst, text_no, chances)
         offends = (scores[text_no] >= THRESHOLD) & (chances >= THRESHOLD * worst[text_no])
         offending = [[] for _ in texts]
-        for number in np.flatnonzero(offends & (evidence > 0)):
+        for number in np.flatnonzero(offends):
             offending[text_no[number]].append(sentences.describe(number, chances[number]))
         columns = [scores, (scores >= THRESHOLD).astype(np.int32), offending]
         arrays = [pa.array(values, field.type) for values, field in zip(columns, _RESULT)]
@@ -176,9 +187,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _fit(texts: Sequence[str], is_toxic: np.ndarray) -> ToxicityModel:
-    candidates = _candidates(texts, is_toxic)
+    candidates, is_clear = _candidates(texts, is_toxic)
     if not len(candidates):
-        return ToxicityModel(candidates, np.zeros(0), -np.inf)
+        return ToxicityModel(candidates, np.zeros(0))
     parts, n_texts, n_sentences = [], 0, 0
     for run in runs_of(texts):
         sentences = _Sentences(run)
@@ -186,14 +197,14 @@ def _fit(texts: Sequence[str], is_toxic: np.ndarray) -> ToxicityModel:
         sentence_no = sentences.sentence_no[which] + n_sentences
         parts.append((places, sentence_no, sentences.text_no + n_texts))
         n_texts, n_sentences = n_texts + len(run), n_sentences + len(sentences.text_no)
-    weights, bias = _maximize_likelihood(*map(np.concatenate, zip(*parts)), is_toxic)
-    return ToxicityModel(candidates[weights > 0], weights[weights > 0], bias)
+    weights = _maximize_likelihood(*map(np.concatenate, zip(*parts)), is_toxic, is_clear)
+    return ToxicityModel(candidates[weights > 0], weights[weights > 0])
 
 
-def _candidates(texts: Sequence[str], is_toxic: np.ndarray) -> np.ndarray:
-    """The sorted features that a likelihood-ratio test ties to toxic documents."""
+def _candidates(texts: Sequence[str], is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that a likelihood ratio ties to toxic documents, and which are clear."""
     if is_toxic.all() or not is_toxic.any():
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, bool)
 
     def once_per_text(toxic: bool):
         for run in runs_of(text for text, mark in zip(texts, is_toxic) if mark == toxic):
@@ -210,26 +221,43 @@ def _candidates(texts: Sequence[str], is_toxic: np.ndarray) -> np.ndarray:
     share, usual = n_toxic / (n_toxic + n_clean), is_toxic.mean()
     ratio = n_toxic * np.log(share / usual)
     ratio += n_clean * np.log(np.maximum(1 - share, 1e-9) / (1 - usual))
-    return features[(share > usual) & (ratio >= _MIN_LOG_LIKELIHOOD_RATIO)]
+    is_candidate = (share > usual) & (ratio >= _MIN_LOG_LIKELIHOOD_RATIO)
+    return features[is_candidate], ratio[is_candidate] > np.log1p(len(features))
 
 
 def _maximize_likelihood(
-    feature_no: np.ndarray, sentence_no: np.ndarray, text_no: np.ndarray, is_toxic: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Weights and bias by projected Adam steps on the noisy-or loss with an L1 penalty."""
-    n_features = feature_no.max() + 1
-    values = np.append(np.zeros(n_features), _START_BIAS)
-    lowest = np.append(np.zeros(n_features), _MIN_BIAS)
-    momentum, scale = np.zeros_like(values), np.zeros_like(values)
+    feature_no: np.ndarray,
+    sentence_no: np.ndarray,
+    text_no: np.ndarray,
+    is_toxic: np.ndarray,
+    is_clear: np.ndarray,
+) -> np.ndarray:
+    """The weights, by projected Adam steps on the noisy-or loss with an L1 penalty.
+
+    For clear features, each step hides most sentences of the toxic documents; otherwise a word
+    that always comes with other insults would never be learned. A doubtful feature only gains
+    weight from documents that nothing else explains.
+    """
+    with_evidence, sentence_no = np.unique(sentence_no, return_inverse=True)
+    text_no = text_no[with_evidence]
+    random = np.random.default_rng(0)
+
+    def slopes(evidence: np.ndarray, hidden_share: float) -> np.ndarray:
+        is_shown = ~is_toxic[text_no] | (random.random(len(text_no)) >= hidden_share)
+        totals = np.bincount(text_no, _hazard(evidence) * is_shown, len(is_toxic))
+        by_text = np.where(is_toxic, -1 / np.expm1(totals.clip(max=50) + _LEAK), 1)
+        by_sentence = by_text[text_no] * is_shown / (1 + np.exp(_EVEN_ODDS - evidence))
+        return np.bincount(feature_no, by_sentence[sentence_no])
+
+    # Near zero the loss is too flat to outweigh the penalty.
+    weights = np.full(len(is_clear), _EVEN_ODDS / 2)
+    momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
-        logits = values[-1] + np.bincount(sentence_no, values[feature_no], len(text_no))
-        hazards = np.logaddexp(0, logits)
-        totals = np.bincount(text_no, hazards, len(is_toxic)).clip(1e-12, 50)
-        slopes = np.where(is_toxic, -1 / np.expm1(totals), 1)[text_no] * -np.expm1(-hazards)
-        by_feature = np.bincount(feature_no, slopes[sentence_no], n_features) + _L1_PENALTY
-        gradient = np.append(by_feature, slopes.sum())
+        evidence = np.bincount(sentence_no, weights[feature_no])
+        if_clear = slopes(evidence, _HIDDEN_SHARE) + _CLEAR_PENALTY
+        gradient = np.where(is_clear, if_clear, slopes(evidence, 0) + _DOUBTFUL_PENALTY)
         momentum += 0.2 * (gradient - momentum)
         scale += 0.1 * (gradient**2 - scale)
         size = _STEP_SIZE * min(1, 4 * (1 - step / _STEPS))
-        values = np.maximum(values - size * momentum / np.sqrt(scale + 1e-12), lowest)
-    return values[:-1], float(values[-1])
+        weights = np.maximum(weights - size * momentum / np.sqrt(scale + 1e-12), 0)
+    return weights
