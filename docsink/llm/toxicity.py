@@ -42,7 +42,8 @@ _MIN_TOXIC_DOCS = 2
 _MIN_LOG_LIKELIHOOD_RATIO = 3.5
 _STEPS = 250
 _STEP_SIZE = 0.3
-# A candidate is clear if chance would produce none like it among all features, else doubtful.
+# A candidate is clear if chance is this unlikely to give its like among all features.
+_CLEAR_BELOW = 0.01
 _CLEAR_PENALTY = 0.03
 _DOUBTFUL_PENALTY = 0.5
 # The evidence at which a sentence is as likely toxic as not.
@@ -222,7 +223,7 @@ def _candidates(texts: Sequence[str], is_toxic: np.ndarray) -> tuple[np.ndarray,
     ratio = n_toxic * np.log(share / usual)
     ratio += n_clean * np.log(np.maximum(1 - share, 1e-9) / (1 - usual))
     is_candidate = (share > usual) & (ratio >= _MIN_LOG_LIKELIHOOD_RATIO)
-    return features[is_candidate], ratio[is_candidate] > np.log1p(len(features))
+    return features[is_candidate], len(features) * np.exp(-ratio[is_candidate]) < _CLEAR_BELOW
 
 
 def _maximize_likelihood(
