@@ -13,7 +13,7 @@ from docsink.operators.documents import to_documents
 from docsink.operators.ordering import RowOrder
 from docsink.sinks.index_store import IndexEntry, IndexStore
 from docsink.sources.fields import Field
-from docsink.storage import scratch_folder, size_of
+from docsink.storage import scratch_folder
 
 SCHEMAS = {
     "purchases": (
@@ -58,8 +58,6 @@ PURCHASE_ORDER = RowOrder("task_id", "row_no")
 # The night after the tables end; a fixed time keeps the names of generations predictable.
 RUN_TIME = datetime(2024, 12, 1, 2, tzinfo=UTC)
 
-_BYTES_WORTH_A_TASK = 256 * 1024
-_SMALLEST_SPLIT_BYTES = 4 * 1024**2
 _INCREMENT_BYTES_PER_CORE = 256 * 1024**2
 
 
@@ -69,31 +67,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` on all cores, for jobs that do much work on every row."""
-    return _spread(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a stream of its files, in increments that grow with the cluster."""
     increment_bytes = spark.sparkContext.defaultParallelism * _INCREMENT_BYTES_PER_CORE
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", increment_bytes)
     # A stream takes a single file only if it is named by a pattern, hence the braces.
-    rows = reader.parquet(f"{data_dir}/{{{name}}}.parquet")
-    return _spread(rows, f"{data_dir}/{name}.parquet") if spread else rows
-
-
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal a table of a few megabytes, which Spark reads in one task, out by its leading columns.
-
-    A table that is large enough to occupy every core is not shuffled.
-    """
-    size = size_of(rows.sparkSession, path)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    parts = min(cores, size // _BYTES_WORTH_A_TASK)
-    if parts < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(parts, *rows.columns[:2])
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
 def purchase_documents(purchases: DataFrame, keep: Sequence[str] = (), **options) -> DataFrame:
