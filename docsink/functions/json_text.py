@@ -6,6 +6,9 @@ the number ``7.50`` becomes ``"7.50:"``. A member read as a string then still sh
 its exact spelling, and the ``as_*`` functions turn it into a typed value, or null if it is of
 another kind. The text is parsed inside an array that ends with an untagged marker. Tagged text
 cannot imitate the marker, so finding it in second place proves that there was exactly one value.
+
+Spark's parser, like a search server's, takes at most 1,000 levels of nesting and 1,000 digits in
+an untagged number. Text beyond that counts as broken here, and is set aside with its reason.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docsink.functions.columns import evaluate_once, quoted
+from docsink.functions.columns import bind, evaluate_once, quoted
 
 _STRING_CONTENT = r'[^"\\]*(?:\\.[^"\\]*)*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
@@ -75,11 +78,6 @@ def compact(text: Column) -> Column:
     return F.regexp_replace(text, rf'("{_STRING_CONTENT}")|[ \t\r\n]++', "$1")
 
 
-def member_text(text: Column, key: str) -> Column:
-    """The value under a top-level key of untagged ``text``, as JSON text of its own."""
-    return F.to_json(F.try_variant_get(F.try_parse_json(text), f'$["{key}"]', "variant"))
-
-
 def member(parsed_object: Column, key: str) -> Column:
     """The last value under ``key``; null if it is missing or JSON null."""
     return parsed_object.getField(":" + key)
@@ -116,6 +114,14 @@ def as_double(value: Column) -> Column:
     return F.when(is_number, F.rtrim(value, F.lit(":")).try_cast("double"))
 
 
+def as_json(value: Column) -> Column:
+    """Any value as JSON text of its own, with its numbers as written; null if a key repeats in it."""
+    is_scalar = value.startswith(":") | value.endswith(":")
+    tagged = F.when(is_scalar, F.btrim(F.to_json(F.array(value)), F.lit("[]"))).otherwise(value)
+    untagged = F.regexp_replace(tagged, rf'(?s)("):({_STRING_CONTENT}")|"([^"]*):"', "$1$2$3")
+    return bind(compact(untagged), lambda text: F.when(json_kind(text) != "invalid", text))
+
+
 def as_boolean(value: Column) -> Column:
     """The literal ``true`` or ``false``."""
     return F.when(value.isin("true", "false"), value == "true")

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsink.jobs.data import JSON_PURCHASE_FIELDS, PURCHASE_FIELDS, read_table
 from docsink.sources.conform import conform
-from docsink.sources.csv import parse_csv_files, parse_csv_lines
+from docsink.sources.csv import Dialect, parse_csv_files, parse_csv_lines
 from docsink.sources.intake import file_report
 from docsink.sources.jsonl import parse_json_lines
 
+_PARSER_OPTIONS = {
+    "escape": "\\",
+    "trim_if_not_quoted": True,
+    "allow_extra_columns": True,
+    "allow_optional_columns": True,
+}
+
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts in the loader's types, their zone-less times read as Tokyo clock times."""
@@ -29,6 +38,17 @@ def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_csv_lines(lines, PURCHASE_FIELDS).drop("raw_line")
 
 
+def csv_dialect_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same under each parser option alone and under all together, to compare what they do."""
+    lines = read_table(spark, data_dir, "csv_lines")
+    dialects = {name: Dialect(**{name: value}) for name, value in _PARSER_OPTIONS.items()}
+    scans = (
+        parse_csv_lines(lines.select(F.lit(name).alias("dialect"), "*"), PURCHASE_FIELDS, dialect)
+        for name, dialect in (dialects | {"all": Dialect(**_PARSER_OPTIONS)}).items()
+    )
+    return reduce(DataFrame.union, scans).drop("raw_line")
+
+
 def csv_multiline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for whole CSV files whose quoted comments span lines."""
     files = read_table(spark, data_dir, "csv_files")

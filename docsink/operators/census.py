@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -13,31 +14,43 @@ from docsink.operators.arrow import Chunks, map_chunks
 
 _KINDS = {dict: "object", str: "string", bool: "boolean", int: "integer", float: "fraction"}
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+_VALID_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_BRACKET_OR_TEXT = re.compile(rf'[\[\]{{}}]|(?:[^\[\]{{}}"]++|{_STRING})++', re.DOTALL)
+
 
 def field_types(lines: DataFrame, text: str) -> DataFrame:
     """``field_path``, ``json_kind``, ``n_lines`` and ``in_conflict`` over the objects in ``text``.
 
     Paths are dotted, to any depth; an array's elements count as values of its own path. Spark has
-    no function that walks JSON of unknown shape, so each task tallies its own lines in Python.
+    no function that walks JSON of unknown shape. So lines are reduced to their shapes and
+    counted, and each distinct shape is walked once in Python.
     """
+    shapes = lines.groupBy(_shape(F.col(text)).alias("shape")).count().dropna()
     return (
-        map_chunks(lines.select(text), _tally, "field_path STRING, json_kind STRING, n BIGINT")
+        map_chunks(shapes, _tally, "field_path STRING, json_kind STRING, n BIGINT")
         .groupBy("field_path", "json_kind")
         .agg(F.sum("n").alias("n_lines"))
         .withColumn("in_conflict", F.count("*").over(Window.partitionBy("field_path")) > 1)
     )
 
 
+def _shape(text: Column) -> Column:
+    """``text`` with empty strings and short numbers as values. It is valid JSON if ``text`` is."""
+    string_value = rf'(?s)("){_VALID_CONTENT}(")(?![ \t\r\n]*+:)|({_STRING})'
+    digits = rf'(?s)\G((?:[^"1-9]++|{_STRING})*+)[0-9]++'
+    return F.regexp_replace(F.regexp_replace(text, string_value, "$1$2$3"), digits, r"$1\1")
+
+
 def _tally(chunks: Chunks) -> Chunks:
-    # Only a number's kind matters, so integers of any length are read as 0.
-    decoder = json.JSONDecoder(parse_int=lambda _: 0, parse_constant=_refuse)
     for chunk in chunks:
         tally = Counter()
-        for line in chunk.column(0).drop_null().to_pylist():
+        for shape, n_lines in zip(chunk["shape"].to_pylist(), chunk["count"].to_pylist()):
             try:
-                tally.update(_typed_paths(decoder.decode(line)))
-            except (ValueError, RecursionError):
+                root = _decode(shape)
+            except ValueError:
                 continue
+            tally.update(dict.fromkeys(_typed_paths(root), n_lines))
         # An escaped key may be half a surrogate pair, which UTF-8 cannot hold.
         paths = [path.encode(errors="replace") for path, _ in tally]
         yield pa.record_batch(
@@ -63,5 +76,27 @@ def _typed_paths(root: object) -> set[tuple[str, str]]:
     return found
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not standard JSON")
+def _decode(text: str) -> object:
+    """JSON of any depth. The standard decoder recurses, so it is given one level at a time."""
+    levels: list[tuple[list[str], list]] = [([], [])]
+    for token in _BRACKET_OR_TEXT.findall(text):
+        if token in ("[", "{"):
+            levels.append(([], []))
+        levels[-1][0].append(token)
+        if token in ("]", "}") and len(levels) > 1:
+            value = _decode_level(*levels.pop())
+            levels[-1][0].append(" NaN ")
+            levels[-1][1].append(value)
+    return _decode_level(*levels[-1])
+
+
+def _decode_level(tokens: list[str], nested: list) -> object:
+    """One level, in which the constant ``NaN`` stands in for each of the ``nested`` values."""
+    nested.reverse()
+
+    def next_nested(constant: str) -> object:
+        if not nested:
+            raise ValueError(f"{constant} is not standard JSON")
+        return nested.pop()
+
+    return json.loads("".join(tokens), parse_constant=next_nested)

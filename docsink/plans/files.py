@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -9,7 +10,9 @@ from typing import Any
 
 import requests
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from docsink.errors import LoadRefused
 from docsink.operators.documents import check_id_column
 from docsink.operators.ordering import RowOrder
 from docsink.plans.load import load
@@ -18,12 +21,12 @@ from docsink.plans.settings import bind, bind_cluster
 from docsink.sinks.index_store import IndexStore
 from docsink.sinks.stand_ins import dry_run_session
 from docsink.sinks.target import Target
-from docsink.sources.csv import RECORD_ORDER, Dialect, parse_csv_files, parse_csv_lines
+from docsink.sources.csv import RECORD_ORDER, Dialect, parse_csv_lines, parse_csv_records
 from docsink.sources.fields import Field
-from docsink.sources.files import LINE_ORDER, read_files, read_lines
+from docsink.sources.files import LINE_ORDER, read_inbox, read_lines
 from docsink.sources.intake import quarantine_rejects
-from docsink.sources.jsonl import read_jsonl
-from docsink.storage import scratch_folder
+from docsink.sources.jsonl import parse_json_lines
+from docsink.storage import Record, read_bytes, scratch_folder
 
 Settings = Mapping[str, Any]
 
@@ -42,20 +45,38 @@ class TableInput:
 
 @dataclass(frozen=True)
 class TextInput:
-    """CSV or JSON Lines files, with the settings of a :class:`Field` for each of ``fields``."""
+    """CSV or JSON Lines files, with the settings of a :class:`Field` for each of ``fields``.
+
+    With any of the last three settings, ``path`` is a folder. Of its files, those are read whose
+    relative path starts with ``path_prefix`` and sorts after ``last_path``. A run that succeeds
+    saves its greatest path in ``state_folder``, and later runs start after that too.
+    """
 
     format: str
     path: str
     fields: Sequence[Settings]
     multiline: bool = False
+    path_prefix: str | None = None
+    last_path: str | None = None
+    state_folder: str | None = None
+
+    @property
+    def is_inbox(self) -> bool:
+        """Whether files are chosen by their path relative to a folder."""
+        return (self.path_prefix, self.last_path, self.state_folder) != (None, None, None)
+
+
+def load_settings_file(spark: SparkSession, path: str, dry_run: bool = False) -> dict[str, Any]:
+    """Run the load that a JSON file describes, wherever Spark can read it."""
+    return load_files(spark, json.loads(read_bytes(spark, path)), dry_run)
 
 
 def load_files(spark: SparkSession, settings: Settings, dry_run: bool = False) -> dict[str, Any]:
-    """Run the load and return its totals. A dry run leaves the target untouched."""
+    """Run the load and return its totals. A dry run leaves the target and the state untouched."""
     target, options = _bind_target(spark, dict(settings.get("out", {})), dry_run)
     source = settings.get("in", {})
     if source.get("format") in TEXT_FORMATS:
-        return _load_text(spark, *bind(source, TextInput, Dialect), target, options)
+        return _load_text(spark, *bind(source, TextInput, Dialect), target, options, dry_run)
     (table,) = bind(source, TableInput)
     rows = spark.read.load(table.path, table.format, **(table.options or {}))
     return load(rows, target, options, RowOrder(*table.order) if table.order else None).totals
@@ -72,22 +93,43 @@ def _bind_target(spark: SparkSession, out: dict, dry_run: bool) -> tuple[Target,
 
 
 def _load_text(
-    spark: SparkSession, text: TextInput, dialect: Dialect, target: Target, options: LoadOptions
+    spark: SparkSession,
+    text: TextInput,
+    dialect: Dialect,
+    target: Target,
+    options: LoadOptions,
+    dry_run: bool,
 ) -> dict[str, Any]:
     fields = [bind(declared, Field)[0] for declared in text.fields]
     check_id_column(options.id, [field.name for field in fields])
-    parsed, order = _parse(spark, text, dialect, fields)
-    folder = scratch_folder(spark, "intake")
-    intake = quarantine_rejects(parsed, folder)
+    if text.state_folder and options.mode != "insert":
+        raise LoadRefused("mode", "a replace would drop the files of earlier runs")
+    bookmark = Record(spark, f"{text.state_folder}/last-path") if text.state_folder else None
+    after = max(text.last_path or "", bookmark.read("") if bookmark else "")
+    if text.is_inbox:
+        lines = read_inbox(spark, text.path, text.path_prefix or "", after)
+    else:
+        lines = read_lines(spark, text.path)
+
+    parsed, order = _parse(lines, text, dialect, fields)
+    folder = scratch_folder(spark, "load")
+    intake = quarantine_rejects(parsed, f"{folder}/intake")
     report = load(intake.good, target, options.for_fields(fields), order)
-    return {**report.totals, "rejected_records": intake.n_rejected, "intake_folder": folder}
+    report.save(f"{folder}/report")
+    results = {**report.totals, "rejected_records": intake.n_rejected}
+    results |= {"intake_folder": f"{folder}/intake", "report_folder": f"{folder}/report"}
+    if text.is_inbox:
+        results["last_path"] = lines.agg(F.max("file_path")).first()[0] or after
+    if bookmark and not dry_run:
+        bookmark.write(results["last_path"])
+    return results
 
 
 def _parse(
-    spark: SparkSession, text: TextInput, dialect: Dialect, fields: Sequence[Field]
+    lines: DataFrame, text: TextInput, dialect: Dialect, fields: Sequence[Field]
 ) -> tuple[DataFrame, RowOrder]:
     if text.format == "jsonl":
-        return read_jsonl(spark, text.path, fields), LINE_ORDER
+        return parse_json_lines(lines, fields), LINE_ORDER
     if text.multiline:
-        return parse_csv_files(read_files(spark, text.path), fields, dialect), RECORD_ORDER
-    return parse_csv_lines(read_lines(spark, text.path), fields, dialect), LINE_ORDER
+        return parse_csv_records(lines, fields, dialect), RECORD_ORDER
+    return parse_csv_lines(lines, fields, dialect), LINE_ORDER

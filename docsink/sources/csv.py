@@ -16,9 +16,10 @@ from docsink.errors import LoadRefused
 from docsink.functions.columns import evaluate_once
 from docsink.functions.json_text import json_kind
 from docsink.functions.timestamps import parse_time
-from docsink.operators.ordering import RowOrder
+from docsink.operators.ordering import RowOrder, with_offset
 from docsink.sources.fields import Field, type_or_reject
-from docsink.sources.files import read_files, read_lines
+from docsink.sources.files import LINE_ORDER, read_lines
+from docsink.storage import materialize
 
 RECORD_ORDER = RowOrder("file_path", "record_no")
 
@@ -29,17 +30,38 @@ _DECIMAL = r"\A-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a file is written. A quote inside a quoted field is doubled; nothing is trimmed."""
+    """How a file is written.
+
+    Attributes:
+        escape: What stands before a quote inside a quoted field; by default another quote. Any
+            other character also escapes itself there, and is ordinary elsewhere.
+        trim_if_not_quoted: Drop the spaces at either end of a field, outside its quotes if any.
+        allow_extra_columns: Ignore fields beyond the declared ones, if they are well quoted.
+        allow_optional_columns: Take missing trailing fields as null.
+    """
 
     delimiter: str = ","
     quote: str = '"'
     header_lines: int = 1
     true_values: Sequence[str] = ("1",)
     false_values: Sequence[str] = ("0",)
+    escape: str | None = None
+    trim_if_not_quoted: bool = False
+    allow_extra_columns: bool = False
+    allow_optional_columns: bool = False
 
     def __post_init__(self) -> None:
-        if len(self.delimiter) != 1 or len(self.quote) != 1 or self.delimiter == self.quote:
-            raise LoadRefused("dialect", "delimiter and quote must be two different characters")
+        marks = [self.delimiter, self.quote, *([] if self.doubles_quotes else [self.escape])]
+        marks += [" "] * self.trim_if_not_quoted
+        if any(len(mark) != 1 for mark in marks) or len(set(marks)) < len(marks):
+            raise LoadRefused(
+                "dialect", "delimiter, quote, escape and padding must be different single characters"
+            )
+
+    @property
+    def doubles_quotes(self) -> bool:
+        """Whether a quote is escaped by another one."""
+        return self.escape in (None, self.quote)
 
 
 def read_csv(
@@ -47,11 +69,10 @@ def read_csv(
 ) -> DataFrame:
     """Read and type the CSV files at ``path``; ``dialect`` holds options of :class:`Dialect`.
 
-    Set ``multiline`` only if quoted fields hold line breaks: each file is then read by one task.
+    Set ``multiline`` only if quoted fields hold line breaks, since the lines are then shuffled.
     """
-    if multiline:
-        return parse_csv_files(read_files(spark, path), fields, Dialect(**dialect))
-    return parse_csv_lines(read_lines(spark, path), fields, Dialect(**dialect))
+    parse, checked = parse_csv_records if multiline else parse_csv_lines, Dialect(**dialect)
+    return parse(read_lines(spark, path), fields, checked)
 
 
 def parse_csv_lines(
@@ -66,6 +87,33 @@ def parse_csv_lines(
     return _parse_records(lines.where(is_data), fields, dialect)
 
 
+def parse_csv_records(
+    lines: DataFrame, fields: Sequence[Field], dialect: Dialect = Dialect()
+) -> DataFrame:
+    """As :func:`parse_csv_files`, from the files' numbered lines, so that files may be any size.
+
+    A line starts a record if the quotes before it in its file are even. Those are counted block
+    by block, and only the lines of one record are ever gathered.
+    """
+    line, file = F.col("raw_line"), ["file_path"]
+    n_quotes = F.regexp_count(
+        F.regexp_replace(line, _escaped(dialect), ""), F.lit(_literal(dialect.quote))
+    )
+    blocked = lines.withColumn("_block", LINE_ORDER.block())
+    quoted = with_offset(blocked, "_quotes", n_quotes, file, "_block", ["line_no"])
+    opens = (F.col("_quotes") % 2 == 0).cast("int")
+    counted = with_offset(quoted, "_opened", opens, file, "_block", ["line_no"])
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", line)))["raw_line"], "\n")
+    records = counted.groupBy(*file, (F.col("_opened") + opens).alias("_number")).agg(
+        F.min("_block").alias("_block"), text.alias("raw_line")
+    )
+    is_data = (F.col("_number") > dialect.header_lines) & ~_is_empty(line)
+    data = materialize(records.where(is_data), "records")
+    numbered = with_offset(data, "_before", F.lit(1), file, "_block", ["_number"])
+    numbered = numbered.select(*file, (F.col("_before") + 1).alias("record_no"), line)
+    return _parse_records(numbered.repartition(*RECORD_ORDER.columns), fields, dialect)
+
+
 def parse_csv_files(
     files: DataFrame, fields: Sequence[Field], dialect: Dialect = Dialect()
 ) -> DataFrame:
@@ -82,8 +130,10 @@ def parse_csv_files(
 
 
 def _split_records(files: DataFrame, dialect: Dialect) -> DataFrame:
-    quote = _literal(dialect.quote)
-    record = rf"\G((?:[^{quote}\n]++|{quote}[^{quote}]*+{quote}?)*+)(?:\n|\z)"
+    quote, escape = _literal(dialect.quote), _literal(dialect.escape or dialect.quote)
+    plain = "" if dialect.doubles_quotes else f"|{_escaped(dialect)}|{escape}"
+    quoted = f"{quote}(?:[^{quote}{escape}]++{plain})*+{quote}?"
+    record = rf"\G((?:[^{quote}{escape}\n]++{plain}|{quoted})*+)(?:\n|\z)"
     data_records = F.filter(
         F.regexp_extract_all("file_text", F.lit(record), 1),
         lambda text, number: (number >= dialect.header_lines) & ~_is_empty(text),
@@ -99,27 +149,52 @@ def _parse_records(records: DataFrame, fields: Sequence[Field], dialect: Dialect
     line = F.col("raw_line")
     text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     split = evaluate_once(evaluate_once(records, "_text", text), "_cells", _cells(dialect))
-    cells = F.col("_cells")
-    fault = F.when(cells.isNull(), "quoting").when(F.size(cells) != len(fields), "field_count")
-    raw = {field.name: F.nullif(F.get(cells, at), F.lit("")) for at, field in enumerate(fields)}
+    cells, n_cells = F.col("_cells"), F.size("_cells")
+    too_many = F.lit(not dialect.allow_extra_columns) & (n_cells > len(fields))
+    too_few = F.lit(not dialect.allow_optional_columns) & (n_cells < len(fields))
+    fault = F.when(cells.isNull(), "quoting").when(too_many | too_few, "field_count")
+    contents = F.array(*[_content(F.get(cells, at), dialect) for at in range(len(fields))])
+    split = evaluate_once(split, "_contents", contents)
+    raw = {f.name: F.nullif(F.col("_contents")[at], F.lit("")) for at, f in enumerate(fields)}
     typed = {field.name: _typed(raw[field.name], field, dialect) for field in fields}
     return type_or_reject(split, records.columns, fault, raw, typed)
 
 
 def _cells(dialect: Dialect) -> Column:
-    """A record's fields without their outer quotes; null if its quoting is broken."""
+    """A record's fields, the quoted ones with their opening quote; null if quoting is broken."""
     text = F.col("_text")
     quote, delimiter = _literal(dialect.quote), _literal(dialect.delimiter)
-    inside_quotes = f"(?:[^{quote}]++|{quote}{quote})*+"
+    escape = _literal(dialect.escape or dialect.quote)
+    escaped = quote * 2 if dialect.doubles_quotes else f"{_escaped(dialect)}|{escape}"
+    opened = f"{quote}(?:[^{quote}{escape}]++|{escaped})*+"
     bare = f"[^{quote}{delimiter}]*+"
-    well_formed = rf"\A(?:(?:{quote}{inside_quotes}{quote}|{bare}){delimiter})*+\z"
-    content = rf"\G{quote}?+((?<={quote}){inside_quotes}|{bare}){quote}?+{delimiter}"
+    padding = " *+" if dialect.trim_if_not_quoted else ""
+    well_formed = rf"\A(?:{padding}(?:{opened}{quote}{padding}|{bare}){delimiter})*+\z"
+    cell = rf"\G{padding}({opened}|{bare}){quote}?+{padding}{delimiter}"
     terminated = F.concat(text, F.lit(dialect.delimiter))
     return F.when(~text.contains(dialect.quote), F.split(text, delimiter)).when(
-        terminated.rlike(well_formed), F.regexp_extract_all(terminated, F.lit(content), 1)
+        terminated.rlike(well_formed), F.regexp_extract_all(terminated, F.lit(cell), 1)
     )
 
 
+def _content(cell: Column, dialect: Dialect) -> Column:
+    """What one of the :func:`_cells` stands for."""
+    inside = F.substr(cell, F.lit(2))
+    if dialect.doubles_quotes:
+        unescaped = F.replace(inside, F.lit(dialect.quote * 2), F.lit(dialect.quote))
+    else:
+        escape, quote = _literal(dialect.escape), _literal(dialect.quote)
+        unescaped = F.regexp_replace(inside, f"{escape}([{quote}{escape}])", "$1")
+    bare = F.trim(cell) if dialect.trim_if_not_quoted else cell
+    return F.when(cell.startswith(dialect.quote), unescaped).otherwise(bare)
+
+
+def _escaped(dialect: Dialect) -> str:
+    """The pattern of an escaped quote or escape character."""
+    escape = _literal(dialect.escape or dialect.quote)
+    return f"{escape}[{_literal(dialect.quote)}{escape}]"
+
+
 def _typed(cell: Column, field: Field, dialect: Dialect) -> Column:
     if field.type == "long":
         return F.when(cell.rlike(_INTEGER), cell.try_cast("long"))
@@ -131,8 +206,7 @@ def _typed(cell: Column, field: Field, dialect: Dialect) -> Column:
         return F.when(is_true | cell.isin(*dialect.false_values), is_true)
     if field.type == "timestamp":
         return parse_time(cell, field.format, field.time_zone)
-    text = F.replace(cell, F.lit(dialect.quote * 2), F.lit(dialect.quote))
-    return F.when(json_kind(text) != "invalid", text) if field.type == "json" else text
+    return F.when(json_kind(cell) != "invalid", cell) if field.type == "json" else cell
 
 
 def _is_empty(line: Column) -> Column:

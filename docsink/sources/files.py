@@ -1,11 +1,13 @@
-"""Text files as tables of lines or of whole files."""
+"""Text files as tables of numbered lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docsink.operators.ordering import RowOrder, with_offset
+from docsink.operators.ordering import RowOrder, preceding
+from docsink.operators.skew import broadcast_if_small
+from docsink.storage import materialize, qualified
 
 LINE_ORDER = RowOrder("file_path", "line_no")
 
@@ -13,24 +15,44 @@ LINE_ORDER = RowOrder("file_path", "line_no")
 def read_lines(spark: SparkSession, path: str, after: str | None = None) -> DataFrame:
     """``file_path``, ``line_no`` from 1 and ``raw_line`` without its LF, for all files below.
 
-    A large file is read and numbered in splits, so it never passes through one task. With
-    ``after``, only the files whose path sorts after it are opened.
+    With ``after``, only the files whose path sorts after it are opened. As everywhere in Spark,
+    names that start with a dot or an underscore are hidden.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    if after is not None:
-        text = text.where(F.col("_metadata.file_path") > after)
+    file_path = F.col("_metadata.file_path")
+    return _numbered_lines(spark, path, file_path, file_path > (after or ""))
+
+
+def read_inbox(spark: SparkSession, folder: str, prefix: str = "", after: str = "") -> DataFrame:
+    """As :func:`read_lines`, with each ``file_path`` relative to ``folder``.
+
+    Only the files whose path starts with ``prefix`` and sorts after ``after``, bytewise, are opened.
+    """
+    # Spark gives a path as a URL, in which a plus is not a blank.
+    absolute = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    relative = F.substr(absolute, F.lit(len(qualified(spark, folder).rstrip("/")) + 2))
+    return _numbered_lines(spark, folder, relative, relative.startswith(prefix) & (relative > after))
+
+
+def _numbered_lines(spark: SparkSession, path: str, file_path: Column, wanted: Column) -> DataFrame:
+    """Read each wanted file once, in splits, and number its lines without shuffling them.
+
+    Spark may cut the same file into other splits on every scan. So the one scan is stored, and
+    the lines before each split are counted from that same table.
+    """
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(wanted)
     lines = text.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        file_path.alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("raw_line"),
     )
-    numbered = with_offset(lines, "before", F.lit(1), ["file_path"], "split_start", ["read_order"])
-    return numbered.select("file_path", (F.col("before") + 1).alias("line_no"), "raw_line")
-
-
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path`` and ``file_text`` of all files below ``path``."""
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("file_text")
+    lines, split = materialize(lines, "lines"), ["file_path", "split_start"]
+    lines_before = preceding(F.col("n_lines"), Window.partitionBy("file_path").orderBy("split_start"))
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("n_lines"), F.min("read_order").alias("first"))
+        .select(*split, (lines_before + 1 - F.col("first")).alias("shift"))
+    )
+    return lines.join(broadcast_if_small(shifts), split).select(
+        "file_path", (F.col("read_order") + F.col("shift")).alias("line_no"), "raw_line"
     )

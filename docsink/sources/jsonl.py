@@ -17,6 +17,7 @@ _READERS = {
     "double": json_text.as_double,
     "boolean": json_text.as_boolean,
     "string": json_text.as_text,
+    "json": json_text.as_json,
 }
 
 
@@ -65,8 +66,6 @@ def passthrough_documents(lines: DataFrame, id_key: str = "id") -> DataFrame:
 def _typed(value: Column, field: Field) -> Column:
     if field.type == "timestamp":
         return parse_time(json_text.as_text(value), field.format, field.time_zone)
-    if field.type == "json":
-        return F.when(value.isNotNull(), json_text.member_text(F.col("raw_line"), field.name))
     return _READERS[field.type](value)
 
 

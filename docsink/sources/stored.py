@@ -45,5 +45,5 @@ def _typed(value: Column, field: Field) -> Column:
     if field.type == "timestamp":
         return parse_document_time(text)
     if field.type == "json":
-        return F.when(value.isNotNull(), json_text.member_text(F.col("doc"), field.name))
+        return json_text.as_json(value)
     return text

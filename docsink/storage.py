@@ -18,6 +18,7 @@ from docsink.errors import DocsinkError
 from docsink.session import default_settings, is_local
 
 _own_folders: set[str] = set()
+_known_shared: set[str] = set()
 
 _INTERMEDIATE_SETTINGS = {
     # Once an intermediate table is written, nothing reads the shuffle files behind it again.
@@ -37,6 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
+        if not is_local(spark) and folder not in _known_shared:
+            _check_shared(spark, folder)
+            _known_shared.add(folder)
         return folder
     if not is_local(spark):
         raise DocsinkError("set spark.checkpoint.dir to a folder that all executors share")
@@ -44,6 +48,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _check_shared(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder on the machines' own disks; a ``file:`` path may also be a shared mount."""
+    if not qualified(spark, folder).startswith("file:"):
+        return
+    n_tasks, probe = spark.sparkContext.defaultParallelism, new_folder(folder, "probe")
+    try:
+        spark.range(0, n_tasks, 1, n_tasks).write.parquet(probe)
+        n_seen = sum(name.startswith("part-") for name in list_names(spark, probe))
+    finally:
+        discard(spark, probe)
+    if n_seen < n_tasks:
+        raise DocsinkError(f"spark.checkpoint.dir is {folder}, which the executors do not share")
+
+
 def new_folder(parent: str, label: str) -> str:
     """A path below ``parent`` that nothing else uses."""
     path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
@@ -63,6 +81,7 @@ def discard(spark: SparkSession, path: str) -> bool:
     if is_own:
         file_system, location = _locate(spark, path)
         file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
         _own_folders.discard(path)
     return is_own
 
@@ -93,12 +112,37 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file; one that is there is never overwritten."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return the rows read from it."""
     rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_table(rows: DataFrame, label: str) -> DataFrame:
+    """Keep a result as a new table in the shared folder, and return the rows read from it."""
+    return write_table(rows, scratch_folder(rows.sparkSession, label))
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut lineage with a table in the shared folder, which also tells Spark the true size.
 
@@ -167,24 +211,12 @@ class Record:
     def read(self, default: Any = None) -> Any:
         """The latest value, or ``default`` if none was ever written."""
         revision = self._latest_revision()
-        if revision == 0:
-            return default
-        file_system, location = _locate(self._spark, self._path(revision))
-        stream = file_system.open(location)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(read_bytes(self._spark, self._path(revision))) if revision else default
 
     def write(self, value: Any) -> None:
         """Make ``value`` the latest value."""
         draft = f"{self._folder}/_draft-{uuid4().hex}"
-        file_system, location = _locate(self._spark, draft)
-        stream = file_system.create(location, False)
-        try:
-            stream.write(json.dumps(value, indent=1).encode())
-        finally:
-            stream.close()
+        write_bytes(self._spark, draft, json.dumps(value, indent=1).encode())
         _rename(self._spark, draft, self._path(self._latest_revision() + 1))
 
     def _latest_revision(self) -> int:

@@ -170,25 +170,39 @@ def rejected(reason):
     return reason, dict.fromkeys(FIELDS)
 
 
-def csv_cells(record):
+def csv_cells(record, escape='"', trim=False):
     """A record's fields, or None if its quoting is broken."""
-    cells, quotes = [""], 0
-    for character in record:
-        quotes += character == '"'
-        if character == "," and quotes % 2 == 0:
-            cells.append("")
+    padding, cells, rest = " " * trim, [], record + ","
+    while rest:
+        rest = rest.lstrip(padding)
+        if rest[0] == '"':
+            cell, rest = _quoted_cell(rest, escape)
+            junk, comma, rest = rest.lstrip(padding).partition(",")
+            if junk or not comma:
+                return None
         else:
-            cells[-1] += character
-    for place, cell in enumerate(cells):
-        if '"' in cell:
-            inner = cell[1:-1]
-            if cell != f'"{inner}"' or '"' in inner.replace('""', ""):
+            cell, _, rest = rest.partition(",")
+            cell = cell.rstrip(padding)
+            if '"' in cell:
                 return None
-            cells[place] = inner.replace('""', '"')
+        cells.append(cell)
     return cells
 
 
-def parse_csv_record(record):
+def _quoted_cell(text, escape):
+    """The content of the quoted field that ``text`` starts with, and what follows it."""
+    content, at = [], 1
+    while at < len(text):
+        if text[at] == escape and text[at + 1] in ('"', escape):
+            at += 1
+        elif text[at] == '"':
+            break
+        content.append(text[at])
+        at += 1
+    return "".join(content), text[at + 1 :]
+
+
+def parse_csv_record(record, escape='"', trim=False, extra=False, optional=False):
     def integer(cell):
         return as_long(Literal(cell)) if re.fullmatch("-?[0-9]+", cell) else None
 
@@ -196,9 +210,13 @@ def parse_csv_record(record):
         is_number = re.fullmatch(r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", cell)
         return float(cell) if is_number and math.isfinite(float(cell)) else None
 
-    cells = csv_cells(record)
+    cells = csv_cells(record, escape, trim)
     if cells is None:
         return rejected("quoting")
+    if extra:
+        cells = cells[: len(FIELDS)]
+    if optional:
+        cells += [""] * (len(FIELDS) - len(cells))
     if len(cells) != len(FIELDS):
         return rejected("field_count")
     readers = [

@@ -33,6 +33,21 @@ def csv_typed_scan(t):
     return [values(line, "file_path", "line_no", "reason", *FIELDS) for line in t.csv]
 
 
+def csv_dialect_scan(t):
+    dialects = {
+        "escape": {"escape": "\\"},
+        "trim_if_not_quoted": {"trim": True},
+        "allow_extra_columns": {"extra": True},
+        "allow_optional_columns": {"optional": True},
+        "all": {"escape": "\\", "trim": True, "extra": True, "optional": True},
+    }
+    for name, options in dialects.items():
+        for line in t.csv:
+            record = line["raw_line"].removesuffix("\r")
+            reason, fields = formats.parse_csv_record(record, **options)
+            yield name, line["file_path"], line["line_no"], reason, *values(fields, *FIELDS)
+
+
 def csv_multiline_scan(t):
     return [values(record, "file_path", "record_no", "reason", *FIELDS) for record in t.forms]
 

@@ -1,14 +1,30 @@
 """Reading CSV and JSON Lines from real files. The faulty records are made up for the tests."""
 
 import gzip
+import random
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from docsink import Field, LoadRefused, quarantine_rejects, read_csv, read_jsonl
-from docsink.sources.files import read_lines
-from tests.helpers import plan_of, rows_of
+from docsink import (
+    Field,
+    IndexStore,
+    LoadOptions,
+    LoadRefused,
+    RowOrder,
+    quarantine_rejects,
+    read_csv,
+    read_jsonl,
+)
+from docsink.operators.census import field_types
+from docsink.plans.incremental import load_new_files
+from docsink.sources import csv
+from docsink.sources.csv import Dialect, parse_csv_lines
+from docsink.sources.files import read_inbox, read_lines
+from docsink.storage import Record
+from tests.helpers import assert_same_rows, plan_of, rows_of
 
 FIELDS = [
     Field("id", "long"),
@@ -98,6 +114,72 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, settings):
     assert all(str(line_no) == raw_line for _, line_no, raw_line in lines)
 
 
+def test_a_filter_on_the_path_loses_no_line_of_files_with_several_splits(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for name, n_lines in (("a", 17_000), ("b", 29_000)):
+        (inbox / name).write_text("".join(f"{n},{'x' * 980}\n" for n in range(1, n_lines + 1)))
+    fields = [Field("n", "long"), Field("padding", "string")]
+    parsed = read_csv(spark, str(inbox), fields, header_lines=0)
+    assert parsed.where("file_path LIKE '%/b' AND n = line_no").count() == 29_000
+    stored_lines = plan_of(parsed).partition("BroadcastExchange")[0]
+    assert "raw_line" in stored_lines and "Exchange" not in stored_lines
+    assert "FileScan text" not in plan_of(parsed)
+
+    state, store = str(tmp_path / "state"), IndexStore(spark, str(tmp_path / "store"))
+    Record(spark, f"{state}/last-path").write(f"file:{inbox}/a")
+    parse = partial(parse_csv_lines, fields=fields, dialect=Dialect(header_lines=0))
+    lines = read_lines(spark, str(inbox))
+    assert load_new_files(spark, lambda _: lines, parse, store, LoadOptions("a"), state)[1] == 29_000
+
+
+@pytest.mark.parametrize(
+    ("option", "line", "expected"),
+    [
+        ({"escape": "\\"}, r'"a\"b\\c\d",e\\', (r'a"b\c\d', r"e\\")),
+        ({"trim_if_not_quoted": True}, '  " a "  ,   ', (" a ", None)),
+        ({"allow_extra_columns": True}, 'a,b,"c,d",e', ("a", "b")),
+        ({"allow_optional_columns": True}, "a", ("a", None)),
+    ],
+)
+def test_each_parser_option_accepts_what_is_otherwise_rejected(spark, option, line, expected):
+    lines = spark.createDataFrame([(2, line)], "line_no BIGINT, raw_line STRING")
+    fields = [Field("a", "string"), Field("b", "string")]
+    assert rows_of(parse_csv_lines(lines, fields))[0][2] is not None
+    assert rows_of(parse_csv_lines(lines, fields, Dialect(**option)))[0][2:] == (None, *expected)
+
+
+@pytest.mark.parametrize("dialect", [Dialect(header_lines=2), Dialect(escape="\\")])
+def test_records_from_lines_are_those_of_the_whole_file(spark, tmp_path, monkeypatch, dialect):
+    monkeypatch.setattr(csv, "LINE_ORDER", RowOrder("file_path", "line_no", block_rows=5))
+    chance = random.Random(0)
+    texts = {str(n): "".join(chance.choices('aa,,\n\n\r"\\', k=300)) + "a" for n in range(10)}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    fields = [Field("a", "string"), Field("b", "string")]
+    files = spark.createDataFrame(list(texts.items()), "file_path STRING, file_text STRING")
+    assert_same_rows(
+        rows_of(csv.parse_csv_records(read_inbox(spark, str(tmp_path)), fields, dialect)),
+        rows_of(csv.parse_csv_files(files, fields, dialect)),
+    )
+
+
+def test_json_fields_keep_their_digits_and_survive_a_repeated_key(spark, file_with):
+    kept = ['{"a":[1e400,0.12345678901234567890123,":7:","\\""]}', "1.50", '"[x]"', "true", "[]"]
+    lines = [f'{{"id":1,"j":0,"id":2,"j": {value}}}' for value in (*kept, "null", '{"a":1,"a":2}')]
+    parsed = read_jsonl(spark, file_with("\n".join(lines)), [Field("id", "long"), Field("j", "json")])
+    expected = [*[(None, 2, value) for value in (*kept, None)], ("bad_value", None, None)]
+    assert [row[3:] for row in sorted(rows_of(parsed))] == expected
+
+
+def test_json_too_deep_for_a_load_is_set_aside_but_still_counted(spark, file_with):
+    deep = '{"a":' + "[" * 20_000 + '{"b":1' + "0" * 1_200 + "}" + "]" * 20_000 + "}"
+    broken = [deep[:-1], '{"a":NaN,"c":[]}', '{"a":01}', '{"a":"\\x"}', '{"a":1}{}', '{"a":[}]']
+    path = file_with("\n".join([deep, deep, *broken]))
+    assert read_jsonl(spark, path, FIELDS).where("reject_reason = 'malformed'").count() == 8
+    census = field_types(read_lines(spark, path), "raw_line")
+    assert sorted(rows_of(census)) == [("a", "object", 2, False), ("a.b", "integer", 2, False)]
+
+
 def test_the_quarantine_keeps_place_text_and_reason(spark, file_with, tmp_path):
     parsed = read_csv(spark, file_with("\n".join(CSV)), FIELDS)
     intake = quarantine_rejects(parsed, str(tmp_path / "intake"))
