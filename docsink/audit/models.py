@@ -1,30 +1,36 @@
 """Models of how the target responds, for choosing caps, timeouts, nodes and hours.
 
-Attempts are first counted into cells of nearly equal features. There are few cells however long
-the logs are, so each iteration of a fit is cheap, and their exact sums do not depend on row order.
+Both are generalized linear models with one effect per node. Attempts are first counted into
+cells of nearly equal features. Each Newton step is then two aggregations: one per node, and one
+that eliminates the nodes' effects, so only a matrix of the few shared terms is ever fetched.
+Sums are decimal, so that neither row order nor partitioning can change a prediction.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from itertools import combinations_with_replacement
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docsink.operators.skew import MAX_BROADCAST_ROWS, look_up
 from docsink.plans.names import in_utc
 from docsink.sinks.client import THROTTLED
-from docsink.storage import materialize
+from docsink.storage import Scratch, materialize
 
 # Sizes within about 3% of each other share a cell.
 _CELLS_PER_LOG_UNIT = 32
-# The busiest nodes get a coefficient each; any others share the intercept.
-_NODES_WITH_COEFFICIENT = 256
 _DAILY_HARMONICS = (1, 2, 3)
-_RIDGE = 1e-4
+_RIDGE = 1e-2
+# Draws the effect of a node with very few attempts towards none.
+_NODE_RIDGE = 0.5
+_MAX_STEPS = 12
+_SETTLED_CHANGE = 0.02
 _LONGEST_LOG_MS = math.log(2**31)
 
 
@@ -38,11 +44,9 @@ def predict_latency(requests: DataFrame, attempts: DataFrame, since: datetime) -
     timed = timed.select("request_id", "attempt_no", "elapsed_ms", "node_address", "sent_at")
     training, later = _split(timed, requests, since)
     size = F.col("log_bytes")
-    log_ms = _fit(training, F.log("elapsed_ms"), "gaussian", [size * size])
-    bounded = F.lit(0.0) if log_ms is None else _clamp(log_ms, 0.0, _LONGEST_LOG_MS)
-    return later.select(
-        "request_id", "attempt_no", "elapsed_ms", F.exp(bounded).alias("predicted_ms")
-    )
+    fit = _fit(training, F.log("elapsed_ms"), [size * size], is_logistic=False)
+    predicted_ms = F.exp(_clamp(F.col("linear"), 0.0, _LONGEST_LOG_MS)).alias("predicted_ms")
+    return fit.predict(later).select("request_id", "attempt_no", "elapsed_ms", predicted_ms)
 
 
 def predict_throttling(requests: DataFrame, attempts: DataFrame, since: datetime) -> DataFrame:
@@ -61,9 +65,9 @@ def predict_throttling(requests: DataFrame, attempts: DataFrame, since: datetime
     training, later = _split(first, requests, since)
     angle = F.col("hour") * (2 * math.pi / 24)
     waves = [wave(angle * harmonic) for harmonic in _DAILY_HARMONICS for wave in (F.sin, F.cos)]
-    log_odds = _fit(training, F.col("throttled").cast("int"), "binomial", waves)
-    risk = F.lit(0.5) if log_odds is None else 1 / (1 + F.exp(-log_odds))
-    return later.select("request_id", "throttled", risk.alias("risk"))
+    fit = _fit(training, F.col("throttled").cast("int"), waves, is_logistic=True)
+    risk = _logistic(F.col("linear")).alias("risk")
+    return fit.predict(later).select("request_id", "throttled", risk)
 
 
 def _split(
@@ -82,29 +86,87 @@ def _split(
     return examples.where(is_earlier), examples.where(~is_earlier)
 
 
-def _fit(training: DataFrame, label: Column, family: str, terms: Sequence[Column]) -> Column | None:
-    """The linear predictor over size, lines, node and ``terms``; None if nothing can be learnt."""
-    by_load = training.groupBy("node_address").count().orderBy(F.desc("count"), "node_address")
-    busiest = [node for node, _ in by_load.take(_NODES_WITH_COEFFICIENT)]
-    nodes = F.array(*[F.col("node_address").eqNullSafe(node).cast("double") for node in busiest])
-    features = F.concat(F.array("log_bytes", "log_lines", *terms), nodes)
-    cells = training.groupBy(features.alias("features")).agg(
-        F.count("*").alias("weight"), F.sum(label.cast("decimal(18,9)")).alias("label_sum")
-    )
-    # In a fixed order the cells give the very same fit every time.
-    cells = materialize(cells.repartition(1).sortWithinPartitions("features"), "cells").coalesce(1)
-    weight, label_sum = cells.agg(F.sum("weight"), F.sum("label_sum")).first()
-    if not weight or (family == "binomial" and label_sum in (0, weight)):
-        return None
-    model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE).fit(
-        cells.select(
-            array_to_vector("features").alias("features"),
-            (F.col("label_sum").cast("double") / F.col("weight")).alias("label"),
-            "weight",
-        )
+@dataclass(frozen=True)
+class _Fit:
+    """The ``slopes`` of an array of ``terms``, and a table of each ``node`` with its ``effect``."""
+
+    terms: Column
+    slopes: Sequence[float] = ()
+    effects: DataFrame | None = None
+    n_nodes: int = 0
+
+    def predict(self, attempts: DataFrame) -> DataFrame:
+        """Add ``linear``, the linear predictor; it is 0 if nothing was learnt."""
+        if self.effects is None:
+            return attempts.withColumn("linear", F.lit(0.0))
+        return self.with_linear(attempts.withColumns({"node": _node(), "terms": self.terms}))
+
+    def with_linear(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`predict`, for rows that have ``node`` and ``terms``."""
+        if self.n_nodes <= MAX_BROADCAST_ROWS:
+            rows = rows.join(F.broadcast(self.effects), "node", "left")
+        else:
+            rows = look_up(rows, self.effects, "node", ["terms"])
+        shared = " + ".join(f"terms[{at}] * {slope!r}D" for at, slope in enumerate(self.slopes))
+        return rows.withColumn("linear", F.expr(f"{shared} + coalesce(effect, 0)"))
+
+
+def _fit(training: DataFrame, label: Column, more_terms: Sequence[Column], is_logistic: bool) -> _Fit:
+    """Fit an intercept, size, lines, ``more_terms`` and the nodes, by reweighted least squares."""
+    terms = [F.lit(1.0), "log_bytes", "log_lines", *more_terms]
+    fit = _Fit(F.array(*terms))
+    n, mean, linear = F.col("n"), F.col("mean"), F.col("linear")
+    cells = training.groupBy(_node().alias("node"), fit.terms.alias("terms")).agg(
+        F.count("*").alias("n"), F.avg(label.cast("decimal(18,9)")).cast("double").alias("mean")
     )
-    products = F.zip_with(features, F.lit(model.coefficients.tolist()), lambda x, slope: x * slope)
-    return F.aggregate(products, F.lit(model.intercept), lambda so_far, product: so_far + product)
+    with Scratch(training.sparkSession) as scratch:
+        cells = scratch.table(cells, "cells")
+        n_nodes, least, most = cells.agg(F.count_distinct("node"), F.min(mean), F.max(mean)).first()
+        if n_nodes == 0 or (is_logistic and (most == 0 or least == 1)):
+            return fit
+        chance = _logistic(linear)
+        variance = chance * (1 - chance) if is_logistic else F.lit(1.0)
+        response = linear + (mean - chance) / variance if is_logistic else mean
+        current = cells.withColumn("linear", F.log((n * mean + 0.5) / (n - n * mean + 0.5)))
+        for _ in range(_MAX_STEPS if is_logistic else 1):
+            weighted = current.withColumns({"w": n * variance, "v": F.array_append("terms", response)})
+            slopes, effects = _solve(weighted, len(terms) + 1, scratch)
+            change = np.abs(np.subtract(slopes, fit.slopes or np.inf)).max()
+            fit = _Fit(fit.terms, slopes, effects, n_nodes)
+            current = fit.with_linear(cells)
+            if change < _SETTLED_CHANGE:
+                break
+        return _Fit(fit.terms, fit.slopes, materialize(fit.effects, "node-effects"), n_nodes)
+
+
+def _solve(rows: DataFrame, width: int, scratch: Scratch) -> tuple[list[float], DataFrame]:
+    """Least squares for the last of the values ``v`` under weights ``w``; the first value is 1."""
+    pairs = list(combinations_with_replacement(range(width), 2))
+
+    def exact_sums(product: str) -> Column:
+        terms = (product.format(i=i, j=j, pair=pair) for pair, (i, j) in enumerate(pairs))
+        sums = (f"double(sum(CAST({term} AS DECIMAL(38, 12))))" for term in terms)
+        return F.expr(f"array({', '.join(sums)})")
+
+    # The first moments, m[i], are the weighted sums of each value alone.
+    moments = rows.groupBy("node").agg(exact_sums("w * v[{i}] * v[{j}]").alias("m"))
+    moments = scratch.table(moments.withColumn("own", F.col("m")[0] + _NODE_RIDGE), "node-moments")
+    normal = np.zeros((width, width))
+    within_nodes = exact_sums("m[{pair}] - m[{i}] * m[{j}] / own")
+    (normal[np.triu_indices(width)],) = moments.agg(within_nodes).first()
+    normal += np.triu(normal, 1).T + _RIDGE * np.eye(width)
+    slopes = np.linalg.solve(normal[:-1, :-1], normal[:-1, -1]).tolist()
+    explained = " + ".join(f"m[{at}] * {slope!r}D" for at, slope in enumerate(slopes))
+    return slopes, moments.selectExpr("node", f"(m[{width - 1}] - ({explained})) / own AS effect")
+
+
+def _node() -> Column:
+    """The node as a key that is never null."""
+    return F.coalesce(F.concat(F.lit("@"), "node_address"), F.lit(""))
+
+
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-_clamp(log_odds, -20.0, 20.0)))
 
 
 def _log_cell(count: Column) -> Column:

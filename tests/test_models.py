@@ -34,6 +34,23 @@ def test_later_outcomes_and_partitioning_do_not_matter(captures, predict, outcom
     assert_same_rows(rows_of(after.select("request_id", prediction)), rows_of(before))
 
 
+def test_a_weak_node_is_found_among_hundreds_though_it_is_rarely_used(spark):
+    ids = spark.range(12_020).selectExpr("id AS request_id", "IF(id < 12000, id % 300, -1) AS node")
+    requests = ids.selectExpr("request_id", "repeat('x', 100 + request_id % 7) AS body")
+    attempts = ids.selectExpr(
+        "request_id",
+        "1 AS attempt_no",
+        "string(node) AS node_address",
+        "timestamp(IF(request_id % 4000 < 4, '2024-11-05', '2024-10-05')) AS sent_at",
+        "IF(node < 0, 900, 100) AS elapsed_ms",
+        "IF(pmod(hash(request_id), IF(node < 0, 2, 20)) = 0, 429, 200) AS http_status",
+    )
+    for predict in (predict_latency, predict_throttling):
+        predicted = rows_of(predict(requests, attempts, NOVEMBER))
+        weak = [row[-1] for row in predicted if row[0] >= 12_000]
+        assert min(weak) > 3 * max(row[-1] for row in predicted if row[0] < 12_000)
+
+
 @pytest.mark.parametrize(("predict", "fallback"), [(predict_latency, 1), (predict_throttling, 0.5)])
 def test_without_training_rows_the_prediction_is_neutral(captures, predict, fallback):
     assert {row[-1] for row in rows_of(predict(*captures, LONG_AGO))} == {fallback}
