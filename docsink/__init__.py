@@ -4,7 +4,15 @@ import sys
 
 from pyspark import cloudpickle
 
-from docsink.errors import DeliveryError, DocsinkError, LoadFailed, LoadRefused, SnapshotTimeout
+from docsink.errors import (
+    DeliveryError,
+    DocsinkError,
+    LoadFailed,
+    LoadRefused,
+    LoadStopped,
+    SnapshotTimeout,
+    UnconfirmedChange,
+)
 from docsink.operators.batching import assign_batches, assign_batches_by_count, to_requests
 from docsink.operators.cutting import Caps
 from docsink.operators.documents import to_documents, with_action
@@ -41,10 +49,12 @@ __all__ = [
     "LoadOptions",
     "LoadRefused",
     "LoadReport",
+    "LoadStopped",
     "RetryPolicy",
     "RowOrder",
     "SearchCluster",
     "SnapshotTimeout",
+    "UnconfirmedChange",
     "append",
     "assign_batches",
     "assign_batches_by_count",

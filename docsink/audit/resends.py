@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docsink.audit.captures import final_replies, reply_items
 from docsink.sinks.client import THROTTLED
-from docsink.storage import materialize
+from docsink.storage import Scratch, materialize
 
 _TRAIL = ("resends", "final_request_id", "final_pos", "final_status", "is_open")
 
@@ -19,15 +19,18 @@ def follow_resends(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     keeps a trail to the furthest item known so far, and each pass appends that item's own trail.
     Trails thus double in length, and a chain of n resends takes about log2(n) passes.
     """
-    trails, n_open = _store(_first_steps(requests, attempts))
-    while n_open:
-        trails, n_open = _store(_doubled(trails))
-    return trails.where("is_first").select(
-        "request_id", "pos", "resends", "final_request_id", "final_status"
-    )
+    with Scratch(requests.sparkSession) as scratch:
+        trails, n_open = _store(_first_steps(requests, attempts, scratch), scratch)
+        while n_open:
+            shorter, (trails, n_open) = trails, _store(_doubled(trails), scratch)
+            scratch.drop(shorter)
+        ends = trails.where("is_first").select(
+            "request_id", "pos", "resends", "final_request_id", "final_status"
+        )
+        return materialize(ends, "trail-ends")
 
 
-def _first_steps(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+def _first_steps(requests: DataFrame, attempts: DataFrame, scratch: Scratch) -> DataFrame:
     """For every throttled item a trail of one resend, or of none if it was never resent."""
     resend_ids = (
         requests.where(F.col("resend_of").isNotNull())
@@ -41,7 +44,7 @@ def _first_steps(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     items = reply_items(replies.join(resend_ids, "request_id", "left")).select(
         "request_id", "pos", "is_first", "resend_id", "item_status"
     )
-    items = materialize(items.where(is_throttled | ~F.col("is_first")), "resent-items")
+    items = scratch.table(items.where(is_throttled | ~F.col("is_first")), "resent-items")
 
     was_resent = F.col("resend_id").isNotNull()
     among_throttled = F.row_number().over(Window.partitionBy("request_id").orderBy("pos")) - 1
@@ -80,7 +83,7 @@ def _doubled(trails: DataFrame) -> DataFrame:
     )
 
 
-def _store(trails: DataFrame) -> tuple[DataFrame, int]:
+def _store(trails: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """Cut the lineage, and count the open trails that matter.
 
     Requests that resend each other in a circle stay open for ever, but no first request leads
@@ -88,4 +91,4 @@ def _store(trails: DataFrame) -> tuple[DataFrame, int]:
     """
     counts = Observation()
     n_open = F.count_if(F.col("is_open") & F.col("is_first")).alias("n_open")
-    return materialize(trails.observe(counts, n_open), "trails"), counts.get["n_open"]
+    return scratch.table(trails.observe(counts, n_open), "trails"), counts.get["n_open"]

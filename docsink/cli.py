@@ -10,8 +10,9 @@ from pathlib import Path
 
 from docsink.errors import DocsinkError
 from docsink.jobs import all_jobs
-from docsink.plans.files import load_files
+from docsink.plans.files import load_settings_file
 from docsink.session import build_session
+from docsink.sinks.index_store import IndexStore
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -26,8 +27,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _load(chosen: argparse.Namespace) -> None:
-    settings = json.loads(chosen.settings.read_text(encoding="utf-8"))
-    print(json.dumps(load_files(build_session(), settings, chosen.dry_run)))
+    path = chosen.settings if "://" in chosen.settings else f"file:{Path(chosen.settings).resolve()}"
+    print(json.dumps(load_settings_file(build_session(), path, chosen.dry_run)))
+
+
+def _list_unused(chosen: argparse.Namespace) -> None:
+    for folder in IndexStore(build_session(), chosen.store).unused_folders():
+        print(folder)
 
 
 def _run(chosen: argparse.Namespace) -> None:
@@ -48,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     loading = commands.add_parser("load", help="run the load that a JSON file describes")
-    loading.add_argument("settings", type=Path)
+    loading.add_argument("settings", help="a local path, or a URL that Spark can read")
     loading.add_argument("--dry-run", action="store_true", help="leave the target untouched")
     loading.set_defaults(command=_load)
 
@@ -58,5 +64,9 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--output", help="write the result to this new folder, not the screen")
     running.set_defaults(command=_run)
 
+    unused = commands.add_parser("unused", help="list a store's folders that no index uses")
+    unused.add_argument("store", help="the root folder of an index store")
+    unused.set_defaults(command=_list_unused)
+
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
     return parser

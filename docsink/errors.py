@@ -9,7 +9,9 @@ if TYPE_CHECKING:
 
 
 class DocsinkError(Exception):
-    """Base class of the library's errors."""
+    """Base class of the library's errors. ``fault`` is a short name for use in reports."""
+
+    fault = "failed"
 
 
 class LoadRefused(DocsinkError, ValueError):
@@ -23,18 +25,33 @@ class LoadRefused(DocsinkError, ValueError):
 class DeliveryError(DocsinkError):
     """A request did not get through and may not be tried again."""
 
+    fault = "undelivered"
+
+
+class UnconfirmedChange(DeliveryError):
+    """A cluster has not confirmed a change, which may therefore still take effect."""
+
 
 class LoadFailed(DocsinkError):
-    """A load ran to its end, but the target did not accept every document."""
+    """The target did not accept every document of a load."""
+
+    fault = "not_accepted"
 
     def __init__(self, report: LoadReport):
-        missing = report.inserted - report.accepted
+        missing, total = report.failed, report.failed + report.accepted
+        reason = f" ({report.error})" if report.error else ""
         super().__init__(
-            f"{missing} of {report.inserted} documents were not accepted; "
+            f"{missing} of {total} documents were not accepted{reason}; "
             f"they are kept in {report.dead_letter_folder}"
         )
         self.report = report
 
 
+class LoadStopped(LoadFailed, DeliveryError):
+    """A load failed because whole requests did not get through. What did get through stays."""
+
+
 class SnapshotTimeout(DocsinkError):
     """The new generation is published, but a running snapshot kept the old ones from going."""
+
+    fault = "snapshot_timeout"

@@ -13,7 +13,7 @@ from docsink.audit.recovery import outstanding_documents, rejected_documents, re
 from docsink.audit.resends import follow_resends
 from docsink.jobs.data import read_table
 from docsink.operators.totals import totals_per_run
-from docsink.storage import materialize
+from docsink.storage import store_table
 
 # The models learn from September and October, and predict November.
 _PREDICT_SINCE = datetime(2024, 11, 1, tzinfo=UTC)
@@ -44,12 +44,12 @@ def restart_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of the documents that were rejected inside successful requests."""
-    return materialize(rejected_documents(*_captures(spark, data_dir)), "dead-letters")
+    return store_table(rejected_documents(*_captures(spark, data_dir)), "dead-letters")
 
 
 def replay_captured_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the contents of all indices from the captures alone."""
-    return materialize(replay(*_captures(spark, data_dir)), "rebuilt-indices")
+    return store_table(replay(*_captures(spark, data_dir)), "rebuilt-indices")
 
 
 def sent_versus_accepted(spark: SparkSession, data_dir: str) -> DataFrame:

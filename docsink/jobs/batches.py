@@ -21,7 +21,7 @@ from docsink.operators.cutting import DEFAULT_BULK_ACTIONS, Caps
 from docsink.operators.sharding import shard_by_bytes, shard_by_id
 from docsink.operators.totals import load_total, task_report
 from docsink.sinks.export import export_requests
-from docsink.storage import materialize, scratch_folder
+from docsink.storage import scratch_folder, store_table
 
 _SENDERS = 64
 
@@ -64,7 +64,7 @@ def task_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each task sends under the default caps, beside the total of the whole load."""
     sizes = purchase_sizes(read_table(spark, data_dir, "purchases"))
     requests = measure_batches(sizes, order=PURCHASE_ORDER)
-    report = materialize(task_report(requests, "task_id"), "task-report")
+    report = store_table(task_report(requests, "task_id"), "task-report")
     return report.withColumn("load_total", load_total(report).scalar())
 
 

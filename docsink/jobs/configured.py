@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 import requests
@@ -20,6 +21,7 @@ from docsink.jobs.data import (
 from docsink.plans.configs import Config, load_options, run_configs, with_first_fault
 from docsink.plans.load import load
 from docsink.plans.names import major_version
+from docsink.sinks.client import RetryPolicy
 from docsink.sinks.cluster import Connection, SearchCluster
 from docsink.sinks.stand_ins import dry_run_session
 
@@ -54,10 +56,9 @@ def configured_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_cluster_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the purchases to the cluster of each sound configuration, and report what it accepted.
 
-    ``password_ref`` names the environment variable that holds the password. Credentials are only
-    ever sent over HTTPS.
+    ``password_ref`` names the environment variable that holds the password.
     """
-    return _load_clusters(spark, data_dir, os.environ.get, lambda _: requests.Session)
+    return load_clusters(spark, data_dir, os.environ.get, lambda _: requests.Session)
 
 
 def cluster_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,41 +66,49 @@ def cluster_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every request is built and answered as by an empty cluster of the configured version.
     """
-    return _load_clusters(
+    return load_clusters(
         spark,
         data_dir,
         read_secret=lambda _: "",
         sessions_for=lambda config: partial(dry_run_session, config["server_version"]),
+        run_time=RUN_TIME,
     )
 
 
-def _load_clusters(
+def load_clusters(
     spark: SparkSession,
     data_dir: str,
     read_secret: Callable[[str], str | None],
     sessions_for: Callable[[Config], Callable[[], requests.Session]],
+    run_time: datetime | None = None,
+    retry: RetryPolicy = RetryPolicy(),
 ) -> DataFrame:
+    """Load the purchases into each configured cluster; one that fails gets an ``error`` row.
+
+    A configuration may have a column ``use_ssl``. Where that is not given, HTTPS is used if there
+    are credentials, so that they never travel in the clear by accident.
+    """
     purchases = read_table(spark, data_dir, "purchases")
 
     def run(config: Config) -> tuple:
         is_basic = config.get("auth_method") == "basic"
         connection = Connection(
             config["nodes"],
-            use_ssl=is_basic,
+            use_ssl=config.get("use_ssl", is_basic),
             auth_method=config.get("auth_method", "none"),
             user=config.get("user_name"),
             password=read_secret(config["password_ref"]) if is_basic else None,
         )
-        cluster = SearchCluster(connection, open_session=sessions_for(config))
+        cluster = SearchCluster(connection, retry, sessions_for(config))
         options = load_options(config, PURCHASE_COLUMNS)
-        report = load(purchases, cluster, options, PURCHASE_ORDER, run_time=RUN_TIME)
+        report = load(purchases, cluster, options, PURCHASE_ORDER, run_time=run_time)
         (url_path,) = report.paths.values()
-        return url_path, report.inserted, report.accepted, report.doc_bytes
+        return url_path, report.inserted, report.accepted, report.superseded, report.doc_bytes
 
     return run_configs(
         _checked_configs(spark, data_dir),
         run,
-        "url_path STRING, inserted BIGINT, accepted BIGINT, doc_bytes BIGINT",
+        "url_path STRING, inserted BIGINT, accepted BIGINT, superseded BIGINT, doc_bytes BIGINT",
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from docsink.functions.columns import utf8_length
 from docsink.operators.documents import to_documents
 from docsink.operators.ordering import RowOrder
+from docsink.plans.names import generation_name
 from docsink.sinks.index_store import IndexEntry, IndexStore
 from docsink.sources.fields import Field
 from docsink.storage import scratch_folder
@@ -118,10 +119,14 @@ def store_with_index(spark: SparkSession, data_dir: str, index: str, **settings)
 def restored_store(
     spark: SparkSession, data_dir: str, alias: str | None = None, **settings
 ) -> IndexStore:
-    """A new index store with a copy of all existing indices, or of those behind ``alias``."""
+    """A new index store with a copy of all existing indices, or of those that concern ``alias``.
+
+    These are its members, and the generation that a replace at ``RUN_TIME`` would collide with.
+    """
     catalog = read_table(spark, data_dir, "index_catalog")
     if alias is not None:
-        catalog = catalog.where(F.array_contains("aliases", alias))
+        is_next = F.col("index_name") == generation_name(alias, RUN_TIME)
+        catalog = catalog.where(F.array_contains("aliases", alias) | is_next)
     store = empty_store(spark, **settings)
     store.restore(catalog, read_table(spark, data_dir, "index_docs"))
     return store

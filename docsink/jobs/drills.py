@@ -89,12 +89,12 @@ def insert_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     options = LoadOptions("ledger", id="id", columns=columns, bulk_actions=100, bulk_size=None)
     purchases = read_table(spark, data_dir, "purchases")
     order = PURCHASE_ORDER.measured(purchases)
-    # A task that stops after half its rows has sent its full requests, and loses the open one.
-    n_sent = floor_div(F.col("task_rows"), 2 * options.bulk_actions) * options.bulk_actions
-    before_stop = with_rank(purchases, "rank", order, "task_rows").where(F.col("rank") < n_sent)
+    ranked = with_rank(purchases, "rank", order, "task_rows")
+    is_past_half = F.col("rank") >= floor_div(F.col("task_rows"), 2)
 
     store = empty_store(spark)
-    stopped = load(before_stop, store, options, order, per_task=True)
+    halfway = {"keep": ["rank", "task_rows"], "stop_when": is_past_half}
+    stopped = _load_despite_failures(ranked, store, options, order, **halfway)
     rerun = load(purchases, IndexStore(spark, store.root), options, order, per_task=True)
     stored = (
         store.read("ledger")
@@ -186,9 +186,11 @@ def _judge_document(document: dict, was_throttled: bool) -> int:
     return THROTTLED if document.get("flg") is False and not was_throttled else 201
 
 
-def _load_despite_failures(rows: DataFrame, store: IndexStore, options: LoadOptions) -> LoadReport:
+def _load_despite_failures(
+    rows: DataFrame, store: IndexStore, options: LoadOptions, order=PURCHASE_ORDER, **more
+) -> LoadReport:
     try:
-        return load(rows, store, options, PURCHASE_ORDER, per_task=True, run_time=RUN_TIME)
+        return load(rows, store, options, order, per_task=True, run_time=RUN_TIME, **more)
     except LoadFailed as failure:
         log.warning("the load into %s failed: %s", options.index, failure)
         return failure.report

@@ -65,7 +65,7 @@ def embed_json_column(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_rich_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account as a document, with its struct, array, decimal, date, float and binary."""
     accounts = read_table(spark, data_dir, "accounts")
-    return to_documents(accounts, columns=accounts.columns, keep=["account"]).drop("doc_id")
+    return to_documents(accounts, keep=["account"]).drop("doc_id")
 
 
 def bulk_action_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,7 +140,7 @@ def multi_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, id_column in _WAREHOUSE_IDS.items():
         rows = read_table(spark, data_dir, name)
         check_id_column(id_column, rows.columns)
-        planned.append((rows, LoadOptions(name, id=id_column)))
+        planned.append((rows, LoadOptions(name, id=id_column, columns=rows.columns)))
     store = empty_store(spark)
 
     def load_table(plan: tuple[DataFrame, LoadOptions]) -> DataFrame:

@@ -25,7 +25,7 @@ from docsink.plans.options import DEFAULT_SNAPSHOT_WAIT_SECS
 from docsink.plans.replace import drop_after_snapshots
 from docsink.session import control_rows
 from docsink.sources.stored import from_documents
-from docsink.storage import materialize
+from docsink.storage import store_table
 
 
 def index_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def generation_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_document_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the indices with each text only once, and list the copies that were removed."""
     documents = read_table(spark, data_dir, "index_docs")
-    cleaned = materialize(distinct_documents(documents), "cleaned-indices")
+    cleaned = store_table(distinct_documents(documents), "cleaned-indices")
     return removed_copies(documents, cleaned)
 
 

@@ -23,7 +23,7 @@ from docsink.plans.load import load
 from docsink.plans.options import LoadOptions
 from docsink.plans.reindex import reindex
 from docsink.sinks.tables import published_generation, replace_table, table_generations
-from docsink.storage import scratch_folder
+from docsink.storage import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -63,17 +63,23 @@ def reindex_alias(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the accounts under a stable name, then refresh it from itself with the active ones.
 
-    The name lives in a database of its own, so that the job can run any number of times.
+    The name lives in a database of its own for as long as the job runs, so that it can run any
+    number of times.
     """
     folder, database = scratch_folder(spark, "tables"), f"docsink_{uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION :folder", {"folder": folder})
-    name = f"{database}.account_view"
-    replace_table(read_table(spark, data_dir, "accounts"), name, folder, RUN_TIME)
-    replace_table(spark.table(name).where("is_active"), name, folder, RUN_TIME + timedelta(hours=1))
-    return spark.table(name).select(
-        "account",
-        "display_name",
-        "credit",
-        F.lit(published_generation(spark, name).rpartition(".")[2]).alias("generation"),
-        F.lit(len(table_generations(spark, name))).alias("n_generations"),
-    )
+    spark.sql(f"CREATE DATABASE {database} LOCATION :home", {"home": f"{folder}/database"})
+    try:
+        name = f"{database}.account_view"
+        replace_table(read_table(spark, data_dir, "accounts"), name, folder, RUN_TIME)
+        active = spark.table(name).where("is_active")
+        replace_table(active, name, folder, RUN_TIME + timedelta(hours=1))
+        published = spark.table(name).select(
+            "account",
+            "display_name",
+            "credit",
+            F.lit(published_generation(spark, name).rpartition(".")[2]).alias("generation"),
+            F.lit(len(table_generations(spark, name))).alias("n_generations"),
+        )
+        return materialize(published, "published")
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")

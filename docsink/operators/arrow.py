@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 Chunks = Iterator[pa.RecordBatch]
 
 _STALL_SECS = 0.5
+_MAX_CHUNKS_AHEAD = 8
 
 
 def map_chunks(
@@ -30,7 +31,7 @@ def without_stalls(transform: Callable[[Chunks], Chunks], chunks: Chunks) -> Chu
     A Python worker has one socket to its JVM, and does not read while it writes. When both
     directions are full, some Linux kernels drop the acknowledgements that the write is waiting
     for until the worker reads again, which would hang the task for good. The JVM only sends input
-    while it waits for output, so what is read ahead stays small.
+    while it waits for output, so a few batches are enough.
     """
     ahead: deque[pa.RecordBatch | None] = deque()
 
@@ -39,7 +40,7 @@ def without_stalls(transform: Callable[[Chunks], Chunks], chunks: Chunks) -> Chu
             yield chunk
 
     def read_until(written: threading.Event) -> None:
-        while not written.wait(_STALL_SECS):
+        while len(ahead) < _MAX_CHUNKS_AHEAD and not written.wait(_STALL_SECS):
             ahead.append(next(chunks, None))
 
     with ThreadPoolExecutor(1) as reader:

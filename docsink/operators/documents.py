@@ -35,14 +35,14 @@ def to_documents(
 ) -> DataFrame:
     """One row per input row: the ``keep`` columns, ``doc_id`` and ``doc``.
 
-    ``doc`` is a compact JSON object of ``columns``, by default all that are not kept. Nulls are
+    ``doc`` is a compact JSON object of ``columns``, by default all, kept or not. Nulls are
     left out unless ``fill_null_for_empty_column`` is set, timestamps are shown in ``time_zone``,
     and zone-less ones count as UTC. ``json_columns`` hold JSON text that is embedded as a value;
     broken text fails the job, so set it aside first with ``json_kind`` where it can occur.
     ``doc_id`` is the text of column ``id``, and null where the target is to make one up.
     """
     if columns is None:
-        columns = [name for name in rows.columns if name not in keep]
+        columns = rows.columns
     if missing := sorted({*columns, *json_columns} - set(rows.columns)):
         raise LoadRefused("columns", f"the input has no column {missing}")
     checked = rows.withColumns({name: _checked_json(name) for name in json_columns})

@@ -41,10 +41,12 @@ def upsert(existing: DataFrame, incoming: DataFrame, order_by: Sequence[str]) ->
 
     The last write of an id replaces the whole document; fields are never merged. Rows without an
     id are added as in :func:`append`. ``n_writes`` counts each document's incoming rows.
+    Each side is read once, into a single aggregation.
     """
-    untouched = existing.join(incoming.select("doc_id").distinct(), "doc_id", "left_anti")
-    unwritten = untouched.withColumn("n_writes", F.lit(0).cast("long"))
-    return append(unwritten, last_writes(incoming, order_by))
+    both = append(existing, incoming.withColumn("_incoming", F.lit(True))).drop("n_writes")
+    n_writes = F.count("_incoming").alias("n_writes")
+    merged = latest_per_key(both, ["doc_id"], ["_incoming", *order_by], n_writes)
+    return merged.select(*map(column, both.columns), "n_writes").drop("_incoming")
 
 
 def append(existing: DataFrame, incoming: DataFrame) -> DataFrame:

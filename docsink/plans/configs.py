@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docsink.errors import LoadRefused
+from docsink.errors import DocsinkError, LoadRefused
 from docsink.operators.arrow import Chunks, map_chunks
 from docsink.operators.documents import check_id_column
 from docsink.plans.names import check_index_name, check_index_type, major_version
@@ -18,6 +19,8 @@ from docsink.plans.options import LoadOptions, check_mode, check_time_zone
 from docsink.session import control_rows, run_concurrently, summary_table
 from docsink.sinks.cluster import check_auth, check_nodes
 
+log = logging.getLogger(__name__)
+
 Config = Mapping[str, Any]
 
 # The load option that each column of a configuration sets.
@@ -63,7 +66,7 @@ def run_configs(checked: DataFrame, run: Callable[[Config], tuple], results: str
     """Call ``run`` for each sound row of :func:`with_first_fault`, several at a time.
 
     ``run`` gets the configuration's non-null columns and returns values for the ``results``
-    schema. A configuration that is refused gets its ``error`` and does not stop the others.
+    schema. A configuration that is refused or fails gets its ``error``; the others go on.
     """
     spark = checked.sparkSession
     nothing = (None,) * len(StructType.fromDDL(results))
@@ -73,8 +76,9 @@ def run_configs(checked: DataFrame, run: Callable[[Config], tuple], results: str
             return config["config_id"], config["error"], *nothing
         try:
             return config["config_id"], None, *run(config)
-        except LoadRefused as refusal:
-            return config["config_id"], refusal.fault, *nothing
+        except DocsinkError as error:
+            log.warning("configuration %s failed: %s", config["config_id"], error)
+            return config["config_id"], error.fault, *nothing
 
     configs = [_given(row.asDict(True)) for row in control_rows(checked, "load configurations")]
     outcomes = run_concurrently(spark, attempt, configs)

@@ -11,26 +11,29 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docsink.errors import LoadFailed, LoadRefused
+from docsink.errors import LoadFailed, LoadRefused, LoadStopped
 from docsink.operators.documents import to_documents
 from docsink.operators.merge import last_writes
 from docsink.operators.ordering import RowOrder
-from docsink.plans.names import bulk_path, check_index_name, check_index_type
+from docsink.plans.names import bulk_path, check_index_name, check_index_type, is_valid_name
 from docsink.plans.options import LoadOptions
 from docsink.plans.replace import new_generation
 from docsink.plans.report import LoadReport
-from docsink.session import control_rows
-from docsink.sinks.delivery import RECEIPT_COLUMNS, deliver, delivery_errors
+from docsink.sinks.delivery import RECEIPT_COLUMNS, deliver
 from docsink.sinks.target import Target, Writes
 from docsink.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
-_ADDED_COLUMNS = {*RECEIPT_COLUMNS, "index_name", "sender", "generated", "origin"}
+_ADDED_COLUMNS = {
+    *RECEIPT_COLUMNS,
+    *("index_name", "sender", "stop", "n_superseded", "generated", "origin"),
+}
 
 
 def load(
@@ -42,24 +45,29 @@ def load(
     keep: Sequence[str] = (),
     per_task: bool = False,
     run_time: datetime | None = None,
+    stop_when: Column | None = None,
 ) -> LoadReport:
     """Load a table of any schema into ``target``.
 
     Args:
-        order: Makes the last row of a repeated id win, and the report count by its tasks.
+        order: Makes the last row of a repeated id win. A store's report counts by its tasks.
         keep: Further columns to pass on to the receipts.
         per_task: Have each task of the order send its own rows in position order, which makes the
             requests repeatable. Otherwise each Spark partition sends what it holds, unshuffled.
         run_time: The stamp of a replace's generation; by default the present.
+        stop_when: A condition on the order and kept columns. A task stops at the first row that
+            meets it, as if it were aborted there: the request that it was filling is not sent.
 
     Raises:
         LoadRefused: A check failed, and nothing was written.
         LoadFailed: Some documents were not accepted. An insert keeps the others; a replace keeps
-            its alias where it was.
+            its alias where it was. It is a ``LoadStopped`` if whole requests failed.
         SnapshotTimeout: A replace has published its generation but not dropped the old ones.
     """
     documents = encode(rows, options, [*(order.columns if order else ()), *keep])
-    return load_documents(documents, target, options, order, per_task=per_task, run_time=run_time)
+    return load_documents(
+        documents, target, options, order, per_task=per_task, run_time=run_time, stop_when=stop_when
+    )
 
 
 def encode(rows: DataFrame, options: LoadOptions, keep: Sequence[str] = ()) -> DataFrame:
@@ -84,6 +92,7 @@ def load_documents(
     *,
     per_task: bool = False,
     run_time: datetime | None = None,
+    stop_when: Column | None = None,
 ) -> LoadReport:
     """As :func:`load`, for rows that already have a one-line ``doc`` and perhaps a ``doc_id``.
 
@@ -93,6 +102,8 @@ def load_documents(
     if hidden := sorted(_ADDED_COLUMNS.intersection(documents.columns)):
         raise LoadRefused("columns", f"receipts have columns {hidden} of their own; rename these")
     run = _Run(target, options, order, per_task)
+    if stop_when is not None:
+        documents = documents.withColumn("stop", stop_when)
     if options.mode == "insert":
         return run.send_to(documents, _insert_index(target, options.index))
     with new_generation(target, options.index, run_time, options.max_snapshot_waiting_secs) as name:
@@ -113,12 +124,13 @@ def load_routed(
     if options.mode != "insert":
         raise LoadRefused("mode", "a load into several indices can only insert")
     run = _Run(target, options, order)
+    options = replace(options, columns=options.columns or rows.columns)
     routed = rows.withColumn("_index", F.concat(F.lit(options.index), suffix))
-    indices = [index for (index,) in control_rows(routed.select("_index").distinct(), "indices")]
-    for index in indices:
+    names = routed.select("_index").distinct()
+    for (index,) in names.where(~is_valid_name(F.col("_index"))).take(1):
         check_index_name(index)
     documents = encode(routed, options, [*(order.columns if order else ()), "_index"])
-    return run.send(documents.withColumnRenamed("_index", "index_name"), indices)
+    return run.send(documents.withColumnRenamed("_index", "index_name"), None)
 
 
 def _insert_index(target: Target, name: str) -> str:
@@ -143,38 +155,40 @@ class _Run:
 
     def send_to(self, documents: DataFrame, index: str) -> LoadReport:
         """Send all documents to one index."""
-        return self.send(documents.withColumn("index_name", F.lit(index)), [index])
+        return self.send(documents.withColumn("index_name", F.lit(index)), index)
 
-    def send(self, documents: DataFrame, indices: Sequence[str]) -> LoadReport:
+    def send(self, documents: DataFrame, only_index: str | None) -> LoadReport:
         """Send each document to its ``index_name``, and fail unless all are accepted."""
-        target, options = self.target, self.options
-        writes = Writes(indices, self.order, "doc_id" in documents.columns, options.unique_ids)
-        paths = {name: bulk_path(name, options.index_type, self.server_major) for name in indices}
+        target, options, order = self.target, self.options, self.order
+        writes = Writes(only_index, order, "doc_id" in documents.columns, options.unique_ids)
+        path_of = partial(bulk_path, index_type=options.index_type, server_major=self.server_major)
         receipts = deliver(
             self._arranged(documents, writes),
             target.endpoint,
-            paths,
+            path_of,
             options.caps,
-            self.order if self.per_task else None,
+            order if self.per_task else None,
             keep_going=options.keep_going,
-            keep_text=target.keeps_receipts,
+            per_document=target.keeps_receipts,
         )
-        with delivery_errors():
-            stored = target.record(receipts, writes)
-        report = LoadReport.of(stored, paths, self.order.task if self.order else "sender")
+        paths = {only_index: path_of(only_index)} if only_index else {}
+        task = order.task if order and (self.per_task or target.keeps_receipts) else "sender"
+        report = LoadReport.of(target.record(receipts, writes), paths, task)
         log.info("loaded %s: %s", options.index, report.totals)
-        if report.accepted < report.inserted:
+        if report.failed:
             folder = scratch_folder(documents.sparkSession, "dead-letters")
             report.receipts.where(~F.col("accepted")).write.parquet(folder)
-            raise LoadFailed(replace(report, dead_letter_folder=folder))
+            failure = LoadStopped if report.has_stopped else LoadFailed
+            raise failure(replace(report, dead_letter_folder=folder))
         return report
 
     def _arranged(self, documents: DataFrame, writes: Writes) -> DataFrame:
         may_repeat_ids = writes.has_ids and not writes.unique_ids
         if may_repeat_ids and self.order and not self.target.keeps_receipts:
             # Senders race each other to a cluster, so only the last write of an id may go there.
-            documents = last_writes(documents, self.order.columns, ["index_name"]).drop("n_writes")
-        if len(writes.indices) > 1:
+            last = last_writes(documents, self.order.columns, ["index_name"])
+            documents = last.withColumn("n_superseded", F.col("n_writes") - 1).drop("n_writes")
+        if writes.index is None:
             # Requests only fill up if an index's rows are together; Spark splits a large index.
             documents = documents.hint("rebalance", "index_name").sortWithinPartitions("index_name")
         return documents

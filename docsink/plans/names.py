@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from datetime import UTC, datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from docsink.errors import LoadRefused
 
 # What a search server refuses in the name of an index or a type.
@@ -37,6 +40,18 @@ def check_name(name: str | None, fault: str, reserved_bytes: int = 0) -> None:
     raise LoadRefused(fault, f"{name!r} {problem}")
 
 
+def is_valid_name(name: Column) -> Column:
+    """Whether :func:`check_name` would let a name pass, for names that come from the data."""
+    return (
+        name.isNotNull()
+        & ~name.isin("", *FORBIDDEN_NAMES)
+        & ~name.rlike(f"[{re.escape(FORBIDDEN_CHARACTERS)}]")
+        & (name == F.lower(name))
+        & ~F.left(name, F.lit(1)).isin(*FORBIDDEN_STARTS)
+        & (F.octet_length(name) <= MAX_NAME_BYTES)
+    )
+
+
 def check_index_name(index: str | None, mode: str = "insert") -> None:
     """Check an index name, leaving room for a generation's suffix in replace mode."""
     suffix = generation_name("", datetime.now(UTC)) if mode == "replace" else ""

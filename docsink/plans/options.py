@@ -30,7 +30,7 @@ class LoadOptions:
         mode: 'insert' adds to an index; 'replace' fills a new generation and moves the alias.
         index_type: Part of the request path for servers before version 8.
         id: The column whose value is the document id. Without it the target makes ids up.
-        columns: The columns that make up a document; by default all but the order columns.
+        columns: The columns that make up a document; by default all.
         json_columns: Text columns that are embedded as JSON values.
         time_zone: The zone in which documents show timestamps.
         fill_null_for_empty_column: Write null columns as null rather than leaving them out.
@@ -39,8 +39,8 @@ class LoadOptions:
         max_snapshot_waiting_secs: How long a replace waits for a snapshot before it gives up
             deleting the old generations.
         unique_ids: The caller's word that no id repeats in the input, which saves a shuffle.
-        keep_going: Record a request that fails and send the rest, rather than stopping the job.
-            The load still ends with :class:`~docsink.errors.LoadFailed`.
+        keep_going: Have a task go on sending after a request that fails, rather than stop.
+            The load still ends with :class:`~docsink.errors.LoadStopped`.
     """
 
     index: str

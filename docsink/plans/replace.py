@@ -5,9 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
-from docsink.errors import DocsinkError, LoadRefused, SnapshotTimeout
+from docsink.errors import DocsinkError, LoadRefused, SnapshotTimeout, UnconfirmedChange
 from docsink.plans.names import generation_name
 from docsink.sinks.target import Target
 
@@ -26,7 +26,7 @@ def new_generation(
     is dropped. It is created up front, so that an empty input publishes an empty generation. Two
     runs must not replace the same alias at the same time.
     """
-    run_time = run_time or datetime.now(UTC)
+    run_time = run_time or _next_free_second(target, alias)
     generation = generation_name(alias, run_time)
     if alias in target.resolve(alias):
         raise LoadRefused("alias_clash", f"{alias!r} is an index and cannot become an alias")
@@ -38,6 +38,9 @@ def new_generation(
         yield generation
         old = [index for index in target.resolve(alias) if index != generation]
         target.move_alias(alias, old, generation)
+    except UnconfirmedChange:
+        log.warning("%s is kept, since the alias may yet move to it", generation)
+        raise
     except BaseException:
         _abandon(target, alias, generation)
         raise
@@ -59,6 +62,14 @@ def drop_after_snapshots(target: Target, index: str, max_waiting_secs: int) -> N
     log.info("dropped index %s", index)
 
 
+def _next_free_second(target: Target, alias: str) -> datetime:
+    """The present, or a little later if a run that has just ended took this stamp."""
+    moment = datetime.now(UTC)
+    while target.resolve(generation_name(alias, moment)):
+        moment += timedelta(seconds=1)
+    return moment
+
+
 def _abandon(target: Target, alias: str, generation: str) -> None:
     """Drop a failed run's generation, unless a move that seemed to fail has published it."""
     try:

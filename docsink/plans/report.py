@@ -8,35 +8,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsink.functions.columns import total
+from docsink.sinks.delivery import UNSENT
 from docsink.storage import Record, write_table
 
+_TOTALS = ("inserted", "accepted", "failed", "superseded", "resent", "n_requests", "doc_bytes")
 
-def _counts() -> list[Column]:
+
+def _counts(receipts: DataFrame) -> list[Column]:
     """The aggregates over receipts that a report gives for each task and for the whole load."""
+    n_docs, accepted, was_sent = F.col("n_docs"), F.col("accepted"), F.col("outcome") != UNSENT
+    superseded = F.col("n_superseded") if "n_superseded" in receipts.columns else F.lit(0)
     return [
-        F.count("*").alias("inserted"),
-        F.count_if("accepted").alias("accepted"),
-        F.count_if(F.col("sends") > 1).alias("resent"),
-        F.count_if(F.col("pos") == 0).alias("n_requests"),
-        total("doc_bytes").alias("doc_bytes"),
+        total(F.when(was_sent, n_docs)).alias("inserted"),
+        total(F.when(accepted, n_docs)).alias("accepted"),
+        total(F.when(~accepted, n_docs)).alias("failed"),
+        total(superseded).alias("superseded"),
+        total("n_resent").alias("resent"),
+        F.count_if(was_sent & (F.col("pos") == 0)).alias("n_requests"),
+        total(F.when(was_sent, F.col("doc_bytes"))).alias("doc_bytes"),
     ]
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The totals of one load, and its stored receipts with a row for every document.
+    """The totals of one load, and its stored receipts.
 
-    ``inserted`` counts the documents sent, and ``accepted`` those that the target confirmed.
-    ``paths`` has the request path of each index that was written. In an index store the receipts
+    ``inserted`` counts the documents sent. Each input row is either ``accepted`` by the target,
+    has ``failed``, sent or not, or was left out as ``superseded`` by a later row of its id.
+    ``error`` describes a request that failed. ``paths`` has the request path of the index, unless
+    rows were routed to several. In an index store the receipts have a row for every document and
     are part of the index, so save what you need of them before it is compacted or dropped.
     """
 
     paths: dict[str, str]
     inserted: int
     accepted: int
+    failed: int
+    superseded: int
     resent: int
     n_requests: int
     doc_bytes: int
+    error: str | None
     task: str
     receipts: DataFrame = field(repr=False)
     dead_letter_folder: str | None = None
@@ -44,17 +56,22 @@ class LoadReport:
     @classmethod
     def of(cls, receipts: DataFrame, paths: dict[str, str], task: str) -> LoadReport:
         """Count stored receipts; only their few narrow columns are read."""
-        return cls(paths, **receipts.agg(*_counts()).first().asDict(), task=task, receipts=receipts)
+        counts = receipts.agg(*_counts(receipts), F.min("error").alias("error")).first()
+        return cls(paths, **counts.asDict(), task=task, receipts=receipts)
 
     @property
     def totals(self) -> dict[str, int]:
         """The counts of the whole load."""
-        names = ("inserted", "accepted", "resent", "n_requests", "doc_bytes")
-        return {name: getattr(self, name) for name in names}
+        return {name: getattr(self, name) for name in _TOTALS}
+
+    @property
+    def has_stopped(self) -> bool:
+        """Whether some request failed as a whole, or was never sent."""
+        return self.error is not None or self.inserted < self.accepted + self.failed
 
     def tasks(self) -> DataFrame:
         """The same counts for each task. A request counts for the task of its first document."""
-        return self.receipts.groupBy(self.task).agg(*_counts())
+        return self.receipts.groupBy(self.task).agg(*_counts(self.receipts))
 
     def save(self, folder: str) -> None:
         """Keep the counts per task as the table ``folder/tasks``, and the totals beside it."""

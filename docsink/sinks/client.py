@@ -30,7 +30,11 @@ class Response(NamedTuple):
 
 
 class Transport(Protocol):
-    """Carries requests to nodes. It raises ``OSError`` where no answer came, as after a timeout."""
+    """Carries requests to nodes.
+
+    It raises ``ConnectionRefusedError`` if it could not connect, so that nothing was sent, and
+    any other ``OSError`` if no answer came, as after a timeout.
+    """
 
     def send(self, node: str, request: Request) -> Response: ...
 
@@ -101,26 +105,32 @@ class Client:
         """Send until the request is settled or the retries are used up.
 
         A request that got no answer may have been carried out all the same, so it is only sent
-        again if it is ``repeatable``.
+        again if it is ``repeatable``. One that never left is always sent again.
         """
         waits = self.endpoint.retry.waits_ms()
         attempts = waited_ms = 0
         while True:
             attempts += 1
-            status, body = self._attempt(request)
-            outcome, reply = _settle(status, body, repeatable)
+            status, body, has_left = self._attempt(request)
+            outcome, reply = _settle(status, body, repeatable or not has_left)
             wait_ms = None if outcome else next(waits, None)
             if wait_ms is None:
                 return Delivery(outcome or "exhausted", attempts, waited_ms, status, reply)
             self.endpoint.sleep(wait_ms / 1000)
             waited_ms += wait_ms
 
-    def _attempt(self, request: Request) -> tuple[int | None, bytes]:
-        self._turn = (self._turn + 1) % len(self.endpoint.nodes)
-        try:
-            return self._transport.send(self.endpoint.nodes[self._turn], request)
-        except OSError as error:
-            return None, repr(error).encode()
+    def _attempt(self, request: Request) -> tuple[int | None, bytes, bool]:
+        """Status and body from the next node that can be reached, and whether there was one."""
+        refusals = []
+        for _ in self.endpoint.nodes:
+            self._turn = (self._turn + 1) % len(self.endpoint.nodes)
+            try:
+                return *self._transport.send(self.endpoint.nodes[self._turn], request), True
+            except ConnectionRefusedError as refusal:
+                refusals.append(refusal)
+            except OSError as error:
+                return None, repr(error).encode(), True
+        return None, repr(refusals).encode(), False
 
 
 def _settle(status: int | None, body: bytes, repeatable: bool) -> tuple[str | None, Any]:

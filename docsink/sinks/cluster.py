@@ -13,8 +13,9 @@ from urllib.parse import quote
 
 import requests
 from pyspark.sql import DataFrame
+from urllib3.exceptions import ConnectTimeoutError
 
-from docsink.errors import DeliveryError, LoadRefused
+from docsink.errors import DeliveryError, LoadRefused, UnconfirmedChange
 from docsink.plans.names import major_version
 from docsink.sinks.client import Client, Delivery, Endpoint, Request, Response, RetryPolicy
 from docsink.sinks.target import Writes
@@ -81,20 +82,34 @@ class HttpTransport:
         headers = {"Content-Type": "application/x-ndjson" if is_bulk else "application/json"}
         if request.label:
             headers["X-Opaque-Id"] = quote(request.label)
-        response = self._session.request(
-            request.method,
-            node + quote(request.path),
-            data=request.body,
-            headers=headers,
-            timeout=self._timeouts,
-            allow_redirects=False,
-        )
+        try:
+            response = self._session.request(
+                request.method,
+                node + quote(request.path),
+                data=request.body,
+                headers=headers,
+                timeout=self._timeouts,
+                allow_redirects=False,
+            )
+        except requests.ConnectionError as error:
+            if _never_connected(error):
+                raise ConnectionRefusedError(f"{node}: {error}") from error
+            raise
         return Response(response.status_code, response.content)
 
     def close(self) -> None:
         self._session.close()
 
 
+def _never_connected(error: requests.ConnectionError) -> bool:
+    """Whether the error says that connecting failed, and not that a connection broke."""
+    cause = next(iter(error.args), None)
+    reason = getattr(cause, "reason", cause)
+    # urllib3 counts a refusal and an unknown host among the connect timeouts.
+    while_connecting = isinstance(reason, ConnectTimeoutError | ConnectionRefusedError)
+    return while_connecting or not isinstance(reason, BaseException)
+
+
 class SearchCluster:
     """The :class:`~docsink.sinks.target.Target` for a running cluster.
 
@@ -152,16 +167,19 @@ class SearchCluster:
         return delivery.reply
 
     def _change(self, request: Request, is_done: Callable[[], bool]) -> None:
-        """Make a change. If it is unclear whether it was made, look before asking again."""
+        """Make a change. Unless the cluster acknowledges it, look before asking again."""
         for wait_ms in [*self.endpoint.retry.waits_ms(), None]:
             delivery = self._call(request, repeatable=False)
             if delivery.outcome == "delivered":
-                return
+                if isinstance(delivery.reply, dict) and delivery.reply.get("acknowledged") is True:
+                    return
+                delivery = delivery._replace(outcome="unacknowledged")
             if delivery.outcome == "refused" and delivery.attempts == 1:
                 break
             if is_done():
                 return
-            if delivery.outcome != "unsafe_timeout" or wait_ms is None:
+            if delivery.outcome not in ("unsafe_timeout", "unacknowledged") or wait_ms is None:
                 break
             self.endpoint.sleep(wait_ms / 1000)
-        raise DeliveryError(delivery.describe(request))
+        unsure = delivery.outcome in ("unsafe_timeout", "unacknowledged")
+        raise (UnconfirmedChange if unsure else DeliveryError)(delivery.describe(request))

@@ -1,19 +1,18 @@
-"""Sending documents as bulk requests from the executors, with a receipt for each document."""
+"""Sending documents as bulk requests from the executors, with receipts.
+
+A task never raises because a request failed: Spark would run it again, and send all its earlier
+requests a second time. It stops sending instead, and says so in its receipts.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from docsink.errors import DeliveryError
 from docsink.operators.arrow import Chunks, map_chunks
 from docsink.operators.batching import line_up
 from docsink.operators.cutting import Batches, Caps, cut_batches, join_entries
@@ -27,28 +26,38 @@ RECEIPT_COLUMNS = {
     "outcome": "STRING",
     "attempts": "INT",
     "waited_ms": "BIGINT",
-    "sends": "INT",
+    "error": "STRING",
+    "n_docs": "BIGINT",
+    "n_resent": "BIGINT",
     "item_status": "INT",
     "error_type": "STRING",
     "accepted": "BOOLEAN",
 }
+UNSENT = "unsent"
+
+_SUMMED_COLUMNS = ("n_docs", "n_resent", "n_superseded", "doc_bytes")
+_REQUEST_COLUMNS = ("index_name", "batch_no", "pos", "outcome", "attempts", "waited_ms", "error")
 
 
 def deliver(
     documents: DataFrame,
     endpoint: Endpoint,
-    paths: Mapping[str, str],
+    path_of: Callable[[str], str],
     caps: Caps = Caps(),
     order: RowOrder | None = None,
     keep_going: bool = False,
-    keep_text: bool = True,
+    per_document: bool = True,
 ) -> DataFrame:
     """Post each ``doc`` to the path of its ``index_name``, and add a receipt to its row.
 
-    The receipt has the request's ``batch_no``, ``outcome``, ``attempts`` and ``waited_ms``, and
-    the document's own ``pos``, ``sends``, ``item_status``, ``error_type`` and ``accepted``.
-    Throttled documents are sent again; rejected ones are not. A request that fails stops the job
-    unless ``keep_going`` is set. Without ``keep_text``, accepted rows lose their id and text.
+    The receipt has the request's ``batch_no``, ``outcome``, ``attempts``, ``waited_ms`` and
+    ``error``, and the document's own ``pos``, ``item_status``, ``error_type`` and ``accepted``.
+    Unless ``per_document`` is set, the accepted documents of a request share one row, which
+    counts them in ``n_docs`` and ``n_resent``; only the others keep their columns.
+
+    Throttled documents are sent again; rejected ones are not. After a request that fails, the
+    rest of its task is 'unsent', unless ``keep_going`` is set. So it is from a request on that
+    has a row with a true ``stop`` column.
 
     Every evaluation of the result sends the documents, so write it once and read that. A task
     holds one Arrow batch and has one request in flight. Without an ``order`` nothing is shuffled.
@@ -57,27 +66,16 @@ def deliver(
 
     def send_all(chunks: Chunks) -> Chunks:
         with Client(endpoint) as client:
-            sender = BulkSender(client, paths, task, keep_going)
+            sender = BulkSender(client, path_of, task, keep_going)
             for batches in cut_batches(chunks, [task, "index_name"], caps):
                 receipts = sender.send(batches).drop_columns(["first_batch", "action_line"])
-                yield receipts if keep_text else _without_accepted_text(receipts)
+                yield receipts if per_document else _per_request(receipts, batches.bounds, task)
 
     passed_on = lined_up.drop("first_batch").schema.toNullable().toDDL()
     receipt = ", ".join(f"{name} {sql_type}" for name, sql_type in RECEIPT_COLUMNS.items())
     return map_chunks(with_action(lined_up), send_all, f"{passed_on}, {receipt}")
 
 
-@contextmanager
-def delivery_errors() -> Iterator[None]:
-    """Raise a task's :class:`DeliveryError` as such, rather than as Spark's report of it."""
-    try:
-        yield
-    except (PySparkException, Py4JJavaError) as failure:
-        if found := re.search(rf"{DeliveryError.__name__}: (.*)", str(failure)):
-            raise DeliveryError(found.group(1)) from failure
-        raise
-
-
 class _Items:
     """The documents of some batches, with what the target has said about each so far."""
 
@@ -131,23 +129,30 @@ class BulkSender:
     """Sends one Spark task's batches and checks every item of every reply."""
 
     client: Client
-    paths: Mapping[str, str]
+    path_of: Callable[[str], str]
     task: str
     keep_going: bool = False
+    _stopped_tasks: set = field(default_factory=set)
 
     def send(self, batches: Batches) -> pa.RecordBatch:
         """Send each batch as one request, and return the rows with their receipts."""
-        items, deliveries = _Items(batches), []
+        items, deliveries, errors = _Items(batches), [], []
         heads = batches.first_rows([self.task, "index_name"]).to_pylist()
         for head, number, start, stop in zip(
             heads, batches.numbers, batches.bounds, batches.bounds[1:]
         ):
-            label = f"{head[self.task]}/{number}"
-            request = Request("POST", self.paths[head["index_name"]], label=label)
-            delivery = self._send_batch(request, items, np.arange(start, stop))
-            if delivery.outcome != "delivered" and not self.keep_going:
-                raise DeliveryError(delivery.describe(request))
+            task = head[self.task]
+            if "stop" in batches.rows.column_names and batches.rows["stop"][start:stop].true_count:
+                self._stopped_tasks.add(task)
+            delivery, error = Delivery(UNSENT, 0, 0, None, None), None
+            if task not in self._stopped_tasks:
+                request = Request("POST", self.path_of(head["index_name"]), b"", f"{task}/{number}")
+                delivery = self._send_batch(request, items, np.arange(start, stop))
+                error = None if delivery.outcome == "delivered" else delivery.describe(request)
+            if error and not self.keep_going:
+                self._stopped_tasks.add(task)
             deliveries.append(delivery._replace(reply=None))
+            errors.append(error)
 
         batch_of_row = np.repeat(np.arange(len(deliveries)), batches.n_docs)
         outcomes, attempts, waited_ms, _, _ = zip(*deliveries)
@@ -155,7 +160,9 @@ class BulkSender:
             "outcome": pa.array(outcomes, pa.string()).take(batch_of_row),
             "attempts": pa.array(attempts, pa.int32()).take(batch_of_row),
             "waited_ms": pa.array(waited_ms, pa.int64()).take(batch_of_row),
-            "sends": pa.array(items.sends),
+            "error": pa.array(errors, pa.string()).take(batch_of_row),
+            "n_docs": pa.array(np.ones(len(batch_of_row), np.int64)),
+            "n_resent": pa.array((items.sends > 1).astype(np.int64)),
             "item_status": pa.array(items.status, mask=items.status == 0),
             "error_type": pa.array(items.error_type, pa.string()),
             "accepted": pa.array(items.status // 100 == 2),
@@ -189,10 +196,19 @@ class BulkSender:
             waited_ms += wait_ms
 
 
-def _without_accepted_text(receipts: pa.RecordBatch) -> pa.RecordBatch:
+def _per_request(receipts: pa.RecordBatch, bounds: np.ndarray, task: str) -> pa.RecordBatch:
+    """Add the accepted rows of each request up in the first of them."""
+    rows = np.arange(receipts.num_rows)
     accepted = receipts["accepted"].to_numpy(zero_copy_only=False)
-    others = pa.array(np.arange(len(accepted)), mask=accepted)
-    for name in ("doc_id", "doc"):
-        place = receipts.schema.get_field_index(name)
-        receipts = receipts.set_column(place, name, receipts[name].take(others))
-    return receipts
+    first_accepted = np.minimum.reduceat(np.where(accepted, rows, len(rows)), bounds[:-1])
+    counted_in = np.where(accepted, np.repeat(first_accepted, np.diff(bounds)), rows)
+    kept = np.flatnonzero(counted_in == rows)
+    unless_accepted = pa.array(kept, mask=accepted[kept])
+
+    def condensed(name: str) -> pa.Array:
+        if name in _SUMMED_COLUMNS:
+            return pa.array(np.bincount(counted_in, receipts[name])[kept], receipts[name].type)
+        is_shared = name in (task, "accepted", *_REQUEST_COLUMNS)
+        return receipts[name].take(kept if is_shared else unless_accepted)
+
+    return pa.record_batch({name: condensed(name) for name in receipts.column_names})

@@ -68,14 +68,18 @@ def _lists(manifest: DataFrame, requests: DataFrame, task: str) -> bool:
     return both.where(~F.col("sha256").eqNullSafe(F.col("expected"))).isEmpty()
 
 
+def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a qualified path of Spark's, for use inside a task."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class _ExportFolder:
     """A task's access to the export, through Arrow's file systems."""
 
     def __init__(self, uri: str, drafts: str):
-        if uri.startswith("file:"):
-            self._files, self._root = fs.LocalFileSystem(), uri.removeprefix("file:")
-        else:
-            self._files, self._root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        self._files, self._root = task_file_system(uri)
         self._drafts = f"{self._root}/{drafts}"
         self._prepared: set[str] = set()
 

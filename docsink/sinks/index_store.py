@@ -2,7 +2,8 @@
 
 A load writes the documents that it delivered into one new folder and then lists that folder in
 the catalog, so it costs what it adds, and becomes visible whole or not at all. Where several
-writes may share an id, reading keeps the last one; :meth:`IndexStore.compact` makes that final.
+writes may share an id, reading keeps the last one, and compares only the ids of those loads;
+:meth:`IndexStore.compact` makes that final.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import threading
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -38,17 +39,18 @@ _WRITE = (
     "generated BOOLEAN, accepted BOOLEAN, first_load BIGINT, origin STRUCT<"
     "version: BIGINT, file_path: STRING, task_id: BIGINT, position: BIGINT, load_no: BIGINT>"
 )
+_KEY = ["index_name", "doc_id"]
 _CATALOG = "index_name STRING, aliases ARRAY<STRING>, created_at TIMESTAMP"
 
 
 @dataclass
 class IndexEntry:
-    """One index in the catalog. ``overlapping`` means that its folders may repeat an id."""
+    """One index in the catalog. Only its ``unsettled`` folders may repeat an id of the index."""
 
     created_at: str = field(default_factory=lambda: datetime.now(UTC).isoformat())
     aliases: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
-    overlapping: bool = False
+    unsettled: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -65,7 +67,7 @@ class IndexStore:
 
     Any number of processes may read a store, and one may write it. ``endpoint`` decides which
     documents are accepted, and by default accepts all. Dropped indices leave the catalog at once;
-    their files are deleted only if this process wrote them.
+    their files are deleted only if this process wrote them. :meth:`unused_folders` lists the rest.
     """
 
     keeps_receipts = True
@@ -87,7 +89,7 @@ class IndexStore:
     def catalog(self) -> Catalog:
         """The state as it is stored now."""
         stored = self._record.read(default={"indices": {}})
-        indices = {name: IndexEntry(**entry) for name, entry in stored.pop("indices").items()}
+        indices = {name: _entry(entry) for name, entry in stored.pop("indices").items()}
         return Catalog(indices, **stored)
 
     def catalog_table(self) -> DataFrame:
@@ -111,12 +113,30 @@ class IndexStore:
         has been written to has no documents.
         """
         entries = _behind(self.catalog(), name).values()
-        plain = [folder for e in entries if not e.overlapping for folder in e.folders]
-        overlapping = [folder for e in entries if e.overlapping for folder in e.folders]
-        if not overlapping:
-            return self._writes(plain)
-        settled = _last_writes(self._writes(overlapping))
-        return settled.unionByName(self._writes(plain)) if plain else settled
+        unsettled = [folder for entry in entries for folder in entry.unsettled]
+        settled = self._writes([f for e in entries for f in e.folders if f not in e.unsettled])
+        if not unsettled:
+            return settled
+        newer = self._writes(unsettled)
+        if all(entry.folders == entry.unsettled for entry in entries if entry.unsettled):
+            return _last_writes(newer).unionByName(settled)
+        newer_ids = newer.where(~F.col("generated")).select(*_KEY).distinct()
+        contested, untouched = (settled.join(newer_ids, _KEY, how) for how in ("semi", "anti"))
+        return _last_writes(newer.unionByName(contested)).unionByName(untouched)
+
+    def unused_folders(self) -> list[str]:
+        """The document folders that no index lists, for a retention job to remove between loads.
+
+        They hold what was dropped or compacted away after another process had written it.
+        """
+        used = {folder for entry in self.catalog().indices.values() for folder in entry.folders}
+        shared = {folder.partition("/")[0] for folder in used if "/" in folder}
+        present = storage.list_names(self.spark, self.root)
+        folders = {name for name in present if name.startswith("documents-")}
+        for name in shared:
+            parts = storage.list_names(self.spark, f"{self.root}/{name}")
+            folders.update(f"{name}/{part}" for part in parts if part.startswith("index="))
+        return [f"{self.root}/{folder}" for folder in sorted(folders - used - shared)]
 
     def restore(self, catalog: DataFrame, documents: DataFrame) -> None:
         """Add the indices of a :meth:`catalog_table`, each with its rows of ``documents``."""
@@ -135,7 +155,8 @@ class IndexStore:
         if taken := sorted(entries.keys() & self.catalog().indices.keys()):
             raise LoadRefused("index_exists", f"the store already has {taken}")
         wanted = documents.where(F.col("index_name").isin(list(entries)))
-        _, folders = self._write(wanted.select("index_name", "doc_id", "doc"), list(entries))
+        only_index = next(iter(entries)) if len(entries) == 1 else None
+        _, folders = self._write(wanted.select("index_name", "doc_id", "doc"), only_index, entries)
         with self._changing() as catalog:
             for name, entry in entries.items():
                 own = [folders[name]] if name in folders else []
@@ -147,18 +168,33 @@ class IndexStore:
         They may derive from the index itself, which stays readable until all are written.
         Returns them as they were stored, with all their columns.
         """
-        written, folders = self._write(documents.withColumn("index_name", F.lit(name)), [name])
+        written, folders = self._write(documents.withColumn("index_name", F.lit(name)), name)
         with self._changing() as catalog:
             entry = catalog.indices.setdefault(name, IndexEntry())
-            superseded, entry.folders, entry.overlapping = entry.folders, [folders[name]], False
+            superseded, entry.folders, entry.unsettled = entry.folders, [folders[name]], []
         self._discard(superseded)
         return written
 
-    def compact(self, name: str, min_folders: int = 1) -> None:
-        """Rewrite each index behind ``name`` that has ``min_folders`` without overwritten rows."""
-        for index, entry in _behind(self.catalog(), name).items():
-            if len(entry.folders) >= min_folders:
-                self.rewrite(index, self.read(index))
+    def compact(self, name: str) -> None:
+        """Rewrite each index behind ``name`` as one folder without overwritten rows."""
+        for index in _behind(self.catalog(), name):
+            self.rewrite(index, self.read(index))
+
+    def merge_small_folders(self, index: str, at_once: int) -> None:
+        """Merge the smallest ``at_once`` folders of which none outweighs the others, if there are.
+
+        A document then only moves into a folder of twice the size, so a stream of small loads
+        rewrites it a logarithmic number of times.
+        """
+        entry = self.catalog().indices[index]
+        if len(entry.folders) < at_once:
+            return
+        sizes = sorted((storage.size_of(self.spark, f"{self.root}/{f}"), f) for f in entry.folders)
+        for start in range(len(sizes) - at_once + 1):
+            (*smaller, largest), merged = zip(*sizes[start : start + at_once])
+            if largest <= sum(smaller):
+                self._merge(index, merged)
+                return
 
     @contextmanager
     def snapshot(self) -> Iterator[Catalog]:
@@ -202,12 +238,12 @@ class IndexStore:
             catalog.n_loads += 1
         origin = _origin(receipts, writes.order, catalog.n_loads)
         stamped = with_generated_ids(receipts).withColumn("origin", origin)
-        written, folders = self._write(stamped, writes.indices)
+        written, folders = self._write(stamped, writes.index)
         with self._changing() as catalog:
             for name, folder in folders.items():
                 entry = catalog.indices.setdefault(name, IndexEntry())
                 if writes.has_ids and (entry.folders or not writes.unique_ids):
-                    entry.overlapping = True
+                    entry.unsettled.append(folder)
                 entry.folders.append(folder)
         return written
 
@@ -218,24 +254,41 @@ class IndexStore:
             yield catalog
             self._record.write(asdict(catalog))
 
-    def _write(self, rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    def _merge(self, index: str, merged: Sequence[str]) -> None:
+        _, folders = self._write(_last_writes(self._writes(merged)), index)
+        with self._changing() as catalog:
+            entry = catalog.indices[index]
+            others = [folder for folder in entry.folders if folder not in merged]
+            unsettled = [folder for folder in entry.unsettled if folder not in merged]
+            if others and unsettled != entry.unsettled:
+                unsettled.append(folders[index])
+            entry.folders, entry.unsettled = [*others, folders[index]], unsettled
+        self._discard(merged)
+
+    def _write(
+        self, rows: DataFrame, only_index: str | None, names: Iterable[str] | None = None
+    ) -> tuple[DataFrame, dict[str, str]]:
         """Write a folder per index. Returns the rows as stored, and the folders below the root."""
         rows = rows.withColumn("doc_bytes", utf8_length("doc"))
         path = storage.new_folder(self.root, "documents")
         segment = path.removeprefix(f"{self.root}/")
         try:
-            if len(names) == 1:
-                return storage.write_table(rows, path), {names[0]: segment}
+            if only_index is not None:
+                return storage.write_table(rows, path), {only_index: segment}
             # A hash names the folder, since an index name may be too long or too exotic for one.
             keyed = rows.withColumn("index", F.sha1("index_name"))
             keyed.write.parquet(path, partitionBy="index")
         except BaseException:
             storage.discard(self.spark, path)
             raise
+        written = self.spark.read.schema(keyed.schema).parquet(path).drop("index")
+        if names is None:
+            # Each of these becomes an entry of the catalog.
+            names = [name for (name,) in written.select("index_name").distinct().collect()]
         filled = set(storage.list_names(self.spark, path))
         keys = {name: f"index={hashlib.sha1(name.encode()).hexdigest()}" for name in names}
         folders = {name: f"{segment}/{key}" for name, key in keys.items() if key in filled}
-        return self.spark.read.schema(keyed.schema).parquet(path).drop("index"), folders
+        return written, folders
 
     def _writes(self, folders: Sequence[str]) -> DataFrame:
         """The accepted rows in some folders. Restored rows have no receipt and no origin."""
@@ -264,6 +317,13 @@ class IndexStore:
                 log.info("%s/%s is no longer part of any index", self.root, folder)
 
 
+def _entry(stored: dict) -> IndexEntry:
+    """Older catalogs only say whether any of an index's folders is ``overlapping``."""
+    if stored.pop("overlapping", False):
+        stored["unsettled"] = list(stored["folders"])
+    return IndexEntry(**stored)
+
+
 def _behind(catalog: Catalog, name: str | None) -> dict[str, IndexEntry]:
     if name in catalog.indices:
         return {name: catalog.indices[name]}

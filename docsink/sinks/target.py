@@ -15,9 +15,12 @@ from docsink.sinks.client import Endpoint
 
 @dataclass(frozen=True)
 class Writes:
-    """What a target may know about the documents of one load before it stores them."""
+    """What a target may know about the documents of one load before it stores them.
 
-    indices: Sequence[str]
+    ``index`` is None if each document names its own.
+    """
+
+    index: str | None
     order: RowOrder | None
     has_ids: bool
     unique_ids: bool

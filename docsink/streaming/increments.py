@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docsink import storage
@@ -18,6 +19,9 @@ Trigger = Mapping[str, Any]
 # Work off what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
+# After this many increments, an aggregate's changes are weighed against its last full copy.
+WEIGH_EVERY = 16
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -53,6 +57,10 @@ class IncrementTable:
         """Whether an increment is already stored."""
         return storage.exists(self.spark, self._partition(increment_no))
 
+    def size_of(self, increment_no: int) -> int:
+        """The bytes of a stored increment."""
+        return storage.size_of(self.spark, self._partition(increment_no))
+
     def read(self) -> DataFrame:
         """All rows so far, each with its ``increment_no``."""
         schema = f"{self.schema}, increment_no BIGINT"
@@ -69,6 +77,8 @@ class StoredAggregate:
 
     There is no watermark, because a row counts however late it comes. The state therefore grows
     with the keys seen, and is kept on disk in RocksDB unless the session names another store.
+    Once the changes outweigh the last full copy, an increment stores all groups again, and
+    reading starts from there.
     """
 
     def __init__(self, aggregate: DataFrame, keys: Sequence[str], folder: str):
@@ -77,6 +87,7 @@ class StoredAggregate:
         self._checkpoint = f"{folder}/checkpoint"
         schema = aggregate.schema.toNullable().toDDL()
         self._updates = IncrementTable(aggregate.sparkSession, f"{folder}/updates", schema)
+        self._last_full_copy = storage.Record(aggregate.sparkSession, f"{folder}/last-full-copy")
 
     def start(self, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Start updating, from where the last query on this folder stopped."""
@@ -92,12 +103,30 @@ class StoredAggregate:
 
     def read(self) -> DataFrame:
         """The current row of every group."""
-        current = latest_per_key(self._updates.read(), self._keys, ["increment_no"])
+        return self._current(self._recent_updates())
+
+    def _recent_updates(self) -> DataFrame:
+        return self._updates.read().where(F.col("increment_no") >= self._last_full_copy.read(0))
+
+    def _current(self, updates: DataFrame) -> DataFrame:
+        current = latest_per_key(updates, self._keys, ["increment_no"])
         return current.select(*self._aggregate.columns)
 
     def _store(self, changed: DataFrame, increment_no: int) -> None:
         if self._updates.has(increment_no):
             # Spark saves an increment's state only if its rows are computed.
             changed.write.format("noop").mode("append").save()
+        elif self._is_full_copy_due(increment_no):
+            newest = changed.withColumn("increment_no", F.lit(increment_no))
+            everything = self._current(newest.unionByName(self._recent_updates()))
+            self._updates.write(everything, increment_no)
+            self._last_full_copy.write(increment_no)
         else:
             self._updates.write(changed, increment_no)
+
+    def _is_full_copy_due(self, increment_no: int) -> bool:
+        if increment_no == 0 or increment_no % WEIGH_EVERY:
+            return False
+        since = range(self._last_full_copy.read(0), increment_no)
+        full_copy, *changes = map(self._updates.size_of, since)
+        return sum(changes) >= full_copy

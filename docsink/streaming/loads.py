@@ -24,8 +24,8 @@ from docsink.sources.files import LINE_ORDER
 from docsink.sources.jsonl import parse_json_lines
 from docsink.streaming.increments import AVAILABLE_NOW, IncrementTable, Trigger, for_each_increment
 
-# An index in a store is compacted when a stream has added this many folders to it.
-COMPACT_AT_FOLDERS = 64
+# A stream into a store merges an index's folders whenever this many are of like size.
+COMPACT_AT_FOLDERS = 16
 
 # Parquet normally buffers a hundred rows before it looks at their size; requests take megabytes.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "10"}
@@ -52,6 +52,7 @@ def stream_into_index(
     if version is not None:
         if not target.keeps_receipts:
             raise LoadRefused("version", "this target cannot compare versions")
+        options = replace(options, columns=options.columns or rows.columns)
         rows, keep = rows.withColumn("_version", version), [*keep, "_version"]
     documents = _with_row_ids(encode(rows, options, keep), order)
     return for_each_increment(
@@ -160,4 +161,4 @@ def _with_row_ids(documents: DataFrame, order: RowOrder) -> DataFrame:
 def _insert(documents: DataFrame, target: Target, options: LoadOptions, order: RowOrder) -> None:
     (index,) = load_documents(documents, target, options, order).paths
     if isinstance(target, IndexStore):
-        target.compact(index, min_folders=COMPACT_AT_FOLDERS)
+        target.merge_small_folders(index, COMPACT_AT_FOLDERS)

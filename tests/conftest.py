@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         # The tests run thousands of tiny plans, which the optimizing compiler only slows down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*,2]", settings)
+    session = build_session("local[*,4]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -9,6 +9,7 @@ from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 import requests
+from urllib3.exceptions import MaxRetryError, NewConnectionError
 
 from docsink.sinks.client import Response
 from docsink.sinks.stand_ins import EmptyCluster
@@ -25,6 +26,8 @@ class FakeCluster:
         self.snapshot_polls = 0
         self.lose_answers_to = []
         self.refuse = []
+        self.ignore = []
+        self.dead_hosts = []
         self.answer_bulk = None
 
     def open_session(self):
@@ -48,6 +51,8 @@ class FakeCluster:
             return (200 if self.resolve(name) else 404), dict.fromkeys(self.resolve(name), {})
         if method in self.refuse:
             return 403, {}
+        if method in self.ignore:
+            return 200, {"acknowledged": False}
         self.changes.append((method, name))
         if method == "PUT":
             self.indices[name] = set()
@@ -69,6 +74,9 @@ class _Adapter(EmptyCluster):
         self.n_bulk_requests = 0
 
     def send(self, request, timeout=None, **_):
+        if urlsplit(request.url).hostname in self.cluster.dead_hosts:
+            refusal = NewConnectionError(None, "Connection refused")
+            raise requests.ConnectionError(MaxRetryError(None, request.url, refusal))
         if request.url.endswith("/_bulk"):
             self.n_bulk_requests += 1
             seen = {"url": request.url, "headers": dict(request.headers), "timeout": timeout}

@@ -255,11 +255,12 @@ def configured_loads(t):
 def cluster_dry_run(t):
     for config in t.load_configs:
         if fault := _first_fault(config, t):
-            yield config["config_id"], fault, None, None, None, None
+            yield config["config_id"], fault, None, None, None, None, None
             continue
         _, path, writes = _configured(config, t)
         sent = [size(doc) for _, doc, _ in _inserted({}, writes)]
-        yield config["config_id"], None, path, len(sent), len(sent), sum(sent)
+        superseded = len(writes) - len(sent)
+        yield config["config_id"], None, path, len(sent), len(sent), superseded, sum(sent)
 
 
 def insert_with_retries(t):

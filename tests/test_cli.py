@@ -35,6 +35,25 @@ def test_a_csv_file_is_published_in_a_store(spark, command, tmp_path):
     assert rows_of(stored) == [('{"id":1,"more":{"a":2}}',)]
 
 
+def test_an_inbox_is_loaded_by_prefix_and_from_where_the_last_run_ended(command, tmp_path):
+    (day := tmp_path / "in box" / "é 1+1%").mkdir(parents=True)
+    for name in ("a", "b", "../other"):
+        (day / name).write_text(" 1 \n")
+    source = {"format": "csv", "path": str(day.parent), "fields": [{"name": "n", "type": "long"}]}
+    source.update(header_lines=0, trim_if_not_quoted=True, state_folder=str(tmp_path / "state"))
+    source.update(path_prefix="é 1+", last_path="é 1+1%/a")
+    settings = settings_file(tmp_path, source, {"store": str(tmp_path / "store"), "index": "shop"})
+
+    def run(*flags):
+        totals = json.loads(command("load", settings, *flags)[1].out)
+        return totals["inserted"], totals["last_path"]
+
+    assert run("--dry-run") == run() == (1, "é 1+1%/b")
+    (day / "c").write_text("x\n")
+    assert run() == run() == (0, "é 1+1%/c")
+    assert command("unused", tmp_path / "store")[1].out == ""
+
+
 def test_a_dry_run_needs_no_cluster(spark, command, tmp_path, sample_dir, monkeypatch):
     source = {"format": "parquet", "path": f"{sample_dir}/accounts.parquet"}
     out = {"nodes": [{"host": "a.invalid"}], "index": "accounts", "mode": "replace"}

@@ -104,7 +104,8 @@ def test_floats_have_the_fewest_digits_that_read_back(spark, dtype, reach, shape
     numbers += [chance.uniform(-1, 1) * 10 ** chance.randint(-12, 26) for _ in range(9999)]
     numbers += [np.finfo(dtype).max, np.finfo(dtype).min, np.finfo(dtype).tiny, -(2.0**-97)]
     rows = spark.createDataFrame(pa.table({"x": np.array(list(map(float, numbers)), dtype)}))
-    for number, _, doc in rows_of(to_documents(rows.selectExpr("x", f"{shape} AS y"), keep=["x"])):
+    documents = to_documents(rows.selectExpr("x", f"{shape} AS y"), columns=["y"], keep=["x"])
+    for number, _, doc in rows_of(documents):
         text = doc.removeprefix('{"y":').strip("[]}")
         assert dtype(text) == dtype(number)
         assert len(text) == len(number_text(dtype(number))), text

@@ -3,9 +3,10 @@
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from docsink import Connection, LoadOptions, LoadRefused, RetryPolicy
-from docsink.plans.names import check_index_type, generation_name, major_version
+from docsink.plans.names import check_index_type, generation_name, is_valid_name, major_version
 from docsink.plans.settings import bind_cluster
 from docsink.sinks.client import Client, Endpoint, Request, Response
 from docsink.sinks.cluster import HttpTransport
@@ -16,14 +17,16 @@ TIMEOUT = None
 
 
 @pytest.mark.parametrize("name", ["sample", "café.v2", ".hidden", "k" * 255])
-def test_good_index_names(name):
+def test_good_index_names(spark, name):
     assert LoadOptions(name).index == name
+    assert spark.range(1).where(is_valid_name(F.lit(name))).count() == 1
 
 
 @pytest.mark.parametrize(
     "name", ["Sample", "_sample", "-a", "+a", "sa#mple", "a b", ".", "..", "", "k" * 261, "é" * 128]
 )
-def test_bad_index_names(name):
+def test_bad_index_names(spark, name):
+    assert spark.range(1).where(~is_valid_name(F.lit(name))).count() == 1
     with pytest.raises(LoadRefused, match="index_name"):
         LoadOptions(name)
 

@@ -20,6 +20,7 @@ from docsink import (
     LoadFailed,
     LoadOptions,
     LoadRefused,
+    LoadStopped,
     RowOrder,
     export_requests,
     load,
@@ -30,8 +31,9 @@ from docsink import (
     to_requests,
 )
 from docsink.plans.incremental import load_new_files
+from docsink.sinks import index_store
 from docsink.sinks.client import Endpoint
-from docsink.sinks.stand_ins import AcceptAll, FailingItems
+from docsink.sinks.stand_ins import AcceptAll, FailingItems, FailingRequests
 from docsink.sinks.tables import published_generation, table_generations
 from docsink.sources.csv import parse_csv_lines
 from docsink.sources.files import read_lines
@@ -72,6 +74,61 @@ def test_a_later_load_overwrites_and_compaction_keeps_the_result(spark, store, t
     assert len(list(tmp_path.glob("documents-*"))) == 1
 
 
+def test_a_small_keyed_insert_leaves_the_rest_of_the_index_unshuffled(spark, store, monkeypatch):
+    load(spark.range(5_000), store, LoadOptions("shop", id="id", unique_ids=True))
+    load(spark.range(4).selectExpr("id % 2 AS id", "1 AS v"), store, LoadOptions("shop", id="id"))
+    compared, last_writes = [], index_store._last_writes
+    monkeypatch.setattr(index_store, "_last_writes", lambda w: compared.append(w) or last_writes(w))
+    stored = store.read("shop")
+    assert [writes.count() for writes in compared] == [6] and "SortMergeJoin" not in plan_of(stored)
+    assert (stored.count(), stored.where("doc LIKE '%v%'").count()) == (5_000, 2)
+
+
+def test_merging_small_folders_leaves_a_large_one_alone(spark, store):
+    options = LoadOptions("shop", id="id", unique_ids=True)
+    load(spark.range(20_000), store, options)
+    (large,) = store.catalog().indices["shop"].folders
+    for version in range(5):
+        load(spark.range(version, 9).selectExpr("id", f"{version} AS v"), store, options)
+        store.merge_small_folders("shop", 3)
+    folders = store.catalog().indices["shop"].folders
+    assert large in folders and len(folders) <= 3
+    changed = [doc for _, doc in documents(store, "shop") if "v" in doc]
+    assert changed == [f'{{"id":{n},"v":{min(n, 4)}}}' for n in range(9)]
+    assert store.read("shop").count() == 20_000
+
+
+def test_a_stopped_insert_keeps_its_full_requests(spark, store):
+    refusing = Endpoint(lambda: FailingRequests(lambda _, batch_no: [400 if batch_no == 5 else 200]))
+    rows, options = spark.range(0, 100, 1, 1), LoadOptions("shop", bulk_actions=10)
+    with pytest.raises(LoadStopped):
+        load(rows, IndexStore(spark, store.root, refusing), options)
+    assert store.read("shop").count() == 50
+    with pytest.raises(LoadStopped):
+        load(rows, store, options, keep=["id"], stop_when=F.col("id") == 27)
+    assert store.read("shop").count() == 70
+
+
+def test_folders_of_another_process_are_listed_once_dropped(spark, store, monkeypatch):
+    options = LoadOptions("shop", "replace")
+    load(spark.range(1), store, options, run_time=RUN_TIME)
+    (old,) = store.catalog().indices["shop_20241201-020000"].folders
+    assert store.unused_folders() == []
+    monkeypatch.setattr(storage, "_own_folders", set())
+    load(spark.range(2), store, options, run_time=LATER)
+    assert store.unused_folders() == [f"{store.root}/{old}"]
+
+
+def test_scratch_tables_go_with_their_block(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
+    storage._check_shared(spark, str(tmp_path))
+    with storage.Scratch(spark) as scratch:
+        first, second = (scratch.table(spark.range(3), "step") for _ in range(2))
+        scratch.drop(first)
+        assert second.count() == 3 and len(list(tmp_path.iterdir())) == 1
+    assert not list(tmp_path.iterdir())
+
+
 class LostOnce(AcceptAll):
     """Dies in the middle of a task's first attempt, as if its executor were lost."""
 

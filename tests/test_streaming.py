@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docsink import IndexStore, LoadOptions, LoadRefused
 from docsink.jobs.data import JSON_PURCHASE_FIELDS, PURCHASE_COLUMNS, PURCHASE_ORDER, stream_table
-from docsink.streaming import loads, monitors
+from docsink.streaming import increments, loads, monitors
 from tests.helpers import assert_same_rows, rows_of
 from tests.job_checks import check_job
 from tests.plain import formats
@@ -112,7 +112,11 @@ def test_each_row_is_in_exactly_one_request(spark, feed, tables, tmp_path, awkwa
         ),
     ],
 )
-def test_monitors_agree_with_tables_at_rest(feed, tables, tmp_path, job, names, monitor, finish):
+def test_monitors_agree_with_tables_at_rest(
+    feed, tables, tmp_path, monkeypatch, job, names, monitor, finish
+):
+    monkeypatch.setattr(increments, "WEIGH_EVERY", 2)
+    monkeypatch.setattr(increments.IncrementTable, "size_of", lambda *_: 1)
     started = []
 
     def start(*streams):
@@ -122,6 +126,7 @@ def test_monitors_agree_with_tables_at_rest(feed, tables, tmp_path, job, names,
     feed(names, start)
     result = started[-1].read()
     check_job(job, rows_of(finish(result) if finish else result), tables)
+    assert rows_of(started[-1]._recent_updates().select("increment_no").distinct()) == [(2,)]
 
 
 def test_a_stream_cannot_replace(spark, awkward_dir, tmp_path):
