@@ -20,7 +20,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_docs: in
     ``labels`` has ``doc_id`` and the column named by ``label``; rows with a null in either are
     ignored. Each label gets about an equal share as far as it has the documents, also among the
     rows up to any ``priority``. An id counts once, however many rows have it. The choice rests
-    on hashes of the ids, and only the chosen texts are moved.
+    on hashes of the ids, and only the chosen texts are moved. More than ``MAX_LABELS`` distinct
+    labels are refused.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna()
     counts = control_rows(known.groupBy("label").count(), f"values of {label}", MAX_LABELS)
@@ -45,13 +46,12 @@ def fetch_examples(sample: DataFrame, max_chars: int) -> tuple[list[str], list[A
     Documents are taken in order of priority; one that no longer fits is passed over.
     """
     with Scratch(sample.sparkSession) as scratch:
-        stored = scratch.table(sample.withColumn("n_chars", F.length("text")), "examples")
-        sizes = sorted(stored.select("priority", "doc_id", "n_chars").collect())
+        described = sample.withColumns({"key": F.xxhash64("doc_id"), "n_chars": F.length("text")})
+        stored = scratch.table(described, "examples")
         fitting, room = [], max_chars
-        for _, doc_id, n_chars in sizes:
+        for _, key, n_chars in sorted(stored.select("priority", "key", "n_chars").collect()):
             if n_chars <= room:
-                fitting.append(str(int(doc_id)))
+                fitting.append(f"{key}L")
                 room -= n_chars
-        examples = stored.where(f"doc_id IN ({', '.join(fitting) or 'NULL'})").toArrow()
-    examples = examples.sort_by("doc_id")
+        examples = stored.where(f"key IN ({', '.join(fitting) or 'NULL'})").toArrow().sort_by("key")
     return examples["text"].to_pylist(), examples["label"].to_pylist()

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsink.llm.components import connected_components
@@ -79,11 +79,9 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """
     groups = near_duplicate_groups(docs, simhash)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    place = unused_name()
-    kept = docs.join(firsts, "doc_id", "left_semi").withColumn(
-        place, F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY text)")
-    )
-    return kept.where(F.col(place) == 1).select(docs["*"])
+    place, among_rows = unused_name(), Window.partitionBy("doc_id").orderBy("text")
+    single = docs.withColumn(place, F.row_number().over(among_rows)).where(F.col(place) == 1)
+    return single.join(firsts, "doc_id", "left_semi").select(docs["*"])
 
 
 def simhash_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
