@@ -103,7 +103,7 @@ def _unit_columns(mix: Mix) -> list[Column]:
         F.col("source"),
         size.alias("size"),
         size_class.alias("size_class"),
-        F.concat_ws(":", size_class.cast("string"), F.col("source").cast("string")).alias("stratum"),
+        F.concat_ws(":", size_class, "source").alias("stratum"),
         priority.alias("priority"),
         (chance / (1 - chance)).alias("random_odds"),
     ]
@@ -165,7 +165,8 @@ def _sample_sizes(sources: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<bigint>").alias("sizes"))
     sizes = F.aggregate("strata", start, allot)["sizes"]
     strata = F.zip_with("strata", sizes, lambda stratum, n: stratum.withField("n_drawn", n))
-    samples = sources.select("source_size", "target", F.floor(rate).alias("certain"), F.inline(strata))
+    certain = F.floor(rate).alias("certain")
+    samples = sources.select("source_size", "target", certain, F.inline(strata))
     return samples.drop("size_class", "words", "drawn_size")
 
 

@@ -71,7 +71,9 @@ class Automaton:
         self.closings = [() if old == final_role else _route(old, final_role) for old in STATES]
         self.closing_costs = np.array([costs.insert * len(roles) for roles in self.closings])
 
-    def cheapest_states(self, steps: Sequence[np.ndarray], first: int, last: int | None) -> list[int]:
+    def cheapest_states(
+        self, steps: Sequence[np.ndarray], first: int, last: int | None
+    ) -> list[int]:
         """The states before, between and after ``steps``. Without ``last``, the end is chosen."""
         costs = np.where(np.arange(len(STATES)) == first, 0, np.inf)
         origins = []

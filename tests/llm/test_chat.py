@@ -70,8 +70,8 @@ def test_a_long_conversation_in_small_parts_costs_what_it_costs_whole(spark):
     turns = turns_of(spark, given)
     in_parts = format_chats(turns, PLAIN, turns_per_part=4).cache()
     assert max(rows_of(in_parts.select("n_turns"))) == (4,)
-    whole = whole_chats(format_chats(turns, PLAIN))
-    for letters, (roles, text, cost), alone in zip(given, whole_chats(in_parts), whole, strict=True):
+    joined, whole = whole_chats(in_parts), whole_chats(format_chats(turns, PLAIN))
+    for letters, (roles, text, cost), alone in zip(given, joined, whole, strict=True):
         assert_legal_and_complete(letters, roles, text)
         assert cost == alone[-1]
 

@@ -36,7 +36,7 @@ def model(training):
 def test_short_unseen_texts_get_their_language(model):
     assert model.languages == tuple(LANGUAGES)
     found = model.predict([written_in(language, "new", 12) for language in LANGUAGES]).to_pylist()
-    assert [(row["lang_pred"], row["ambiguous"]) for row in found] == [(x, False) for x in LANGUAGES]
+    assert [row["lang_pred"] for row in found if not row["ambiguous"]] == LANGUAGES
 
 
 def test_the_whole_text_decides_and_an_even_mix_is_ambiguous(model):

@@ -74,8 +74,8 @@ def test_each_stratum_gives_the_documents_of_lowest_pareto_rank(drawn):
         per_word = n_drawn / sum(size for size, *_ in docs)
         if n_drawn:
             ranked = sorted(
-                (chance / (1 - chance) * (1 / min(per_word * size, 1) - 1), chance, copies - certain)
-                for size, copies, chance in docs
+                (draw / (1 - draw) * (1 / min(per_word * size, 1) - 1), draw, copies - certain)
+                for size, copies, draw in docs
             )
             assert [row[-1] for row in ranked] == [1] * n_drawn + [0] * (len(docs) - n_drawn)
 

@@ -88,7 +88,8 @@ def test_rules_hold_on_unseen_documents_without_python_or_a_shuffle(spark, corpu
 
 def test_the_job_measures_every_document(spark, corpus, corpus_dir):
     verdicts = jobs.quality_verdicts(spark, corpus_dir)
+    consistent = verdicts.where("kept = (NOT base_failed AND rule IS NULL)")
     assert_same_rows(
-        rows_of(verdicts.where("kept = (NOT base_failed AND rule IS NULL)").select("doc_id", *BASE)),
+        rows_of(consistent.select("doc_id", *BASE)),
         [(key, *plain_statistics(text)) for key, text in rows_of(corpus.select("doc_id", "text"))],
     )

@@ -91,6 +91,7 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_the_job_agrees_with_comparing_all_pairs(spark, corpus, corpus_dir):
-    prints = {key: plain_fingerprint(text) for key, text in rows_of(corpus.select("doc_id", "text"))}
+    texts = rows_of(corpus.select("doc_id", "text"))
+    prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts}
     expected = [(key, f"{bits:016x}", first) for key, bits, first in plain_groups(prints)]
     assert_same_rows(rows_of(jobs.near_duplicates(spark, corpus_dir)), expected)
