@@ -111,9 +111,9 @@ class _Fit:
         return rows.withColumn("linear", F.expr(f"{shared} + coalesce(effect, 0)"))
 
 
-def _fit(training: DataFrame, label: Column, more_terms: Sequence[Column], is_logistic: bool) -> _Fit:
-    """Fit an intercept, size, lines, ``more_terms`` and the nodes, by reweighted least squares."""
-    terms = [F.lit(1.0), "log_bytes", "log_lines", *more_terms]
+def _fit(training: DataFrame, label: Column, extra: Sequence[Column], is_logistic: bool) -> _Fit:
+    """Fit an intercept, size, lines, ``extra`` and the nodes, by reweighted least squares."""
+    terms = [F.lit(1.0), "log_bytes", "log_lines", *extra]
     fit = _Fit(F.array(*terms))
     n, mean, linear = F.col("n"), F.col("mean"), F.col("linear")
     cells = training.groupBy(_node().alias("node"), fit.terms.alias("terms")).agg(
@@ -127,10 +127,10 @@ def _fit(training: DataFrame, label: Column, more_terms: Sequence[Column], is_lo
         chance = _logistic(linear)
         variance = chance * (1 - chance) if is_logistic else F.lit(1.0)
         response = linear + (mean - chance) / variance if is_logistic else mean
+        weighting = {"w": n * variance, "v": F.array_append("terms", response)}
         current = cells.withColumn("linear", F.log((n * mean + 0.5) / (n - n * mean + 0.5)))
         for _ in range(_MAX_STEPS if is_logistic else 1):
-            weighted = current.withColumns({"w": n * variance, "v": F.array_append("terms", response)})
-            slopes, effects = _solve(weighted, len(terms) + 1, scratch)
+            slopes, effects = _solve(current.withColumns(weighting), len(terms) + 1, scratch)
             change = np.abs(np.subtract(slopes, fit.slopes or np.inf)).max()
             fit = _Fit(fit.terms, slopes, effects, n_nodes)
             current = fit.with_linear(cells)

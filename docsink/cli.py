@@ -27,7 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _load(chosen: argparse.Namespace) -> None:
-    path = chosen.settings if "://" in chosen.settings else f"file:{Path(chosen.settings).resolve()}"
+    is_url = "://" in chosen.settings
+    path = chosen.settings if is_url else f"file:{Path(chosen.settings).resolve()}"
     print(json.dumps(load_settings_file(build_session(), path, chosen.dry_run)))
 
 

@@ -115,7 +115,7 @@ def as_double(value: Column) -> Column:
 
 
 def as_json(value: Column) -> Column:
-    """Any value as JSON text of its own, with its numbers as written; null if a key repeats in it."""
+    """Any value as JSON text, with its numbers as written; null if a key repeats in it."""
     is_scalar = value.startswith(":") | value.endswith(":")
     tagged = F.when(is_scalar, F.btrim(F.to_json(F.array(value)), F.lit("[]"))).otherwise(value)
     untagged = F.regexp_replace(tagged, rf'(?s)("):({_STRING_CONTENT}")|"([^"]*):"', "$1$2$3")

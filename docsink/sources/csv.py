@@ -55,7 +55,7 @@ class Dialect:
         marks += [" "] * self.trim_if_not_quoted
         if any(len(mark) != 1 for mark in marks) or len(set(marks)) < len(marks):
             raise LoadRefused(
-                "dialect", "delimiter, quote, escape and padding must be different single characters"
+                "dialect", "delimiter, quote, escape and padding must be distinct single characters"
             )
 
     @property

@@ -25,12 +25,13 @@ def read_lines(spark: SparkSession, path: str, after: str | None = None) -> Data
 def read_inbox(spark: SparkSession, folder: str, prefix: str = "", after: str = "") -> DataFrame:
     """As :func:`read_lines`, with each ``file_path`` relative to ``folder``.
 
-    Only the files whose path starts with ``prefix`` and sorts after ``after``, bytewise, are opened.
+    Only files whose path starts with ``prefix`` and sorts after ``after``, bytewise, are opened.
     """
     # Spark gives a path as a URL, in which a plus is not a blank.
     absolute = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     relative = F.substr(absolute, F.lit(len(qualified(spark, folder).rstrip("/")) + 2))
-    return _numbered_lines(spark, folder, relative, relative.startswith(prefix) & (relative > after))
+    wanted = relative.startswith(prefix) & (relative > after)
+    return _numbered_lines(spark, folder, relative, wanted)
 
 
 def _numbered_lines(spark: SparkSession, path: str, file_path: Column, wanted: Column) -> DataFrame:
@@ -47,7 +48,8 @@ def _numbered_lines(spark: SparkSession, path: str, file_path: Column, wanted: C
         F.col("value").alias("raw_line"),
     )
     lines, split = materialize(lines, "lines"), ["file_path", "split_start"]
-    lines_before = preceding(F.col("n_lines"), Window.partitionBy("file_path").orderBy("split_start"))
+    along_file = Window.partitionBy("file_path").orderBy("split_start")
+    lines_before = preceding(F.col("n_lines"), along_file)
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("n_lines"), F.min("read_order").alias("first"))

@@ -129,7 +129,8 @@ def test_a_filter_on_the_path_loses_no_line_of_files_with_several_splits(spark,
     Record(spark, f"{state}/last-path").write(f"file:{inbox}/a")
     parse = partial(parse_csv_lines, fields=fields, dialect=Dialect(header_lines=0))
     lines = read_lines(spark, str(inbox))
-    assert load_new_files(spark, lambda _: lines, parse, store, LoadOptions("a"), state)[1] == 29_000
+    run = load_new_files(spark, lambda _: lines, parse, store, LoadOptions("a"), state)
+    assert run.inserted == 29_000
 
 
 @pytest.mark.parametrize(
@@ -166,7 +167,8 @@ def test_records_from_lines_are_those_of_the_whole_file(spark, tmp_path, monkeyp
 def test_json_fields_keep_their_digits_and_survive_a_repeated_key(spark, file_with):
     kept = ['{"a":[1e400,0.12345678901234567890123,":7:","\\""]}', "1.50", '"[x]"', "true", "[]"]
     lines = [f'{{"id":1,"j":0,"id":2,"j": {value}}}' for value in (*kept, "null", '{"a":1,"a":2}')]
-    parsed = read_jsonl(spark, file_with("\n".join(lines)), [Field("id", "long"), Field("j", "json")])
+    fields = [Field("id", "long"), Field("j", "json")]
+    parsed = read_jsonl(spark, file_with("\n".join(lines)), fields)
     expected = [*[(None, 2, value) for value in (*kept, None)], ("bad_value", None, None)]
     assert [row[3:] for row in sorted(rows_of(parsed))] == expected
 

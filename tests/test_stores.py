@@ -99,7 +99,7 @@ def test_merging_small_folders_leaves_a_large_one_alone(spark, store):
 
 
 def test_a_stopped_insert_keeps_its_full_requests(spark, store):
-    refusing = Endpoint(lambda: FailingRequests(lambda _, batch_no: [400 if batch_no == 5 else 200]))
+    refusing = Endpoint(lambda: FailingRequests(lambda _, number: [400 if number == 5 else 200]))
     rows, options = spark.range(0, 100, 1, 1), LoadOptions("shop", bulk_actions=10)
     with pytest.raises(LoadStopped):
         load(rows, IndexStore(spark, store.root, refusing), options)
