@@ -41,12 +41,15 @@ def upsert(existing: DataFrame, incoming: DataFrame, order_by: Sequence[str]) ->
 
     The last write of an id replaces the whole document; fields are never merged. Rows without an
     id are added as in :func:`append`. ``n_writes`` counts each document's incoming rows.
-    Each side is read once, into a single aggregation.
+    Both sides meet in a single aggregation, which the rows without an id bypass.
     """
-    both = append(existing, incoming.withColumn("_incoming", F.lit(True))).drop("n_writes")
-    n_writes = F.count("_incoming").alias("n_writes")
-    merged = latest_per_key(both, ["doc_id"], ["_incoming", *order_by], n_writes)
-    return merged.select(*map(column, both.columns), "n_writes").drop("_incoming")
+    has_id = F.col("doc_id").isNotNull()
+    keyed = incoming.where(has_id).withColumns({"generated": F.lit(False), "_new": F.lit(True)})
+    both = _with_generated(existing).unionByName(keyed, allowMissingColumns=True).drop("n_writes")
+    n_writes = F.count("_new").alias("n_writes")
+    merged = latest_per_key(both, ["doc_id"], ["_new", *order_by], n_writes)
+    merged = merged.select(*map(column, both.columns), "n_writes").drop("_new")
+    return append(merged, incoming.where(~has_id).withColumn("n_writes", F.lit(1).cast("long")))
 
 
 def append(existing: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -54,9 +57,14 @@ def append(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
     Incoming rows without an id get a fresh one, so appending the same rows twice doubles them.
     """
-    if "generated" not in existing.columns:
-        existing = existing.withColumn("generated", F.lit(False))
-    return existing.unionByName(with_generated_ids(incoming), allowMissingColumns=True)
+    added = with_generated_ids(incoming)
+    return _with_generated(existing).unionByName(added, allowMissingColumns=True)
+
+
+def _with_generated(existing: DataFrame) -> DataFrame:
+    if "generated" in existing.columns:
+        return existing
+    return existing.withColumn("generated", F.lit(False))
 
 
 def with_generated_ids(documents: DataFrame) -> DataFrame:
