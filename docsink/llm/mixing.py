@@ -198,17 +198,14 @@ def _last_drawn(units: DataFrame) -> DataFrame:
     bucket = F.floor(place * F.ceil(F.sqrt(n_docs))).alias("bucket")
     ranked = units.select("stratum", "n_drawn", bucket, _rank_key().alias("key"))
 
-    before = preceding(F.col("count"), Window.partitionBy("stratum").orderBy("bucket"))
-    last_buckets = (
-        ranked.groupBy("stratum", "n_drawn", "bucket")
-        .count()
-        .select("stratum", "bucket", "count", (n_drawn - before).alias("place"))
-        .where(F.col("place").between(1, F.col("count")))
-    )
-    number = F.row_number().over(Window.partitionBy("stratum", "bucket").orderBy("key"))
-    return (
-        ranked.join(last_buckets, ["stratum", "bucket"])
-        .withColumn("number", number)
-        .where(F.col("number") == F.col("place"))
-        .select("stratum", F.col("key").alias("last_drawn"))
-    )
+    buckets = ranked.groupBy("stratum", n_drawn.alias("place"), "bucket").count()
+    in_last_bucket = ranked.join(_holding_place(buckets, "bucket"), ["stratum", "bucket"])
+    keys = in_last_bucket.groupBy("stratum", "place", "key").count()
+    return _holding_place(keys, "key").select("stratum", F.col("key").alias("last_drawn"))
+
+
+def _holding_place(counts: DataFrame, value: str) -> DataFrame:
+    """Per stratum, the ``value`` of the row at ``place`` from 1, and its place among its equals."""
+    before = preceding(F.col("count"), Window.partitionBy("stratum").orderBy(value))
+    placed = counts.withColumn("place", F.col("place") - before)
+    return placed.where(F.col("place").between(1, F.col("count"))).drop("count")
