@@ -25,9 +25,9 @@ from docsink.llm.text import shingle_at, shingle_starts, words_of
 # Case and punctuation say nothing about a license.
 _WORD = r"[\p{L}\p{N}]+"
 _SHINGLE_WORDS = 2
-# A window has this many shingles, and shares one with the next.
-_WINDOW = 4
-_STRIDE = 3
+# Windows in shingles. Neighbours share one, so any two shingles in a row lie in some window.
+_TEXT_WINDOW = 4
+_TEMPLATE_WINDOW = 2
 # The band table is broadcast, so its size is checked.
 MAX_BAND_ROWS = 2_000_000
 
@@ -46,17 +46,18 @@ class LicenseScan:
     max_miss: float = 1e-3
 
     def __post_init__(self) -> None:
-        if not (0.8 <= self.min_containment <= 1 and 0 < self.max_miss < 1 and self.band_rows > 0):
-            raise ValueError("containment must be from 0.8 to 1, and max_miss between 0 and 1")
+        if not (0.7 <= self.min_containment <= 1 and 0 < self.max_miss < 1 and self.band_rows > 0):
+            raise ValueError("containment must be from 0.7 to 1, and max_miss between 0 and 1")
 
     @property
     def bands(self) -> int:
-        """Enough bands for two windows with a Jaccard similarity of one half.
+        """Enough bands for the least similar pair of windows that a match must have.
 
-        A changed word breaks two shingles, so a match keeps a run of four, or all of a shorter
-        template. Wherever that run falls, some pair of windows is at least that similar.
+        An edited notice that keeps over two thirds of its shingles keeps two in a row. They make
+        up one of the template's windows, and at least half of one of the text's.
         """
-        return math.ceil(math.log(self.max_miss) / math.log(1 - 0.5**self.band_rows))
+        similarity = _TEMPLATE_WINDOW / _TEXT_WINDOW
+        return math.ceil(math.log(self.max_miss) / math.log(1 - similarity**self.band_rows))
 
 
 def scan_licenses(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFrame:
@@ -110,42 +111,56 @@ def _template_table(spark: SparkSession, scan: LicenseScan) -> DataFrame:
     return table.select("template", "license", _words("text"))
 
 
-def _bands(texts: DataFrame, scan: LicenseScan, stride: int) -> DataFrame:
-    """One row per window and band, with the window's ``start`` and the ``band_key``.
+def _bands(texts: DataFrame, scan: LicenseScan, width: int) -> DataFrame:
+    """One row per window of ``width`` shingle ``hashes`` and band: its ``start`` and ``band_key``.
 
     From the first generator on there is no lambda, so Spark compiles these steps and the join
     after them into one loop, which never copies a text's arrays.
     """
     hashes, start, band = F.col("hashes"), F.col("start"), F.col("band")
-    last = F.greatest(F.size(hashes) - _WINDOW, F.lit(0))
-    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(stride)), F.array(last))
+    starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - 2, F.lit(0)), F.lit(width - 1))
 
     def min_hash(row: int) -> Column:
         seed = F.hash(band * scan.band_rows + row)
-        places = (F.least(start + offset, F.size(hashes) - 1) for offset in range(_WINDOW))
+        places = (F.least(start + offset, F.size(hashes) - 1) for offset in range(width))
         return F.least(*[F.hash(hashes[place].bitwiseXOR(seed)) for place in places])
 
-    key = F.xxhash64(*map(min_hash, range(scan.band_rows)))
     return (
         evaluate_once(texts, "hashes", _each_shingle(F.col("words"), F.hash))
         .withColumn("start", F.explode(starts))
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(scan.bands - 1))))
-        .withColumn("band_key", key)
+        .withColumn("band_key", F.xxhash64(*map(min_hash, range(scan.band_rows))))
     )
 
 
 def _candidates(docs: DataFrame, templates: DataFrame, scan: LicenseScan) -> DataFrame:
-    """``doc_id``, ``template``, and the words ``near`` a collision, which start at ``from``."""
-    index = _bands(templates, scan, stride=1).select(
-        "band_key", "template", F.col("start").alias("offset"), F.size("words").alias("length")
+    """``doc_id``, ``template``, and the words ``near`` a collision, which start at ``from``.
+
+    One common shingle such as "of the" can make bands collide. Only where both shingles of the
+    template's window are in the text's is it worth cutting out an excerpt.
+    """
+
+    def pair_at(start: Column) -> Column:
+        return F.xxhash64(*shingle_at(F.col("hashes"), start, _TEMPLATE_WINDOW))
+
+    start, length = F.col("start"), F.col("length")
+    index = _bands(templates, scan, _TEMPLATE_WINDOW).select(
+        "band_key",
+        "template",
+        start.alias("offset"),
+        pair_at(start).alias("pair"),
+        F.size("words").alias("length"),
     )
-    # Similar windows need not start together, and edits shift a match by up to a fifth of it.
-    slack = _WINDOW // 2 + F.floor(F.col("length") / 5).cast("int")
-    first = F.greatest(F.col("start") - F.col("offset") - slack, F.lit(0))
-    near = F.array_join(F.slice("words", first + 1, F.col("length") + 2 * slack), " ")
+    places = (start + shift for shift in range(_TEXT_WINDOW - _TEMPLATE_WINDOW + 1))
+    place = F.coalesce(*[F.when(pair_at(place) == F.col("pair"), place) for place in places])
+    # Words that were added or left out shift the rest of a match.
+    slack = F.round(length * (1 - scan.min_containment)).cast("int")
+    first = F.greatest(place - F.col("offset") - slack, F.lit(0))
+    near = F.array_join(F.slice("words", first + 1, length + 2 * slack), " ")
     return (
-        _bands(docs.select("doc_id", _words("text")), scan, _STRIDE)
+        _bands(docs.select("doc_id", _words("text")), scan, _TEXT_WINDOW)
         .join(F.broadcast(index), "band_key")
+        .where(place.isNotNull())
         .select("doc_id", "template", first.alias("from"), near.alias("near"))
         .distinct()
     )
