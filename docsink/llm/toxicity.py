@@ -44,7 +44,8 @@ _STEPS = 250
 _STEP_SIZE = 0.3
 # A candidate is clear if chance is this unlikely to give its like among all features.
 _CLEAR_BELOW = 0.01
-_CLEAR_PENALTY = 0.03
+# The L1 penalty grows with the root of the toxic examples; doubtful features pay more on top.
+_PENALTY = 0.005
 _DOUBTFUL_PENALTY = 0.5
 # The evidence at which a sentence is as likely toxic as not.
 _EVEN_ODDS = 8.0
@@ -255,8 +256,8 @@ def _maximize_likelihood(
     momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
         evidence = np.bincount(sentence_no, weights[feature_no])
-        if_clear = slopes(evidence, _HIDDEN_SHARE) + _CLEAR_PENALTY
-        gradient = np.where(is_clear, if_clear, slopes(evidence, 0) + _DOUBTFUL_PENALTY)
+        gradient = np.where(is_clear, slopes(evidence, _HIDDEN_SHARE), slopes(evidence, 0))
+        gradient += _PENALTY * np.sqrt(is_toxic.sum()) + _DOUBTFUL_PENALTY * ~is_clear
         momentum += 0.2 * (gradient - momentum)
         scale += 0.1 * (gradient**2 - scale)
         size = _STEP_SIZE * min(1, 4 * (1 - step / _STEPS))
