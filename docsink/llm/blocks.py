@@ -21,8 +21,12 @@ from pyspark.sql.types import StructType
 
 from docsink.operators.arrow import Chunks, map_chunks
 
+GroupFunction = Callable[[pa.Table], Chunks]
+
 # What a text counts for beside its words, so that empty texts cannot fill the memory.
 ROW_POSITIONS = 16
+# Very long words count as one position for every so many characters.
+_POSITION_CHARS = 16
 _MAX_WORDS = 500_000
 
 
@@ -43,12 +47,12 @@ class Block:
 
 def blocks_of(chunks: Chunks, split: Callable[[str], list[str]], size: int) -> Iterator[Block]:
     """Blocks of rows of ``kept`` and ``text``; each closes with the text that reaches ``size``."""
-    numbers = count(TaskContext.get().partitionId() << 32)
-    builder = _BlockBuilder()
+    numbers, builder = block_numbers(), _BlockBuilder()
     for chunk in chunks:
         start = 0
         for end, text in enumerate(chunk["text"], 1):
-            is_full = builder.add(split(text.as_py() or ""), size)
+            builder.add(text.as_py() or "", split)
+            is_full = builder.is_full(size)
             if is_full or end == chunk.num_rows:
                 # A copy, since a slice would hold on to the chunk's texts.
                 builder.kept.append(chunk["kept"].take(np.arange(start, end)))
@@ -58,6 +62,21 @@ def blocks_of(chunks: Chunks, split: Callable[[str], list[str]], size: int) -> I
                 builder = _BlockBuilder()
     if builder.kept:
         yield builder.finish(next(numbers))
+    pa.default_memory_pool().release_unused()
+
+
+def block_numbers() -> Iterator[int]:
+    """Numbers that no other task of the stage uses."""
+    return count(TaskContext.get().partitionId() << 32)
+
+
+def frequent_first(words: pa.Array, slots: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The same positions with the most frequent words in the lowest slots, which pack best."""
+    frequency = np.zeros(len(words), np.int64)
+    np.add.at(frequency, slots, 1)
+    by_frequency = [("n", "descending"), ("word", "ascending")]
+    order = pc.sort_indices(pa.table({"n": frequency, "word": words}), by_frequency)
+    return words.take(order), np.argsort(order.to_numpy()).astype(np.int32)[slots]
 
 
 class _BlockBuilder:
@@ -67,26 +86,24 @@ class _BlockBuilder:
         self._slots: list[np.ndarray] = []
         self._size = 0
 
-    def add(self, words: list[str], full_size: int) -> bool:
+    def add(self, text: str, split: Callable[[str], list[str]]) -> None:
+        words = split(text)
         self._slots.append(np.fromiter(map(self._slot_of.__getitem__, words), np.int32, len(words)))
-        self._size += len(words) + ROW_POSITIONS
-        return self._size >= full_size or len(self._slot_of) >= _MAX_WORDS
+        self._size += max(len(words), len(text) // _POSITION_CHARS) + ROW_POSITIONS
+
+    def is_full(self, size: int) -> bool:
+        return self._size >= size or len(self._slot_of) >= _MAX_WORDS
 
     def finish(self, number: int) -> Block:
         words = pa.array(list(self._slot_of), pa.string())
         self._slot_of.clear()
         lengths, slots = np.array(list(map(len, self._slots))), np.concatenate(self._slots)
         self._slots.clear()
-        frequency = np.zeros(len(words), np.int64)
-        np.add.at(frequency, slots, 1)
-        by_frequency = [("n", "descending"), ("word", "ascending")]
-        order = pc.sort_indices(pa.table({"n": frequency, "word": words}), by_frequency)
-        slots = np.argsort(order.to_numpy()).astype(np.int32)[slots]
-        return Block(number, pa.concat_arrays(self.kept), lengths, words.take(order), slots)
+        return Block(number, pa.concat_arrays(self.kept), lengths, *frequent_first(words, slots))
 
 
 def map_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.Table], Chunks], schema: StructType | str
+    rows: DataFrame, key: str, function: GroupFunction, schema: StructType | str
 ) -> DataFrame:
     """As ``groupBy(key).applyInArrow``, for an integer key whose groups have a bounded size.
 
@@ -96,10 +113,20 @@ def map_groups(
     return map_chunks(grouped, partial(_each_group, key, function), schema)
 
 
-def _each_group(key: str, function: Callable[[pa.Table], Chunks], chunks: Chunks) -> Chunks:
-    runs = (chunk[start:end] for chunk in chunks for start, end in equal_runs(chunk[key].to_numpy()))
+def map_blocks(stored: DataFrame, function: GroupFunction, schema: StructType | str) -> DataFrame:
+    """As :func:`map_groups` by ``block``, for rows that are cheap to read twice.
+
+    Blocks are few and large, so they are dealt out in ranges; hashes would pile some of them up.
+    """
+    grouped = stored.repartitionByRange("block").sortWithinPartitions("block")
+    return map_chunks(grouped, partial(_each_group, "block", function), schema)
+
+
+def _each_group(key: str, function: GroupFunction, chunks: Chunks) -> Chunks:
+    runs = (rows[start:end] for rows in chunks for start, end in equal_runs(rows[key].to_numpy()))
     for _, group in groupby(runs, lambda run: run[key][0].as_py()):
         yield from function(pa.Table.from_batches(list(group)))
+    pa.default_memory_pool().release_unused()
 
 
 def equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -28,7 +28,7 @@ from docsink.llm.blocks import (
     blocks_of,
     equal_runs,
     flattened,
-    map_groups,
+    map_blocks,
     pack,
     unpack,
 )
@@ -42,6 +42,8 @@ BLOCK_POSITIONS = 8_000_000
 _WORDS_PER_PIECE = 8_192
 _POSITIONS_PER_PIECE = 131_072
 _PIECE = "block BIGINT, first INT, words ARRAY<STRING>, lengths BINARY, slots BINARY"
+_LEXICON = "word STRING, ids ARRAY<INT>"
+_BLOCK_IDS = "block BIGINT, n_ids BINARY, ids BINARY"
 # Decoding looks up this many neighbouring tokens in one row, which leaves fewer to concatenate.
 _TOKENS_PER_ROW = 8
 
@@ -69,16 +71,15 @@ def encode(
     slots = slots.select("block", (F.col("first") + F.col("offset")).alias("slot"), "word")
     with Scratch(docs.sparkSession) as scratch:
         distinct, merge = slots.select("word").distinct(), partial(_merge_words, vocabulary)
-        lexicon = scratch.table(map_chunks(distinct, merge, "word STRING, ids ARRAY<INT>"), "lexicon")
+        lexicon = scratch.table(map_chunks(distinct, merge, _LEXICON), "lexicon")
         slot_ids = scratch.table(slots.join(lexicon, "word").drop("word"), "slot-ids")
         scratch.drop(lexicon)
-        block_ids = map_groups(slot_ids, "block", _pack_ids, "block BIGINT, n_ids BINARY, ids BINARY")
-        block_ids = materialize(block_ids, "block-ids")
+        block_ids = materialize(map_blocks(slot_ids, _pack_ids, _BLOCK_IDS), "block-ids")
 
     positions = blocks.where(F.col("slots").isNotNull()).drop("first", "words")
     both = positions.unionByName(block_ids, allowMissingColumns=True)
     result = StructType().add("kept", kept).add("ids", ArrayType(IntegerType()))
-    return _unbundle(map_groups(both, "block", _reassemble, result), keep, "ids")
+    return _unbundle(map_blocks(both, _reassemble, result), keep, "ids")
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -93,10 +94,10 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     keep = [name for name in tokens.columns if name not in ("ids", "decoded")]
     ids = F.coalesce("ids", F.array().cast("array<int>")).alias("ids")
-    given = evaluate_once(tokens.select(_bundle(keep).alias("given"), ids), "kept", F.array("given"))
+    given = tokens.select(_bundle(keep).alias("given"), ids)
     start, n_ids = F.col("start"), F.size("ids")
     starts = F.sequence(F.lit(0), F.greatest(n_ids - 1, F.lit(0)), F.lit(_TOKENS_PER_ROW))
-    joined = given.withColumn("start", F.explode(starts))
+    joined = evaluate_once(given, "kept", F.array("given")).withColumn("start", F.explode(starts))
 
     table, parts = F.broadcast(token_table(tokens.sparkSession, vocabulary)), []
     for offset in range(_TOKENS_PER_ROW):
@@ -173,7 +174,8 @@ def _reassemble(block: pa.Table) -> Chunks:
         if slots.is_valid:
             by_position = slot_ids.take(unpack(slots))
             bounds = by_position.offsets.to_numpy()[np.append(0, unpack(lengths).cumsum())]
-            yield pa.record_batch({"kept": kept.values, "ids": as_lists(by_position.values, bounds)})
+            by_text = as_lists(by_position.values, bounds)
+            yield pa.record_batch({"kept": kept.values, "ids": by_text})
 
 
 def _concatenate(chunks: Chunks) -> Chunks:
