@@ -17,7 +17,7 @@ from docsink.jobs.data import read_table
 from docsink.llm.jobs import SOURCE_WEIGHTS
 from docsink.llm.language import UNDETERMINED
 from docsink.llm.mixing import repeating_weights
-from docsink.llm.text import word_count
+from docsink.llm.text import or_empty, word_count
 from docsink.session import build_session
 from docsink.storage import Scratch, materialize
 
@@ -63,10 +63,20 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``lang``, ``source``, ``ids`` and ``n_tokens`` for every row, copies included.
 
-    A null or empty text has no ids.
+    The ids are decoded again: ``decoded_sha256`` is the digest of the result, and ``lossless``
+    tells whether it is that of the text. A null or empty text has no ids.
     """
-    tokens = llm.encode(docs, llm.read_vocabulary(), keep=("doc_id", "lang", "source"))
-    return tokens.withColumn("n_tokens", F.size("ids").cast("long"))
+    vocabulary, described = llm.read_vocabulary(), ["doc_id", "lang", "source"]
+    digested = docs.select(*described, "text", F.sha2(or_empty("text"), 256).alias("expected"))
+    tokens = llm.encode(digested, vocabulary, keep=[*described, "expected"])
+    decoded = llm.decode(tokens.withColumn("tokens", F.col("ids")), vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).select(
+        *described,
+        F.col("tokens").alias("ids"),
+        F.size("tokens").cast("long").alias("n_tokens"),
+        "decoded_sha256",
+        (F.col("decoded_sha256") == F.col("expected")).alias("lossless"),
+    )
 
 
 STAGES = [
