@@ -24,12 +24,24 @@ from pyspark.sql.types import ArrayType, StructType
 from xxhash import xxh64_intdigest
 
 from docsink.functions.columns import total
-from docsink.llm.blocks import as_lists, blocks_of, flattened, map_groups, pack, run_bounds, unpack
+from docsink.llm.blocks import (
+    as_lists,
+    block_numbers,
+    equal_runs,
+    flattened,
+    frequent_first,
+    map_blocks,
+    map_groups,
+    pack,
+    run_bounds,
+    unpack,
+)
+from docsink.llm.text import or_empty
 from docsink.operators.arrow import Chunks, map_chunks
 from docsink.storage import Scratch, materialize
 
-# Ends each text, and is the context of its first word. No word has a blank in it.
-BOUNDARY = " "
+# Ends each text, and is the context of its first word. No lower-cased word can equal it.
+BOUNDARY = "END"
 
 _BLOCK = "block BIGINT, n_tokens BIGINT, lengths BINARY, words ARRAY<BIGINT>, slots BINARY"
 _COUNTS = "partition BIGINT, ngrams ARRAY<BIGINT>, counts ARRAY<BIGINT>"
@@ -41,19 +53,19 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 class Backoff:
     """N-grams of up to ``order`` lower-cased words, and the factor for each step of backing off.
 
-    The other fields change no score. A task holds ``block_tokens`` tokens or about
+    The other fields change no score. A task holds ``block_bytes`` of text or about
     ``partition_ngrams`` n-grams at a time. The partitions are shuffled in ``waves``, one after
     another, which divides the scratch space that the executors need.
     """
 
     order: int = 3
     alpha: float = 0.4
-    block_tokens: int = 1_500_000
+    block_bytes: int = 10_000_000
     partition_ngrams: int = 1_000_000
     waves: int = 4
 
     def __post_init__(self) -> None:
-        sizes = (self.order, self.block_tokens, self.partition_ngrams, self.waves)
+        sizes = (self.order, self.block_bytes, self.partition_ngrams, self.waves)
         if min(sizes) < 1 or not 0 < self.alpha <= 1:
             raise ValueError("alpha must be above 0 and at most 1, and all else positive")
 
@@ -79,9 +91,9 @@ def backoff_scores(
         if corpus is not None:
             texts = corpus.select(F.lit(0).alias("doc_id"), "text")
             counted = scratch.table(_tokenize(texts, backoff), "tokens")
-        (n_tokens,), (n_scored,) = (side.agg(total("n_tokens")).first() for side in (counted, scored))
-        n_partitions = math.ceil(max(n_tokens, n_scored, 1) / backoff.partition_ngrams)
-        model = _Model(backoff, n_tokens, int(corpus is None), n_partitions)
+        n_tokens = {side: side.agg(total("n_tokens")).first()[0] for side in {counted, scored}}
+        n_partitions = math.ceil(max(*n_tokens.values(), 1) / backoff.partition_ngrams)
+        model = _Model(backoff, n_tokens[counted], int(corpus is None), n_partitions)
 
         found = []
         for wave in range(min(backoff.waves, n_partitions)):
@@ -89,13 +101,13 @@ def backoff_scores(
             counts = scratch.table(counts, "ngram-counts")
             wanted = model.explode(scored, wave).drop("counts")
             both = wanted.unionByName(counts, allowMissingColumns=True)
-            found.append(scratch.table(map_groups(both, "partition", _join, _FOUND), "found-counts"))
+            found.append(scratch.table(map_groups(both, "partition", _join, _FOUND), "found"))
             scratch.drop(counts)
 
         both = scored.unionByName(reduce(DataFrame.union, found), allowMissingColumns=True)
         sums = StructType.fromDDL("n_tokens BIGINT, log_score DOUBLE, n_backoffs BIGINT")
         sums.add("doc_id", docs.select("doc_id").schema[0].dataType)
-        scores = map_groups(both, "block", model.sum_per_document, sums)
+        scores = map_blocks(both, model.sum_per_document, sums)
         perplexity = F.exp(-F.col("log_score") / F.col("n_tokens")).alias("perplexity")
         scores = scores.select("doc_id", "n_tokens", "log_score", perplexity, "n_backoffs")
         return materialize(scores, "backoff-scores")
@@ -105,26 +117,33 @@ def _tokenize(docs: DataFrame, backoff: Backoff) -> DataFrame:
     """One row per block, with the hashes of its ``words`` and the ``doc_ids`` of its texts."""
 
     def to_rows(chunks: Chunks) -> Chunks:
-        for block in blocks_of(chunks, _tokens_of, backoff.block_tokens):
-            words = map(xxh64_intdigest, block.words.cast(pa.binary()).to_pylist())
-            yield pa.record_batch(
-                {
-                    "block": [block.number],
-                    "n_tokens": [len(block.slots)],
-                    "lengths": [pack(block.lengths)],
-                    "words": as_lists(np.fromiter(words, np.uint64).view(np.int64)),
-                    "slots": [pack(block.slots)],
-                    "doc_ids": as_lists(block.kept),
-                }
-            )
-
-    texts = docs.select(F.col("doc_id").alias("kept"), "text")
-    schema = StructType.fromDDL(_BLOCK).add("doc_ids", ArrayType(texts.schema["kept"].dataType))
+        numbers = block_numbers()
+        for chunk in chunks:
+            bytes_so_far = pc.binary_length(chunk["text"]).to_numpy().cumsum()
+            for start, end in equal_runs(bytes_so_far // backoff.block_bytes):
+                yield _block_row(next(numbers), chunk[start:end])
+
+    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    schema = StructType.fromDDL(_BLOCK).add("doc_ids", ArrayType(texts.schema[0].dataType))
     return map_chunks(texts, to_rows, schema)
 
 
-def _tokens_of(text: str) -> list[str]:
-    return [*text.lower().split(), BOUNDARY]
+def _block_row(number: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+    ended = pc.binary_join_element_wise(pc.utf8_lower(docs["text"].cast("string")), BOUNDARY, " ")
+    tokens = pc.utf8_split_whitespace(pc.utf8_ltrim_whitespace(ended))
+    encoded = tokens.flatten().dictionary_encode()
+    words, slots = frequent_first(encoded.dictionary, encoded.indices.to_numpy())
+    hashes = np.fromiter(map(xxh64_intdigest, np.asarray(words.cast(pa.binary()))), np.uint64)
+    return pa.record_batch(
+        {
+            "block": [number],
+            "n_tokens": [len(slots)],
+            "lengths": [pack(tokens.value_lengths().to_numpy())],
+            "words": as_lists(hashes.view(np.int64)),
+            "slots": [pack(slots)],
+            "doc_ids": as_lists(docs["doc_id"]),
+        }
+    )
 
 
 class _Tokens:
@@ -230,7 +249,7 @@ class _Model:
 
 
 def _join(partition: pa.Table) -> Chunks:
-    """Left-join the blocks' n-grams in one partition to its count table, the row without a block."""
+    """Left-join the n-grams in one partition to its count table, the row without a block."""
     is_wanted = partition["block"].is_valid()
     wanted, table = partition.filter(is_wanted), partition.filter(pc.invert(is_wanted))
     known, counts = (np.append(flattened(table[name]), 0) for name in ("ngrams", "counts"))

@@ -37,15 +37,15 @@ def plain_scores(rows, corpus=None, order=3, alpha=0.4):
 
 
 def assert_scores(scored, expected):
-    actual = sorted(rows_of(scored), key=lambda row: str(row[0]))
-    for row, (*key, log_score) in zip(actual, sorted(expected, key=lambda r: str(r[0])), strict=True):
+    actual, wanted = (sorted(rows, key=lambda r: str(r[0])) for rows in (rows_of(scored), expected))
+    for row, (*key, log_score) in zip(actual, wanted, strict=True):
         assert list(row[:2]) == key
         assert row[2:4] == pytest.approx((log_score, math.exp(-log_score / row[1])))
 
 
 @pytest.mark.parametrize(
     "backoff",
-    [Backoff(order=1), Backoff(order=5, alpha=0.7, block_tokens=300, partition_ngrams=4_000, waves=2)],
+    [Backoff(order=1), Backoff(5, alpha=0.7, block_bytes=900, partition_ngrams=4_000, waves=2)],
 )
 def test_odd_texts_score_as_defined_however_they_are_partitioned(odd_docs, odd_rows, backoff):
     expected = plain_scores(odd_rows, None, backoff.order, backoff.alpha)
