@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -104,7 +104,7 @@ def _template_table(spark: SparkSession, scan: LicenseScan) -> DataFrame:
     listed = F.from_json(F.lit(json.dumps(scan.templates)), "ARRAY<ARRAY<STRING>>")
     table = spark.range(0, 1, 1, 1).select(F.posexplode(listed).alias("template", "pair"))
     table = table.selectExpr("template", "pair[0] AS license", "pair[1] AS text")
-    lengths = [len(regex.findall(_WORD, text)) for _, text in scan.templates]
+    lengths = [len(re.findall(r"[^\W_]+", text)) for _, text in scan.templates]
     if min(lengths, default=0) <= _SHINGLE_WORDS or sum(lengths) * scan.bands > MAX_BAND_ROWS:
         most = MAX_BAND_ROWS // scan.bands
         raise ValueError(f"templates need three words each, and at most {most} in all")

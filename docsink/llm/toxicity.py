@@ -40,16 +40,17 @@ _ALWAYS_ENDS = "\n\r。！？"
 # A feature is a candidate if its documents are toxic more often than chance explains.
 _MIN_TOXIC_DOCS = 2
 _MIN_LOG_LIKELIHOOD_RATIO = 3.5
-_STEPS = 250
-_STEP_SIZE = 0.3
 # A candidate is clear if chance is this unlikely to give its like among all features.
 _CLEAR_BELOW = 0.01
+
+_STEPS = 250
+_STEP_SIZE = 0.3
+_HIDDEN_SHARE = 0.7
 # The L1 penalty grows with the root of the toxic examples; doubtful features pay more on top.
 _PENALTY = 0.005
 _DOUBTFUL_PENALTY = 0.5
 # The evidence at which a sentence is as likely toxic as not.
 _EVEN_ODDS = 8.0
-_HIDDEN_SHARE = 0.7
 # About the chance of a toxic label that no sentence explains.
 _LEAK = 0.01
 

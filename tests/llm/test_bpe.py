@@ -1,5 +1,6 @@
 """Byte-level BPE against the tiktoken library, and as a round trip."""
 
+import os
 from hashlib import sha256
 
 import numpy as np
@@ -9,6 +10,7 @@ import tiktoken
 from hypothesis import given
 from hypothesis import settings as trials
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from docsink.llm import decode, encode, jobs, read_vocabulary
 from docsink.llm.blocks import pack, unpack
@@ -63,6 +65,19 @@ def test_a_table_without_words_keeps_its_rows(spark, vocabulary, rows):
     assert_same_rows(rows_of(decoded), [(doc_id, b"") for doc_id, _ in rows])
 
 
+def test_a_task_that_is_lost_and_reads_in_another_order_changes_nothing(spark, vocabulary):
+    def lost_once(chunks):
+        is_first_attempt = TaskContext.get().attemptNumber() == 0
+        yield from (chunk if is_first_attempt else chunk[::-1] for chunk in chunks)
+        if is_first_attempt:
+            os._exit(1)
+
+    docs = spark.range(0, 200, 1, 2).selectExpr("id AS doc_id", "repeat(id || ' w', id) AS text")
+    tokens = encode(docs.mapInArrow(lost_once, docs.schema), vocabulary, block_positions=2_000)
+    decoded = decode(tokens, vocabulary).selectExpr("doc_id", "string(decoded)")
+    assert_same_rows(rows_of(decoded), rows_of(docs))
+
+
 def test_decoding_needs_no_shuffle_and_marks_unknown_ids(spark, vocabulary):
     half_a_character = vocabulary.ranks[b"\xc3"]
     lists = [None, [], [half_a_character], [0] * 20 + [99_999], [0, None], [-1]]
