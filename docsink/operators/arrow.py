@@ -52,3 +52,11 @@ def without_stalls(transform: Callable[[Chunks], Chunks], chunks: Chunks) -> Chu
             finally:
                 written.set()
             reading.result()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; a worker would keep it while it waits for a task."""
+    pa.default_memory_pool().release_unused()
+    # This one also trims the C heap, in which NumPy's arrays live.
+    pa.system_memory_pool().release_unused()
