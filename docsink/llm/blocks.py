@@ -62,7 +62,6 @@ def blocks_of(chunks: Chunks, split: Callable[[str], list[str]], size: int) -> I
                 builder = _BlockBuilder()
     if builder.kept:
         yield builder.finish(next(numbers))
-    pa.default_memory_pool().release_unused()
 
 
 def block_numbers() -> Iterator[int]:
@@ -126,7 +125,6 @@ def _each_group(key: str, function: GroupFunction, chunks: Chunks) -> Chunks:
     runs = (rows[start:end] for rows in chunks for start, end in equal_runs(rows[key].to_numpy()))
     for _, group in groupby(runs, lambda run: run[key][0].as_py()):
         yield from function(pa.Table.from_batches(list(group)))
-    pa.default_memory_pool().release_unused()
 
 
 def equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from docsink.operators.arrow import release_memory
+
 # Working arrays take up to about a hundred bytes for each character of a run of texts.
 CHARS_PER_RUN = 200_000
 
@@ -77,6 +79,8 @@ def predict_by_runs(
 
     def predict_batch(texts: pa.Array) -> pa.Array:
         runs = runs_of(text.as_py() for text in texts)
-        return pa.concat_arrays([pa.array([], result), *map(predict, runs)])
+        predicted = pa.concat_arrays([pa.array([], result), *map(predict, runs)])
+        release_memory()
+        return predicted
 
     return F.arrow_udf(predict_batch, from_arrow_type(result))(text)
