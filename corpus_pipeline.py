@@ -21,6 +21,8 @@ from docsink.llm.text import or_empty, word_count
 from docsink.session import build_session
 from docsink.storage import Scratch, materialize
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the base rules and those learned from ``labels``.
@@ -37,6 +39,7 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Ambiguous texts go, ties among them, as do those that are null or have no letter, and all if
     no ``lang`` is given at all. A document's own ``lang`` may be null, and is left as it is.
     """
+    _prefer_small_batches(spark)
     identified = llm.with_language(_with_original(docs, "text"), llm.fit_languages(docs))
     is_clear = (F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")
     return identified.where(is_clear).select("original.*")
@@ -66,9 +69,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The ids are decoded again: ``decoded_sha256`` is the digest of the result, and ``lossless``
     tells whether it is that of the text. A null or empty text has no ids.
     """
+    _prefer_small_batches(spark)
     vocabulary, described = llm.read_vocabulary(), ["doc_id", "lang", "source"]
     digested = docs.select(*described, "text", F.sha2(or_empty("text"), 256).alias("expected"))
-    tokens = llm.encode(digested, vocabulary, keep=[*described, "expected"])
+    # Stored, so that no task needs one Python worker to reassemble and another to decode.
+    tokens = materialize(llm.encode(digested, vocabulary, keep=[*described, "expected"]), "tokens")
     decoded = llm.decode(tokens.withColumn("tokens", F.col("ids")), vocabulary)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).select(
         *described,
@@ -104,6 +109,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a megabyte at a time, unless the session has chosen a size.
+
+    Executors keep the buffers of their largest batches, outside the heap. The setting stays in
+    place, since a stage's rows are only computed when its caller writes them.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "1m"))
+
+
 def _with_original(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """The ``columns`` that an operator needs, and the whole row where no result can replace it."""
     return docs.select(F.struct("*").alias("original"), *columns)
