@@ -3,11 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from docsink.llm import decode, read_vocabulary
 from docsink.storage import materialize
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 from tests.llm.texts import ODD_TEXTS, documents_of
 
 COLUMNS = ["doc_id", "text", "lang", "source"]
@@ -67,6 +68,16 @@ def test_the_mix_repeats_documents_and_every_copy_is_encoded(outputs):
     )
 
 
+def test_the_last_stage_needs_one_worker_and_keeps_a_chosen_batch_size(spark, odd_docs, settings):
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings(batch_bytes, "64k")
+    extra = {name: F.lit(name) for name in ("lang", "source", "expected", "tokens", "lossless")}
+    tokens = corpus_pipeline.tokenize(spark, odd_docs.withColumns(extra), "")
+    assert plan_of(tokens).count("MapInArrow") == 1
+    assert tokens.where("lossless").count() == odd_docs.count()
+    assert spark.conf.get(batch_bytes) == "64k"
+
+
 def test_an_empty_corpus_passes_through(spark, corpus_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(f"{corpus_dir}/{name}").limit(0).write.parquet(str(tmp_path / name))
