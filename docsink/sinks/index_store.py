@@ -41,6 +41,8 @@ _WRITE = (
 )
 _KEY = ["index_name", "doc_id"]
 _CATALOG = "index_name STRING, aliases ARRAY<STRING>, created_at TIMESTAMP"
+# Below this size a folder is mostly Parquet footers, so all such folders count as equally large.
+_TINY_FOLDER_BYTES = 64 * 1024
 
 
 @dataclass
@@ -189,7 +191,10 @@ class IndexStore:
         entry = self.catalog().indices[index]
         if len(entry.folders) < at_once:
             return
-        sizes = sorted((storage.size_of(self.spark, f"{self.root}/{f}"), f) for f in entry.folders)
+        sizes = sorted(
+            (max(storage.size_of(self.spark, f"{self.root}/{folder}"), _TINY_FOLDER_BYTES), folder)
+            for folder in entry.folders
+        )
         for start in range(len(sizes) - at_once + 1):
             (*smaller, largest), merged = zip(*sizes[start : start + at_once])
             if largest <= sum(smaller):
