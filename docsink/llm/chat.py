@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from docsink.functions.columns import floor_div
-from docsink.llm.roles import START, Automaton, RepairCosts, combined, known_role
+from docsink.llm.roles import START, STATES, Automaton, RepairCosts, combined, kind_of
 from docsink.llm.text import or_empty
 from docsink.operators.arrow import Chunks, map_chunks
 from docsink.operators.ordering import with_running_total
@@ -35,7 +35,7 @@ _RENDERED = (
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """What stands before and after each turn, and between merged turns. The default is ChatML.
+    """What stands before and after each turn, and between merged texts. The default is ChatML.
 
     Any of the ``markers`` inside a text is broken up, so that a text cannot forge a turn.
     """
@@ -71,8 +71,9 @@ def format_chats(
     ``assistant_spans`` where the assistant's own words are, in code points from 0.
 
     Turns go by ``turn``, nulls last, then by role and text. A repeated row counts once, a null
-    text is empty, a null or unknown role gets the one that fits, and rows without ``conv_id``
-    form one conversation. Other columns are ignored, and an empty table gives no rows.
+    text is empty and adds nothing to a merged turn, a null or unknown role gets the one that
+    fits, and rows without ``conv_id`` form one conversation. Other columns are ignored, and an
+    empty table gives no rows.
     """
     if turns_per_part < 2:
         raise ValueError("a part must hold at least two turns")
@@ -115,10 +116,11 @@ def _solved_parts(keyed: DataFrame, automaton: Automaton, longest: int, size: in
     parts = materialize(parts, "chat-parts")
 
     def cost_matrix(part: dict) -> Iterable[dict]:
-        steps = [automaton.matrices[known_role(role)] for role in part["role"]]
+        steps = [automaton.matrices[kind] for kind in map(kind_of, part["role"], part["has_text"])]
         yield {"part": part["part"], "matrix": combined(steps).tolist()}
 
-    steps = _map_rows(parts.select("chat", "part", "turns.role"), cost_matrix, _STEP)
+    has_text = F.transform("turns.text", lambda text: text != "").alias("has_text")
+    steps = _map_rows(parts.select("chat", "part", "turns.role", has_text), cost_matrix, _STEP)
     return parts.join(_border_states(steps, automaton, -(-longest // size), size), ["chat", "part"])
 
 
@@ -165,10 +167,10 @@ class _Rendering:
             self.roles.append(role)
             self._inside_turn = True
 
-    def say(self, role: str, text: str, merged: bool) -> None:
+    def say(self, role: str, text: str, follows_text: bool) -> None:
         if not text:
             return
-        self._write(self._template.separator if merged else "")
+        self._write(self._template.separator if follows_text else "")
         start = self._length
         self._write(self._template.escaped(text))
         if role == "assistant":
@@ -184,16 +186,16 @@ class _Rendering:
 
 
 def _render(automaton: Automaton, template: ChatTemplate, part: dict) -> Iterable[dict]:
-    given = [known_role(turn["role"]) for turn in part["turns"]]
-    steps = [automaton.matrices[role] for role in given]
+    given = [kind_of(turn["role"], turn["text"] != "") for turn in part["turns"]]
+    steps = [automaton.matrices[kind] for kind in given]
     states = automaton.cheapest_states(steps, part["first"], part["last"])
-    moves = [automaton.moves[role][old][new] for role, (old, new) in zip(given, pairwise(states))]
+    moves = [automaton.moves[kind][old][new] for kind, (old, new) in zip(given, pairwise(states))]
 
     rendering = _Rendering(template, inside_turn=part["first"] != START)
-    for move, turn in zip(moves, part["turns"]):
+    for move, turn, old in zip(moves, part["turns"], states):
         if not move.merged:
             rendering.open(*move.inserted, move.role)
-        rendering.say(move.role, turn["text"], move.merged)
+        rendering.say(move.role, turn["text"], move.merged and STATES[old].has_text)
     cost = sum(move.cost for move in moves)
     if part["is_final"]:
         rendering.open(*automaton.closings[states[-1]])
@@ -207,7 +209,7 @@ def _render(automaton: Automaton, template: ChatTemplate, part: dict) -> Iterabl
         "text": "".join(rendering.pieces),
         "assistant_spans": rendering.spans,
         "n_merged": n_merged,
-        "n_relabelled": sum(move.role != role for move, role in zip(moves, given)),
+        "n_relabelled": sum(move.role != kind.role for move, kind in zip(moves, given)),
         "n_inserted": len(rendering.roles) + n_merged - len(moves),
         "repair_cost": cost,
     }

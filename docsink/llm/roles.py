@@ -1,8 +1,8 @@
 """The automaton of legal chat turns, and the cheapest way to bring any turns through it.
 
-A state is the role of the last turn. Reading a turn is a matrix of costs from state to state, so
-a run of turns is the min-plus product of its matrices. That product is associative, which lets
-a very long conversation be solved in parts.
+A state is the kind of the last turn, as repaired. Reading a turn is a matrix of costs from state
+to state, so a run of turns is the min-plus product of its matrices. That product is associative,
+which lets a very long conversation be solved in parts.
 """
 
 from __future__ import annotations
@@ -10,10 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 
-# The states, in the order in which ties are broken, and the roles that may follow each.
+
+class Kind(NamedTuple):
+    """All that matters of a turn. Merged turns only need a separator between their texts."""
+
+    role: str | None
+    has_text: bool
+
+
+# The roles, in the order in which ties are broken, and those that may follow each.
 FOLLOWERS = {
     "user": ("assistant",),
     "assistant": ("user", "tool"),
@@ -21,8 +30,8 @@ FOLLOWERS = {
     "tool": ("assistant",),
     None: ("user", "system"),
 }
-STATES = tuple(FOLLOWERS)
-START = STATES.index(None)
+STATES = tuple(Kind(role, has_text) for role in FOLLOWERS for has_text in (True, False))
+START = STATES.index(Kind(None, False))
 # Other names that chat data sets use for the roles.
 ALIASES = {
     "human": "user",
@@ -55,7 +64,7 @@ class Move:
 
 
 class Automaton:
-    """The cheapest :class:`Move` for every given role, state and next state."""
+    """The cheapest :class:`Move` for every given :class:`Kind`, state and next state."""
 
     def __init__(self, costs: RepairCosts, final_role: str):
         if final_role not in ("user", "assistant"):
@@ -68,7 +77,7 @@ class Automaton:
             given: np.array([[move.cost if move else np.inf for move in row] for row in rows])
             for given, rows in self.moves.items()
         }
-        self.closings = [() if old == final_role else _route(old, final_role) for old in STATES]
+        self.closings = [() if old == final_role else _route(old, final_role) for old, _ in STATES]
         self.closing_costs = np.array([costs.insert * len(roles) for roles in self.closings])
 
     def cheapest_states(
@@ -87,10 +96,10 @@ class Automaton:
         return states[::-1]
 
 
-def known_role(role: str | None) -> str | None:
-    """The role that a label means, whatever its case and padding; none if it is unknown."""
-    name = (role or "").strip().lower()
-    return name if name in FOLLOWERS else ALIASES.get(name)
+def kind_of(label: str | None, has_text: bool) -> Kind:
+    """A turn with the role that its label means, whatever its case and padding; none if unknown."""
+    name = (label or "").strip().lower()
+    return Kind(name if name in FOLLOWERS else ALIASES.get(name), has_text)
 
 
 def combined(steps: Sequence[np.ndarray]) -> np.ndarray:
@@ -108,13 +117,12 @@ def _route(state: str | None, role: str | None) -> tuple[str, ...] | None:
     return None
 
 
-def _cheapest_move(
-    given: str | None, state: str | None, role: str | None, costs: RepairCosts
-) -> Move | None:
-    naming = 0 if given == role else costs.label if given is None else costs.relabel
+def _cheapest_move(given: Kind, old: Kind, new: Kind, costs: RepairCosts) -> Move | None:
+    role = new.role
+    naming = 0 if given.role == role else costs.label if given.role is None else costs.relabel
     options = []
-    if role is not None and role == state:
+    if role is not None and new == Kind(old.role, old.has_text or given.has_text):
         options.append(Move(naming + costs.merge, role, (), True))
-    if route := _route(state, role):
+    if new.has_text == given.has_text and (route := _route(old.role, role)):
         options.append(Move(naming + costs.insert * (len(route) - 1), role, route[:-1], False))
     return min(options, key=lambda move: move.cost, default=None)

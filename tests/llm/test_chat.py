@@ -98,6 +98,19 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
     assert chats[1]["repair_cost"] == 0
 
 
+@pytest.mark.parametrize("turns_per_part", [3, 512])
+def test_separators_stand_only_between_texts_wherever_a_part_ends(spark, turns_per_part):
+    given = list(product([None, "w"], repeat=7))
+    rows = [
+        (conv_id, place, "user", text)
+        for conv_id, texts in enumerate(given)
+        for place, text in enumerate(texts)
+    ]
+    chats = format_chats(documents_of(spark, rows, TURNS), PLAIN, turns_per_part=turns_per_part)
+    expected = [f"<user>{'+'.join(filter(None, texts))}</><assistant></>" for texts in given]
+    assert [text for _, text, _ in whole_chats(chats)] == expected
+
+
 def test_costs_and_final_role_change_the_repair(spark):
     prompt = format_chats(turns_of(spark, ["uu"]), PLAIN, RepairCosts(merge=9), final_role="user")
     assert rows_of(prompt.select("text")) == [("<user>w0</><assistant></><user>w1</>",)]
