@@ -21,6 +21,9 @@ from docsink.operators.skew import MAX_BROADCAST_ROWS, hot_keys, salted_join
 from docsink.storage import Scratch, materialize
 
 _CLASSES_PER_DOUBLING = 2
+# Priorities and weights are summed as decimals, which these bounds keep from overflowing.
+_MIN_PRIORITY = 1e-9
+_MAX_FACTOR = 1e12
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,7 @@ class Mix:
     """The mix has ``share`` times the corpus's size, and no document over ``max_copies`` times.
 
     Within a size class, the chance of being drawn is in proportion to the ``priority`` column.
+    Its values count as 1e-9 at least, null and NaN too, and as 1e12 at most.
     """
 
     share: float = 1.0
@@ -46,6 +50,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
     ``docs`` has ``doc_id``, ``source`` and ``size``, and ``weights`` has ``source`` and ``weight``.
     Sources share the mix by weight. A target stops at ``max_copies`` times its source's size, and
     the excess is shared again. Null is a source like any other; one without a weight gets nothing.
+    Nor does one whose weight is negative or NaN, and a weight counts as 1e12 at most.
 
     A null size counts as 0, and such a row gets only the certain copies. The draw depends on id
     and seed alone, so reruns agree, and repeated rows, which all count, are drawn together. Other
@@ -96,7 +101,6 @@ def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def _unit_columns(mix: Mix) -> list[Column]:
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
     size_class = F.coalesce(F.floor(F.log2(size) * _CLASSES_PER_DOUBLING), F.lit(-1))
-    priority = F.greatest(F.nanvl(F.col(mix.priority).cast("double"), F.lit(0.0)), F.lit(1e-9))
     chance = uniform("doc_id", F.lit(mix.seed))
     return [
         F.col("doc_id"),
@@ -104,11 +108,17 @@ def _unit_columns(mix: Mix) -> list[Column]:
         size.alias("size"),
         size_class.alias("size_class"),
         F.concat_ws(":", size_class, "source").alias("stratum"),
-        priority.alias("priority"),
+        _bounded(mix.priority, _MIN_PRIORITY).alias("priority"),
         (chance / (1 - chance)).alias("random_odds"),
     ]
 
 
+def _bounded(factor: str, least: float) -> Column:
+    """A column's numbers, kept from ``least`` to ``_MAX_FACTOR``; null and NaN are the least."""
+    number = F.nanvl(F.col(factor).cast("double"), F.lit(least))
+    return F.least(F.greatest(number, F.lit(least)), F.lit(_MAX_FACTOR))
+
+
 def _sources(strata: DataFrame, weights: DataFrame) -> DataFrame:
     """One row per source, with its weight and its at most 128 strata, the longest texts first."""
     drawn_size = (F.col("moment") / F.col("priorities")).alias("drawn_size")
@@ -118,10 +128,10 @@ def _sources(strata: DataFrame, weights: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(stratum), asc=False).alias("strata"),
     )
     weighted = weights.groupBy(F.col("source").alias("weighted")).agg(
-        F.max(F.col("weight").cast("double")).alias("weight")
+        F.max(_bounded("weight", 0.0)).alias("weight")
     )
     joined = sources.join(weighted, F.col("source").eqNullSafe(F.col("weighted")), "left")
-    return joined.select("source_size", "strata", F.greatest("weight", F.lit(0.0)).alias("weight"))
+    return joined.select("source_size", "strata", F.coalesce("weight", F.lit(0.0)).alias("weight"))
 
 
 def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:

@@ -96,6 +96,16 @@ def test_inclusion_follows_the_priority_and_a_source_without_weight_is_left_out(
     assert (low, high, n_low + n_high) == (["a", 1], ["a", 3], 2_400) and abs(n_low - 600) < 60
 
 
+def test_priorities_and_weights_that_are_no_ordinary_numbers_are_bounded(spark):
+    merits = [math.inf, 1e300, math.nan, None, -1.0, 0.0]
+    rows = [(n, "abc"[n // 30], 10, merits[n % 6]) for n in range(90)]
+    docs = documents_of(spark, rows, f"{SIZED}, merit DOUBLE")
+    given = [("a", math.inf), ("b", math.nan), ("c", -1.0)]
+    weights = spark.createDataFrame(given, "source STRING, weight DOUBLE")
+    sample = repeat_copies(mix_sources(docs, weights, Mix(share=1 / 9, priority="merit")))
+    assert_same_rows(rows_of(sample.select("doc_id")), [(n,) for n in range(30) if n % 6 < 2])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a", 5), (1, "a", 5), (2, "a", 5)]])
 def test_a_single_source_or_none_is_taken_as_it_is(spark, rows):
     copies = repeat_copies(mixed(documents_of(spark, rows, SIZED)))
