@@ -58,9 +58,9 @@ def encode(
 
     There are no special tokens. A null or empty text has no ids. Every row gives one row, also
     if it is repeated or its ``keep`` columns are null, and an empty table gives none. Other
-    columns are ignored, and a kept column named ``ids`` is replaced.
+    columns are ignored, and a kept column named ``ids``, in any case, is replaced.
     """
-    keep = [name for name in keep if name != "ids"]
+    keep = [name for name in keep if name.lower() != "ids"]
     texts = docs.select(_bundle(keep).alias("kept"), "text")
     kept = texts.schema["kept"].dataType
     schema = StructType.fromDDL(_PIECE).add("kept", ArrayType(kept))
@@ -87,12 +87,12 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The bytes need not be UTF-8, since ids may end inside a character. They are empty for a null
     or empty list, and null if any id is null or not in the vocabulary. Every row gives one row.
-    Other columns pass through, but one named ``decoded`` is replaced.
+    Other columns pass through, but one named ``decoded``, in any case, is replaced.
 
     The token table is broadcast, so the join leaves each row's tokens together and in order, and
     they are concatenated without a shuffle.
     """
-    keep = [name for name in tokens.columns if name not in ("ids", "decoded")]
+    keep = [name for name in tokens.columns if name.lower() not in ("ids", "decoded")]
     ids = F.coalesce("ids", F.array().cast("array<int>")).alias("ids")
     given = tokens.select(_bundle(keep).alias("given"), ids)
     start, n_ids = F.col("start"), F.size("ids")

@@ -59,6 +59,12 @@ def test_odd_texts_survive_a_round_trip(
     )
 
 
+def test_results_replace_columns_whose_names_differ_only_in_case(spark, vocabulary):
+    docs = spark.sql("SELECT 'a b' AS text, 5 AS IDS, 6 AS Decoded")
+    decoded = decode(encode(docs, vocabulary, ["IDS", "Decoded"]), vocabulary)
+    assert (decoded.columns, rows_of(decoded)) == (["decoded"], [(b"a b",)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_table_without_words_keeps_its_rows(spark, vocabulary, rows):
     decoded = decode(encode(documents_of(spark, rows), vocabulary), vocabulary)
