@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docsink.functions.columns import evaluate_once
+from docsink.functions.columns import bind, evaluate_once
 from docsink.llm.license_templates import TEMPLATES, Template
 from docsink.llm.text import shingle_at, shingle_starts, words_of
 
@@ -36,6 +36,10 @@ MAX_BAND_ROWS = 2_000_000
 class LicenseScan:
     """A passage matches if it has ``min_containment`` of the shingles of one of the ``templates``.
 
+    A notice may have ``4 + 2 * (length // 5)`` inserted words, in one gap or several, where
+    ``length`` counts the words of its template: 6 for "Released under the MIT License". Parts that
+    lie further apart need not be taken for one notice.
+
     There are as many bands of ``band_rows`` hashes as it takes to miss a match with a probability
     of at most ``max_miss``.
     """
@@ -154,7 +158,7 @@ def _candidates(docs: DataFrame, templates: DataFrame, scan: LicenseScan) -> Dat
     places = (start + shift for shift in range(_TEXT_WINDOW - _TEMPLATE_WINDOW + 1))
     place = F.coalesce(*[F.when(pair_at(place) == F.col("pair"), place) for place in places])
     # Words that were added or left out shift the rest of a match.
-    slack = F.round(length * (1 - scan.min_containment)).cast("int")
+    slack = 4 + 2 * F.floor(length / 5).cast("int")
     first = F.greatest(place - F.col("offset") - slack, F.lit(0))
     near = F.array_join(F.slice("words", first + 1, length + 2 * slack), " ")
     return (
@@ -167,28 +171,70 @@ def _candidates(docs: DataFrame, templates: DataFrame, scan: LicenseScan) -> Dat
 
 
 def _verified(docs: DataFrame, scan: LicenseScan) -> DataFrame:
-    """Every passage that contains a retrieved template. ``evidence`` is hits less misses."""
+    """The best passage of every excerpt that contains its retrieved template."""
     templates = _template_table(docs.sparkSession, scan)
     wanted = F.array_distinct(_shingle_texts(F.col("words"))).alias("wanted")
-    compared = (
+    hits = F.transform("shingles", lambda text, at: F.when(F.array_contains("found", text), at + 1))
+    first, n_words = F.col("passage.first"), F.col("passage.n_words")
+    return (
         _candidates(docs, templates, scan)
         .join(F.broadcast(templates.select("template", "license", wanted)), "template")
         .transform(evaluate_once, "words", F.split("near", " "))
         .transform(evaluate_once, "shingles", _shingle_texts(F.col("words")))
         .transform(evaluate_once, "found", F.array_intersect("shingles", "wanted"))
+        .where(F.size("found") / F.size("wanted") >= scan.min_containment)
+        .transform(evaluate_once, "hits", F.array_compact(hits))
+        .transform(evaluate_once, "passage", _best_passage(scan))
+        .select(
+            "doc_id",
+            "license",
+            "passage.containment",
+            "passage.evidence",
+            (F.col("from") + first - 1).alias("first_word"),
+            n_words,
+            F.array_join(F.slice("words", first, n_words), " ").alias("excerpt"),
+        )
     )
-    n_found, n_wanted = F.size("found"), F.size("wanted")
-    first, last = (F.array_position("shingles", F.element_at("found", end)) for end in (1, -1))
-    n_words = (last - first + _SHINGLE_WORDS).cast("int")
-    return compared.where(n_found / n_wanted >= scan.min_containment).select(
-        "doc_id",
-        "license",
-        (n_found / n_wanted).alias("containment"),
-        (2 * n_found - n_wanted).alias("evidence"),
-        (F.col("from") + first - 1).alias("first_word"),
-        n_words.alias("n_words"),
-        F.array_join(F.slice("words", first.cast("int"), n_words), " ").alias("excerpt"),
-    )
+
+
+def _best_passage(scan: LicenseScan) -> Column:
+    """The matching stretch of ``shingles`` with most ``evidence``; ``hits`` are the wanted places.
+
+    An excerpt can reach into the next notice, and a passage that borrowed shingles there must not
+    beat that notice. So a passage is stronger if the shingles found start and end as they do in
+    the template, and after that by their number, less the missing and the foreign ones.
+    """
+    hits, n_wanted = F.col("hits"), F.size("wanted")
+    run_starts = F.array_except(hits, F.transform(hits, lambda place: place + 1))
+    run_ends = F.array_except(hits, F.transform(hits, lambda place: place - 1))
+
+    def ends_of(found: Column) -> Column:
+        return F.array(F.element_at(found, 1), F.element_at(found, -1))
+
+    def rated(first: Column, last: Column, found: Column) -> Column:
+        n_found = F.size(found)
+        n_foreign = last - first - (F.array_position(hits, last) - F.array_position(hits, first))
+        in_order = ends_of(found) == bind(F.array_intersect("wanted", found), ends_of)
+        score = 2 * n_found - n_wanted - n_foreign
+        passage = F.struct(
+            F.struct(in_order.alias("in_order"), score.alias("score")).alias("evidence"),
+            (first - last).alias("short"),
+            (-first).alias("early"),
+            first.alias("first"),
+            (last - first + _SHINGLE_WORDS).alias("n_words"),
+            (n_found / n_wanted).alias("containment"),
+        )
+        return F.when(n_found / n_wanted >= scan.min_containment, passage)
+
+    def between(first: Column, last: Column) -> Column:
+        found = F.array_intersect(F.slice("shingles", first, last - first + 1), "wanted")
+        return bind(found, partial(rated, first, last))
+
+    def best_from(first: Column) -> Column:
+        ends = F.filter(run_ends, lambda end: (end - first + 1) / n_wanted >= scan.min_containment)
+        return F.array_max(F.transform(ends, lambda last: between(first, last)))
+
+    return F.array_max(F.transform(run_starts, best_from))
 
 
 def _without_weaker_overlaps(matches: DataFrame) -> DataFrame:

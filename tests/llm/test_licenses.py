@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import pytest
 
@@ -44,6 +44,39 @@ def test_reworded_notices_match_exactly_if_enough_shingles_are_left(spark):
     assert licenses_in(numbered(spark, texts), LicenseScan(templates)) == expected
 
 
+def test_notices_under_the_terms_of_a_license_are_found_whole(spark):
+    names = {"MIT": "mit", "BSD-3-Clause": "bsd 3 clause", "Apache-2.0": "apache 2 0"}
+    cases = [
+        (license, 1.0, n_before, f"released under the {terms} of the {name} license")
+        for license, name in names.items()
+        for terms in ("terms", "terms and conditions")
+        for n_before in (0, 30, 31, 32)
+    ]
+    texts = [f"{'filler ' * n_before}{notice}{' filler' * 20}" for *_, n_before, notice in cases]
+    found = scan_licenses(numbered(spark, texts)).selectExpr("doc_id", "inline(matches)")
+    assert_same_rows(rows_of(found), [(doc_id, *case) for doc_id, case in enumerate(cases)])
+
+
+def test_a_notice_of_five_words_may_have_six_inserted(spark):
+    texts = [f"{'filler ' * 20}Released under the {'other ' * n}the MIT License" for n in range(7)]
+    assert licenses_in(numbered(spark, texts)) == {n: ["MIT"] * (n < 6) for n in range(7)}
+
+
+def test_neighbouring_notices_do_not_hide_each_other(spark):
+    notices = {
+        "MIT": "Released under the MIT License.",
+        "ISC": "Licensed under the terms of the ISC License.",
+        "CC0-1.0": "Released under CC0 1.0.",
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+        "GPL-2.0": "Distributed under the GNU General Public License, version 2.",
+        "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.",
+        "AGPL-3.0": max((text for license, text in TEMPLATES if license == "AGPL-3.0"), key=len),
+    }
+    pairs = list(permutations(notices, 2))
+    texts = [f"{notices[one]} {notices[other]}" for one, other in pairs]
+    assert licenses_in(numbered(spark, texts)) == dict(enumerate(map(sorted, pairs)))
+
+
 def test_matches_tell_their_place_and_scattered_words_are_none(spark):
     two = f"{prose(1, 20_000)} Licensed under CC BY-NC 4.0. All rights reserved."
     scattered = f"Released under the {prose(2, 50)} the MIT License"
