@@ -30,7 +30,7 @@ def reindex(
     be read as ``fields`` is copied unchanged. The labels ``from_index`` and ``rewritten`` record
     where each one came from and which of the two happened to it.
     """
-    entries = store.catalog().indices
+    entries = store.catalog(options.index).indices
     by_age = sorted(
         store.resolve(options.index),
         key=lambda name: (datetime.fromisoformat(entries[name].created_at), name),

@@ -3,7 +3,8 @@
 A load writes the documents that it delivered into one new folder and then lists that folder in
 the catalog, so it costs what it adds, and becomes visible whole or not at all. Where several
 writes may share an id, reading keeps the last one, and compares only the ids of those loads;
-:meth:`IndexStore.compact` makes that final.
+:meth:`IndexStore.compact` makes that final. A load whose rows name their own indices is one table
+partitioned by index, so the catalog does not grow with the number of those names.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,13 +58,29 @@ class IndexEntry:
     unsettled: list[str] = field(default_factory=list)
 
 
+@dataclass
+class RoutedLoad:
+    """A table partitioned by index. The parts of ``entered`` indices belong to their entries."""
+
+    folder: str
+    load_no: int
+    has_ids: bool
+    unique_ids: bool
+    created_at: str = field(default_factory=lambda: datetime.now(UTC).isoformat())
+    entered: list[str] = field(default_factory=list)
+
+
 @dataclass
 class Catalog:
-    """The state of a store: its indices, the loads begun so far and the snapshots running."""
+    """The state of a store: its indices, the loads begun so far and the snapshots running.
+
+    An index that only ``routed`` loads have written gets its entry when it is changed by name.
+    """
 
     indices: dict[str, IndexEntry] = field(default_factory=dict)
     n_loads: int = 0
     n_snapshots: int = 0
+    routed: list[RoutedLoad] = field(default_factory=list)
 
 
 class IndexStore:
@@ -88,19 +107,35 @@ class IndexStore:
         self._record = storage.Record(spark, f"{self.root}/catalog")
         self._lock = threading.Lock()
 
-    def catalog(self) -> Catalog:
-        """The state as it is stored now."""
+    def catalog(self, *names: str | None) -> Catalog:
+        """The state as it is stored now, with entries also for routed indices among ``names``."""
         stored = self._record.read(default={"indices": {}})
         indices = {name: _entry(entry) for name, entry in stored.pop("indices").items()}
-        return Catalog(indices, **stored)
+        routed = [RoutedLoad(**load) for load in stored.pop("routed", [])]
+        catalog = Catalog(indices, routed=routed, **stored)
+        for load in routed:
+            self._enter(catalog, load, filter(None, names))
+        return catalog
 
     def catalog_table(self) -> DataFrame:
         """``index_name``, ``aliases`` and ``created_at`` of every index."""
+        catalog = self.catalog()
         rows = [
             (name, entry.aliases, datetime.fromisoformat(entry.created_at))
-            for name, entry in self.catalog().indices.items()
+            for name, entry in catalog.indices.items()
         ]
-        return summary_table(self.spark, rows, _CATALOG)
+        listed = summary_table(self.spark, rows, _CATALOG)
+        if not catalog.routed:
+            return listed
+        loads = [(load.load_no, datetime.fromisoformat(load.created_at)) for load in catalog.routed]
+        times = summary_table(self.spark, loads, "first_load BIGINT, created_at TIMESTAMP")
+        return listed.unionByName(
+            self._routed_writes(catalog.routed, rejected_too=True)
+            .groupBy("index_name")
+            .agg(F.min("first_load").alias("first_load"))
+            .join(times, "first_load")
+            .select("index_name", F.array().cast("array<string>").alias("aliases"), "created_at")
+        )
 
     def alias_members(self, alias: str) -> list[str]:
         """The indices that carry an alias."""
@@ -114,30 +149,31 @@ class IndexStore:
         load that first wrote its id. Restored documents count as load 0. A name that nothing
         has been written to has no documents.
         """
-        entries = _behind(self.catalog(), name).values()
-        unsettled = [folder for entry in entries for folder in entry.unsettled]
-        settled = self._writes([f for e in entries for f in e.folders if f not in e.unsettled])
-        if not unsettled:
-            return settled
-        newer = self._writes(unsettled)
-        if all(entry.folders == entry.unsettled for entry in entries if entry.unsettled):
-            return _last_writes(newer).unionByName(settled)
-        newer_ids = newer.where(~F.col("generated")).select(*_KEY).distinct()
-        contested, untouched = (settled.join(newer_ids, _KEY, how) for how in ("semi", "anti"))
-        return _last_writes(newer.unionByName(contested)).unionByName(untouched)
+        catalog = self.catalog(name)
+        documents = self._documents(list(_behind(catalog, name).values()))
+        if name is not None or not catalog.routed:
+            return documents
+        first, *later = catalog.routed
+        may_repeat = (first.has_ids and not first.unique_ids) or any(load.has_ids for load in later)
+        routed = self._routed_writes(catalog.routed)
+        return documents.unionByName(_last_writes(routed) if may_repeat else routed)
 
     def unused_folders(self) -> list[str]:
         """The document folders that no index lists, for a retention job to remove between loads.
 
         They hold what was dropped or compacted away after another process had written it.
         """
-        used = {folder for entry in self.catalog().indices.values() for folder in entry.folders}
-        shared = {folder.partition("/")[0] for folder in used if "/" in folder}
+        catalog = self.catalog()
+        used = {folder for entry in catalog.indices.values() for folder in entry.folders}
+        used.update(load.folder for load in catalog.routed)
+        shared = {folder.partition("/")[0] for folder in used} - used
         present = storage.list_names(self.spark, self.root)
         folders = {name for name in present if name.startswith("documents-")}
         for name in shared:
             parts = storage.list_names(self.spark, f"{self.root}/{name}")
             folders.update(f"{name}/{part}" for part in parts if part.startswith("index="))
+        for load in catalog.routed:
+            folders.update(filter(self._exists, (_part(load.folder, n) for n in load.entered)))
         return [f"{self.root}/{folder}" for folder in sorted(folders - used - shared)]
 
     def restore(self, catalog: DataFrame, documents: DataFrame) -> None:
@@ -154,14 +190,15 @@ class IndexStore:
 
     def restore_entries(self, entries: Mapping[str, IndexEntry], documents: DataFrame) -> None:
         """Add the given indices, each with its ``index_name``, ``doc_id`` and ``doc`` rows."""
-        if taken := sorted(entries.keys() & self.catalog().indices.keys()):
+        if taken := sorted(entries.keys() & self.catalog(*entries).indices.keys()):
             raise LoadRefused("index_exists", f"the store already has {taken}")
         wanted = documents.where(F.col("index_name").isin(list(entries)))
-        only_index = next(iter(entries)) if len(entries) == 1 else None
-        _, folders = self._write(wanted.select("index_name", "doc_id", "doc"), only_index, entries)
+        by_index = len(entries) != 1
+        _, table = self._write(wanted.select("index_name", "doc_id", "doc"), by_index)
         with self._changing() as catalog:
             for name, entry in entries.items():
-                own = [folders[name]] if name in folders else []
+                folder = _part(table, name) if by_index else table
+                own = [folder] if self._exists(folder) else []
                 catalog.indices[name] = IndexEntry(entry.created_at, list(entry.aliases), own)
 
     def rewrite(self, name: str, documents: DataFrame) -> DataFrame:
@@ -170,16 +207,16 @@ class IndexStore:
         They may derive from the index itself, which stays readable until all are written.
         Returns them as they were stored, with all their columns.
         """
-        written, folders = self._write(documents.withColumn("index_name", F.lit(name)), name)
-        with self._changing() as catalog:
+        written, folder = self._write(documents.withColumn("index_name", F.lit(name)))
+        with self._changing(name) as catalog:
             entry = catalog.indices.setdefault(name, IndexEntry())
-            superseded, entry.folders, entry.unsettled = entry.folders, [folders[name]], []
+            superseded, entry.folders, entry.unsettled = entry.folders, [folder], []
         self._discard(superseded)
         return written
 
     def compact(self, name: str) -> None:
         """Rewrite each index behind ``name`` as one folder without overwritten rows."""
-        for index in _behind(self.catalog(), name):
+        for index in _behind(self.catalog(name), name):
             self.rewrite(index, self.read(index))
 
     def merge_small_folders(self, index: str, at_once: int) -> None:
@@ -188,7 +225,7 @@ class IndexStore:
         A document then only moves into a folder of twice the size, so a stream of small loads
         rewrites it a logarithmic number of times.
         """
-        entry = self.catalog().indices[index]
+        entry = self.catalog(index).indices[index]
         if len(entry.folders) < at_once:
             return
         sizes = sorted(
@@ -216,95 +253,122 @@ class IndexStore:
         return self._server_major
 
     def resolve(self, name: str) -> list[str]:
-        return sorted(_behind(self.catalog(), name))
+        return sorted(_behind(self.catalog(name), name))
 
     def snapshot_running(self) -> bool:
         return self.catalog().n_snapshots > 0
 
     def create_index(self, name: str, created_at: datetime) -> None:
-        with self._changing() as catalog:
+        with self._changing(name) as catalog:
             if _behind(catalog, name):
                 raise LoadRefused("index_exists", f"the store already has {name!r}")
             catalog.indices[name] = IndexEntry(in_utc(created_at).isoformat())
 
     def move_alias(self, alias: str, old: Sequence[str], new: str) -> None:
-        with self._changing() as catalog:
+        with self._changing(new) as catalog:
             for entry in catalog.indices.values():
                 entry.aliases = [other for other in entry.aliases if other != alias]
             catalog.indices[new].aliases.append(alias)
 
     def drop_index(self, name: str) -> None:
-        with self._changing() as catalog:
+        with self._changing(name) as catalog:
             dropped = catalog.indices.pop(name, IndexEntry())
         self._discard(dropped.folders)
 
     def record(self, receipts: DataFrame, writes: Writes) -> DataFrame:
         with self._changing() as catalog:
             catalog.n_loads += 1
-        origin = _origin(receipts, writes.order, catalog.n_loads)
+        load_no = catalog.n_loads
+        origin = _origin(receipts, writes.order, load_no)
         stamped = with_generated_ids(receipts).withColumn("origin", origin)
-        written, folders = self._write(stamped, writes.index)
-        with self._changing() as catalog:
-            for name, folder in folders.items():
-                entry = catalog.indices.setdefault(name, IndexEntry())
-                if writes.has_ids and (entry.folders or not writes.unique_ids):
-                    entry.unsettled.append(folder)
-                entry.folders.append(folder)
+        written, folder = self._write(stamped, by_index=writes.index is None)
+        with self._changing(writes.index) as catalog:
+            if writes.index is None:
+                load = RoutedLoad(folder, load_no, writes.has_ids, writes.unique_ids)
+                catalog.routed.append(load)
+                self._enter(catalog, load, list(catalog.indices))
+            else:
+                _add_folder(catalog.indices.setdefault(writes.index, IndexEntry()), folder, writes)
         return written
 
     @contextmanager
-    def _changing(self) -> Iterator[Catalog]:
+    def _changing(self, name: str | None = None) -> Iterator[Catalog]:
         with self._lock:
-            catalog = self.catalog()
+            catalog = self.catalog(name)
             yield catalog
             self._record.write(asdict(catalog))
 
+    def _enter(self, catalog: Catalog, load: RoutedLoad, names: Iterable[str]) -> None:
+        """Hand the load's part of each named index over to that index's entry."""
+        for name in names:
+            folder = _part(load.folder, name)
+            if name not in load.entered and self._exists(folder):
+                entry = catalog.indices.setdefault(name, IndexEntry(load.created_at))
+                _add_folder(entry, folder, load)
+                load.entered.append(name)
+
+    def _exists(self, folder: str) -> bool:
+        return storage.exists(self.spark, f"{self.root}/{folder}")
+
     def _merge(self, index: str, merged: Sequence[str]) -> None:
-        _, folders = self._write(_last_writes(self._writes(merged)), index)
-        with self._changing() as catalog:
+        _, combined = self._write(_last_writes(self._writes(merged)))
+        with self._changing(index) as catalog:
             entry = catalog.indices[index]
             others = [folder for folder in entry.folders if folder not in merged]
             unsettled = [folder for folder in entry.unsettled if folder not in merged]
             if others and unsettled != entry.unsettled:
-                unsettled.append(folders[index])
-            entry.folders, entry.unsettled = [*others, folders[index]], unsettled
+                unsettled.append(combined)
+            entry.folders, entry.unsettled = [*others, combined], unsettled
         self._discard(merged)
 
-    def _write(
-        self, rows: DataFrame, only_index: str | None, names: Iterable[str] | None = None
-    ) -> tuple[DataFrame, dict[str, str]]:
-        """Write a folder per index. Returns the rows as stored, and the folders below the root."""
+    def _write(self, rows: DataFrame, by_index: bool = False) -> tuple[DataFrame, str]:
+        """Write a new table. Returns the rows as stored, and its folder below the root."""
         rows = rows.withColumn("doc_bytes", utf8_length("doc"))
         path = storage.new_folder(self.root, "documents")
-        segment = path.removeprefix(f"{self.root}/")
+        folder = path.removeprefix(f"{self.root}/")
         try:
-            if only_index is not None:
-                return storage.write_table(rows, path), {only_index: segment}
+            if not by_index:
+                return storage.write_table(rows, path), folder
             # A hash names the folder, since an index name may be too long or too exotic for one.
             keyed = rows.withColumn("index", F.sha1("index_name"))
             keyed.write.parquet(path, partitionBy="index")
         except BaseException:
             storage.discard(self.spark, path)
             raise
-        written = self.spark.read.schema(keyed.schema).parquet(path).drop("index")
-        if names is None:
-            # Each of these becomes an entry of the catalog.
-            names = [name for (name,) in written.select("index_name").distinct().collect()]
-        filled = set(storage.list_names(self.spark, path))
-        keys = {name: f"index={hashlib.sha1(name.encode()).hexdigest()}" for name in names}
-        folders = {name: f"{segment}/{key}" for name, key in keys.items() if key in filled}
-        return written, folders
-
-    def _writes(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(keyed.schema).parquet(path).drop("index"), folder
+
+    def _documents(self, entries: Sequence[IndexEntry]) -> DataFrame:
+        unsettled = [folder for entry in entries for folder in entry.unsettled]
+        settled = self._writes([f for e in entries for f in e.folders if f not in e.unsettled])
+        if not unsettled:
+            return settled
+        newer = self._writes(unsettled)
+        if all(entry.folders == entry.unsettled for entry in entries if entry.unsettled):
+            return _last_writes(newer).unionByName(settled)
+        newer_ids = newer.where(~F.col("generated")).select(*_KEY).distinct()
+        contested, untouched = (settled.join(newer_ids, _KEY, how) for how in ("semi", "anti"))
+        return _last_writes(newer.unionByName(contested)).unionByName(untouched)
+
+    def _routed_writes(self, loads: Sequence[RoutedLoad], rejected_too: bool = False) -> DataFrame:
+        """The writes of routed loads to the indices that have no entry."""
+        tables = [
+            self._writes([load.folder for load in alike], rejected_too).where(
+                ~F.col("index_name").isin(entered)
+            )
+            for entered, alike in groupby(loads, lambda load: load.entered)
+        ]
+        return reduce(DataFrame.unionByName, tables)
+
+    def _writes(self, folders: Sequence[str], rejected_too: bool = False) -> DataFrame:
         """The accepted rows in some folders. Restored rows have no receipt and no origin."""
         paths = [f"{self.root}/{folder}" for folder in folders]
         rows = (
-            self.spark.read.schema(_WRITE).parquet(*paths)
+            self.spark.read.schema(_WRITE).parquet(*paths, recursiveFileLookup=True)
             if paths
             else summary_table(self.spark, [], _WRITE)
         )
         restored = F.struct(*[F.lit(None)] * 4, F.lit(0)).cast(rows.schema["origin"].dataType)
-        return rows.where(F.coalesce("accepted", F.lit(True))).select(
+        return rows.where(F.coalesce("accepted", F.lit(True)) | F.lit(rejected_too)).select(
             "index_name",
             "doc_id",
             "doc",
@@ -329,6 +393,16 @@ def _entry(stored: dict) -> IndexEntry:
     return IndexEntry(**stored)
 
 
+def _part(table: str, index: str) -> str:
+    return f"{table}/index={hashlib.sha1(index.encode()).hexdigest()}"
+
+
+def _add_folder(entry: IndexEntry, folder: str, writes: Writes | RoutedLoad) -> None:
+    if writes.has_ids and (entry.folders or not writes.unique_ids):
+        entry.unsettled.append(folder)
+    entry.folders.append(folder)
+
+
 def _behind(catalog: Catalog, name: str | None) -> dict[str, IndexEntry]:
     if name in catalog.indices:
         return {name: catalog.indices[name]}

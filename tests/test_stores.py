@@ -190,6 +190,40 @@ def test_routed_indices_share_neither_requests_nor_files(spark, store):
         load_routed(spark.range(3), store, LoadOptions("day"), F.upper(suffix))
 
 
+def route_by_remainder(spark, store, n_rows, n_indices, value=0):
+    rows = spark.range(0, n_rows, 1, 1).withColumn("value", F.lit(value))
+    load_routed(rows, store, LoadOptions("day", id="id"), (F.col("id") % n_indices).cast("string"))
+
+
+def test_routed_index_names_stay_in_a_table(spark, store):
+    route_by_remainder(spark, store, 20, 20)
+    assert "day" not in repr(store.catalog())
+    listed = rows_of(store.catalog_table().where("created_at IS NOT NULL").drop("created_at"))
+    assert sorted(listed) == sorted((f"day{n}", []) for n in range(20))
+    assert store.resolve("day7") == ["day7"] and store.resolve("day20") == []
+    with pytest.raises(LoadRefused, match="index_exists"):
+        store.create_index("day7", RUN_TIME)
+
+
+def test_routed_indices_can_be_overwritten_aliased_compacted_and_dropped(spark, store):
+    def values(name=None):
+        value = F.get_json_object("doc", "$.value").cast("int")
+        return sorted(rows_of(store.read(name).select(F.col("doc_id").cast("int"), value)))
+
+    route_by_remainder(spark, store, 0, 4)
+    route_by_remainder(spark, store, 8, 4)
+    store.move_alias("today", [], "day0")
+    route_by_remainder(spark, store, 4, 4, value=1)
+    store.compact("day1")
+    with store.snapshot():
+        store.drop_index("day2")
+    assert values("today") == [(0, 1), (4, 0)] and values("day3") == [(3, 1), (7, 0)]
+    assert values() == [(0, 1), (1, 1), (3, 1), (4, 0), (5, 0), (7, 0)]
+    assert sorted(row[0] for row in rows_of(store.catalog_table())) == ["day0", "day1", "day3"]
+    unused = spark.read.parquet(*store.unused_folders())
+    assert rows_of(unused.select("index_name")) == [("day2",)] * 3
+
+
 def test_only_folders_made_here_are_ever_deleted(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     ours = storage.new_folder(str(tmp_path), "ours")
