@@ -1,12 +1,20 @@
-"""Dealing an input out to a fixed number of senders."""
+"""Dealing an input out to senders."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docsink.functions.columns import column, floor_div, total
 from docsink.operators.batching import batches_from_rank
-from docsink.operators.ordering import RowOrder, with_running_total
+from docsink.operators.ordering import RowOrder, preceding, with_running_total
+from docsink.operators.skew import MAX_BROADCAST_ROWS
+
+# The uncompressed bytes of the rows that one task is given to sort.
+PARTITION_BYTES = 64 * 1024**2
 
 
 def shard_by_id(
@@ -33,3 +41,44 @@ def shard_by_bytes(sizes: DataFrame, order: RowOrder, n_shards: int) -> DataFram
     placed = with_running_total(sizes, "_offset", F.col("doc_bytes"), [], order.columns, "_total")
     shard = F.call_function("div", F.col("_offset") * n_shards, F.col("_total"))
     return placed.select(*sizes.columns, shard.cast("int").alias("shard"))
+
+
+def partition_by_size(
+    rows: DataFrame,
+    key: str,
+    sizes: DataFrame,
+    split_by: Sequence[Column | str],
+    partition_bytes: int = PARTITION_BYTES,
+) -> DataFrame:
+    """Bring the rows of each ``key`` together, in partitions of about ``partition_bytes`` at most.
+
+    ``sizes`` has each key with the ``n_bytes`` of its rows, and is read twice; no key may be null.
+    The keys are laid end to end and cut into equal shares, at least one per core. A small key
+    stays whole; a larger one is dealt out by a hash of ``split_by``. Only as many keys as can be
+    broadcast are laid out. Any other has at most a hundred thousandth of all bytes, and is placed
+    by its own hash.
+    """
+    all_bytes = sizes.agg(total("n_bytes")).first()[0]
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(ceil(all_bytes / partition_bytes), n_cores)
+
+    largest_first = [F.desc("n_bytes"), key]
+    listed = sizes.orderBy(*largest_first).limit(MAX_BROADCAST_ROWS)
+    stretch = F.struct(
+        preceding(F.col("n_bytes"), Window.orderBy(*largest_first)).alias("start"),
+        F.col("n_bytes").alias("length"),
+        (floor_div(F.sum("n_bytes").over(Window.partitionBy()), n_partitions) + 1).alias("share"),
+    )
+    stretches = listed.select(key, stretch.alias("_stretch"))
+
+    start, length, share = (F.col(f"_stretch.{name}") for name in ("start", "length", "share"))
+    scatter = F.pmod(F.xxhash64(*split_by), length)
+    place = start + F.when(length > partition_bytes // 4, scatter).otherwise(0)
+    by_hash = F.pmod(F.xxhash64(key), F.lit(n_partitions))
+    partition = F.coalesce(F.call_function("div", place, share), by_hash).cast("int")
+    return (
+        rows.join(F.broadcast(stretches), key, "left")
+        .select(*map(column, rows.columns), partition.alias("_partition"))
+        .repartitionById(n_partitions, "_partition")
+        .drop("_partition")
+    )

@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsink.errors import LoadFailed, LoadRefused, LoadStopped
+from docsink.functions.columns import utf8_length
 from docsink.operators.documents import to_documents
 from docsink.operators.merge import last_writes
 from docsink.operators.ordering import RowOrder
+from docsink.operators.sharding import partition_by_size
 from docsink.plans.names import bulk_path, check_index_name, check_index_type, is_valid_name
 from docsink.plans.options import LoadOptions
 from docsink.plans.replace import new_generation
@@ -34,6 +36,8 @@ _ADDED_COLUMNS = {
     *RECEIPT_COLUMNS,
     *("index_name", "sender", "stop", "n_superseded", "generated", "origin"),
 }
+# About what a row takes in a sort besides its document: its keys and its receipt.
+_ROW_OVERHEAD_BYTES = 256
 
 
 def load(
@@ -119,18 +123,24 @@ def load_routed(
 ) -> LoadReport:
     """Insert each row into the index named ``options.index`` plus its own ``suffix``.
 
-    No request mixes indices, and an id is unique only within its index.
+    No request mixes indices, and an id is unique only within its index. A first pass checks the
+    names and measures the indices, so that a larger load gets more tasks rather than larger ones.
     """
     if options.mode != "insert":
         raise LoadRefused("mode", "a load into several indices can only insert")
     run = _Run(target, options, order)
     options = replace(options, columns=options.columns or rows.columns)
     routed = rows.withColumn("_index", F.concat(F.lit(options.index), suffix))
-    names = routed.select("_index").distinct()
-    for (index,) in names.where(~is_valid_name(F.col("_index"))).take(1):
-        check_index_name(index)
     documents = encode(routed, options, [*(order.columns if order else ()), "_index"])
-    return run.send(documents.withColumnRenamed("_index", "index_name"), None)
+    documents = documents.withColumnRenamed("_index", "index_name")
+    n_bytes = F.sum(utf8_length("doc") + _ROW_OVERHEAD_BYTES).alias("n_bytes")
+    sizes = documents.groupBy("index_name").agg(n_bytes).persist()
+    try:
+        for index, _ in sizes.where(~is_valid_name(F.col("index_name"))).take(1):
+            check_index_name(index)
+        return run.send(documents, None, sizes)
+    finally:
+        sizes.unpersist()
 
 
 def _insert_index(target: Target, name: str) -> str:
@@ -157,13 +167,18 @@ class _Run:
         """Send all documents to one index."""
         return self.send(documents.withColumn("index_name", F.lit(index)), index)
 
-    def send(self, documents: DataFrame, only_index: str | None) -> LoadReport:
-        """Send each document to its ``index_name``, and fail unless all are accepted."""
+    def send(
+        self, documents: DataFrame, only_index: str | None, sizes: DataFrame | None = None
+    ) -> LoadReport:
+        """Send each document to its ``index_name``, and fail unless all are accepted.
+
+        Documents for several indices come with ``sizes``, the ``n_bytes`` of each index.
+        """
         target, options, order = self.target, self.options, self.order
         writes = Writes(only_index, order, "doc_id" in documents.columns, options.unique_ids)
         path_of = partial(bulk_path, index_type=options.index_type, server_major=self.server_major)
         receipts = deliver(
-            self._arranged(documents, writes),
+            self._arranged(documents, writes, sizes),
             target.endpoint,
             path_of,
             options.caps,
@@ -182,13 +197,21 @@ class _Run:
             raise failure(replace(report, dead_letter_folder=folder))
         return report
 
-    def _arranged(self, documents: DataFrame, writes: Writes) -> DataFrame:
+    def _arranged(self, documents: DataFrame, writes: Writes, sizes: DataFrame | None) -> DataFrame:
         may_repeat_ids = writes.has_ids and not writes.unique_ids
         if may_repeat_ids and self.order and not self.target.keeps_receipts:
             # Senders race each other to a cluster, so only the last write of an id may go there.
             last = last_writes(documents, self.order.columns, ["index_name"])
             documents = last.withColumn("n_superseded", F.col("n_writes") - 1).drop("n_writes")
         if writes.index is None:
-            # Requests only fill up if an index's rows are together; Spark splits a large index.
-            documents = documents.hint("rebalance", "index_name").sortWithinPartitions("index_name")
+            # Requests only fill up if an index's rows are together. Spark would size the tasks by
+            # compressed bytes, which documents exceed many times over once they are sorted.
+            together = partition_by_size(documents, "index_name", sizes, self._split_by(writes))
+            documents = together.sortWithinPartitions("index_name")
         return documents
+
+    def _split_by(self, writes: Writes) -> Sequence[Column | str]:
+        """Where no order ranks them, the writes of an id from one partition share their sender."""
+        if self.order:
+            return self.order.columns
+        return [F.spark_partition_id(), F.coalesce("doc_id", "doc") if writes.has_ids else "doc"]

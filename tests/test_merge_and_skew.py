@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from docsink import RowOrder, append, upsert
+from docsink.operators import sharding
 from docsink.operators.nesting import nest_latest
 from docsink.operators.ordering import with_offset, with_rank
-from docsink.operators.sharding import shard_by_bytes, shard_by_id
+from docsink.operators.sharding import partition_by_size, shard_by_bytes, shard_by_id
 from docsink.operators.skew import frequent_values, hot_keys, salted_join
 from tests.helpers import assert_same_rows, plan_of, rows_of
 
@@ -111,3 +112,17 @@ def test_shards_of_equal_bytes_cut_through_tasks(skewed):
     sizes = skewed.select("task", "id", F.lit(10).cast("long").alias("doc_bytes"))
     sharded = shard_by_bytes(sizes, RowOrder("task", "id", block_rows=4_000), 9)
     assert sharded.where("shard = id div 10000").count() == 90_000
+
+
+@pytest.mark.parametrize("n_listed", [100_000, 10])
+def test_partitions_by_size_split_only_the_large_keys(skewed, monkeypatch, n_listed):
+    monkeypatch.setattr(sharding, "MAX_BROADCAST_ROWS", n_listed)
+    rows = skewed.where("key IS NOT NULL")
+    sizes = rows.groupBy("key").agg((F.count("*") * 100).alias("n_bytes"))
+    dealt = partition_by_size(rows, "key", sizes, ["id"], partition_bytes=200_000)
+    assert_same_rows(rows_of(dealt), rows_of(rows))
+    placed = dealt.withColumn("partition", F.spark_partition_id())
+    lengths = dict(rows_of(placed.groupBy("partition").count()))
+    assert len(lengths) >= 30 and max(lengths.values()) <= 2_300
+    split = placed.groupBy("key").agg(F.count_distinct("partition").alias("n")).where("n > 1")
+    assert rows_of(split.select("key")) == [(0,)]

@@ -190,6 +190,28 @@ def test_routed_indices_share_neither_requests_nor_files(spark, store):
         load_routed(spark.range(3), store, LoadOptions("day"), F.upper(suffix))
 
 
+def test_a_large_routed_index_is_shared_by_senders_however_well_it_compresses(spark, store):
+    rows = spark.range(0, 2_000, 1, 1).selectExpr(
+        "0 AS task", "id AS position", "7 AS id", "repeat('x', 100000) AS text"
+    )
+    suffix = F.when(F.col("position") < 10, "-small").otherwise("-large")
+    order = RowOrder("task", "position")
+    report = load_routed(rows, store, LoadOptions("day", id="id"), suffix, order)
+    sent = dict(rows_of(report.receipts.groupBy("sender").sum("doc_bytes")))
+    assert report.accepted == 2_000 and max(sent.values()) < 80 * 1024**2
+    assert report.receipts.where("index_name = 'day-small' AND pos = 0").count() == 1
+    stored = rows_of(store.read().select("index_name", "origin.position"))
+    assert sorted(stored) == [("day-large", 1_999), ("day-small", 9)]
+
+
+def test_a_split_index_without_an_order_keeps_the_last_write_of_a_partition(spark, store):
+    rows = spark.range(0, 300, 1, 1).selectExpr("id % 30 AS id", "id AS n", "repeat('x', 100000) t")
+    report = load_routed(rows, store, LoadOptions("day", id="id"), F.lit("-1"))
+    assert report.receipts.select("sender").distinct().count() > 1
+    kept = store.read().select(F.get_json_object("doc", "$.n").cast("int"))
+    assert sorted(rows_of(kept)) == [(n,) for n in range(270, 300)]
+
+
 def route_by_remainder(spark, store, n_rows, n_indices, value=0):
     rows = spark.range(0, n_rows, 1, 1).withColumn("value", F.lit(value))
     load_routed(rows, store, LoadOptions("day", id="id"), (F.col("id") % n_indices).cast("string"))
