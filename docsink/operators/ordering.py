configured_loads: find the long tasks once for all loads

Symptom: Every load that sends per task read its input four times as soon as one task was longer than a block.
Evidence: On 1.4M purchases each of the five loads counted the tasks again, counted their blocks again, and read all tasks to size the documents of three: 47,165,603 rows read, 72 scans, 127 stages.
Fix: RowOrder.measured finds the long tasks in its one scan, and loads that share the order reuse them. Up to 1,000 are picked by a filter that reaches the scan; more stay in a table and are joined as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2232 -> 2080 s, shuffle 5.50 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 2.89 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 453 -> 336 MB; at 6 GB of input CPU 10923 -> 9742 s, shuffle 33.61 -> 32.34 GB, spill 0.00 -> 0.00 GB, read 26.91 -> 17.82 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 1409 -> 1208 MB; with hot keys, at 1 GB of input CPU 2159 -> 2006 s, shuffle 5.49 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 2.86 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 453 -> 336 MB.

@@ -5,14 +5,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from docsink.functions.columns import floor_div
+from docsink.operators.skew import broadcast_if_small
 from docsink.storage import materialize
 
 # A task of at most this many rows is handled in one piece; a longer one is split into blocks.
 BLOCK_ROWS = 32_768
+# Up to this many long tasks are picked by a filter, which lets a scan skip the other tasks.
+_MAX_NAMED_TASKS = 1_000
+
+
+@dataclass(frozen=True)
+class LongTasks:
+    """The tasks that do not fit one block. Their ``names`` stay in a table if they are many.
+
+    ``most_rows`` counts the longest task, and ``density`` is the greatest share of its own range
+    of positions that one of them is known to fill.
+    """
+
+    names: tuple | DataFrame = ()
+    most_rows: int = 0
+    density: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -22,12 +39,14 @@ class RowOrder:
     ``task`` names the slice of the input that a row belongs to, such as a task number or a file
     path, and ``position`` is an integer that is unique within the task. Neither may be null.
     ``longest`` bounds the rows of any task; where it is not given, it is measured when needed.
+    So are the ``long_tasks``. Steps over the same rows can share one :meth:`measured` order.
     """
 
     task: str
     position: str
     longest: int | None = None
     block_rows: int = BLOCK_ROWS
+    long_tasks: LongTasks | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -39,11 +58,45 @@ class RowOrder:
         return floor_div(F.col(self.position), self.block_rows)
 
     def measured(self, rows: DataFrame) -> RowOrder:
-        """This order with ``longest`` known, from a scan of the position column alone."""
-        if self.longest is not None:
+        """This order with ``longest`` and ``long_tasks`` known, from a scan of its two columns."""
+        if self.long_tasks is not None:
             return self
-        lowest, highest = rows.agg(F.min(self.position), F.max(self.position)).first()
-        return replace(self, longest=0 if lowest is None else highest - lowest + 1)
+        if self.longest is not None and self.longest <= self.block_rows:
+            return replace(self, long_tasks=LongTasks())
+        extents = rows.rollup(self.task).agg(
+            (F.grouping(self.task) == 1).alias("is_total"),
+            F.count("*").alias("n_rows"),
+            F.min(self.position).alias("lowest"),
+            F.max(self.position).alias("highest"),
+        )
+        extents = extents.toDF("name", *extents.columns[1:])
+        extents = extents.where(F.col("is_total") | (F.col("n_rows") > self.block_rows))
+        # The total comes first, and one task more than can be named tells that there are many.
+        largest = extents.orderBy("is_total", "n_rows", ascending=False).take(_MAX_NAMED_TASKS + 2)
+        longest, tasks = _span(largest[0]) if largest else 0, largest[1:]
+        if longest <= self.block_rows or not tasks:
+            return replace(self, longest=longest, long_tasks=LongTasks())
+
+        has_plain_names = isinstance(extents.schema["name"].dataType, IntegralType | StringType)
+        if has_plain_names and len(tasks) <= _MAX_NAMED_TASKS:
+            names = tuple(task.name for task in tasks)
+        else:
+            names = extents.where(~F.col("is_total")).select(F.col("name").alias(self.task))
+            names = broadcast_if_small(materialize(names, "long-tasks"))
+        density = max(task.n_rows / max(_span(task), 1) for task in tasks)
+        return replace(self, longest=longest, long_tasks=LongTasks(names, tasks[0].n_rows, density))
+
+    def in_long_tasks(self, rows: DataFrame) -> DataFrame:
+        """The rows of the tasks that do not fit one block."""
+        names = self.measured(rows).long_tasks.names
+        if isinstance(names, DataFrame):
+            return rows.join(names, self.task, "left_semi")
+        return rows.where(F.col(self.task).isin(*names))
+
+
+def _span(extent: Row) -> int:
+    """The number of positions from the ``lowest`` to the ``highest``."""
+    return 0 if extent.lowest is None else extent.highest - extent.lowest + 1
 
 
 def with_offset(

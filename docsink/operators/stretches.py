@@ -26,7 +26,6 @@ from docsink.functions.columns import floor_div
 from docsink.operators.arrow import Chunks, map_chunks
 from docsink.operators.cutting import Caps, batch_ends, running_bytes
 from docsink.operators.ordering import RowOrder
-from docsink.operators.skew import broadcast_if_small
 from docsink.storage import materialize
 
 # Per entry point: the position of the last row before it, the bytes before it, the batches that
@@ -43,19 +42,14 @@ def with_first_batch(sized: DataFrame, order: RowOrder, caps: Caps) -> DataFrame
 
     ``sized`` needs ``doc_bytes``. A task that fits one block is one stretch and costs nothing.
     """
-    unsplit = sized.withColumn("first_batch", F.lit(0).cast("long"))
-    if order.measured(sized).longest <= order.block_rows:
-        return unsplit
-    lengths = sized.groupBy(order.task).agg(F.count("*").alias("_rows"))
-    long_tasks = materialize(lengths.where(F.col("_rows") > order.block_rows), "long-tasks")
-    longest = long_tasks.agg(F.max("_rows")).first()[0]
-    if longest is None:
-        return unsplit
+    order = order.measured(sized)
+    longest = order.long_tasks.most_rows
+    if not longest:
+        return sized.withColumn("first_batch", F.lit(0).cast("long"))
 
     # Larger blocks mean fewer summaries; the square root keeps steps 1 and 2 in balance.
     block_rows = max(order.block_rows, math.isqrt(longest * min(caps.max_docs, longest)) // 8)
-    sizes = sized.select(*order.columns, "doc_bytes")
-    sizes = sizes.join(broadcast_if_small(long_tasks), order.task, "left_semi")
+    sizes = order.in_long_tasks(sized.select(*order.columns, "doc_bytes"))
     block = floor_div(F.col(order.position), _block_width(sizes, order, block_rows))
     summaries = _summaries(sizes.withColumn("_block", block), order, caps)
     borders = materialize(_borders(summaries, order.task, caps), "stretch-borders")
@@ -74,10 +68,12 @@ def _block_width(rows: DataFrame, order: RowOrder, block_rows: int) -> int:
 
     Merging as many blocks as the fullest one leaves room for cannot overfill any of them.
     """
+    if order.long_tasks.density * _WIDEN_FROM_ROOM > 1:
+        return block_rows
     width = block_rows
     while width < _WIDEST_BLOCK:
         counts = rows.groupBy(order.task, floor_div(F.col(order.position), width)).count()
-        room = block_rows // counts.agg(F.max("count")).first()[0]
+        room = block_rows // (counts.agg(F.max("count")).first()[0] or block_rows)
         if room < _WIDEN_FROM_ROOM:
             break
         width = min(width * room, _WIDEST_BLOCK)
@@ -85,14 +81,12 @@ def _block_width(rows: DataFrame, order: RowOrder, block_rows: int) -> int:
 
 
 def _summaries(sizes: DataFrame, order: RowOrder, caps: Caps) -> DataFrame:
-    keys = [order.task, "_block"]
+    keys, position = [order.task, "_block"], order.position
 
     def summarize(block: pa.Table) -> pa.Table:
-        block = block.sort_by(order.position)
+        block = block.sort_by(position)
         summary = block.select(keys).slice(0, 1)
-        by_entry = summarize_block(
-            block[order.position].to_numpy(), block["doc_bytes"].to_numpy(), caps
-        )
+        by_entry = summarize_block(block[position].to_numpy(), block["doc_bytes"].to_numpy(), caps)
         for name in _BY_ENTRY:
             summary = summary.append_column(name, pa.array([by_entry[name]], pa.list_(pa.int64())))
         return summary

@@ -128,6 +128,62 @@ def test_far_apart_positions_still_fill_their_blocks(spark):
     assert [row[3:] for row in batched] == places([9] * 3_000, caps)
 
 
+def test_a_measured_order_is_not_measured_again(uneven, spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(chunks):
+        for chunk in chunks:
+            n_read.add(chunk.num_rows)
+            yield chunk
+
+    sized, n_rows = uneven[1].mapInArrow(counting, uneven[1].schema), uneven[1].count()
+    order = RowOrder("task", "place", block_rows=100).measured(sized)
+    assert n_read.value == n_rows
+    for caps in (Caps(17, 600), Caps(500, 30_000)):
+        n_read.value = 0
+        rows_of(assign_batches(sized, caps, order))
+        assert n_read.value == 2 * n_rows
+
+
+def test_a_few_long_tasks_are_picked_by_the_scan(uneven, spark, tmp_path):
+    uneven[1].write.parquet(str(tmp_path / "sizes"))
+    stored = spark.read.parquet(str(tmp_path / "sizes"))
+    picked = RowOrder("task", "place", block_rows=100).in_long_tasks(stored)
+    assert "PushedFilters: [In(task, [hot,warm])]" in plan_of(picked)
+
+
+@pytest.mark.parametrize(("task", "max_named"), [("task", 1), ("binary(task)", 2)])
+def test_long_tasks_that_cannot_be_named_stay_in_a_table(uneven, monkeypatch, task, max_named):
+    monkeypatch.setattr("docsink.operators.ordering._MAX_NAMED_TASKS", max_named)
+    sized, caps = uneven[1].withColumn("task", F.expr(task)), Caps(17, 600)
+    order = RowOrder("task", "place", block_rows=100).measured(sized)
+    assert order.long_tasks.names.count() == 2
+    in_one_piece = assign_batches(sized, caps, RowOrder("task", "place"))
+    assert_same_rows(rows_of(assign_batches(sized, caps, order)), rows_of(in_one_piece))
+
+
+@pytest.mark.parametrize(
+    ("task", "place", "n_rows"),
+    [
+        pytest.param("0", "id", 0, id="no rows"),
+        pytest.param("0", "id % 80", 160, id="every row twice"),
+        pytest.param("CAST(NULL AS INT)", "id", 160, id="no task"),
+        pytest.param("0", "CAST(NULL AS BIGINT)", 160, id="no positions"),
+    ],
+)
+def test_odd_rows_stay_in_one_stretch(spark, task, place, n_rows):
+    sized = spark.range(n_rows).selectExpr(f"{task} AS task", f"{place} AS place", "9L doc_bytes")
+    stretched = with_first_batch(sized, RowOrder("task", "place", block_rows=100), Caps(7))
+    assert rows_of(stretched.select("first_batch")) == [(0,)] * n_rows
+
+
+def test_a_measured_order_also_serves_a_part_of_its_rows(spark):
+    sized = spark.range(203).selectExpr("id DIV 200 AS task", "id * 50 AS place", "9L AS doc_bytes")
+    order = RowOrder("task", "place", block_rows=100).measured(sized)
+    batched = assign_batches(sized.where("task = 1"), Caps(2), order)
+    assert sorted(rows_of(batched.select("batch_no", "pos"))) == [(0, 0), (0, 1), (1, 0)]
+
+
 def test_count_caps_span_blocks_without_python(uneven):
     tasks, sized = uneven
     batched = assign_batches_by_count(sized, 70, RowOrder("task", "place", block_rows=100))
