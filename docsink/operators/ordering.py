@@ -79,7 +79,7 @@ class RowOrder:
 
         has_plain_names = isinstance(extents.schema["name"].dataType, IntegralType | StringType)
         if has_plain_names and len(tasks) <= _MAX_NAMED_TASKS:
-            names = tuple(task.name for task in tasks)
+            names = tuple(task.name for task in tasks if task.name is not None)
         else:
             names = extents.where(~F.col("is_total")).select(F.col("name").alias(self.task))
             names = broadcast_if_small(materialize(names, "long-tasks"))
@@ -93,6 +93,14 @@ class RowOrder:
             return rows.join(names, self.task, "left_semi")
         return rows.where(F.col(self.task).isin(*names))
 
+    def in_short_tasks(self, rows: DataFrame) -> DataFrame:
+        """The rows of the tasks that fit one block."""
+        names = self.measured(rows).long_tasks.names
+        in_any_task = rows.where(F.col(self.task).isNotNull())
+        if isinstance(names, DataFrame):
+            return in_any_task.join(names, self.task, "left_anti")
+        return in_any_task.where(~F.col(self.task).isin(*names))
+
 
 def _span(extent: Row) -> int:
     """The number of positions from the ``lowest`` to the ``highest``."""
@@ -156,11 +164,22 @@ def with_rank(
 ) -> DataFrame:
     """Add column ``name``: a row's number within its task, from 0 and without gaps.
 
-    ``total_name`` also adds the task's number of rows. Where every task fits one block, a plain
-    window does this in a single shuffle.
+    ``total_name`` also adds the task's number of rows. For the tasks that fit one block, a plain
+    window does this in a single shuffle. Only the longer ones are split into ranges and stored.
     """
-    if order.measured(rows).longest <= order.block_rows:
-        task = Window.partitionBy(order.task)
-        ranked = rows.withColumn(name, preceding(F.lit(1), task.orderBy(order.position)))
-        return ranked.withColumn(total_name, F.count("*").over(task)) if total_name else ranked
-    return with_running_total(rows, name, F.lit(1), [order.task], [order.position], total_name)
+    order = order.measured(rows)
+    if order.longest <= order.block_rows:
+        return _ranked_whole(rows, name, order, total_name)
+    short = _ranked_whole(order.in_short_tasks(rows), name, order, total_name)
+    if not order.long_tasks.most_rows:
+        return short
+    long = order.in_long_tasks(rows)
+    long = with_running_total(long, name, F.lit(1), [order.task], [order.position], total_name)
+    return long.unionByName(short)
+
+
+def _ranked_whole(rows: DataFrame, name: str, order: RowOrder, total_name: str | None) -> DataFrame:
+    task = Window.partitionBy(order.task).orderBy(order.position)
+    ranked = rows.withColumn(name, preceding(F.lit(1), task))
+    whole_task = task.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return ranked.withColumn(total_name, F.count("*").over(whole_task)) if total_name else ranked

@@ -101,6 +101,34 @@ def test_a_task_with_wide_gaps_is_ranked_in_even_blocks(skewed, settings, monkey
     assert len(block_sizes) == 8 and max(block_sizes) < 18_000
 
 
+@pytest.mark.parametrize("max_named", [1, 5])
+def test_only_long_tasks_are_stored_to_be_ranked(spark, monkeypatch, max_named):
+    stored = []
+
+    def counting(rows, *rest):
+        stored.append(rows.count())
+        return with_offset(rows, *rest)
+
+    monkeypatch.setattr("docsink.operators.ordering.with_offset", counting)
+    monkeypatch.setattr("docsink.operators.ordering._MAX_NAMED_TASKS", max_named)
+    lengths = {0: 30, 1: 11, 2: 10, 3: 1}
+    expected = [(task, 3 * rank, rank, n) for task, n in lengths.items() for rank in range(n)]
+    rows = spark.createDataFrame([row[:2] for row in expected], "task INT, place INT")
+    ranked = with_rank(rows, "rank", RowOrder("task", "place", block_rows=10), "n_rows")
+    assert sorted(rows_of(ranked.select("task", "place", "rank", "n_rows"))) == expected
+    assert stored == [41]
+
+
+@pytest.mark.parametrize(("block_rows", "tasks"), [(10, [0, 1]), (20, [0, 1]), (99, [0, 1, None])])
+def test_copies_and_rows_without_a_position_get_ranks_of_their_own(spark, block_rows, tasks):
+    places = {0: [None, 0, *range(12)], 1: [None, 50, 50], None: list(range(15))}
+    rows = [(task, place) for task, own in places.items() for place in own]
+    order = RowOrder("task", "place", block_rows=block_rows)
+    ranked = with_rank(spark.createDataFrame(rows, "task INT, place INT"), "rank", order)
+    expected = [(task, place, rank) for task in tasks for rank, place in enumerate(places[task])]
+    assert_same_rows(rows_of(ranked), expected)
+
+
 def test_a_hot_id_is_sent_in_order_by_one_shard(skewed):
     sharded = shard_by_id(skewed, "key", RowOrder("task", "id", block_rows=4_000), 8, 100)
     (hot_shard,) = rows_of(sharded.where("key = 0").select("shard").distinct())
