@@ -71,7 +71,8 @@ def unkeyed_insert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = read_table(spark, data_dir, "purchases")
     store = store_with_index(spark, data_dir, "ledger")
     for run_no in (1, 2):
-        load(purchases, store, options, PURCHASE_ORDER).save(f"{store.root}/report-{run_no}")
+        folder = f"{store.root}/report-{run_no}"
+        load(purchases, store, options, PURCHASE_ORDER, report_folder=folder).save(folder)
     return (
         store.read("ledger")
         .groupBy("doc")

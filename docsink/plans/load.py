@@ -50,6 +50,7 @@ def load(
     per_task: bool = False,
     run_time: datetime | None = None,
     stop_when: Column | None = None,
+    report_folder: str | None = None,
 ) -> LoadReport:
     """Load a table of any schema into ``target``.
 
@@ -61,6 +62,8 @@ def load(
         run_time: The stamp of a replace's generation; by default the present.
         stop_when: A condition on the order and kept columns. A task stops at the first row that
             meets it, as if it were aborted there: the request that it was filling is not sent.
+        report_folder: A new folder for the report. The counts per task are kept there at once,
+            so that asking for them or saving the report does not read the receipts again.
 
     Raises:
         LoadRefused: A check failed, and nothing was written.
@@ -70,7 +73,14 @@ def load(
     """
     documents = encode(rows, options, [*(order.columns if order else ()), *keep])
     return load_documents(
-        documents, target, options, order, per_task=per_task, run_time=run_time, stop_when=stop_when
+        documents,
+        target,
+        options,
+        order,
+        per_task=per_task,
+        run_time=run_time,
+        stop_when=stop_when,
+        report_folder=report_folder,
     )
 
 
@@ -97,6 +107,7 @@ def load_documents(
     per_task: bool = False,
     run_time: datetime | None = None,
     stop_when: Column | None = None,
+    report_folder: str | None = None,
 ) -> LoadReport:
     """As :func:`load`, for rows that already have a one-line ``doc`` and perhaps a ``doc_id``.
 
@@ -105,7 +116,7 @@ def load_documents(
     """
     if hidden := sorted(_ADDED_COLUMNS.intersection(documents.columns)):
         raise LoadRefused("columns", f"receipts have columns {hidden} of their own; rename these")
-    run = _Run(target, options, order, per_task)
+    run = _Run(target, options, order, per_task, report_folder)
     if stop_when is not None:
         documents = documents.withColumn("stop", stop_when)
     if options.mode == "insert":
@@ -155,11 +166,17 @@ class _Run:
     """One load, once its options have been checked against the target's version."""
 
     def __init__(
-        self, target: Target, options: LoadOptions, order: RowOrder | None, per_task: bool = False
+        self,
+        target: Target,
+        options: LoadOptions,
+        order: RowOrder | None,
+        per_task: bool = False,
+        report_folder: str | None = None,
     ):
         if per_task and order is None:
             raise LoadRefused("order", "sending per task needs a row order")
         self.target, self.options, self.order, self.per_task = target, options, order, per_task
+        self.report_folder = report_folder
         self.server_major = target.major_version()
         check_index_type(options.index_type, self.server_major)
 
@@ -188,7 +205,7 @@ class _Run:
         )
         paths = {only_index: path_of(only_index)} if only_index else {}
         task = order.task if order and (self.per_task or target.keeps_receipts) else "sender"
-        report = LoadReport.of(target.record(receipts, writes), paths, task)
+        report = LoadReport.of(target.record(receipts, writes), paths, task, self.report_folder)
         log.info("loaded %s: %s", options.index, report.totals)
         if report.failed:
             folder = scratch_folder(documents.sparkSession, "dead-letters")

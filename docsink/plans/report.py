@@ -29,6 +29,10 @@ def _counts(receipts: DataFrame) -> list[Column]:
     ]
 
 
+def _task_counts(receipts: DataFrame, task: str) -> DataFrame:
+    return receipts.groupBy(task).agg(*_counts(receipts))
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """The totals of one load, and its stored receipts.
@@ -52,12 +56,26 @@ class LoadReport:
     task: str
     receipts: DataFrame = field(repr=False)
     dead_letter_folder: str | None = None
+    folder: str | None = None
+    stored_tasks: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
-    def of(cls, receipts: DataFrame, paths: dict[str, str], task: str) -> LoadReport:
-        """Count stored receipts; only their few narrow columns are read."""
-        counts = receipts.agg(*_counts(receipts), F.min("error").alias("error")).first()
-        return cls(paths, **counts.asDict(), task=task, receipts=receipts)
+    def of(
+        cls, receipts: DataFrame, paths: dict[str, str], task: str, folder: str | None = None
+    ) -> LoadReport:
+        """Count stored receipts; only their few narrow columns are read.
+
+        With a ``folder`` the counts per task are kept there, and the totals are their sums.
+        """
+        if folder is None:
+            counts = receipts.agg(*_counts(receipts), F.min("error").alias("error")).first()
+            return cls(paths, **counts.asDict(), task=task, receipts=receipts)
+        tasks = write_table(_task_counts(receipts, task), f"{folder}/tasks")
+        counts = tasks.agg(*[total(name).alias(name) for name in _TOTALS]).first().asDict()
+        # Only a load with failed documents has errors, and picking one per task would take a sort.
+        errors = receipts.where(F.col("error").isNotNull())
+        counts["error"] = errors.agg(F.min("error")).first()[0] if counts["failed"] else None
+        return cls(paths, **counts, task=task, receipts=receipts, folder=folder, stored_tasks=tasks)
 
     @property
     def totals(self) -> dict[str, int]:
@@ -71,10 +89,13 @@ class LoadReport:
 
     def tasks(self) -> DataFrame:
         """The same counts for each task. A request counts for the task of its first document."""
-        return self.receipts.groupBy(self.task).agg(*_counts(self.receipts))
+        if self.stored_tasks is not None:
+            return self.stored_tasks
+        return _task_counts(self.receipts, self.task)
 
     def save(self, folder: str) -> None:
         """Keep the counts per task as the table ``folder/tasks``, and the totals beside it."""
-        write_table(self.tasks(), f"{folder}/tasks")
+        if folder != self.folder:
+            write_table(self.tasks(), f"{folder}/tasks")
         summary = {"paths": self.paths, **self.totals}
         Record(self.receipts.sparkSession, f"{folder}/totals").write(summary)

@@ -30,6 +30,8 @@ from docsink import (
     to_documents,
     to_requests,
 )
+from docsink.jobs import inserts
+from docsink.plans import report as reports
 from docsink.plans.incremental import load_new_files
 from docsink.sinks import index_store
 from docsink.sinks.client import Endpoint
@@ -37,7 +39,7 @@ from docsink.sinks.stand_ins import AcceptAll, FailingItems, FailingRequests
 from docsink.sinks.tables import published_generation, table_generations
 from docsink.sources.csv import parse_csv_lines
 from docsink.sources.files import read_lines
-from tests.helpers import plan_of, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 
 RUN_TIME = datetime(2024, 12, 1, 2, tzinfo=UTC)
 LATER = RUN_TIME + timedelta(hours=1)
@@ -109,6 +111,34 @@ def test_a_stopped_insert_keeps_its_full_requests(spark, store):
     assert store.read("shop").count() == 70
 
 
+@pytest.mark.parametrize("job", [inserts.unkeyed_insert_load])
+def test_each_of_two_loads_counts_its_receipts_once(spark, sample_dir, monkeypatch, job):
+    counted, counts = [], reports._counts
+    monkeypatch.setattr(reports, "_counts", lambda rows: counted.append(rows) or counts(rows))
+    job(spark, sample_dir)
+    assert len(counted) == 2
+
+
+@pytest.mark.parametrize(("n_rows", "status"), [(0, 200), (30, 200), (30, 400)])
+def test_a_report_is_the_same_with_a_folder_of_its_own(spark, tmp_path, n_rows, status):
+    endpoint = Endpoint(lambda: FailingRequests(lambda _, number: [status if number else 200]))
+    rows = spark.range(0, n_rows, 1, 1).selectExpr("nullif(id % 3, 0) task", "nullif(id % 4, 0) id")
+    options, order = LoadOptions("shop", id="id", bulk_actions=10), RowOrder("task", "id")
+
+    def saved(folder, **more):
+        try:
+            report = load(rows, IndexStore(spark, str(tmp_path), endpoint), options, order, **more)
+        except LoadStopped as stop:
+            report = stop.report
+        report.save(folder)
+        tasks = rows_of(spark.read.parquet(f"{folder}/tasks"))
+        assert_same_rows(rows_of(report.tasks()), tasks)
+        assert (report.error is None) == (status == 200)
+        return report.error, storage.Record(spark, f"{folder}/totals").read(), set(tasks)
+
+    assert saved(f"{tmp_path}/own", report_folder=f"{tmp_path}/own") == saved(f"{tmp_path}/later")
+
+
 def test_folders_of_another_process_are_listed_once_dropped(spark, store, monkeypatch):
     options = LoadOptions("shop", "replace")
     load(spark.range(1), store, options, run_time=RUN_TIME)
