configured_loads: read an index once after a large keyed insert

Symptom: Reading an index after an insert by id scanned and shuffled both the new and the old documents twice.
Evidence: On 1.4M purchases, counting the two indices that were loaded this way took eight scans and four sort-merge joins, and held the query's largest task, at 120 MB.
Fix: Where the new writes are at least as large as the rest of the index, their last write per id meets the old documents in one full outer join. A small insert still looks up only its own ids.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2232 -> 2080 s, shuffle 5.50 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 2.89 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 453 -> 336 MB; at 6 GB of input CPU 10923 -> 9742 s, shuffle 33.61 -> 32.34 GB, spill 0.00 -> 0.00 GB, read 26.91 -> 17.82 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 1409 -> 1208 MB; with hot keys, at 1 GB of input CPU 2159 -> 2006 s, shuffle 5.49 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 2.86 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 453 -> 336 MB.

@@ -19,7 +19,7 @@ from datetime import UTC, datetime
 from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -310,6 +310,9 @@ class IndexStore:
     def _exists(self, folder: str) -> bool:
         return storage.exists(self.spark, f"{self.root}/{folder}")
 
+    def _size_of(self, folders: Sequence[str]) -> int:
+        return sum(storage.size_of(self.spark, f"{self.root}/{folder}") for folder in folders)
+
     def _merge(self, index: str, merged: Sequence[str]) -> None:
         _, combined = self._write(_last_writes(self._writes(merged)))
         with self._changing(index) as catalog:
@@ -339,12 +342,16 @@ class IndexStore:
 
     def _documents(self, entries: Sequence[IndexEntry]) -> DataFrame:
         unsettled = [folder for entry in entries for folder in entry.unsettled]
-        settled = self._writes([f for e in entries for f in e.folders if f not in e.unsettled])
+        others = [f for entry in entries for f in entry.folders if f not in entry.unsettled]
+        settled = self._writes(others)
         if not unsettled:
             return settled
         newer = self._writes(unsettled)
         if all(entry.folders == entry.unsettled for entry in entries if entry.unsettled):
             return _last_writes(newer).unionByName(settled)
+        # Looking the ids up reads both sides twice, which only pays if most of the index is spared.
+        if self._size_of(unsettled) >= self._size_of(others):
+            return _overwritten(settled, newer)
         newer_ids = newer.where(~F.col("generated")).select(*_KEY).distinct()
         contested, untouched = (settled.join(newer_ids, _KEY, how) for how in ("semi", "anti"))
         return _last_writes(newer.unionByName(contested)).unionByName(untouched)
@@ -423,6 +430,31 @@ def _last_writes(writes: DataFrame) -> DataFrame:
     )
 
 
+def _overwritten(settled: DataFrame, newer: DataFrame) -> DataFrame:
+    """The ``settled`` documents after ``newer`` writes, with each side read and shuffled once."""
+    # Where settled rows repeat an id after all, a newer write of that id leaves only one of them.
+    latest_first = Window.partitionBy(*_KEY).orderBy(F.desc("origin"))
+    old = settled.withColumn("copy_no", F.row_number().over(latest_first)).alias("old")
+    new = _last_writes(newer).withColumn("is_written", F.lit(True)).alias("new")
+    is_kept = F.col("is_written").isNull() | (F.coalesce("copy_no", F.lit(1)) == 1)
+    new_wins = F.col("old.origin").isNull() | (F.col("new.origin") > F.col("old.origin"))
+
+    def winning(name: str) -> Column:
+        return F.when(new_wins, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+
+    return (
+        old.join(new, _KEY, "full")
+        .where(is_kept)
+        .select(
+            *_KEY,
+            *map(winning, ("doc", "doc_bytes", "labels")),
+            F.coalesce("new.generated", "old.generated").alias("generated"),
+            winning("origin"),
+            F.least("new.first_load", "old.first_load").alias("first_load"),
+        )
+    )
+
+
 def _origin(receipts: DataFrame, order: RowOrder | None, load_no: int) -> Column:
     """A write's rank: its own ``version`` or else its load's number, then its row's place."""
     version = F.col("version") if "version" in receipts.columns else F.lit(load_no)

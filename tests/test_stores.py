@@ -24,6 +24,7 @@ from docsink import (
     RowOrder,
     export_requests,
     load,
+    load_documents,
     load_routed,
     replace_table,
     storage,
@@ -86,6 +87,32 @@ def test_a_small_keyed_insert_leaves_the_rest_of_the_index_unshuffled(spark, sto
     assert (stored.count(), stored.where("doc LIKE '%v%'").count()) == (5_000, 2)
 
 
+def test_a_large_keyed_insert_and_its_index_are_each_read_once(spark, store):
+    load(spark.range(-5, 5, 1, 1), store, LoadOptions("shop", id="id", unique_ids=True))
+    load(spark.range(5_000).selectExpr("id % 4000 AS id"), store, LoadOptions("shop", id="id"))
+    assert plan_of(store.read("shop")).count("FileScan") == 2
+    assert store.read("shop").count() == 4_005
+
+
+@pytest.mark.parametrize("newer_bytes", [1, 9])
+def test_odd_ids_read_the_same_after_a_small_or_a_large_insert(
+    spark, store, monkeypatch, newer_bytes
+):
+    old = [("a", "1"), ("a", "2"), ("b", "3"), ("b", "4"), (None, "5"), (None, None), ("c", "6")]
+    new = [("b", "7", 2), ("b", "8", 1), ("c", "9", None), ("d", "10", 1), (None, "11", 1)]
+    origin = "struct(0L version, string(null) file_path, 0L task_id, 0L position, 0L load_no)"
+    settled = spark.createDataFrame(old, "doc_id STRING, doc STRING")
+    store.rewrite("shop", settled.withColumn("origin", F.expr(origin)))
+    newer = spark.createDataFrame(new, "doc_id STRING, doc STRING, version BIGINT")
+    load_documents(newer, store, LoadOptions("shop"))
+    unsettled = store.catalog().indices["shop"].unsettled[0]
+    monkeypatch.setattr(storage, "size_of", lambda _, path: newer_bytes if unsettled in path else 5)
+
+    stored = store.read("shop").selectExpr("if(generated, 'made', doc_id)", "doc", "first_load")
+    kept = [(doc_id, doc, 0) for doc_id, doc in old if doc_id != "b"]
+    assert_same_rows(rows_of(stored), [*kept, ("b", "7", 0), ("d", "10", 1), ("made", "11", 1)])
+
+
 def test_merging_small_folders_leaves_a_large_one_alone(spark, store):
     options = LoadOptions("shop", id="id", unique_ids=True)
     load(spark.range(20_000), store, options)
