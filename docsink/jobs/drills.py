@@ -94,8 +94,10 @@ def insert_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = empty_store(spark)
     halfway = {"keep": ["rank", "task_rows"], "stop_when": is_past_half}
-    stopped = _load_despite_failures(ranked, store, options, order, **halfway)
-    rerun = load(purchases, IndexStore(spark, store.root), options, order, per_task=True)
+    first, second = (f"{store.root}/report-{run_no}" for run_no in (1, 2))
+    stopped = _load_despite_failures(ranked, store, options, order, report_folder=first, **halfway)
+    reopened = IndexStore(spark, store.root)
+    rerun = load(purchases, reopened, options, order, per_task=True, report_folder=second)
     stored = (
         store.read("ledger")
         .groupBy("origin.task_id")

@@ -31,7 +31,7 @@ from docsink import (
     to_documents,
     to_requests,
 )
-from docsink.jobs import inserts
+from docsink.jobs import drills, inserts
 from docsink.plans import report as reports
 from docsink.plans.incremental import load_new_files
 from docsink.sinks import index_store
@@ -138,7 +138,7 @@ def test_a_stopped_insert_keeps_its_full_requests(spark, store):
     assert store.read("shop").count() == 70
 
 
-@pytest.mark.parametrize("job", [inserts.unkeyed_insert_load])
+@pytest.mark.parametrize("job", [inserts.unkeyed_insert_load, drills.insert_restart_after_stop])
 def test_each_of_two_loads_counts_its_receipts_once(spark, sample_dir, monkeypatch, job):
     counted, counts = [], reports._counts
     monkeypatch.setattr(reports, "_counts", lambda rows: counted.append(rows) or counts(rows))
